@@ -1,6 +1,10 @@
+import random
+
 import pytest
 
 from orderloom.session import build_session
+from orderloom.sources.schemas import RAW_TABLES
+from tests.support import read_rows, sample_dir, write_raw
 
 
 @pytest.fixture(scope="session")
@@ -18,3 +22,18 @@ def spark(tmp_path_factory):
     )
     session.sparkContext.setLogLevel("OFF")
     return session
+
+
+@pytest.fixture(scope="session")
+def scrambled_dir(tmp_path_factory):
+    """The smallest sample with made-up rivals of its rows: nulls, blanks, ties, mixed-up loads and one hot value."""
+    chance, tables = random.Random(0), {}
+    for table in RAW_TABLES.values():
+        rows = read_rows(sample_dir("sf0.001"), table.name)
+        rivals = [dict(chance.choice(rows)) for _ in rows]
+        for rival in rivals:
+            rival["loaded_at"] = chance.choice([rival, rows[-1], chance.choice(rows)])["loaded_at"]
+            for column in chance.sample(table.columns, chance.randint(0, 2)):
+                rival[column] = chance.choice([None, " ", rows[0][column], rows[0][column], chance.choice(rows)[column]])
+        tables[table.name] = rows + rivals
+    return write_raw(tmp_path_factory.mktemp("scrambled"), **tables)

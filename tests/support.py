@@ -1,5 +1,6 @@
 """Building small inputs and comparing results."""
 
+import csv
 import math
 import os
 from collections.abc import Iterable, Iterator, Sequence
@@ -13,10 +14,28 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from orderloom.plans.orders import APPROVED, DELIVERED, HANDED_OVER, PROMISED, PURCHASED
+from orderloom.sources.loader import Drop
 from orderloom.sources.schemas import RAW_TABLES
 
 DAY_1, DAY_2, DAY_3 = (datetime(2018, 9, day, 9) for day in (1, 2, 3))
 
+# Under these settings, a few thousand rows make a hot partition.
+TINY_SKEW_LIMITS = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "32k",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "32k",
+    "spark.sql.shuffle.partitions": "32",
+}
+
+_STEPS = {
+    "bought": PURCHASED,
+    "approved": APPROVED,
+    "handed_over": HANDED_OVER,
+    "arrived": DELIVERED,
+    "promised": PROMISED,
+}
 _SPARK_TYPES = {"varchar": "string", "integer": "int", "timestamp": "timestamp_ntz"}
 
 
@@ -24,12 +43,27 @@ def sample_dir(scale: str) -> str:
     return str(Path(os.environ["TEST_DATA_DIR"]) / scale)
 
 
+def order(order_id: str | None, **columns) -> dict:
+    """A raw order. Its times may be given as bought, approved, handed_over, arrived and promised."""
+    return {"order_id": order_id} | {_STEPS.get(name, name): value for name, value in columns.items()}
+
+
+def line(order_id: str, number: str = "1", **columns) -> dict:
+    return {"order_id": order_id, "order_item_id": number, **columns}
+
+
+def point(prefix: str | None, latitude: str | None, longitude: str | None, **columns) -> dict:
+    return {"geolocation_zip_code_prefix": prefix, "geolocation_lat": latitude, "geolocation_lng": longitude, **columns}
+
+
 def write_rows(path: Path, table: str, rows: Iterable[dict]) -> None:
     """Write raw rows as a Parquet file. Columns left out are null, and rows are loaded on day 1 by default."""
     stamps = {"loaded_at": DAY_1, "source_file": RAW_TABLES[table].file_name}
     path.parent.mkdir(parents=True, exist_ok=True)
     schema = to_arrow_schema(RAW_TABLES[table].schema)
-    pq.write_table(pa.Table.from_pylist([stamps | row for row in rows], schema), path)
+    hidden = path.with_name(f"_{path.name}")
+    pq.write_table(pa.Table.from_pylist([stamps | row for row in rows], schema), hidden)
+    hidden.rename(path)
 
 
 def write_raw(folder: Path, **tables: Iterable[dict]) -> str:
@@ -40,6 +74,18 @@ def write_raw(folder: Path, **tables: Iterable[dict]) -> str:
     return str(folder)
 
 
+def write_drop(folder: Path, arrived_at: datetime, leave_out: Sequence[str] = (), **tables: Iterable[dict]) -> Drop:
+    """A folder of CSV files, each with its header and the given rows."""
+    folder.mkdir(parents=True)
+    for table in RAW_TABLES.values():
+        if table.name not in leave_out:
+            with (folder / table.file_name).open("w", encoding="utf-8", newline="") as file:
+                writer = csv.DictWriter(file, table.columns, lineterminator="\n")
+                writer.writeheader()
+                writer.writerows(tables.get(table.name, []))
+    return Drop(str(folder), {table.file_name: arrived_at for table in RAW_TABLES.values()})
+
+
 def read_rows(data_dir: str, table: str) -> list[dict]:
     return pq.read_table(f"{data_dir}/{table}.parquet").to_pylist()
 
