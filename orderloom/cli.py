@@ -10,7 +10,8 @@ from pyspark.sql import SparkSession
 from orderloom.catalog import QUERIES
 from orderloom.functions.times import utc_now
 from orderloom.plans.batch import TextTooLongError, run_batch, run_daily_batches
-from orderloom.plans.publish import control_totals, publish_star_schema
+from orderloom.plans.platform import STAR_ZONE
+from orderloom.plans.publish import control_totals, publish_to_catalog
 from orderloom.plans.staging import STAGING_ZONE, open_staged
 from orderloom.session import build_session
 from orderloom.sources.loader import REJECTED, Drop, load_drops
@@ -50,7 +51,8 @@ def _stage(spark: SparkSession, arguments: argparse.Namespace) -> int:
 
 def _publish(spark: SparkSession, arguments: argparse.Namespace) -> int:
     as_of = datetime.combine(arguments.as_of, time.min)
-    names = publish_star_schema(spark, open_staged(spark, arguments.root), as_of, arguments.database)
+    zone = Zone(spark, f"{arguments.root}/{STAR_ZONE}")
+    names = publish_to_catalog(zone, open_staged(spark, arguments.root), arguments.database, as_of)
     control_totals(spark, names).show(truncate=False)
     return 0
 

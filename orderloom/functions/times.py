@@ -13,6 +13,11 @@ def utc_now() -> datetime:
     return datetime.now(UTC).replace(tzinfo=None)
 
 
+def utc_today() -> date:
+    """Today's date on the UTC clock."""
+    return utc_now().date()
+
+
 def timestamp_literal(moment: datetime) -> Column:
     """A constant time. ``F.lit`` would attach the machine's zone to it."""
     return F.expr(f"TIMESTAMP_NTZ '{moment.isoformat()}'")

@@ -9,8 +9,8 @@ from orderloom.functions.geo import haversine_km
 from orderloom.functions.keys import or_unknown
 from orderloom.marts.dimensions import median_of_histogram
 from orderloom.operators.ranks import exact_percentiles
+from orderloom.plans.lines import order_lines, with_places
 from orderloom.plans.orders import DEFAULT_AS_OF
-from orderloom.plans.star import order_lines, with_places
 from orderloom.sources.scratch import materialize
 from orderloom.tables import Tables
 
@@ -23,7 +23,8 @@ def shipments(staged: Tables, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
     is_local = F.expr("seller_zip = customer_zip AND seller_place IS NOT NULL")
     distance = F.when(is_local, 0.0).otherwise(haversine_km(F.col("seller_place"), F.col("customer_place")))
     lane = {state: or_unknown(state) for state in LANE}
-    return with_places(order_lines(staged, as_of), staged).withColumns({**lane, "distance_km": distance})
+    lines = with_places(order_lines(staged, as_of), staged["geolocation_stg"])
+    return lines.withColumns({**lane, "distance_km": distance})
 
 
 def shipment_distance(staged: Tables) -> DataFrame:

@@ -9,8 +9,8 @@ from orderloom.models.features import order_profiles
 from orderloom.models.learning import with_propensity
 from orderloom.operators.joins import lookup
 from orderloom.operators.two_way_effects import two_way_effects
+from orderloom.plans.lines import addresses
 from orderloom.plans.orders import with_delivery_status
-from orderloom.plans.star import addresses
 from orderloom.sources.scratch import ScratchTable
 from orderloom.tables import Tables
 

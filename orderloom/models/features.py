@@ -7,8 +7,8 @@ from orderloom.functions.geo import haversine_km
 from orderloom.functions.times import hours_between
 from orderloom.models.learning import Features
 from orderloom.operators.joins import lookup
+from orderloom.plans.lines import addresses, with_places
 from orderloom.plans.orders import PROMISED, PURCHASED, review_scores, with_delivery_status
-from orderloom.plans.star import addresses, with_places
 from orderloom.tables import Tables
 
 
@@ -70,7 +70,7 @@ def order_profiles(staged: Tables) -> DataFrame:
         .join(review_scores(staged["review_stg"]), "order_id", "left")
     )
     orders = lookup(lookup(orders, checkouts, "customer_id"), addresses(staged, "seller"), "seller_id")
-    return with_places(orders, staged).withColumns(
+    return with_places(orders, staged["geolocation_stg"]).withColumns(
         {
             "purchased_at": F.col(PURCHASED),
             "promised_days": hours_between(F.col(PURCHASED), F.col(PROMISED)) / 24,

@@ -1,8 +1,13 @@
-"""A many-to-one join that survives hot keys."""
+"""Joins that survive hot keys and broadcast only what is known to be small."""
+
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# The most keys whose 64-bit hashes are broadcast. As a hash table, that many take about 100 MB.
+MAX_BROADCAST_KEYS = 2_000_000
+
 
 def lookup(rows: DataFrame, table: DataFrame, key: str, how: str = "left") -> DataFrame:
     """Join ``rows``, in which any key may be hot, with a ``table`` that has one row per key.
@@ -12,5 +17,18 @@ def lookup(rows: DataFrame, table: DataFrame, key: str, how: str = "left") -> Da
     whose partitioning no later step relies on, which a table just deduplicated by ``key`` would rule out. Joining
     on the key's hash as well changes no result but gives the join shuffles of its own, so the split always applies.
     """
-    key_hash = F.hash(key).alias("_key_hash")
-    return rows.select("*", key_hash).join(table.select("*", key_hash), [key, "_key_hash"], how).drop("_key_hash")
+    key_hash = f"hash({key}) AS _key_hash"
+    joined = rows.selectExpr("*", key_hash).join(table.selectExpr("*", key_hash), [key, "_key_hash"], how)
+    return joined.drop("_key_hash")
+
+
+def join_candidates(rows: DataFrame, wanted: DataFrame, keys: Sequence[str], wanted_rows: int) -> DataFrame:
+    """Thin out a large table as it is read, before a join with the ``wanted_rows`` rows of ``wanted`` shuffles it.
+
+    Every row with a wanted key stays, and others may, so the join itself must still follow. Hashes are broadcast
+    instead of keys because their size follows from their number; beyond :data:`MAX_BROADCAST_KEYS`, all rows stay.
+    """
+    if wanted_rows > MAX_BROADCAST_KEYS:
+        return rows
+    hashes = F.broadcast(wanted.select(F.xxhash64(*keys).alias("wanted_hash")))
+    return rows.join(hashes, F.xxhash64(*keys) == F.col("wanted_hash"), "left_semi")

@@ -1,10 +1,19 @@
-"""Upsert as a join: pair stored and incoming rows by key, then decide column by column what to keep."""
+"""Upsert as a join: pair stored and incoming rows by key, then decide column by column what to keep.
+
+Keys must be unique and not null on both sides, so no partition of these joins can be hot.
+"""
 
 from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+INSERTED, UPDATED, UNTOUCHED = "INSERTED", "UPDATED", "UNTOUCHED"
+
+# For each column that a match updates, a SQL expression over the stored row ``old`` and the incoming row ``new``.
+# The other columns keep their stored value.
+UpdateRule = Mapping[str, str]
+
 
 def overwrite(columns: Iterable[str]) -> dict[str, str]:
     """The update rule that replaces these columns with the incoming values, nulls included."""
@@ -21,32 +30,34 @@ def combine(function: str, columns: Iterable[str]) -> dict[str, str]:
     return {name: f"{function}(old.{name}, new.{name})" for name in columns}
 
 
-def pair_by_key(stored: DataFrame, incoming: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """One row per key, with the stored row in the struct ``old`` and the incoming one in ``new``.
-
-    A struct is null where its side lacks the key. Keys must be unique and not null on both sides, so no
-    partition of the join can be hot.
-    """
-    same_key = F.expr(" AND ".join(f"stored.{key} = incoming.{key}" for key in keys))
-    return (
-        stored.alias("stored")
-        .join(incoming.alias("incoming"), same_key, "full_outer")
-        .selectExpr(
-            f"if(stored.{keys[0]} IS NULL, NULL, struct(stored.*)) AS old",
-            f"if(incoming.{keys[0]} IS NULL, NULL, struct(incoming.*)) AS new",
-        )
+def upsert(stored: DataFrame, incoming: DataFrame, keys: Sequence[str], on_match: UpdateRule) -> DataFrame:
+    """The whole table after the merge, and in ``merge_action`` what happened to each row."""
+
+    def by_case(untouched: str, inserted: str, updated: str) -> str:
+        key = keys[0]
+        return f"CASE WHEN new.{key} IS NULL THEN {untouched} WHEN old.{key} IS NULL THEN {inserted} ELSE {updated} END"
+
+    values = _updated_values(stored, on_match)
+    return pair_by_key(stored, incoming, keys, "full_outer").selectExpr(
+        *(f"{by_case(f'old.{name}', f'new.{name}', value)} AS {name}" for name, value in values.items()),
+        f"{by_case(repr(UNTOUCHED), repr(INSERTED), repr(UPDATED))} AS merge_action",
     )
 
 
-def merged_columns(types: Mapping[str, str], on_match: Mapping[str, str]) -> list[str]:
-    """SQL expressions that turn the pairs of :func:`pair_by_key` back into rows with the given column ``types``.
+def updated_rows(stored: DataFrame, incoming: DataFrame, keys: Sequence[str], on_match: UpdateRule) -> DataFrame:
+    """Only the matched rows of :func:`upsert`. Stored columns that the rule overwrites are not even read."""
+    values = _updated_values(stored, on_match)
+    return pair_by_key(stored, incoming, keys, "inner").selectExpr(*(f"{values[name]} AS {name}" for name in values))
+
 
-    Unmatched rows pass whole. In a matched row, ``on_match`` gives an expression over ``old`` and ``new`` for each
-    column to update; the others keep their stored value.
-    """
+def pair_by_key(stored: DataFrame, incoming: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+    """Join the two sides under the names ``old`` and ``new``, each keeping its own key columns."""
+    same_key = F.expr(" AND ".join(f"old.{key} = new.{key}" for key in keys))
+    return stored.alias("old").join(incoming.alias("new"), same_key, how)
 
-    def merged(name: str) -> str:
-        matched = f"CAST({on_match[name]} AS {types[name]})" if name in on_match else f"old.{name}"
-        return f"CASE WHEN new IS NULL THEN old.{name} WHEN old IS NULL THEN new.{name} ELSE {matched} END AS {name}"
 
-    return [merged(name) for name in types]
+def _updated_values(stored: DataFrame, on_match: UpdateRule) -> dict[str, str]:
+    return {
+        name: f"CAST({on_match[name]} AS {data_type})" if name in on_match else f"old.{name}"
+        for name, data_type in stored.dtypes
+    }

@@ -10,22 +10,24 @@ def version_rank(newest_by: Sequence[str], values: Sequence[str], prefix: str =
     """SQL for a struct that orders versions, the winner greatest. ``prefix`` qualifies the column names.
 
     The ``newest_by`` columns decide first, a null beating any value. The ``values`` break ties, null least, which
-    makes the choice independent of row order; they can be read back from the struct by name.
+    makes the choice independent of row order. All of them can be read back from the struct by name.
     """
-    ranks = [f"{prefix}{name} IS NULL AS _no_{name}, {prefix}{name} AS _by_{name}" for name in newest_by]
-    return f"struct({', '.join([*ranks, *(f'{prefix}{name} AS {name}' for name in values)])})"
+    times = [f"{prefix}{name} IS NULL AS lacks_{name}, {prefix}{name} AS {name}" for name in newest_by]
+    tie_breakers = [f"{prefix}{name} AS {name}" for name in values if name not in newest_by]
+    return f"struct({', '.join(times + tie_breakers)})"
 
 
-def winning_versions(rows: DataFrame, keys: Sequence[str], newest_by: Sequence[str], **aggregates: Column) -> DataFrame:
-    """One whole row per key: the greatest by :func:`version_rank` over all other columns in order.
+def winning_versions(
+    rows: DataFrame, keys: Sequence[str], newest_by: Sequence[str], values: Sequence[str], **aggregates: Column
+) -> DataFrame:
+    """Per key, the ``values`` of its greatest row by :func:`version_rank`, and ``aggregates`` over all its rows.
 
-    The choice is an aggregate, not a window: every task reduces its own versions before the shuffle, and a caller
-    that needs only the keys pays for a distinct. ``aggregates`` are further measures over all versions of a key.
+    The choice is an aggregate, not a window: every task reduces its own versions before the shuffle, so a key may
+    have any number of them, and a caller that needs only the keys pays for no more than a distinct.
     """
-    values = [name for name in rows.columns if name not in keys]
-    winner = F.expr(f"max({version_rank(newest_by, values)}) AS _winner")
+    winner = F.expr(f"max({version_rank(newest_by, values)}) AS winner")
     return (
         rows.groupBy(*keys)
         .agg(winner, *(aggregate.alias(name) for name, aggregate in aggregates.items()))
-        .selectExpr(*keys, *(f"_winner.{name}" for name in values), *aggregates)
+        .selectExpr(*keys, *(f"winner.{name}" for name in values), *aggregates)
     )

@@ -67,15 +67,15 @@ _GATE_BEHIND = {PRIMARY_KEY: NULL_KEY, RANGE_BOUNDS: OUT_OF_BOUNDS, CHRONOLOGY_V
 
 
 @cache
-def inbound_counts(entity: Entity) -> dict[Metric, Column]:
-    """The aggregates over :func:`typed_rows` that give all of an entity's metrics in one pass."""
+def inbound_tests(entity: Entity) -> dict[Metric, Column]:
+    """For each of an entity's metrics, the condition on :func:`typed_rows` under which a row counts."""
 
     def is_affected(metric: Metric) -> Column:
         if metric.category == FORMAT_VALUE:
             return F.expr("price < 0 OR freight_value < 0")
         return faults(entity)[_GATE_BEHIND[metric.category]]
 
-    return {metric: F.count_if(is_affected(metric)) for metric in METRICS if metric.entity is entity}
+    return {metric: is_affected(metric) for metric in METRICS if metric.entity is entity}
 
 
 def orphan_items(staged: Tables) -> DataFrame:
@@ -93,15 +93,20 @@ def gate_counts(raw: Tables, staged: Tables) -> DataFrame:
         return F.struct(*labels, count.alias("records_affected_count"))
 
     def inbound(entity: Entity) -> DataFrame:
-        lines = F.array(*(line(metric, count) for metric, count in inbound_counts(entity).items()))
+        lines = F.array(*(line(metric, F.count_if(test)) for metric, test in inbound_tests(entity).items()))
         return typed_rows(entity, raw[entity.raw_table]).agg(lines.alias("lines"))
 
     orphans = orphan_items(staged).select(F.array(line(ORPHAN_ITEMS, F.col("records_affected_count"))).alias("lines"))
     return union_all([*map(inbound, ENTITIES), orphans]).select(F.inline("lines"))
 
 
-def append_audit_rows(transaction: Transaction, counts: Mapping[Metric, int], stamp: BatchStamp) -> None:
-    """Log one row per metric, zeros included, numbered on from the rows already in the log."""
+def append_audit_rows(transaction: Transaction, inbound: Mapping[Metric, int], stamp: BatchStamp) -> None:
+    """Log one row per metric, zeros included, numbered on from the rows already in the log.
+
+    The orphans are counted here, over the tables as the transaction has merged them.
+    """
+    [(orphans,)] = orphan_items(transaction).collect()
+    counts = {**dict.fromkeys(METRICS, 0), **inbound, ORPHAN_ITEMS: orphans}
     first_id = transaction.stored[AUDIT_LOG].rows + 1
     rows = [
         (audit_id, stamp.batch_date, m.category, m.source_entity, m.description, counts[m], stamp.processed_at)

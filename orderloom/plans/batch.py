@@ -5,25 +5,16 @@ from collections.abc import Mapping
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from orderloom.plans.audit import (
-    AUDIT_LOG,
-    AUDIT_LOG_SCHEMA,
-    ORPHAN_ITEMS,
-    Metric,
-    append_audit_rows,
-    inbound_counts,
-    orphan_items,
-)
-from orderloom.plans.entities import ENTITIES, TRANSLATIONS, Entity
-from orderloom.plans.gates import typed_rows
-from orderloom.plans.merge import BatchStamp, MergeCounts, merge_batch
-from orderloom.sources.raw import RawTables, ReadPosition, load_dates, loaded_by
-from orderloom.sources.zone import Snapshot, Transaction, Zone
-from orderloom.tables import LazyTables, Tables, in_parallel
+from orderloom.plans.audit import AUDIT_LOG, AUDIT_LOG_SCHEMA, append_audit_rows
+from orderloom.plans.entities import ENTITIES, Entity
+from orderloom.plans.intake import Intake, IntakeCounts
+from orderloom.plans.merge import BatchStamp, merge_reduced
+from orderloom.sources.bookmark import Bookmark
+from orderloom.sources.raw import RawTables
+from orderloom.sources.zone import MergeCounts, Snapshot, Zone
+from orderloom.tables import in_parallel
 
 log = logging.getLogger(__name__)
 
@@ -32,10 +23,9 @@ log = logging.getLogger(__name__)
 class TableReport:
     """What one batch did to one staging table."""
 
-    rows_read: int
+    intake: IntakeCounts
     merged: MergeCounts
     rows_after: int
-    metrics: Mapping[Metric, int]
 
 
 @dataclass(frozen=True)
@@ -47,15 +37,15 @@ class BatchReport:
 
     @property
     def rows_read(self) -> int:
-        return sum(table.rows_read for table in self.tables.values())
+        return sum(table.intake.rows_read for table in self.tables.values())
 
     @property
     def overlong_rows(self) -> int:
-        return sum(table.merged.overlong_rows for table in self.tables.values())
+        return sum(table.intake.overlong_rows for table in self.tables.values())
 
     def __str__(self) -> str:
         details = (
-            f"{name}: {table.rows_read} read, {table.merged.inserted} inserted, {table.merged.updated} updated"
+            f"{name}: {table.intake.rows_read} read, {table.merged.inserted} inserted, {table.merged.updated} updated"
             for name, table in self.tables.items()
         )
         return "; ".join([f"batch of {self.batch_date}", *details])
@@ -68,7 +58,7 @@ class TextTooLongError(ValueError):
         culprits = (
             f"{name}.{column} ({rows} rows)"
             for name, table in report.tables.items()
-            for column, rows in table.merged.overlong_columns.items()
+            for column, rows in table.intake.overlong_columns.items()
         )
         super().__init__(f"batch of {report.batch_date} rolled back: text too long for {', '.join(culprits)}")
         self.report = report
@@ -86,15 +76,24 @@ def run_batch(raw: RawTables, zone: Zone, batch_date: date | None = None, enforc
     with zone.transaction() as transaction:
         if stamp.batch_date < last_batch_date(transaction):
             raise ValueError(f"a batch of {stamp.batch_date} cannot follow that of {last_batch_date(transaction)}")
-        transaction.progress["last_batch_date"] = stamp.batch_date.isoformat()
-        batch = pending_rows(raw, transaction, stamp.batch_date)
-        results = in_parallel(zone.spark, lambda entity: _stage(transaction, entity, batch, stamp), ENTITIES)
+        bookmark = Bookmark(raw, transaction)
+        loads, batch = bookmark.pending_loads(stamp.batch_date), bookmark.pending_rows(stamp.batch_date)
+
+        def stage(entity: Entity) -> TableReport:
+            if not loads[entity.raw_table]:
+                return TableReport(IntakeCounts(), MergeCounts(), transaction.stored[entity.table].rows)
+            intake = Intake(entity, batch)
+            merged = merge_reduced(transaction, entity, intake.rows, stamp)
+            return TableReport(intake.counts(), merged, transaction.stored[entity.table].rows)
+
+        results = in_parallel(zone.spark, stage, ENTITIES)
         report = BatchReport(stamp.batch_date, {e.table: result for e, result in zip(ENTITIES, results, strict=True)})
         if enforce_widths and report.overlong_rows:
             raise TextTooLongError(report)
-        counts = {metric: count for result in results for metric, count in result.metrics.items()}
-        [(counts[ORPHAN_ITEMS],)] = orphan_items(transaction).collect()
-        append_audit_rows(transaction, counts, stamp)
+        inbound = {metric: count for result in results for metric, count in result.intake.metrics.items()}
+        append_audit_rows(transaction, inbound, stamp)
+        bookmark.advance(stamp.batch_date)
+        transaction.progress["last_batch_date"] = stamp.batch_date.isoformat()
     log.info("committed %s", report)
     return report
 
@@ -102,51 +101,27 @@ def run_batch(raw: RawTables, zone: Zone, batch_date: date | None = None, enforc
 def run_daily_batches(raw: RawTables, zone: Zone, enforce_widths: bool = True) -> list[BatchReport]:
     """Catch up on a backlog with one batch per load date, as if the job had run on each of those days."""
     create_staging_tables(zone)
-    return [run_batch(raw, zone, day, enforce_widths) for day in pending_dates(raw, zone.snapshot())]
+    days = pending_dates(raw, zone.snapshot())
+    backlog = raw.for_replay(len(days))
+    return [run_batch(backlog, zone, day, enforce_widths) for day in days]
 
 
 def create_staging_tables(zone: Zone) -> None:
     """Give a new zone its empty staging tables and audit log, so that it can be read before the first batch."""
-    if zone.snapshot().version == 0:
+    if not zone.latest_version():
         with zone.transaction() as transaction:
-            transaction.progress.update(positions={}, last_batch_date=date.min.isoformat())
+            transaction.progress["last_batch_date"] = date.min.isoformat()
             transaction.create_if_missing(AUDIT_LOG, StructType.fromDDL(AUDIT_LOG_SCHEMA))
             for entity in ENTITIES:
                 transaction.create_if_missing(entity.table, entity.schema())
 
 
-def pending_rows(raw: RawTables, staging: Snapshot, through: date = date.max) -> Tables:
-    """The raw rows that a batch for the day ``through`` would read. Translations are always read in full."""
-    positions = {table: ReadPosition.from_json(staging.progress["positions"].get(table)) for table in raw}
-    return LazyTables(raw, lambda table: raw.unread(table, positions[table], through))
-
-
 def pending_dates(raw: RawTables, staging: Snapshot) -> list[date]:
     """The load dates that still need a batch. Latecomers from before the last batch count towards its date."""
-    pending, last = pending_rows(raw, staging), last_batch_date(staging)
-    new_translations = pending[TRANSLATIONS].where(~loaded_by(last))
-    days = load_dates([new_translations, *(pending[entity.raw_table] for entity in ENTITIES)])
-    return sorted({max(day, last) for day in days})
+    loads = Bookmark(raw, staging).pending_loads()
+    return sorted({max(end.day, last_batch_date(staging)) for ends in loads.values() for end in ends})
 
 
 def last_batch_date(staging: Snapshot) -> date:
     """The date of the latest committed batch; ``date.min`` before the first."""
     return date.fromisoformat(staging.progress["last_batch_date"])
-
-
-def _stage(transaction: Transaction, entity: Entity, batch: Tables, stamp: BatchStamp) -> TableReport:
-    """Count one table's share of the batch, merge it if there is any, and move its read position past it."""
-    rows_read, end, metrics = _count_inbound(entity, batch[entity.raw_table])
-    merged = MergeCounts()
-    if rows_read:
-        merged = merge_batch(transaction, entity, batch, stamp)
-        positions = transaction.progress["positions"]
-        positions[entity.raw_table] = ReadPosition.from_json(positions.get(entity.raw_table)).extended_to(end).to_json()
-    return TableReport(rows_read, merged, transaction.stored[entity.table].rows, metrics)
-
-
-def _count_inbound(entity: Entity, rows: DataFrame) -> tuple[int, ReadPosition, dict[Metric, int]]:
-    metrics = inbound_counts(entity)
-    totals = typed_rows(entity, rows).agg(F.count("*"), F.max("raw.load_id"), F.max("loaded_at"), *metrics.values())
-    [(rows_read, load_id, loaded_at, *counts)] = totals.collect()
-    return rows_read, ReadPosition(load_id, loaded_at), dict(zip(metrics, counts, strict=True))

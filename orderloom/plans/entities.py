@@ -74,13 +74,21 @@ class Entity:
     def raw_fields(self) -> list[Field]:
         return [field for field in self.fields if field.kind.read]
 
+    @property
+    def text_fields(self) -> list[Field]:
+        return [field for field in self.fields if field.kind.width]
+
     @property
     def key_names(self) -> list[str]:
         return [field.name for field in self.key]
 
+    @property
+    def attribute_names(self) -> list[str]:
+        return [field.name for field in self.attributes]
+
     @property
     def updated_names(self) -> list[str]:
-        return list(self.updates or (field.name for field in self.attributes))
+        return list(self.updates or self.attribute_names)
 
     def schema(self) -> StructType:
         """The schema of the written table."""
@@ -166,6 +174,5 @@ REVIEWS = Entity(
 
 ENTITIES = (GEOLOCATION, ORDERS, ORDER_ITEMS, CUSTOMERS, SELLERS, PRODUCTS, PAYMENTS, REVIEWS)
 
-# The ninth raw table is not staged. Products look their English category up in it.
-TRANSLATIONS = "category_translation_raw"
+# The column that products take from the translations.
 ENGLISH_CATEGORY = Field("category_name_english", NAME, "product_category_name_english")

@@ -34,7 +34,7 @@ def typed_rows(entity: Entity, raw: DataFrame) -> DataFrame:
 
 def accepted_rows(entity: Entity, raw: DataFrame) -> DataFrame:
     """The :func:`typed_rows` that pass every gate."""
-    return typed_rows(entity, raw).where(_passes(entity))
+    return typed_rows(entity, raw).where(passes_gates(entity))
 
 
 def judged_rows(entity: Entity, raw: DataFrame) -> DataFrame:
@@ -59,15 +59,16 @@ def faults(entity: Entity) -> dict[str, Column]:
     return found
 
 
-def _is_outside(coordinate: str, text: str, limits: tuple[float, float]) -> Column:
-    return F.coalesce(~F.col(coordinate).between(*limits), spells_non_finite(F.col(text)))
-
-
 @cache
-def _passes(entity: Entity) -> Column:
+def passes_gates(entity: Entity) -> Column:
+    """The condition on :func:`typed_rows` that none of the :func:`faults` applies."""
     return reduce(and_, (~F.coalesce(fault, F.lit(False)) for fault in faults(entity).values()))
 
 
+def _is_outside(coordinate: str, text: str, limits: tuple[float, float]) -> Column:
+    return F.coalesce(~F.col(coordinate).between(*limits), spells_non_finite(F.col(text)))
+
+
 @cache
 def _first_fault(entity: Entity) -> Column:
     return F.coalesce(*(F.when(fault, reason) for reason, fault in faults(entity).items()))

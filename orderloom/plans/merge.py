@@ -7,20 +7,20 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderloom.functions.times import date_literal, day_of, timestamp_literal, utc_now
-from orderloom.operators.upsert import overwrite
-from orderloom.plans.entities import ENTITIES, STAMPS, TRANSLATIONS, Entity
+from orderloom.functions.times import date_literal, timestamp_literal, utc_now, utc_today
+from orderloom.operators.upsert import INSERTED, UNTOUCHED, UPDATED, overwrite
+from orderloom.plans.entities import ENTITIES, STAMPS, Entity
 from orderloom.plans.staging import reduce_batch
-from orderloom.sources.raw import load_dates, loaded_by
-from orderloom.sources.zone import Transaction, Zone
-from orderloom.tables import LazyTables, Tables, in_parallel
+from orderloom.sources.raw import RawTables
+from orderloom.sources.zone import MergeCounts, Transaction, Zone
+from orderloom.tables import Tables, in_parallel
 
 
 @dataclass(frozen=True)
 class BatchStamp:
     """What a batch leaves on the rows it writes: the day it stands for and the time it ran."""
 
-    batch_date: date = field(default_factory=lambda: utc_now().date())
+    batch_date: date = field(default_factory=utc_today)
     processed_at: datetime = field(default_factory=utc_now)
 
     def apply(self, rows: DataFrame) -> DataFrame:
@@ -30,66 +30,49 @@ class BatchStamp:
         )
 
 
-@dataclass(frozen=True)
-class MergeCounts:
-    """What a merge did, and how many incoming rows exceed a declared width, in all and by column."""
-
-    inserted: int = 0
-    updated: int = 0
-    overlong_rows: int = 0
-    overlong_columns: dict[str, int] = field(default_factory=dict)
-
-
 def write_staging_tables(zone: Zone, raw: Tables, entities: Sequence[Entity] = ENTITIES) -> Tables:
     """A full load: replace staging tables with their whole raw tables, reduced as one batch, and return them."""
     stamp = BatchStamp()
     with zone.transaction() as transaction:
-        in_parallel(zone.spark, lambda e: transaction.overwrite(e.table, stamp.apply(reduce_batch(e, raw))), entities)
+
+        def write(entity: Entity) -> None:
+            transaction.overwrite(entity.table, stamp.apply(reduce_batch(entity, raw)))
+
+        in_parallel(zone.spark, write, entities)
     return zone.snapshot()
 
 
-def merge_batch(transaction: Transaction, entity: Entity, batch: Tables, stamp: BatchStamp) -> MergeCounts:
-    """Reduce a batch and upsert it into the entity's table, which is created if it is missing.
+def merge_reduced(transaction: Transaction, entity: Entity, reduced: DataFrame, stamp: BatchStamp) -> MergeCounts:
+    """Upsert a reduced batch into the entity's table, which is created if it is missing.
 
     New keys are inserted whole. Known keys get the entity's updates and the new stamp, but keep their
     ``inserted_date``. Merging the same batch with the same stamp again changes nothing.
     """
-    texts = [column for column in entity.fields if column.kind.width]
-    too_long = {column.name: f"length(new.{column.name}) > {column.kind.width}" for column in texts}
-    counts = transaction.merge(
-        entity.table,
-        stamp.apply(reduce_batch(entity, batch)),
-        entity.key_names,
-        overwrite([*entity.updated_names, "processed_date", "processed_at"]),
-        counters={"overlong_rows": " OR ".join(too_long.values()), **too_long},
-    )
-    overlong_columns = {name: counts[name] for name in too_long if counts[name]}
-    return MergeCounts(counts["inserted"], counts["updated"], counts["overlong_rows"], overlong_columns)
-
-
-def merge_period(zone: Zone, entity: Entity, raw: Tables, first_day: date, last_day: date) -> MergeCounts:
-    """Merge what one table received in a period as one batch, translated as of the period's last day."""
+    on_match = overwrite([*entity.updated_names, "processed_date", "processed_at"])
+    return transaction.merge(entity.table, stamp.apply(reduced), entity.key_names, on_match)
 
-    def loaded_in_period(table: str) -> DataFrame:
-        so_far = raw[table].where(loaded_by(last_day))
-        return so_far if table == TRANSLATIONS else so_far.where(day_of("loaded_at") >= date_literal(first_day))
 
+def merge_period(zone: Zone, entity: Entity, raw: RawTables, first_day: date, last_day: date) -> MergeCounts:
+    """Merge what one table received in a period as one batch."""
     with zone.transaction() as transaction:
-        return merge_batch(transaction, entity, LazyTables(raw, loaded_in_period), BatchStamp(last_day))
+        reduced = reduce_batch(entity, raw.batch(first_day, last_day))
+        return merge_reduced(transaction, entity, reduced, BatchStamp(last_day))
 
 
-def rebuild_table(zone: Zone, entity: Entity, raw: Tables) -> DataFrame:
+def rebuild_table(zone: Zone, entity: Entity, raw: RawTables) -> DataFrame:
     """Build one staging table in a new zone by merging its raw history day by day, and return it."""
-    for day in load_dates([raw[entity.raw_table]]) or [utc_now().date()]:
-        merge_period(zone, entity, raw, day, day)
+    days = raw.load_dates([entity.raw_table]) or [utc_today()]
+    history = raw.for_replay(len(days))
+    for day in days:
+        merge_period(zone, entity, history, day, day)
     return zone.snapshot()[entity.table]
 
 
 def merge_action(rows: DataFrame, batch_date: date) -> DataFrame:
     """Replace the stamps of a staging table by what its latest batch, that of ``batch_date``, did to each row."""
     action = (
-        F.when(F.col("inserted_date") == batch_date, "INSERTED")
-        .when(F.col("processed_date") == batch_date, "UPDATED")
-        .otherwise("UNTOUCHED")
+        F.when(F.col("inserted_date") == date_literal(batch_date), INSERTED)
+        .when(F.col("processed_date") == date_literal(batch_date), UPDATED)
+        .otherwise(UNTOUCHED)
     )
     return rows.withColumn("merge_action", action).drop(*STAMPS)

@@ -7,13 +7,14 @@ from datetime import datetime
 from pyspark.sql import SparkSession
 
 from orderloom.plans.batch import BatchReport, run_daily_batches
-from orderloom.plans.orders import DEFAULT_AS_OF
-from orderloom.plans.publish import publish_star_schema
+from orderloom.plans.publish import publish_to_catalog, publish_views
 from orderloom.plans.staging import STAGING_ZONE
 from orderloom.sources.loader import Drop, LoadReport, load_drops
 from orderloom.sources.raw import RAW_ZONE, LoadedRawTables
 from orderloom.sources.zone import Zone
 
+STAR_ZONE = "star"
+
 
 @dataclass(frozen=True)
 class PlatformReport:
@@ -28,16 +29,21 @@ def run_platform(
     spark: SparkSession,
     drops: Iterable[Drop],
     root: str,
-    as_of: datetime = DEFAULT_AS_OF,
+    as_of: datetime,
     enforce_widths: bool = True,
     database: str | None = None,
 ) -> PlatformReport:
     """Load the drops into ``<root>/raw``, merge them day by day into ``<root>/staging`` and publish the star schema.
 
-    Every step resumes from what is stored under ``root``, so the call can be repeated after a failure, or with
-    more drops.
+    The star schema judges lateness at ``as_of``. It becomes views of this session or, with a ``database``, is written
+    to ``<root>/star`` and published there. Every step resumes from what is stored under ``root``, so the call can be
+    repeated after a failure, or with more drops.
     """
     raw_zone, staging_zone = Zone(spark, f"{root}/{RAW_ZONE}"), Zone(spark, f"{root}/{STAGING_ZONE}")
     loads = load_drops(raw_zone, drops)
     batches = run_daily_batches(LoadedRawTables(raw_zone.snapshot()), staging_zone, enforce_widths)
-    return PlatformReport(loads, batches, publish_star_schema(spark, staging_zone.snapshot(), as_of, database))
+    if database:
+        relations = publish_to_catalog(Zone(spark, f"{root}/{STAR_ZONE}"), staging_zone.snapshot(), database, as_of)
+    else:
+        relations = publish_views(spark, staging_zone.snapshot(), as_of)
+    return PlatformReport(loads, batches, relations)

@@ -11,31 +11,36 @@ from orderloom.functions.keys import is_placeholder
 from orderloom.functions.money import TOTAL_TYPE, money_total
 from orderloom.plans.orders import DEFAULT_AS_OF
 from orderloom.plans.star import star_schema
+from orderloom.sources.zone import Zone
 from orderloom.tables import Tables, in_parallel, union_all
 
 _AMOUNTS = {"fact_order_items": "price", "fact_payments": "payment_value"}
 
 
-def publish_star_schema(
-    spark: SparkSession, staged: Tables, as_of: datetime = DEFAULT_AS_OF, database: str | None = None
-) -> list[str]:
-    """Publish all eight relations, replacing earlier ones, and return the names under which SQL finds them.
-
-    By default they are views of this session over the staging tables. With ``database`` they are written as
-    tables of the catalog, where other sessions and BI tools see them and pay for the joins only once.
-    """
+def publish_views(spark: SparkSession, staged: Tables, as_of: datetime = DEFAULT_AS_OF) -> list[str]:
+    """Publish all eight relations as views of this session, replacing earlier ones, and return their names."""
     relations = star_schema(spark, staged, as_of)
-    if database is None:
-        for name, relation in relations.items():
-            relation.createOrReplaceTempView(name)
-        return list(relations)
+    for name, relation in relations.items():
+        relation.createOrReplaceTempView(name)
+    return list(relations)
 
-    def save(name: str) -> str:
-        relations[name].write.saveAsTable(f"{database}.{name}", mode="overwrite")
-        return f"{database}.{name}"
 
-    spark.sql("CREATE DATABASE IF NOT EXISTS IDENTIFIER(:database)", {"database": database})
-    return in_parallel(spark, save, relations)
+def publish_to_catalog(zone: Zone, staged: Tables, database: str, as_of: datetime = DEFAULT_AS_OF) -> list[str]:
+    """Publish all eight relations in a database of the catalog, for other sessions and BI tools; return their names.
+
+    They are written to the zone, so that readers do not pay for the joins. Only when all are complete are the
+    database's views pointed at the new files, and a query that is still reading the old ones is not disturbed.
+    """
+    spark, relations = zone.spark, star_schema(zone.spark, staged, as_of)
+    with zone.transaction() as transaction:
+        in_parallel(spark, lambda name: transaction.overwrite(name, relations[name]), relations)
+
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {_quoted(database)}")
+    for name in relations:
+        [folder] = transaction.stored[name].folders
+        files = _quoted(f"{zone.root}/{name}/{folder}")
+        spark.sql(f"CREATE OR REPLACE VIEW {_quoted(database)}.{name} AS SELECT * FROM parquet.{files}")
+    return [f"{database}.{name}" for name in relations]
 
 
 def control_totals(spark: SparkSession, names: list[str]) -> DataFrame:
@@ -53,3 +58,7 @@ def control_totals(spark: SparkSession, names: list[str]) -> DataFrame:
         )
 
     return union_all(map(totals, names))
+
+
+def _quoted(identifier: str) -> str:
+    return "`" + identifier.replace("`", "``") + "`"

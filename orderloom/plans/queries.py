@@ -5,16 +5,17 @@ from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from orderloom.functions.times import utc_now
+from orderloom.functions.times import utc_today
 from orderloom.plans import entities, orders, staging, star
 from orderloom.plans.audit import AUDIT_LOG
 from orderloom.plans.batch import TextTooLongError, run_batch, run_daily_batches
 from orderloom.plans.merge import merge_action, merge_period, rebuild_table, write_staging_tables
-from orderloom.plans.publish import control_totals, publish_star_schema
+from orderloom.plans.publish import control_totals, publish_views
 from orderloom.plans.recovery import staging_drill
-from orderloom.plans.refresh import FACT_SOURCES, fact_with_changes, refresh_fact, store_fact
+from orderloom.plans.refresh import FACT_SOURCES, fact_with_changes, refresh_fact
 from orderloom.plans.staging import open_staged
-from orderloom.sources.raw import load_dates, open_raw
+from orderloom.sources.raw import open_raw
+from orderloom.sources.schemas import TRANSLATIONS
 from orderloom.sources.scratch import scratch_folder, scratch_zone
 from orderloom.tables import literal_rows
 
@@ -23,7 +24,7 @@ log = logging.getLogger(__name__)
 
 def category_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """One English name per cleaned product category."""
-    return staging.category_lookup(open_raw(spark, data_dir)[entities.TRANSLATIONS])
+    return staging.category_lookup(open_raw(spark, data_dir)[TRANSLATIONS])
 
 
 def stage_geolocation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -110,9 +111,9 @@ def silver_daily_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the staging job for every load date, and report the rows read, inserted, updated and stored per table."""
     reports = run_daily_batches(open_raw(spark, data_dir), scratch_zone(spark), enforce_widths=False)
     rows = [
-        (report.batch_date, name, table.rows_read, table.merged.inserted, table.merged.updated, table.rows_after)
+        (report.batch_date, name, t.intake.rows_read, t.merged.inserted, t.merged.updated, t.rows_after)
         for report in reports
-        for name, table in report.tables.items()
+        for name, t in report.tables.items()
     ]
     counts = "rows_read bigint, rows_inserted bigint, rows_updated bigint, rows_after bigint"
     return literal_rows(spark, rows, f"batch_date date, table_name string, {counts}")
@@ -128,9 +129,10 @@ def silver_audit_log(spark: SparkSession, data_dir: str) -> DataFrame:
 def silver_batch_rollback(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the staging job for every load date with text widths enforced, and report which runs committed."""
     raw, zone, runs = open_raw(spark, data_dir), scratch_zone(spark), []
-    for day in load_dates(raw.values()):
+    history = raw.for_replay(len(raw.load_dates()))
+    for day in raw.load_dates():
         try:
-            status, report = "COMMITTED", run_batch(raw, zone, day)
+            status, report = "COMMITTED", run_batch(history, zone, day)
         except TextTooLongError as error:
             log.warning("%s", error)
             status, report = "ROLLED_BACK", error.report
@@ -196,14 +198,14 @@ def order_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def gold_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the staging tables, publish the star schema over them as views, and return its control totals."""
     staged = write_staging_tables(scratch_zone(spark), open_raw(spark, data_dir))
-    return control_totals(spark, publish_star_schema(spark, staged))
+    return control_totals(spark, publish_views(spark, staged))
 
 
 def refresh_fact_order_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the order-item fact as it was before the last load date, refresh it, and tell which rows changed."""
     raw, zone = open_raw(spark, data_dir), scratch_zone(spark)
-    last_day = max(load_dates(raw[table] for table in FACT_SOURCES), default=utc_now().date())
-    store_fact(zone, raw, last_day - timedelta(1))
+    last_day = max(raw.load_dates(FACT_SOURCES), default=utc_today())
+    refresh_fact(zone, raw, last_day - timedelta(1))
     refresh_fact(zone, raw, last_day)
     return fact_with_changes(zone.snapshot())
 
@@ -219,7 +221,7 @@ def _merge_daily(spark: SparkSession, data_dir: str, entity: entities.Entity) ->
 
 def _merge_last_day(spark: SparkSession, data_dir: str, entity: entities.Entity) -> DataFrame:
     raw, zone = open_raw(spark, data_dir), scratch_zone(spark)
-    last_day = max(load_dates([raw[entity.raw_table]]), default=utc_now().date())
+    last_day = max(raw.load_dates([entity.raw_table]), default=utc_today())
     merge_period(zone, entity, raw, date.min, last_day - timedelta(1))
     merge_period(zone, entity, raw, last_day, last_day)
     return merge_action(zone.snapshot()[entity.table], last_day)

@@ -6,13 +6,13 @@ Atomic commits rest on the file system's rename. Run these on new storage before
 import logging
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
-from threading import Semaphore
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderloom.plans.batch import create_staging_tables, pending_dates, pending_rows, run_batch, run_daily_batches
+from orderloom.plans.batch import create_staging_tables, pending_dates, run_batch, run_daily_batches
 from orderloom.plans.entities import ENTITIES
+from orderloom.sources.bookmark import Bookmark
 from orderloom.sources.headers import OK
 from orderloom.sources.loader import Drop, check_drop, load_drops
 from orderloom.sources.raw import RawTables
@@ -29,16 +29,18 @@ class StorageOutage(OSError):
 
 
 class FailingZone(Zone):
-    """A zone whose storage gives out after ``writes`` tables have been written, or at the commit if fewer are."""
+    """A zone whose storage takes the writes of four tables and then gives out, at the latest at the commit."""
 
-    def __init__(self, spark: SparkSession, root: str, writes: int = TABLES_BEFORE_OUTAGE):
+    def __init__(self, spark: SparkSession, root: str):
         super().__init__(spark, root)
-        self._writes_left = Semaphore(writes)
+        self._tables_in_order: list[str] = []
 
-    def write_files(self, writer: DataFrameWriter, folder: str) -> None:
-        if not self._writes_left.acquire(blocking=False):
+    def write_files(self, table: str, rows: DataFrame, folder: str) -> None:
+        if table not in self._tables_in_order:
+            self._tables_in_order.append(table)
+        if self._tables_in_order.index(table) >= TABLES_BEFORE_OUTAGE:
             raise StorageOutage(f"cannot write {folder}")
-        super().write_files(writer, folder)
+        super().write_files(table, rows, folder)
 
     def write_commit(self, version: int, content: bytes) -> bool:
         raise StorageOutage(f"cannot commit version {version} of {self.root}")
@@ -84,6 +86,7 @@ def staging_drill(spark: SparkSession, raw: RawTables, root: str) -> DataFrame:
     zone = Zone(spark, root)
     create_staging_tables(zone)
     days = pending_dates(raw, zone.snapshot())
+    raw = raw.for_replay(len(days))
     for day in days[:-1]:
         run_batch(raw, zone, day, enforce_widths=False)
     if days:
@@ -100,7 +103,7 @@ def staging_drill(spark: SparkSession, raw: RawTables, root: str) -> DataFrame:
 
     seen = [_all_tables(spark, phases).selectExpr("*", "NULL AS is_pending")]
     for phase, snapshot in phases.items():
-        pending = pending_rows(raw, snapshot)
+        pending = Bookmark(raw, snapshot).pending_rows()
         seen += [tagged(rows, phase, table, False) for table, rows in snapshot.items()]
         seen += [tagged(pending[entity.raw_table], phase, entity.table, True) for entity in ENTITIES]
     return (

@@ -1,4 +1,9 @@
-"""Keeping a stored copy of the order-item fact up to date without building all of it again."""
+"""Keeping a stored copy of the order-item fact up to date without staging the whole history again.
+
+Every load moves most centroids a little, so nearly every line gets a new distance and has to be written anew. What
+a refresh saves is the parsing, deduplicating and joining of the history: the stored lines keep the ids and zip
+prefixes behind their keys, and are only looked up in the news.
+"""
 
 from collections import ChainMap
 from datetime import date, datetime
@@ -6,112 +11,107 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderloom.functions.keys import UNKNOWN_KEY, surrogate_key
 from orderloom.functions.text import clean_id
-from orderloom.functions.times import date_literal
 from orderloom.operators.joins import lookup
-from orderloom.operators.upsert import overwrite
+from orderloom.operators.upsert import pair_by_key
 from orderloom.plans.entities import CUSTOMERS, GEOLOCATION, ORDER_ITEMS, ORDERS, PRODUCTS, SELLERS
+from orderloom.plans.gates import accepted_rows
+from orderloom.plans.lines import PARTIES, addresses, catalog
 from orderloom.plans.orders import DEFAULT_AS_OF
-from orderloom.plans.staging import stage_all
-from orderloom.plans.star import addresses, fact_distance_km, fact_order_items, with_places
-from orderloom.sources.raw import loaded_by
+from orderloom.plans.staging import ADD_POINT_SUMS, centroids, point_sums, stage_all
+from orderloom.plans.star import FACT_COLUMNS, linked_lines, with_keys_and_distance
+from orderloom.sources.bookmark import Bookmark
+from orderloom.sources.raw import RawTables
 from orderloom.sources.scratch import materialize
-from orderloom.sources.zone import Snapshot, Zone
-from orderloom.tables import LazyTables, Tables, in_parallel, union_all
+from orderloom.sources.zone import Snapshot, Transaction, Zone
+from orderloom.tables import Tables, union_all
 
 FACT = "fact_order_items"
+POINT_SUMS = "zip_point_sums"
 FACT_SOURCES = [entity.raw_table for entity in (ORDERS, ORDER_ITEMS, CUSTOMERS, SELLERS, PRODUCTS, GEOLOCATION)]
 
-# Centroids are means, whose last bits depend on the order of summing. A smaller shift is not a move.
-_SAME_DISTANCE_KM = 1e-9
 
+def refresh_fact(zone: Zone, raw: RawTables, through: date, as_of: datetime = DEFAULT_AS_OF) -> None:
+    """Bring the stored fact up to the raw rows loaded by the day ``through``; in a new zone, build it.
 
-def store_fact(zone: Zone, raw: Tables, through: date, as_of: datetime = DEFAULT_AS_OF) -> None:
-    """Write the whole fact from the raw rows loaded on or before ``through``. Refreshes keep its ``as_of``."""
+    Without new rows nothing changes. Lateness stays judged at the ``as_of`` of the first call.
+    """
     with zone.transaction() as transaction:
-        transaction.overwrite(FACT, _dated(fact_order_items(stage_all(_loaded_by(raw, through)), as_of), through))
-        transaction.progress[FACT] = {"through": through.isoformat(), "as_of": as_of.isoformat()}
+        as_of = datetime.fromisoformat(transaction.progress.setdefault("as_of", as_of.isoformat()))
+        bookmark = Bookmark(raw, transaction, FACT_SOURCES)
+        is_stored = FACT in transaction.stored
+        if is_stored and not any(bookmark.pending_loads(through).values()):
+            return
+        news = bookmark.pending_rows(through)
+        bookmark.advance(through)
 
+        if is_stored:
+            lines = _refreshed_lines(transaction[FACT], news, bookmark.read_rows(), as_of)
+        else:
+            lines = linked_lines(stage_all(news), as_of).withColumn("change_type", F.lit("INSERTED"))
+        transaction.overwrite(FACT, with_keys_and_distance(lines, _blended_centroids(transaction, news)))
 
-def refresh_fact(zone: Zone, raw: Tables, through: date) -> None:
-    """Bring the stored fact to what :func:`store_fact` would write for ``through``. Repeating it changes nothing.
 
-    Only orders with news are staged again: those with a new order or line version, and those with a placeholder
-    key that a late customer, seller or product may now fill. Any other line can change in its distance alone, when
-    an address or a centroid moves, and is written only if it does.
-    """
-    with zone.transaction() as transaction:
-        progress, stored = transaction.progress[FACT], transaction[FACT]
-        previous = date.fromisoformat(progress["through"])
-        if through < previous:
-            raise ValueError(f"the stored fact already holds the loads up to {previous}")
-        since = date.fromisoformat(progress.get("since", date.min.isoformat())) if through == previous else previous
-        history = _loaded_by(raw, through)
-        orders_with_news, staged = _prepare(stored, history, since)
+def fact_with_changes(snapshot: Snapshot) -> DataFrame:
+    """The stored fact, with what the latest refresh did to each row. A new distance alone is no change."""
+    return snapshot[FACT].select(*FACT_COLUMNS, "change_type")
 
-        rebuilt = fact_order_items(staged, datetime.fromisoformat(progress["as_of"]))
-        settled = lookup(stored, orders_with_news, "order_id", "left_anti").select(*rebuilt.columns)
-        changes = rebuilt.unionByName(_moved_lines(settled, staged))
 
-        compared = [name for name in rebuilt.columns if name != "avg_distance_km"]
-        is_same = " AND ".join(f"old.{name} <=> new.{name}" for name in compared)
-        on_match = overwrite(rebuilt.columns) | {"changed_date": f"if({is_same}, old.changed_date, new.changed_date)"}
-        transaction.merge(FACT, _dated(changes, through), ORDER_ITEMS.key_names, on_match)
-        progress.update(since=since.isoformat(), through=through.isoformat())
+def _blended_centroids(transaction: Transaction, news: Tables) -> DataFrame:
+    sums = point_sums(accepted_rows(GEOLOCATION, news[GEOLOCATION.raw_table]))
+    transaction.merge(POINT_SUMS, sums, GEOLOCATION.key_names, ADD_POINT_SUMS)
+    return centroids(transaction[POINT_SUMS])
 
 
-def fact_with_changes(snapshot: Snapshot) -> DataFrame:
-    """The stored fact, with what the latest refresh did to each row. A new distance alone is no change."""
-    refreshed = date.fromisoformat(snapshot.progress[FACT]["through"])
-    change_type = (
-        F.when(F.col("inserted_date") == refreshed, "INSERTED")
-        .when(F.col("changed_date") == refreshed, "CHANGED")
-        .otherwise("SAME")
+def _refreshed_lines(stored: DataFrame, news: Tables, history: Tables, as_of: datetime) -> DataFrame:
+    """Orders with a new version of themselves or of a line are staged again; all other lines are relinked."""
+    order_tables = [ORDERS.raw_table, ORDER_ITEMS.raw_table]
+    resent = _id_hashes(union_all(news[table].select("order_id") for table in order_tables), "order_id")
+    needed = {table: _filter_ids(history[table], "order_id", resent, "left_semi") for table in order_tables}
+    buyers = _id_hashes(needed[ORDERS.raw_table], "customer_id")
+    needed[CUSTOMERS.raw_table] = _filter_ids(history[CUSTOMERS.raw_table], "customer_id", buyers, "left_semi")
+
+    rebuilt = linked_lines(stage_all(ChainMap(needed, history)), as_of)
+    before, settled = (_filter_ids(stored, "order_id", resent, how) for how in ("left_semi", "left_anti"))
+    compared = _compared(before, rebuilt)
+    return compared.unionByName(_relinked(settled, stage_all(news)).select(*compared.columns))
+
+
+def _compared(before: DataFrame, rebuilt: DataFrame) -> DataFrame:
+    """The rebuilt lines with their ``change_type``. An id shows in the fact only if its dimension has it."""
+
+    def visible(side: str) -> str:
+        keys = [f"if({side}.has_{party}, {side}.{party}_id, NULL)" for party in PARTIES]
+        return ", ".join(keys + [f"{side}.{name}" for name in rebuilt.columns if name in FACT_COLUMNS])
+
+    return pair_by_key(before, rebuilt, ORDER_ITEMS.key_names, "right").selectExpr(
+        "new.*",
+        f"CASE WHEN old.order_id IS NULL THEN 'INSERTED' WHEN ({visible('old')}) = ({visible('new')}) THEN 'SAME' "
+        "ELSE 'CHANGED' END AS change_type",
     )
-    return snapshot[FACT].withColumn("change_type", change_type).drop("inserted_date", "changed_date")
 
 
-def _prepare(stored: DataFrame, history: Tables, since: date) -> tuple[DataFrame, Tables]:
-    """The ids of the orders with news, and staging tables whose orders and lines are limited to these."""
-    order_id = clean_id(F.col("order_id"))
-    order_tables = [ORDERS.raw_table, ORDER_ITEMS.raw_table]
-    resent = [history[table].where(~loaded_by(since)) for table in order_tables]
-    incomplete = stored.where(f"'{UNKNOWN_KEY}' IN (customer_key, seller_key, product_key)")
-    news = union_all(rows.select(order_id.alias("order_id")) for rows in [*resent, incomplete]).distinct()
-
-    # Both the rebuilt and the settled lines read these, so they are computed once.
-    whole = stage_all(history)
-    shared = {"news": news} | {entity.table: whole[entity.table] for entity in (CUSTOMERS, SELLERS, GEOLOCATION)}
-    written = in_parallel(stored.sparkSession, lambda name: materialize(shared[name], name), shared)
-    shared = dict(zip(shared, written, strict=True))
-    news = shared.pop("news")
-
-    wanted = news.withColumnRenamed("order_id", "clean_order_id")
-    limited = {
-        table: lookup(history[table].withColumn("clean_order_id", order_id), wanted, "clean_order_id", "left_semi")
-        for table in order_tables
+def _relinked(lines: DataFrame, staged_news: Tables) -> DataFrame:
+    """Stored lines with the new addresses, and CHANGED where a missing customer, seller or product has arrived."""
+    arrivals = {party: addresses(staged_news, party) for party in ("customer", "seller")}
+    for party, members in (arrivals | {"product": catalog(staged_news)}).items():
+        lines = lookup(lines, members.selectExpr(f"{party}_id", f"struct(*) AS new_{party}"), f"{party}_id")
+    has_arrived = " OR ".join(f"(has_{party} IS NULL AND new_{party} IS NOT NULL)" for party in PARTIES)
+    updates = {
+        "change_type": f"if({has_arrived}, 'CHANGED', 'SAME')",
+        **{f"has_{party}": f"coalesce(has_{party}, new_{party}.has_{party})" for party in PARTIES},
+        **{f"{party}_zip": f"if(new_{party} IS NULL, {party}_zip, new_{party}.{party}_zip)" for party in arrivals},
     }
-    return news, ChainMap(shared, stage_all(ChainMap(limited, history)))
-
-
-def _moved_lines(lines: DataFrame, staged: Tables) -> DataFrame:
-    """The fact rows whose distance is out of date, with the new one."""
-    located = lines
-    for party in ("customer", "seller"):
-        by_key = addresses(staged, party).withColumn(f"{party}_key", surrogate_key(f"{party}_id"))
-        located = lookup(located, by_key, f"{party}_key")
-    return (
-        with_places(located, staged)
-        .withColumns({"stored_distance_km": F.col("avg_distance_km"), "avg_distance_km": fact_distance_km()})
-        .where(F.abs(F.col("avg_distance_km") - F.col("stored_distance_km")) > _SAME_DISTANCE_KM)
-        .select(*lines.columns)
-    )
+    return lines.withColumns({name: F.expr(update) for name, update in updates.items()})
 
 
-def _loaded_by(raw: Tables, day: date) -> Tables:
-    return LazyTables(raw, lambda table: raw[table].where(loaded_by(day)))
+def _id_hashes(rows: DataFrame, column: str) -> DataFrame:
+    """The hashes of the cleaned ids in a column, written out so that Spark can see if they fit a broadcast.
+
+    A collision only makes one more order be staged again.
+    """
+    return materialize(rows.select(F.xxhash64(clean_id(F.col(column))).alias("id_hash")).distinct(), column)
 
 
-def _dated(rows: DataFrame, day: date) -> DataFrame:
-    return rows.withColumns(dict.fromkeys(["inserted_date", "changed_date"], date_literal(day)))
+def _filter_ids(rows: DataFrame, column: str, hashes: DataFrame, how: str) -> DataFrame:
+    return rows.join(hashes, F.xxhash64(clean_id(F.col(column))) == F.col("id_hash"), how)

@@ -6,36 +6,26 @@ from pyspark.sql import functions as F
 from orderloom.functions.parsing import MONEY_TYPE
 from orderloom.functions.text import clean_label, clean_name
 from orderloom.operators.joins import lookup
+from orderloom.operators.upsert import accumulate, combine
 from orderloom.operators.versions import winning_versions
-from orderloom.plans.entities import (
-    ENGLISH_CATEGORY,
-    ENTITIES,
-    GEOLOCATION,
-    ORDER_ITEMS,
-    ORDERS,
-    PRODUCTS,
-    TRANSLATIONS,
-    Entity,
-)
+from orderloom.plans.entities import ENGLISH_CATEGORY, ENTITIES, GEOLOCATION, ORDER_ITEMS, ORDERS, PRODUCTS, Entity
 from orderloom.plans.gates import accepted_rows
 from orderloom.sources.raw import open_raw
+from orderloom.sources.schemas import TRANSLATIONS
 from orderloom.sources.zone import Zone
 from orderloom.tables import LazyTables, Tables
 
 STAGING_ZONE = "staging"
 UNASSIGNED = "UNASSIGNED"
 
+# The update rule that blends the point sums of a batch with those of all earlier ones.
+ADD_POINT_SUMS = accumulate(["latitude_sum", "longitude_sum", "point_count"]) | combine("greatest", ["city", "state"])
 
-def reduce_batch(entity: Entity, batch: Tables) -> DataFrame:
-    """The staged rows that a batch of raw tables gives for one entity. Products also read the translations."""
-    raw = batch[entity.raw_table]
-    if entity is GEOLOCATION:
-        return centroids(point_sums(raw)).drop("point_count")
-    if entity is PRODUCTS:
-        versions = _product_versions(raw, category_lookup(batch[TRANSLATIONS]))
-    else:
-        versions = clean_versions(entity, raw)
-    return winning_versions(versions, entity.key_names, entity.newest_by).drop("loaded_at")
+
+def open_staged(spark: SparkSession, data_dir: str) -> Tables:
+    """The staging tables of a platform folder; where none were written, :func:`stage_all` of its raw tables."""
+    snapshot = Zone(spark, f"{data_dir}/{STAGING_ZONE}").snapshot()
+    return snapshot if snapshot.version else stage_all(open_raw(spark, data_dir))
 
 
 def stage_all(raw: Tables) -> Tables:
@@ -44,20 +34,31 @@ def stage_all(raw: Tables) -> Tables:
     return LazyTables(entities, lambda table: reduce_batch(entities[table], raw))
 
 
-def open_staged(spark: SparkSession, data_dir: str) -> Tables:
-    """The staging tables of a platform folder; where none were written, :func:`stage_all` of its raw tables."""
-    snapshot = Zone(spark, f"{data_dir}/{STAGING_ZONE}").snapshot()
-    return snapshot if snapshot.version else stage_all(open_raw(spark, data_dir))
+def reduce_batch(entity: Entity, batch: Tables) -> DataFrame:
+    """The staged rows that a batch of raw tables gives for one entity."""
+    return reduce_rows(entity, accepted_rows(entity, batch[entity.raw_table]), batch)
+
+
+def reduce_rows(entity: Entity, typed: DataFrame, batch: Tables, **tallies: Column) -> DataFrame:
+    """One staged row per key of the typed rows. Products look their category up in the translations of ``batch``.
+
+    ``tallies`` are further results per key, each the sum or maximum of the column of its own name.
+    """
+    if entity is GEOLOCATION:
+        return centroids(point_sums(typed, **tallies), *tallies)
+    if entity is PRODUCTS:
+        typed = _with_english_category(typed, category_lookup(batch[TRANSLATIONS]))
+    versions = with_staged_values(entity, typed)
+    return winning_versions(versions, entity.key_names, entity.newest_by, entity.attribute_names, **tallies)
 
 
-def clean_versions(entity: Entity, raw: DataFrame) -> DataFrame:
-    """Every version that passes the gates, with the values it would be staged with and its ``loaded_at``."""
-    versions = accepted_rows(entity, raw).selectExpr(*(field.name for field in entity.raw_fields), "loaded_at")
+def with_staged_values(entity: Entity, typed: DataFrame) -> DataFrame:
+    """Finish the values of rows that passed the gates: orders are marked valid, negative amounts become zero."""
     if entity is ORDERS:
-        return versions.withColumn("is_chronologically_valid", F.lit(True))
+        return typed.withColumn("is_chronologically_valid", F.lit(True))
     if entity is ORDER_ITEMS:
-        return versions.withColumns({name: _at_least_zero(name) for name in ("price", "freight_value")})
-    return versions
+        return typed.withColumns({name: _at_least_zero(name) for name in ("price", "freight_value")})
+    return typed
 
 
 def category_lookup(translations: DataFrame) -> DataFrame:
@@ -70,43 +71,37 @@ def category_lookup(translations: DataFrame) -> DataFrame:
     )
 
 
-def point_sums(raw: DataFrame) -> DataFrame:
-    """Per zip prefix, its accepted points' count and coordinate sums, and its greatest city and state.
+def point_sums(points: DataFrame, **tallies: Column) -> DataFrame:
+    """Per zip prefix of the typed points, their count and coordinate sums, and their greatest city and state.
 
     The points are first summed per raw spelling. That keeps the large step a hash aggregate over numbers, and
-    cleans each spelling once instead of once per point.
+    cleans each spelling once instead of once per point. ``tallies`` are as in :func:`reduce_rows`.
     """
-    spellings = (
-        accepted_rows(GEOLOCATION, raw)
-        .groupBy("zip_code_prefix", "raw.geolocation_city", "raw.geolocation_state")
-        .agg(F.sum("latitude").alias("latitude"), F.sum("longitude").alias("longitude"), F.count("*").alias("points"))
-    )
-    return spellings.groupBy("zip_code_prefix").agg(
+    carried = [tally.alias(name) for name, tally in tallies.items()]
+    spellings = points.groupBy("zip_code_prefix", "raw.geolocation_city", "raw.geolocation_state").agg(
         F.sum("latitude").alias("latitude_sum"),
         F.sum("longitude").alias("longitude_sum"),
+        F.count("*").alias("point_count"),
+        *carried,
+    )
+    return spellings.groupBy("zip_code_prefix").agg(
+        *(F.sum(name).alias(name) for name in ("latitude_sum", "longitude_sum", "point_count")),
         F.max(clean_name(F.col("geolocation_city"))).alias("city"),
         F.max(clean_label(F.col("geolocation_state"))).alias("state"),
-        F.sum("points").alias("point_count"),
+        *carried,
     )
 
 
-def centroids(sums: DataFrame) -> DataFrame:
-    """The mean position of each zip prefix of :func:`point_sums`."""
-    return sums.selectExpr(
-        "zip_code_prefix",
-        "latitude_sum / point_count AS latitude",
-        "longitude_sum / point_count AS longitude",
-        "city",
-        "state",
-        "point_count",
-    )
+def centroids(sums: DataFrame, *more_columns: str) -> DataFrame:
+    """The mean position, city and state of each zip prefix of :func:`point_sums`."""
+    means = [f"{axis}_sum / point_count AS {axis}" for axis in ("latitude", "longitude")]
+    return sums.selectExpr("zip_code_prefix", *means, "city", "state", *more_columns)
 
 
-def _product_versions(raw: DataFrame, categories: DataFrame) -> DataFrame:
-    category = clean_name(F.col("raw.product_category_name"))
-    products = accepted_rows(PRODUCTS, raw).withColumn("category_name", category).drop("raw")
-    translated = lookup(products, categories, "category_name").fillna({ENGLISH_CATEGORY.name: UNASSIGNED})
-    return translated.selectExpr(*(field.name for field in PRODUCTS.fields), "loaded_at")
+def _with_english_category(products: DataFrame, categories: DataFrame) -> DataFrame:
+    named = products.withColumn("category_name", clean_name(F.col("raw.product_category_name")))
+    english = F.coalesce(ENGLISH_CATEGORY.name, F.lit(UNASSIGNED))
+    return lookup(named, categories, "category_name").withColumn(ENGLISH_CATEGORY.name, english)
 
 
 def _at_least_zero(amount: str) -> Column:

@@ -2,21 +2,14 @@
 
 from datetime import date, datetime, timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderloom.functions.geo import haversine_km
 from orderloom.functions.keys import UNKNOWN, date_key, surrogate_key
 from orderloom.operators.joins import lookup
-from orderloom.plans.orders import (
-    APPROVED,
-    DEFAULT_AS_OF,
-    DELIVERED,
-    HANDED_OVER,
-    PROMISED,
-    PURCHASED,
-    with_delivery_status,
-)
+from orderloom.plans.lines import PARTIES, catalog, order_lines, with_places
+from orderloom.plans.orders import APPROVED, DEFAULT_AS_OF, DELIVERED, HANDED_OVER, PROMISED, PURCHASED
 from orderloom.plans.staging import UNASSIGNED
 from orderloom.tables import LazyTables, Tables
 
@@ -32,6 +25,10 @@ DATE_KEYS = {
     "estimated_delivery_date_key": PROMISED,
     "delivered_date_key": DELIVERED,
 }
+FACT_COLUMNS = (
+    *("order_item_key", "order_id", "order_item_id", "customer_key", "seller_key", "product_key", *DATE_KEYS),
+    *("price", "freight_value", "delivery_days_actual", "delivery_days_estimated", "is_late", "avg_distance_km"),
+)
 
 
 def star_schema(spark: SparkSession, staged: Tables, as_of: datetime = DEFAULT_AS_OF) -> Tables:
@@ -103,21 +100,7 @@ def fact_order_items(staged: Tables, as_of: datetime = DEFAULT_AS_OF) -> DataFra
 
     A customer, seller or product that is not staged gives the placeholder key; no dimension adds or drops a row.
     """
-    catalog = staged["product_stg"].selectExpr("product_id", "product_id AS known_product_id")
-    lines = with_places(lookup(order_lines(staged, as_of), catalog, "product_id"), staged)
-    return lines.select(
-        F.md5(F.concat("order_id", F.col("order_item_id").cast("string"))).alias("order_item_key"),
-        "order_id",
-        "order_item_id",
-        *(surrogate_key(f"known_{party}_id").alias(f"{party}_key") for party in ("customer", "seller", "product")),
-        *(date_key(F.col(time)).alias(key) for key, time in DATE_KEYS.items()),
-        "price",
-        "freight_value",
-        "delivery_days_actual",
-        "delivery_days_estimated",
-        "is_late",
-        fact_distance_km().alias("avg_distance_km"),
-    )
+    return with_keys_and_distance(linked_lines(staged, as_of), staged["geolocation_stg"]).selectExpr(*FACT_COLUMNS)
 
 
 def fact_payments(staged: Tables) -> DataFrame:
@@ -133,46 +116,33 @@ def fact_reviews(staged: Tables) -> DataFrame:
     return staged["review_stg"].select("review_id", "order_id", "review_score", review_date_key)
 
 
-def order_lines(staged: Tables, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
-    """The lines of staged orders, with the order's columns and the :func:`addresses` of its customer and seller."""
-    orders = with_delivery_status(staged["order_stg"].where("is_chronologically_valid"), as_of)
-    orders = lookup(orders, addresses(staged, "customer"), "customer_id")
-    items = staged["order_item_stg"].select(
-        "order_id", "order_item_id", "product_id", "seller_id", "price", "freight_value"
-    )
-    return lookup(lookup(items, orders, "order_id", "inner"), addresses(staged, "seller"), "seller_id")
-
-
-def addresses(staged: Tables, party: str) -> DataFrame:
-    """Zip prefix and state of each customer or seller. After a left join, ``known_<party>_id`` tells a match."""
-    return staged[f"{party}_stg"].selectExpr(
-        f"{party}_id", f"{party}_id AS known_{party}_id", f"zip_code_prefix AS {party}_zip", f"state AS {party}_state"
+def linked_lines(staged: Tables, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+    """The fact's own values, and the ids, matches and zip prefixes from which its keys and distance follow."""
+    return lookup(order_lines(staged, as_of), catalog(staged), "product_id").select(
+        *("order_id", "order_item_id", "price", "freight_value"),
+        *(date_key(F.col(time)).alias(key) for key, time in DATE_KEYS.items()),
+        *("delivery_days_actual", "delivery_days_estimated", "is_late"),
+        *("customer_id", "has_customer", "customer_zip", "seller_id", "has_seller", "seller_zip"),
+        *("product_id", "has_product"),
     )
 
 
-def with_places(lines: DataFrame, staged: Tables) -> DataFrame:
-    """Add ``customer_place`` and ``seller_place``, the centroids of the two zip prefixes; null without one."""
-    for party in ("customer", "seller"):
-        centroids = staged["geolocation_stg"].selectExpr(
-            f"zip_code_prefix AS {party}_zip", f"struct(latitude, longitude) AS {party}_place"
-        )
-        lines = lookup(lines, centroids, f"{party}_zip")
-    return lines
-
+def with_keys_and_distance(lines: DataFrame, centroids: DataFrame) -> DataFrame:
+    """Complete :func:`linked_lines` to rows of the fact.
 
-def fact_distance_km() -> Column:
-    """The fact's distance over :func:`with_places`, measured between two members of the geography dimension.
-
-    An unknown place is therefore measured from (0, 0), and a line without a known customer or seller gets 0.
-    The freight marts leave such distances empty instead.
+    The distance is that between two members of the geography dimension. An unknown place is therefore measured from
+    (0, 0), and a line without a known customer or seller gets 0. The freight marts leave such distances empty.
     """
     origin = F.struct(F.lit(0.0).alias("latitude"), F.lit(0.0).alias("longitude"))
-    ends = [
-        F.coalesce(F.when(F.col(f"{party}_zip") != UNKNOWN, F.col(f"{party}_place")), origin)
-        for party in ("seller", "customer")
-    ]
-    is_zero = F.expr("known_customer_id IS NULL OR known_seller_id IS NULL OR customer_zip = seller_zip")
-    return F.when(is_zero, 0.0).otherwise(haversine_km(*ends))
+    ends = [F.coalesce(f"{party}_place", origin) for party in ("seller", "customer")]
+    travels = F.expr("has_customer AND has_seller AND NOT customer_zip <=> seller_zip")
+    columns = {
+        "order_item_key": F.md5(F.concat("order_id", F.col("order_item_id").cast("string"))),
+        **{f"{party}_key": surrogate_key(F.when(F.col(f"has_{party}"), F.col(f"{party}_id"))) for party in PARTIES},
+        "avg_distance_km": F.when(travels, haversine_km(*ends)).otherwise(0.0),
+    }
+    places = centroids.where(F.col("zip_code_prefix") != UNKNOWN)
+    return with_places(lines, places).withColumns(columns).drop("customer_place", "seller_place")
 
 
 def _with_geography_key(parties: DataFrame, staged: Tables) -> DataFrame:

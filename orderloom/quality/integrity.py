@@ -7,7 +7,7 @@ from orderloom.functions.keys import UNKNOWN_DATE_KEY, UNKNOWN_KEY
 from orderloom.functions.times import day_of, timestamp_literal, utc_now
 from orderloom.operators.versions import winning_versions
 from orderloom.plans.entities import ORDERS
-from orderloom.plans.staging import clean_versions
+from orderloom.plans.gates import accepted_rows
 from orderloom.plans.star import DATE_KEYS
 from orderloom.sources.zone import Zone
 from orderloom.tables import Tables, literal_rows, union_all
@@ -75,8 +75,9 @@ def stale_order_columns(order_raw: DataFrame) -> DataFrame:
 
     Such a value is that of the order's first batch, so first and last batches are compared without any merging.
     """
-    frozen = [f.name for f in ORDERS.raw_fields if f.name not in (*ORDERS.key_names, *ORDERS.updated_names)]
-    versions = clean_versions(ORDERS, order_raw).withColumn("batch_date", day_of("loaded_at"))
+    values = [field.name for field in ORDERS.raw_fields if field not in ORDERS.key]
+    frozen = [name for name in values if name not in ORDERS.updated_names]
+    versions = accepted_rows(ORDERS, order_raw).withColumn("batch_date", day_of("loaded_at"))
     dated = F.struct("batch_date", *frozen)
     kinds = ", ".join(
         f"'{name}', CASE WHEN stored.{name} <=> latest.{name} THEN NULL WHEN stored.{name} IS NULL THEN 'NEVER_FILLED' "
@@ -84,7 +85,7 @@ def stale_order_columns(order_raw: DataFrame) -> DataFrame:
         for name in frozen
     )
     return (
-        winning_versions(versions, ["order_id", "batch_date"], ORDERS.newest_by)
+        winning_versions(versions, ["order_id", "batch_date"], ORDERS.newest_by, values)
         .groupBy("order_id")
         .agg(F.min(dated).alias("stored"), F.max(dated).alias("latest"))
         .selectExpr(

@@ -9,8 +9,9 @@ from orderloom.functions.keys import date_key
 from orderloom.functions.parsing import as_double, as_int, as_money, as_timestamp
 from orderloom.functions.text import clean_name, fold_name, repair_encoding
 from orderloom.operators.joins import lookup
-from orderloom.plans.entities import ENGLISH_CATEGORY, ENTITIES, ORDERS, TIME, TRANSLATIONS, Entity, Field
+from orderloom.plans.entities import ENGLISH_CATEGORY, ENTITIES, ORDERS, TIME, Entity, Field
 from orderloom.plans.gates import typed_rows
+from orderloom.sources.schemas import TRANSLATIONS
 from orderloom.tables import Tables, literal_rows, union_all
 
 NUMBER_COLUMNS = {

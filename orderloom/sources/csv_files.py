@@ -39,9 +39,6 @@ NULL_TOKENS = (
     "-1.#QNAN",
 )
 
-# Far more than any header that could match the contract.
-_HEADER_BYTES = 16_384
-
 
 @dataclass(frozen=True)
 class CheckedFile:
@@ -64,7 +61,7 @@ def check_files(spark: SparkSession, files: Sequence[tuple[RawTable, Entry]]) ->
     storage = FileSystem(spark, files[0][1].path)
 
     def first_line(path: str) -> str:
-        return storage.read_start(path, _HEADER_BYTES).partition(b"\n")[0].decode(errors="replace")
+        return storage.read_first_line(path).decode(errors="replace")
 
     lines = in_parallel(spark, first_line, [entry.path for _, entry in files])
     headers = [

@@ -15,20 +15,21 @@ from orderloom.tables import union_all
 
 DIALECT = {"encoding": "UTF-8", "escape": '"', "lineSep": "\n"}
 
-# A file is read in blocks once it is this many times larger than spark.sql.files.maxPartitionBytes.
-LARGE_FILE_BLOCKS = 8
+# The most that one task reads. A larger file is read in blocks of spark.sql.files.maxPartitionBytes.
+LARGE_FILE_BYTES = 512 * 2**20
 
 _BLANK = r"^ *\r?\z"
 # Whole fields, then one whose opening quote is still unclosed at the end of the line.
 _OPENS_A_FIELD = r'^(?:(?:"(?:[^"]++|"")*+"|[^",]*+),)*+"(?:[^"]++|"")*+\z'
 
 
-def read_records(spark: SparkSession, sizes: Mapping[str, int], columns: Sequence[str], crlf: bool) -> DataFrame:
+def read_records(
+    spark: SparkSession, sizes: Mapping[str, int], columns: Sequence[str], crlf: bool, limit: int = LARGE_FILE_BYTES
+) -> DataFrame:
     """The records below the header of files that share a column order; ``sizes`` has the bytes of each path.
 
     Blank records are skipped, missing trailing fields are null and surplus fields are ignored.
     """
-    limit = LARGE_FILE_BLOCKS * spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
     parts = [_read_in_blocks(spark, path, columns) for path, size in sizes.items() if size > limit]
     if ordinary := [path for path, size in sizes.items() if size <= limit]:
         parts.append(_read_whole(spark, ordinary, columns))

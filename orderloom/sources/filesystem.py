@@ -6,6 +6,8 @@ from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
+_CHUNK_BYTES = 4096
+
 
 @dataclass(frozen=True)
 class Entry:
@@ -24,33 +26,38 @@ class FileSystem:
     """The Hadoop file system that holds ``location``."""
 
     def __init__(self, spark: SparkSession, location: str):
-        self._jvm = spark._jvm
-        self._path = getattr(self._jvm, "org.apache.hadoop.fs.Path")
+        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._fs = self._path(location).getFileSystem(spark._jsc.hadoopConfiguration())
 
+    def qualified(self, path: str) -> str:
+        """A path with its scheme and from the top, so that it means the same to every machine and session."""
+        return self._fs.makeQualified(self._path(path)).toString()
+
     def exists(self, path: str) -> bool:
         return self._fs.exists(self._path(path))
 
     def children(self, folder: str) -> list[Entry]:
-        """What a folder holds, without the hidden names that Spark skips as well."""
-        return self._visible(self._fs.listStatus(self._path(folder)))
+        """What a folder holds, without the hidden names that Spark skips as well; nothing if it is missing."""
+        return self._visible(self._fs.listStatus(self._path(folder))) if self.exists(folder) else []
 
     def matching(self, pattern: str) -> list[Entry]:
         """What a glob pattern matches, without hidden names."""
         return self._visible(self._fs.globStatus(self._path(pattern)) or [])
 
-    def last_match(self, pattern: str) -> str | None:
-        """The match of a glob pattern that sorts last, if there is one."""
-        statuses = self._fs.globStatus(self._path(pattern))
-        return statuses[len(statuses) - 1].getPath().toString() if statuses else None
-
     def read(self, path: str) -> bytes:
+        """The content of a small file."""
         with closing(self._fs.open(self._path(path))) as stream:
             return bytes(stream.readAllBytes())
 
-    def read_start(self, path: str, size: int) -> bytes:
+    def read_first_line(self, path: str) -> bytes:
+        """Everything before a file's first line feed."""
+        line = bytearray()
         with closing(self._fs.open(self._path(path))) as stream:
-            return bytes(stream.readNBytes(size))
+            while chunk := bytes(stream.readNBytes(_CHUNK_BYTES)):
+                line += chunk.partition(b"\n")[0]
+                if b"\n" in chunk:
+                    break
+        return bytes(line)
 
     def publish(self, path: str, content: bytes) -> bool:
         """Make a file appear whole, by renaming a hidden draft. Returns False if the name is taken."""
@@ -86,6 +93,7 @@ class OwnFolder:
 
     def __init__(self, path: str, hadoop_fs, hadoop_path):
         self.path = path
+        self.name = path.rsplit("/", 1)[-1]
         self._fs = hadoop_fs
         self._hadoop_path = hadoop_path
 

@@ -80,7 +80,7 @@ def load_drops(zone: Zone, drops: Iterable[Drop]) -> list[LoadReport]:
 
 def create_raw_tables(zone: Zone) -> None:
     """Give a new zone its empty raw tables, so that it can be read before the first drop is accepted."""
-    if zone.snapshot().version == 0:
+    if not zone.latest_version():
         with zone.transaction() as transaction:
             transaction.progress["loads"] = {}
             for table in RAW_TABLES.values():
@@ -101,7 +101,7 @@ def read_delivered(spark: SparkSession, drops: Iterable[Drop], table_name: str)
 def check_drop(spark: SparkSession, drop: Drop, tables: Iterable[RawTable] = RAW_TABLES.values()) -> list[CheckedFile]:
     """The verdict on the presence, size and header of every file that a drop owes. Other files are ignored."""
     storage = FileSystem(spark, drop.folder)
-    delivered = {entry.name: entry for entry in storage.children(drop.folder)} if storage.exists(drop.folder) else {}
+    delivered = {entry.name: entry for entry in storage.children(drop.folder)}
     present, absent = [], []
     for table in tables:
         if (entry := delivered.get(table.file_name)) is None:
@@ -125,8 +125,9 @@ def _append(zone: Zone, drop: Drop, files: Sequence[CheckedFile]) -> LoadReport:
             rows = read_csv(zone.spark, [file for file in files if file.table == table], loaded_at)
             count = transaction.append(table.name, rows.selectExpr("*", f"{load_id}L AS load_id"))
             loads[drop.name][table.name] = {
-                "path": transaction.stored[table.name].paths[-1],
-                "position": ReadPosition(load_id, loaded_at).to_json(),
+                "folder": transaction.stored[table.name].folders[-1],
+                "rows": count,
+                "end": ReadPosition(load_id, loaded_at).to_json(),
             }
             return count
 

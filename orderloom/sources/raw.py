@@ -1,6 +1,6 @@
 """The append-only raw tables, and reading on from where a consumer stopped."""
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 from datetime import date, datetime
 
@@ -8,12 +8,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderloom.functions.times import date_literal, day_of, timestamp_literal
-from orderloom.sources.schemas import RAW_TABLES
+from orderloom.sources.schemas import RAW_TABLES, TRANSLATIONS
+from orderloom.sources.scratch import scratch_folder
 from orderloom.sources.zone import Snapshot, Zone
-from orderloom.tables import LazyTables, union_all
+from orderloom.tables import LazyTables, Tables, union_all
 
 RAW_ZONE = "raw"
 
+# Copying a table costs about as much as reading it this many times.
+MAX_RESCANS = 8
+
 
 @dataclass(frozen=True)
 class ReadPosition:
@@ -32,6 +36,10 @@ class ReadPosition:
     def to_json(self) -> list:
         return [self.load_id, self.loaded_at.isoformat()]
 
+    @property
+    def day(self) -> date:
+        return self.loaded_at.date()
+
     def extended_to(self, other: "ReadPosition") -> "ReadPosition":
         return ReadPosition(max(self.load_id, other.load_id), max(self.loaded_at, other.loaded_at))
 
@@ -43,14 +51,45 @@ class ReadPosition:
 
 
 class RawTables(LazyTables):
-    """The raw tables by name. Each has its source columns, ``loaded_at``, ``source_file`` and ``load_id``."""
+    """The raw tables by name. Each has its source columns, ``loaded_at``, ``source_file`` and ``load_id``.
+
+    A table's files are listed once, when it is first used. Open the tables again to see later loads.
+    """
+
+    def __init__(self, open_table: Callable[[str], DataFrame], load_ends: dict[str, list[ReadPosition]] | None = None):
+        super().__init__(RAW_TABLES, open_table)
+        self._load_ends = dict(load_ends or {})
+
+    def load_ends(self, tables: Iterable[str] = RAW_TABLES) -> dict[str, list[ReadPosition]]:
+        """Per table, the position of the last row of each load and day. Only the stamps are read, and only once."""
+        tables = list(tables)
+        if unknown := [table for table in tables if table not in self._load_ends]:
+            stamps = union_all(self[t].selectExpr(f"'{t}' AS table_name", "load_id", "loaded_at") for t in unknown)
+            ends = stamps.groupBy("table_name", "load_id", day_of("loaded_at")).agg(F.max("loaded_at")).collect()
+            for table in unknown:
+                self._load_ends[table] = [ReadPosition(load, last) for name, load, _, last in ends if name == table]
+        return {table: self._load_ends[table] for table in tables}
+
+    def load_dates(self, tables: Iterable[str] = RAW_TABLES) -> list[date]:
+        """The days on which any of the tables received rows, in order."""
+        return sorted({end.day for ends in self.load_ends(tables).values() for end in ends})
+
+    def batch(self, first_day: date, last_day: date) -> Tables:
+        """What all tables received in a period, but the translations in full, as they stood at its end."""
+        first_days = dict.fromkeys(self, first_day) | {TRANSLATIONS: date.min}
+        return LazyTables(self, lambda table: self.loaded_between(table, first_days[table], last_day))
+
+    def loaded_between(self, table: str, first_day: date, last_day: date) -> DataFrame:
+        """The rows loaded in a period, both ends included."""
+        return self[table].where(_is_between(day_of("loaded_at"), first_day, last_day))
 
     def unread(self, table: str, position: ReadPosition, through: date = date.max) -> DataFrame:
         """The rows beyond ``position`` that were loaded on or before the day ``through``."""
-        return self._candidates(table, position, through).where(position.is_unseen() & loaded_by(through))
+        return self.loaded_between(table, position.day, through).where(position.is_unseen())
 
-    def _candidates(self, table: str, position: ReadPosition, through: date) -> DataFrame:
-        return self[table]
+    def for_replay(self, day_count: int) -> "RawTables":
+        """The same rows, in a layout that suits reading ``day_count`` load dates one after another."""
+        return self
 
 
 class ParquetRawTables(RawTables):
@@ -61,23 +100,47 @@ class ParquetRawTables(RawTables):
             rows = spark.read.schema(RAW_TABLES[name].schema).parquet(f"{folder}/{name}.parquet")
             return rows.selectExpr("*", "1L AS load_id")
 
-        super().__init__(RAW_TABLES, open_table)
+        super().__init__(open_table)
+
+    def for_replay(self, day_count: int) -> RawTables:
+        # Spark cannot skip Parquet data by a timestamp without zone, so each day would read the whole history.
+        return DailyRawTables(self._copy_by_day, self._load_ends) if day_count > MAX_RESCANS else self
+
+    def _copy_by_day(self, table: str) -> DataFrame:
+        dated = self[table].withColumn("load_date", day_of("loaded_at"))
+        folder = scratch_folder(dated.sparkSession, table).path
+        dated.write.partitionBy("load_date").parquet(folder)
+        return dated.sparkSession.read.schema(dated.schema).parquet(folder)
+
+
+class DailyRawTables(RawTables):
+    """Raw tables that are partitioned by a column ``load_date``."""
+
+    def loaded_between(self, table: str, first_day: date, last_day: date) -> DataFrame:
+        return self[table].where(_is_between(F.col("load_date"), first_day, last_day)).drop("load_date")
 
 
 class LoadedRawTables(RawTables):
-    """Raw tables that the loader wrote. Each load has its own folder, so loads already seen are not even listed."""
+    """Raw tables that the loader wrote. Each load has its own folder, so loads not asked for are not even listed."""
 
     def __init__(self, snapshot: Snapshot):
-        super().__init__(RAW_TABLES, snapshot.__getitem__)
         self._snapshot = snapshot
+        self._folders: dict[str, dict[ReadPosition, str]] = {table: {} for table in RAW_TABLES}
+        for load in snapshot.progress["loads"].values():
+            for table, written in load.items():
+                if written["rows"]:
+                    self._folders[table][ReadPosition.from_json(written["end"])] = written["folder"]
+        super().__init__(snapshot.__getitem__, {table: list(folders) for table, folders in self._folders.items()})
+
+    def loaded_between(self, table: str, first_day: date, last_day: date) -> DataFrame:
+        return self._read_loads(table, lambda end: first_day <= end.day <= last_day)
 
-    def _candidates(self, table: str, position: ReadPosition, through: date) -> DataFrame:
-        paths = []
-        for load in self._snapshot.progress.get("loads", {}).values():
-            end = ReadPosition.from_json(load[table]["position"])
-            if not position.has_seen(end) and end.loaded_at.date() <= through:
-                paths.append(load[table]["path"])
-        return self._snapshot.read_paths(table, paths)
+    def unread(self, table: str, position: ReadPosition, through: date = date.max) -> DataFrame:
+        return self._read_loads(table, lambda end: not position.has_seen(end) and end.day <= through)
+
+    def _read_loads(self, table: str, is_wanted: Callable[[ReadPosition], bool]) -> DataFrame:
+        folders = [folder for end, folder in self._folders[table].items() if is_wanted(end)]
+        return self._snapshot.read_folders(table, folders)
 
 
 def open_raw(spark: SparkSession, data_dir: str) -> RawTables:
@@ -86,12 +149,5 @@ def open_raw(spark: SparkSession, data_dir: str) -> RawTables:
     return LoadedRawTables(snapshot) if snapshot.version else ParquetRawTables(spark, data_dir)
 
 
-def loaded_by(day: date) -> Column:
-    """Whether a raw row was loaded on or before a day."""
-    return day_of("loaded_at") <= date_literal(day)
-
-
-def load_dates(tables: Iterable[DataFrame]) -> list[date]:
-    """The days on which any of the tables received rows, in order."""
-    days = union_all(rows.select(day_of("loaded_at").alias("day")) for rows in tables).distinct()
-    return sorted(row.day for row in days.collect())
+def _is_between(day: Column, first_day: date, last_day: date) -> Column:
+    return day.between(date_literal(first_day), date_literal(last_day))

@@ -24,6 +24,9 @@ class RawTable:
         return StructType([StructField(name, StringType()) for name in self.columns] + stamps)
 
 
+# The one raw table that is not staged. Products look their English category up in it.
+TRANSLATIONS = "category_translation_raw"
+
 # Column names are the source system's, including its spelling "lenght".
 RAW_TABLES = {
     table.name: table
@@ -67,10 +70,6 @@ RAW_TABLES = {
             "geolocation.csv",
             "geolocation_zip_code_prefix,geolocation_lat,geolocation_lng,geolocation_city,geolocation_state",
         ),
-        RawTable(
-            "category_translation_raw",
-            "category_translation.csv",
-            "product_category_name,product_category_name_english",
-        ),
+        RawTable(TRANSLATIONS, "category_translation.csv", "product_category_name,product_category_name_english"),
     )
 }

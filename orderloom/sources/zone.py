@@ -1,7 +1,7 @@
 """A zone: a folder of Parquet tables that change together or not at all.
 
-Data files are never modified. A transaction writes new ones and then publishes one small numbered commit file,
-which lists the files of every table and the progress of the job. Readers follow the latest commit, so whatever a
+Data files are never modified. A transaction writes new folders and then publishes one small numbered commit file,
+which lists the folders of every table and the progress of the job. Readers follow the latest commit, so whatever a
 failed or killed job wrote stays invisible, and progress can never run ahead of the data. A zone has one writer.
 """
 
@@ -10,16 +10,20 @@ from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, replace
 
-from pyspark.sql import DataFrame, DataFrameWriter, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from orderloom.operators.upsert import merged_columns, pair_by_key
+from orderloom.operators.joins import join_candidates
+from orderloom.operators.upsert import UPDATED, UpdateRule, updated_rows, upsert
 from orderloom.sources.filesystem import FileSystem, OwnFolder
 from orderloom.tables import literal_rows
 
-# Below this size, rewriting a table is cheaper than finding out which of its files a merge touches.
-LARGE_TABLE_ROWS = 5_000_000
+# A merge rewrites a table that is smaller than this, since that takes fewer jobs than writing only the changes.
+LARGE_TABLE_ROWS = 250_000
+# It also rewrites a large table once its separate updates or its folders would begin to slow readers down.
+MAX_UPDATED_SHARE = 0.2
+MAX_FOLDERS = 100
 
 
 class ConcurrentWriteError(RuntimeError):
@@ -28,25 +32,43 @@ class ConcurrentWriteError(RuntimeError):
 
 @dataclass(frozen=True)
 class StoredTable:
-    """A table in a commit: its schema, its files and folders relative to the table's folder, and its row count."""
+    """A table in a commit: its ``columns`` with their types, its ``folders``, and how many ``rows`` a reader sees.
 
-    schema: dict
-    paths: Sequence[str] = ()
+    The rows in ``update_folders`` take the place of all others with the same ``keys``.
+    """
+
+    columns: Mapping[str, str]
+    folders: Sequence[str] = ()
     rows: int = 0
+    keys: Sequence[str] = ()
+    update_folders: Sequence[str] = ()
+    updated_rows: int = 0
+
+    @property
+    def schema(self) -> str:
+        return ", ".join(f"{name} {data_type}" for name, data_type in self.columns.items())
+
+
+@dataclass(frozen=True)
+class MergeCounts:
+    """How many incoming keys were new, and how many existed already, whether or not a value changed."""
+
+    inserted: int = 0
+    updated: int = 0
 
 
 class Zone:
-    """The tables under ``root``."""
+    """The tables under ``root``, which may lie on any file system that renames a file atomically."""
 
     def __init__(self, spark: SparkSession, root: str, large_table_rows: int = LARGE_TABLE_ROWS):
         self.spark = spark
-        self.root = root.rstrip("/")
-        self.large_table_rows = large_table_rows
         self.files = FileSystem(spark, root)
+        self.root = self.files.qualified(root)
+        self.large_table_rows = large_table_rows
 
-    def snapshot(self) -> "Snapshot":
-        """The tables as last committed. Later commits do not change what a snapshot reads."""
-        return Snapshot(self)
+    def snapshot(self, version: int | None = None) -> "Snapshot":
+        """The tables as last committed, or as of an earlier ``version``. Later commits do not change a snapshot."""
+        return Snapshot(self, self.latest_version() if version is None else version)
 
     @contextmanager
     def transaction(self) -> Iterator["Transaction"]:
@@ -59,28 +81,40 @@ class Zone:
             raise
         transaction.commit()
 
-    def write_files(self, writer: DataFrameWriter, folder: str) -> None:
+    def latest_version(self) -> int:
+        """The number of commits so far. They have no gaps, so the last is found by bisection, without a listing."""
+        found, missing = 0, 1
+        while self.files.exists(self.commit_path(missing)):
+            found, missing = missing, 2 * missing
+        while missing - found > 1:
+            middle = (found + missing) // 2
+            found, missing = (middle, missing) if self.files.exists(self.commit_path(middle)) else (found, middle)
+        return found
+
+    def commit_path(self, version: int) -> str:
+        return f"{self.root}/_commits/{version:012d}.json"
+
+    def write_files(self, table: str, rows: DataFrame, folder: str) -> None:
         """The one place where data files are written."""
-        writer.parquet(folder)
+        rows.write.parquet(folder)
 
     def write_commit(self, version: int, content: bytes) -> bool:
         """The one step that makes a transaction visible. Returns False if that version exists already."""
-        return self.files.publish(f"{self.root}/_commits/{version:012d}.json", content)
+        return self.files.publish(self.commit_path(version), content)
 
 
 class Snapshot(Mapping[str, DataFrame]):
-    """The tables of one commit by name, and the ``progress`` that was stored with them."""
+    """The tables of one commit by name, and the ``progress`` that was stored with them. Version 0 is empty."""
 
-    def __init__(self, zone: Zone):
-        latest = zone.files.last_match(f"{zone.root}/_commits/*.json")
-        commit = json.loads(zone.files.read(latest)) if latest else {"version": 0, "tables": {}, "progress": {}}
+    def __init__(self, zone: Zone, version: int):
+        commit = json.loads(zone.files.read(zone.commit_path(version))) if version else {"tables": {}, "progress": {}}
         self.zone = zone
-        self.version: int = commit["version"]
+        self.version = version
         self.progress: dict = commit["progress"]
         self.stored = {name: StoredTable(**table) for name, table in commit["tables"].items()}
 
     def __getitem__(self, table: str) -> DataFrame:
-        return self.read_paths(table, self.stored[table].paths)
+        return self._with_updates(table, self.read_folders(table, self.stored[table].folders))
 
     def __iter__(self) -> Iterator[str]:
         return iter(self.stored)
@@ -88,79 +122,60 @@ class Snapshot(Mapping[str, DataFrame]):
     def __len__(self) -> int:
         return len(self.stored)
 
-    def read_paths(self, table: str, paths: Sequence[str]) -> DataFrame:
-        """The part of a table that lies in some of its paths."""
-        spark, schema = self.zone.spark, StructType.fromJson(self.stored[table].schema)
-        if not paths:
+    def read_folders(self, table: str, folders: Sequence[str]) -> DataFrame:
+        """The rows that lie in some of a table's folders."""
+        spark, schema = self.zone.spark, self.stored[table].schema
+        if not folders:
             return literal_rows(spark, [], schema)
-        return spark.read.schema(schema).parquet(*(f"{self.zone.root}/{table}/{path}" for path in paths))
+        return spark.read.schema(schema).parquet(*(f"{self.zone.root}/{table}/{folder}" for folder in folders))
 
+    def _with_updates(self, table: str, rows: DataFrame) -> DataFrame:
+        stored = self.stored[table]
+        if not stored.updated_rows:
+            return rows
+        updates = self.read_folders(table, stored.update_folders)
+        return updates.unionByName(rows.join(updates, list(stored.keys), "left_anti"))
 
-class Transaction(Snapshot):
-    """Changes on top of a snapshot. It reads its own writes, and different tables may be written concurrently.
 
-    Rows are counted in the last stage of each write, where Spark counts a retried task only once.
-    """
+class Transaction(Snapshot):
+    """Changes on top of the latest commit. It reads its own writes; different tables may be written concurrently."""
 
     def __init__(self, zone: Zone):
-        super().__init__(zone)
+        super().__init__(zone, zone.latest_version())
         self.version += 1
         self._written: list[OwnFolder] = []
 
     def create_if_missing(self, table: str, schema: StructType) -> None:
-        self.stored.setdefault(table, StoredTable(schema.toNullable().jsonValue()))
+        self.stored.setdefault(table, StoredTable({field.name: field.dataType.simpleString() for field in schema}))
 
     def append(self, table: str, rows: DataFrame) -> int:
-        """Add rows as one new path at the end of the table's paths, and return their number."""
-        self._accept(table, rows)
-        observation = Observation()
-        folder = self._write(table, rows.observe(observation, F.count("*").alias("rows")).write)
-        added = observation.get["rows"]
-        self._record(table, [*self.stored[table].paths, _relative(table, folder)], added)
-        return added
+        """Add rows as one new folder at the end of the table's folders, and return their number."""
+        stored = self._table_for(table, rows)
+        folder, counts = self._write(table, rows)
+        self.stored[table] = replace(stored, folders=[*stored.folders, folder], rows=stored.rows + counts["rows"])
+        return counts["rows"]
 
     def overwrite(self, table: str, rows: DataFrame) -> int:
         """Replace the table, schema included, and return its number of rows."""
         self.stored.pop(table, None)
         return self.append(table, rows)
 
-    def merge(
-        self,
-        table: str,
-        incoming: DataFrame,
-        keys: Sequence[str],
-        on_match: Mapping[str, str],
-        counters: Mapping[str, str] | None = None,
-    ) -> dict[str, int]:
-        """Upsert ``incoming``, which has one row per key, and count the ``inserted`` and ``updated`` rows.
-
-        ``on_match`` maps the columns to update to SQL over the structs ``old`` and ``new``; ``counters`` names
-        further conditions on them to count. Of a large table, only the files that hold an incoming key are
-        rewritten. Its merged rows get files of their own, because recent rows are the likeliest to change again.
-        """
-        self._accept(table, incoming)
-        is_large = self.stored[table].rows >= self.zone.large_table_rows
-        touched, untouched = self._split_files(table, incoming, keys) if is_large else (self.stored[table].paths, [])
-        stored = self.read_paths(table, touched)
+    def merge(self, table: str, incoming: DataFrame, keys: Sequence[str], on_match: UpdateRule) -> MergeCounts:
+        """Upsert ``incoming``, which has one row per key and is computed exactly once.
 
-        conditions = {"inserted": "old IS NULL", "updated": "old IS NOT NULL AND new IS NOT NULL", **(counters or {})}
-        observation = Observation()
-        pairs = pair_by_key(stored, incoming, keys).observe(
-            observation, *(F.expr(f"count_if({condition}) AS {name}") for name, condition in conditions.items())
-        )
-        columns = merged_columns(dict(stored.dtypes), on_match)
-        if is_large:
-            writer = pairs.selectExpr(*columns, "new IS NOT NULL AS just_merged").write.partitionBy("just_merged")
-            written = [entry.path for entry in self.zone.files.children(self._write(table, writer))]
-        else:
-            written = [self._write(table, pairs.selectExpr(*columns).write)]
-        counts = observation.get
-        self._record(table, [*untouched, *(_relative(table, path) for path in written)], counts["inserted"])
-        return counts
+        The files of a large table stay as they are: only the incoming and the updated rows are written.
+        """
+        stored = self._table_for(table, incoming)
+        if not stored.rows:
+            return MergeCounts(inserted=self.append(table, incoming))
+        is_scattered = stored.updated_rows > MAX_UPDATED_SHARE * stored.rows or len(stored.folders) >= MAX_FOLDERS
+        if is_scattered or stored.rows < self.zone.large_table_rows:
+            return self._rewrite(table, incoming, keys, on_match)
+        return self._write_changes(table, incoming, keys, on_match)
 
     def commit(self) -> None:
         tables = {name: asdict(table) for name, table in self.stored.items()}
-        content = json.dumps({"version": self.version, "tables": tables, "progress": self.progress})
+        content = json.dumps({"tables": tables, "progress": self.progress})
         if not self.zone.write_commit(self.version, content.encode()):
             self.roll_back()
             raise ConcurrentWriteError(f"version {self.version} of {self.zone.root} was committed by another writer")
@@ -169,29 +184,53 @@ class Transaction(Snapshot):
         for folder in self._written:
             folder.remove()
 
-    def _accept(self, table: str, rows: DataFrame) -> None:
-        """Create the table from the rows' schema, or make sure that they have the existing table's columns."""
+    def _table_for(self, table: str, rows: DataFrame) -> StoredTable:
+        """The table that is to take the rows: a new one with their schema, or an existing one with their columns."""
         self.create_if_missing(table, rows.schema)
-        declared = StructType.fromJson(self.stored[table].schema)
-        if dict(rows.dtypes) != {field.name: field.dataType.simpleString() for field in declared}:
-            raise ValueError(f"{table} is {declared.simpleString()}, but got {rows.schema.simpleString()}")
-
-    def _split_files(self, table: str, incoming: DataFrame, keys: Sequence[str]) -> tuple[list[str], list[str]]:
-        """The table's files with and without an incoming key. Only key columns are read, only names collected."""
-        stored = self[table]
-        matches = stored.select(*keys, "_metadata.file_path").join(incoming.select(*keys), list(keys), "left_semi")
-        touched = {_relative(table, row.file_path) for row in matches.select("file_path").distinct().collect()}
-        return sorted(touched), sorted({_relative(table, path) for path in stored.inputFiles()} - touched)
-
-    def _write(self, table: str, writer: DataFrameWriter) -> str:
-        folder = self.zone.files.new_folder(f"{self.zone.root}/{table}", f"v{self.version}")
-        self._written.append(folder)
-        self.zone.write_files(writer, folder.path)
-        return folder.path
-
-    def _record(self, table: str, paths: Sequence[str], added_rows: int) -> None:
-        self.stored[table] = replace(self.stored[table], paths=paths, rows=self.stored[table].rows + added_rows)
+        stored = self.stored[table]
+        if dict(rows.dtypes) != stored.columns:
+            raise ValueError(f"{table} has the columns {stored.columns}, but got {dict(rows.dtypes)}")
+        return stored
+
+    def _rewrite(self, table: str, incoming: DataFrame, keys: Sequence[str], on_match: UpdateRule) -> MergeCounts:
+        stored = self.stored[table]
+        merged = upsert(self[table], incoming, keys, on_match)
+        folder, counts = self._write(table, merged, updated=F.col("merge_action") == UPDATED)
+        self.stored[table] = StoredTable(stored.columns, [folder], counts["rows"])
+        return MergeCounts(counts["rows"] - stored.rows, counts["updated"])
+
+    def _write_changes(self, table: str, incoming: DataFrame, keys: Sequence[str], on_match: UpdateRule) -> MergeCounts:
+        """Append all incoming rows as if they were new, and put those that match right in the table's updates."""
+        stored = self.stored[table]
+        folder, arrived = self._write(table, incoming)
+        incoming = self.read_folders(table, [folder])
+
+        candidates = join_candidates(self.read_folders(table, stored.folders), incoming, keys, arrived["rows"])
+        matched = updated_rows(self._with_updates(table, candidates), incoming, keys, on_match)
+        earlier = self.read_folders(table, stored.update_folders).join(incoming, list(keys), "left_anti")
+        updates = matched.withColumn("is_match", F.lit(True)).unionByName(earlier, allowMissingColumns=True)
+        update_folder, counts = self._write(table, updates, matched=F.col("is_match"))
+
+        result = MergeCounts(arrived["rows"] - counts["matched"], counts["matched"])
+        self.stored[table] = StoredTable(
+            stored.columns,
+            folders=[*stored.folders, folder],
+            rows=stored.rows + result.inserted,
+            keys=keys,
+            update_folders=[update_folder],
+            updated_rows=counts["rows"],
+        )
+        return result
 
+    def _write(self, table: str, rows: DataFrame, **conditions: Column) -> tuple[str, dict[str, int]]:
+        """Write the table's columns to a new folder; return its name and the counts of ``rows`` and ``conditions``.
 
-def _relative(table: str, path: str) -> str:
-    return path.rsplit(f"/{table}/", 1)[1]
+        The counting happens in the last stage of the write, where Spark counts a retried task only once.
+        """
+        folder = self.zone.files.new_folder(f"{self.zone.root}/{table}", f"v{self.version}")
+        self._written.append(folder)
+        observation = Observation()
+        counts = [F.count("*").alias("rows"), *(F.count_if(test).alias(name) for name, test in conditions.items())]
+        observed = rows.observe(observation, *counts).selectExpr(*self.stored[table].columns)
+        self.zone.write_files(table, observed, folder.path)
+        return folder.name, observation.get

@@ -16,8 +16,9 @@ from orderloom.functions.money import TOTAL_TYPE, money_total
 from orderloom.functions.text import clean_id
 from orderloom.operators.upsert import accumulate, combine
 from orderloom.operators.versions import version_rank, winning_versions
-from orderloom.plans.entities import ORDER_ITEMS, Entity
-from orderloom.plans.staging import centroids, clean_versions, point_sums
+from orderloom.plans.entities import GEOLOCATION, ORDER_ITEMS, Entity
+from orderloom.plans.gates import accepted_rows
+from orderloom.plans.staging import ADD_POINT_SUMS, centroids, point_sums, with_staged_values
 from orderloom.sources.zone import Transaction
 from orderloom.streaming.increments import StreamJob, fold_into
 from orderloom.tables import Tables, in_parallel
@@ -38,13 +39,16 @@ def latest_versions(entity: Entity, rows: DataFrame) -> StreamJob:
 
 def zip_sums(points: DataFrame) -> StreamJob:
     """Add raw points to running sums per zip prefix, from which :func:`zip_centroids` follow."""
-    on_match = accumulate(["latitude_sum", "longitude_sum", "point_count"]) | combine("greatest", ["city", "state"])
-    return fold_into(ZIP_SUMS, points, point_sums, ["zip_code_prefix"], on_match)
+
+    def sums(increment: DataFrame) -> DataFrame:
+        return point_sums(accepted_rows(GEOLOCATION, increment))
+
+    return fold_into(ZIP_SUMS, points, sums, GEOLOCATION.key_names, ADD_POINT_SUMS)
 
 
 def zip_centroids(tables: Tables) -> DataFrame:
     """The centroid of all points seen so far for each prefix."""
-    return centroids(tables[ZIP_SUMS])
+    return centroids(tables[ZIP_SUMS], "point_count")
 
 
 def product_sightings(items: DataFrame, products: DataFrame) -> StreamJob:
@@ -100,8 +104,9 @@ def seller_revenue(tables: Tables) -> DataFrame:
 
 
 def _candidates(entity: Entity, increment: DataFrame) -> DataFrame:
-    versions = clean_versions(entity, increment)
-    return winning_versions(versions, entity.key_names, entity.newest_by, version_count=F.count("*"))
+    versions = with_staged_values(entity, accepted_rows(entity, increment))
+    values = [*entity.attribute_names, "loaded_at"]
+    return winning_versions(versions, entity.key_names, entity.newest_by, values, version_count=F.count("*"))
 
 
 def _bookings(incumbents: DataFrame, candidates: DataFrame) -> DataFrame:

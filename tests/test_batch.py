@@ -1,21 +1,28 @@
-from datetime import date
+from datetime import date, timedelta
 
 import pytest
 
+from orderloom.operators.upsert import upsert
 from orderloom.plain_sql import statements
 from orderloom.plans import queries
 from orderloom.plans.audit import AUDIT_LOG
-from orderloom.plans.batch import TextTooLongError, pending_rows, run_batch, run_daily_batches
-from orderloom.plans.entities import ENTITIES
+from orderloom.plans.batch import TextTooLongError, run_batch, run_daily_batches
+from orderloom.plans.entities import ENTITIES, ORDER_ITEMS, PAYMENTS
+from orderloom.plans.intake import Intake
+from orderloom.plans.merge import merge_action
+from orderloom.plans.staging import reduce_batch
+from orderloom.sources.bookmark import Bookmark
 from orderloom.sources.loader import load_drops
-from orderloom.sources.raw import open_raw
-from orderloom.sources.zone import Zone
+from orderloom.sources.raw import MAX_RESCANS, open_raw
+from orderloom.sources.scratch import materialize
+from orderloom.sources.zone import LARGE_TABLE_ROWS, Zone
 from tests.support import (
     DAY_1,
     DAY_2,
     DAY_3,
     assert_matches_sql,
     assert_same_rows,
+    final_plan,
     point,
     run_sql,
     sample_dir,
@@ -26,13 +33,18 @@ from tests.support import (
 SQL = statements()
 
 
-def test_daily_batches_leave_the_merged_tables_and_a_complete_log(spark, tmp_path):
-    folder, zone = sample_dir("sf0.01"), Zone(spark, str(tmp_path))
+@pytest.mark.parametrize("large_table_rows", [1, LARGE_TABLE_ROWS], ids=["large tables", "small tables"])
+def test_daily_batches_leave_the_merged_tables_and_a_complete_log(spark, tmp_path, large_table_rows):
+    folder, zone = sample_dir("sf0.01"), Zone(spark, str(tmp_path), large_table_rows)
     reports = run_daily_batches(open_raw(spark, folder), zone, enforce_widths=False)
 
     names = ["geolocation", "orders", "order_items", "customers", "sellers", "products", "payments", "reviews"]
     for entity, name in zip(ENTITIES, names, strict=True):
-        assert_matches_sql(zone.snapshot()[entity.table].drop("processed_at"), SQL[f"merge_{name}"], folder)
+        table = zone.snapshot()[entity.table].drop("processed_at")
+        if entity in (ORDER_ITEMS, PAYMENTS):
+            # Their statements tell what the last batch did to each row, instead of its two dates.
+            table = merge_action(table, reports[-1].batch_date)
+        assert_matches_sql(table, SQL[f"merge_{name}"], folder)
 
     expected = []
     for day in (report.batch_date for report in reports):
@@ -93,7 +105,7 @@ def test_a_drop_loaded_late_with_an_old_stamp_is_still_staged(spark, tmp_path):
     load_drops(raw, [write_drop(tmp_path / "old", DAY_1, seller_raw=[{"seller_id": "old"}])])
 
     tables = open_raw(spark, str(tmp_path))
-    assert len(pending_rows(tables, staging.snapshot())["seller_raw"].inputFiles()) == 1
+    assert len(Bookmark(tables, staging.snapshot()).pending_rows()["seller_raw"].inputFiles()) == 1
     with pytest.raises(ValueError, match="cannot follow"):
         run_batch(tables, staging, date(2018, 1, 1))
     [report] = run_daily_batches(tables, staging)
@@ -101,3 +113,32 @@ def test_a_drop_loaded_late_with_an_old_stamp_is_still_staged(spark, tmp_path):
     assert (report.batch_date, report.rows_read) == (DAY_3.date(), 1)
     assert_same_rows(staging.snapshot()["seller_stg"].select("seller_id"), [("new",), ("old",)])
     assert run_daily_batches(tables, staging) == []
+
+
+def test_a_second_run_on_the_same_day_takes_only_the_later_load(spark, tmp_path):
+    zone = Zone(spark, str(tmp_path / "staging"))
+    morning, evening = {"seller_id": "early"}, {"seller_id": "late", "loaded_at": DAY_1 + timedelta(microseconds=1)}
+    for sellers, new_rows in [([morning], 1), ([morning, evening, evening], 2), ([morning, evening, evening], 0)]:
+        raw = open_raw(spark, write_raw(tmp_path / "input", seller_raw=sellers))
+        assert run_batch(raw, zone, DAY_1.date()).rows_read == new_rows
+    assert_same_rows(zone.snapshot()["seller_stg"].select("seller_id"), [("early",), ("late",)])
+
+
+def test_a_long_history_is_split_by_day_instead_of_being_read_for_every_day(spark, tmp_path):
+    days = [DAY_1 + timedelta(offset) for offset in range(MAX_RESCANS + 1)]
+    sellers = [{"seller_id": str(day.day % 3), "seller_city": str(day), "loaded_at": day} for day in days]
+    folder = write_raw(tmp_path, seller_raw=sellers)
+
+    one_day = open_raw(spark, folder).for_replay(len(days)).batch(DAY_2.date(), DAY_2.date())
+    assert "PartitionFilters: [isnotnull(load_date" in final_plan(one_day["seller_raw"])
+    assert (one_day["seller_raw"].count(), one_day["order_raw"].count()) == (1, 0)
+    assert_matches_sql(queries.merge_sellers(spark, folder), SQL["merge_sellers"], folder)
+
+
+@pytest.mark.parametrize("entity", ENTITIES, ids=lambda entity: entity.table)
+def test_raw_rows_are_counted_after_the_last_shuffle_where_a_retry_cannot_double_them(spark, entity):
+    raw = open_raw(spark, sample_dir("sf0.001"))
+    stored = materialize(reduce_batch(entity, raw), "stored")
+    plan = final_plan(upsert(stored, Intake(entity, raw).rows, entity.key_names, {}))
+    steps_after_counting = [step for step in plan.split("CollectMetrics")[0].splitlines() if " :" not in step]
+    assert "CollectMetrics" in plan and not any("Exchange" in step for step in steps_after_counting)

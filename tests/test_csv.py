@@ -11,14 +11,14 @@ from orderloom.tables import literal_rows
 from tests.support import assert_same_rows, settings
 
 COLUMNS = ["a", "b", "c"]
-WHOLE, IN_BLOCKS = ({"spark.sql.files.maxPartitionBytes": size} for size in ("128m", "100"))
+WHOLE, IN_BLOCKS = 2**27, 100
 BOTH_READERS = pytest.mark.parametrize("block_size", [WHOLE, IN_BLOCKS], ids=["whole", "in blocks"])
 
 
-def read(spark, path, content: str, block_size: dict, crlf: bool = False) -> list:
+def read(spark, path, content: str, block_size: int, crlf: bool = False) -> list:
     path.write_bytes(content.encode())
-    with settings(spark, block_size):
-        records = read_records(spark, {str(path): path.stat().st_size}, COLUMNS, crlf)
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": str(block_size)}):
+        records = read_records(spark, {str(path): path.stat().st_size}, COLUMNS, crlf, limit=block_size)
         rows = records.collect()
         assert records.count() == len(rows)
         return [tuple(value or None for value in row) for row in rows]

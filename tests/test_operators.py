@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from orderloom.operators.components import connected_components
 from orderloom.operators.geometric_median import geometric_medians, weiszfeld
-from orderloom.operators.joins import lookup
+from orderloom.operators.joins import MAX_BROADCAST_KEYS, join_candidates, lookup
 from orderloom.operators.ranks import exact_percentiles, with_descending_rank
 from orderloom.operators.spans import Span, totals_per_day
 from orderloom.operators.two_way_effects import two_way_effects
@@ -26,7 +26,7 @@ def test_the_winning_version_is_whole_and_independent_of_row_order(spark):
     ]
     for ordering in (rows, rows[::-1]):
         versions = literal_rows(spark, ordering, "key string, time int, text string, number int")
-        winners = winning_versions(versions, ["key"], ["time"], versions=F.count("*"))
+        winners = winning_versions(versions, ["key"], ["time"], ["time", "text", "number"], versions=F.count("*"))
         assert_same_rows(winners, [("newest", 2, "a", None, 2), ("timeless", None, "a", 1, 2), ("tied", 1, "é", 1, 4)])
 
 
@@ -43,6 +43,16 @@ def test_lookup_splits_a_hot_key_that_a_plain_join_would_leave_in_one_task(spark
         assert_same_rows(per_key(lookup(rows, table, "key")), per_key(rows.join(table, "key", "left")))
 
 
+def test_candidates_are_thinned_by_a_broadcast_only_while_the_keys_are_few(spark):
+    rows = spark.range(1000).selectExpr("id % 10 AS a", "string(id) AS b")
+    wanted = literal_rows(spark, [(1, "11"), (2, "11"), (3, "13")], "a bigint, b string")
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        thinned = join_candidates(rows, wanted, ["a", "b"], 3)
+        assert "hashpartitioning" not in final_plan(thinned)
+    assert_same_rows(thinned, [(1, "11"), (3, "13")])
+    assert join_candidates(rows, wanted, ["a", "b"], MAX_BROADCAST_KEYS + 1) is rows
+
+
 def test_percentiles_equal_those_of_a_full_sort(spark):
     chance = np.random.default_rng(3)
     groups = {

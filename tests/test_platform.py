@@ -12,7 +12,7 @@ def test_files_become_a_fact_and_a_second_run_changes_nothing(spark, tmp_path):
         write_drop(tmp_path / "3", DAY_3, order_raw=[moved_on]),
     ]
     for statuses, batch_days in [("LOADED", [DAY_1.date(), DAY_3.date()]), ("ALREADY_LOADED", [])]:
-        report = run_platform(spark, drops, str(tmp_path / "platform"))
+        report = run_platform(spark, drops, str(tmp_path / "platform"), as_of=DAY_3)
         assert [load.status for load in report.loads] == [statuses, "REJECTED", statuses]
         assert [batch.batch_date for batch in report.batches] == batch_days
         fact = spark.sql("SELECT order_id, purchase_date_key, delivery_days_actual FROM fact_order_items")

@@ -8,13 +8,13 @@ from orderloom.functions.keys import UNKNOWN_KEY
 from orderloom.plain_sql import statements
 from orderloom.plans import queries
 from orderloom.plans.orders import with_delivery_status
-from orderloom.plans.publish import control_totals, publish_star_schema
-from orderloom.plans.refresh import fact_with_changes, refresh_fact, store_fact
+from orderloom.plans.publish import control_totals, publish_to_catalog, publish_views
+from orderloom.plans.refresh import fact_with_changes, refresh_fact
 from orderloom.plans.staging import open_staged
 from orderloom.plans.star import dim_date
 from orderloom.sources.raw import open_raw
 from orderloom.sources.zone import Zone
-from tests.support import DAY_1, DAY_2, assert_same_rows, line, order, point, run_sql, write_raw
+from tests.support import DAY_1, DAY_2, assert_matches_sql, assert_same_rows, line, order, point, run_sql, write_raw
 
 KM_PER_DEGREE = EARTH_RADIUS_KM * math.pi / 180
 
@@ -71,10 +71,11 @@ def test_volume_is_exact_or_null(spark, tmp_path):
 
 @pytest.mark.parametrize("database", [None, "published"])
 def test_publishing_again_replaces_the_relations(spark, tmp_path, database):
+    zone = Zone(spark, str(tmp_path / "star"))
     for count in (2, 1):
         payments = [{"order_id": "o", "payment_sequential": str(n), "payment_value": "1.5"} for n in range(count)]
         staged = open_staged(spark, write_raw(tmp_path / str(count), order_payment_raw=payments))
-        names = publish_star_schema(spark, staged, database=database)
+        names = publish_to_catalog(zone, staged, database) if database else publish_views(spark, staged)
     totals = {row[0]: row[1:] for row in control_totals(spark, names).collect()}
     assert len(totals) == 8
     assert (totals["fact_payments"], totals["fact_order_items"]) == ((1, 0, 1.5), (0, 0, 0))
@@ -93,7 +94,7 @@ def test_refresh_picks_up_late_parents_and_moves_and_can_be_repeated(spark, tmp_
         order_item_raw=[*(line(n, seller_id="s", product_id=n) for n in names), line("CORRECTED", loaded_at=DAY_2)],
     )
     raw, zone = open_raw(spark, folder), Zone(spark, str(tmp_path / "gold"))
-    store_fact(zone, raw, DAY_1.date())
+    refresh_fact(zone, raw, DAY_1.date())
     refresh_fact(zone, raw, DAY_2.date())
     once = fact_with_changes(zone.snapshot())
     refresh_fact(zone, raw, DAY_2.date())
@@ -113,3 +114,11 @@ def test_refresh_equals_the_difference_of_two_full_builds(spark, scrambled_dir):
     ]
     assert {row[-1] for row in expected} == {"INSERTED", "CHANGED", "SAME"}
     assert_same_rows(queries.refresh_fact_order_items(spark, scrambled_dir), expected)
+
+
+def test_a_chain_of_refreshes_ends_where_one_full_build_does(spark, tmp_path, scrambled_dir):
+    raw, zone = open_raw(spark, scrambled_dir), Zone(spark, str(tmp_path))
+    for day in raw.load_dates()[::2]:
+        refresh_fact(zone, raw, day)
+    fact = fact_with_changes(zone.snapshot()).drop("change_type")
+    assert_matches_sql(fact, statements()["fact_order_items"], scrambled_dir)

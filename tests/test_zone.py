@@ -1,8 +1,10 @@
+import random
+
 import pytest
 
 from orderloom.operators.upsert import accumulate, overwrite
 from orderloom.sources.scratch import materialize
-from orderloom.sources.zone import ConcurrentWriteError, Zone
+from orderloom.sources.zone import ConcurrentWriteError, MergeCounts, Zone
 from orderloom.tables import literal_rows
 from tests.support import assert_same_rows
 
@@ -24,6 +26,7 @@ def test_tables_and_progress_appear_together_and_old_snapshots_stay(spark, tmp_p
         transaction.overwrite("left", rows((2, "b", 2)))
     assert (sorted(first), first.progress) == (["left", "right"], {"step": 1})
     assert_same_rows(first["left"], [(1, "a", 1)])
+    assert_same_rows(zone.snapshot(version=1)["left"], [(1, "a", 1)])
     assert_same_rows(zone.snapshot()["left"], [(2, "b", 2)])
 
 
@@ -32,7 +35,7 @@ def test_a_failed_transaction_removes_its_own_files_and_no_others(spark, tmp_pat
     with zone.transaction() as transaction:
         transaction.append("table", rows((1, "a", 1)))
     files = sorted(tmp_path.rglob("*"))
-    with pytest.raises(ValueError, match="table is struct"), zone.transaction() as transaction:
+    with pytest.raises(ValueError, match="table has the columns"), zone.transaction() as transaction:
         transaction.overwrite("table", rows((2, "b", 2)))
         transaction.append("table", spark.range(1))
     assert sorted(tmp_path.rglob("*")) == files
@@ -48,30 +51,42 @@ def test_the_second_of_two_writers_is_refused(spark, tmp_path, rows):
     assert_same_rows(zone.snapshot()["table"], [(2, "fast", 2)])
 
 
-def test_merge_updates_only_the_listed_columns(spark, tmp_path, rows):
-    with Zone(spark, str(tmp_path)).transaction() as transaction:
-        assert transaction.merge("table", rows(), ["id"], {}) == {"inserted": 0, "updated": 0}
+def test_the_latest_commit_is_found_after_any_number_of_them(spark, tmp_path):
+    zone = Zone(spark, str(tmp_path))
+    for count in range(20):
+        assert zone.latest_version() == count
+        with zone.transaction():
+            pass
+
+
+@pytest.mark.parametrize("large_table_rows", [1, 1000], ids=["large table", "small table"])
+def test_merge_updates_only_the_listed_columns(spark, tmp_path, rows, large_table_rows):
+    incoming = rows((2, "x", None), (3, "c", 3), (4, "d", 4))
+    with Zone(spark, str(tmp_path), large_table_rows).transaction() as transaction:
+        assert transaction.merge("table", rows(), ["id"], {}) == MergeCounts(0, 0)
         transaction.merge("table", rows((1, "a", 1), (2, "b", 2), (4, None, None)), ["id"], {})
-        counts = transaction.merge("table", rows((2, "x", None), (3, "c", 3), (4, "d", 4)), ["id"], overwrite(["total"]))
-    assert counts == {"inserted": 1, "updated": 2}
+        assert transaction.merge("table", rows(), ["id"], {}) == MergeCounts(0, 0)
+        assert transaction.merge("table", incoming, ["id"], overwrite(["total"])) == MergeCounts(inserted=1, updated=2)
     assert_same_rows(transaction["table"], [(1, "a", 1), (2, "b", None), (3, "c", 3), (4, None, 4)])
 
 
-def test_merge_into_a_large_table_rewrites_only_the_files_with_a_match(spark, tmp_path, rows):
-    zone = Zone(spark, str(tmp_path / "with space"), large_table_rows=1)
-    with zone.transaction() as transaction:
-        transaction.append("table", rows((1, "a", 1), (2, "b", 2)).coalesce(1))
-        cold_files = set(transaction["table"].inputFiles())
-        transaction.append("table", rows((3, "c", 3), (4, "d", 4)).coalesce(1))
-    files = []
-    for incoming in (rows((4, "x", 10), (5, "e", 5)), rows((5, "x", 10)), rows()):
-        with zone.transaction() as transaction:
-            transaction.merge("table", incoming, ["id"], accumulate(["total"]))
-        files.append(set(zone.snapshot()["table"].inputFiles()))
+def test_merges_into_a_large_table_write_only_changes_until_a_rewrite_is_due(spark, tmp_path, rows):
+    zone, chance = Zone(spark, str(tmp_path / "with space"), large_table_rows=1), random.Random(1)
+    expected, folder_counts = {}, []
+    for step, keys in enumerate([range(100), [1, 2, 100], [2, 3, 100, 101], [], range(50, 150), [3, 150], [150]]):
+        batch = [(key, f"step {step}", chance.randint(1, 9)) for key in keys]
+        known = len(expected.keys() & keys)
+        for key, name, total in batch:
+            _, first_name, total_so_far = expected.get(key, (key, name, 0))
+            expected[key] = (key, first_name, total_so_far + total)
 
-    assert cold_files < files[0] and len(files[0] & files[1]) == 2 and files[1] == files[2]
-    assert zone.snapshot().stored["table"].rows == 5
-    assert_same_rows(zone.snapshot()["table"], [(1, "a", 1), (2, "b", 2), (3, "c", 3), (4, "d", 14), (5, "e", 15)])
+        with zone.transaction() as transaction:
+            counts = transaction.merge("table", rows(*batch), ["id"], accumulate(["total"]))
+        stored = zone.snapshot().stored["table"]
+        assert (counts, stored.rows) == (MergeCounts(len(batch) - known, known), len(expected))
+        assert_same_rows(zone.snapshot()["table"], expected.values())
+        folder_counts.append(len(stored.folders))
+    assert folder_counts == [1, 2, 3, 4, 5, 1, 2]
 
 
 def test_scratch_tables_lie_in_the_checkpoint_folder_of_the_session(spark):
