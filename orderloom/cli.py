@@ -1,30 +1,41 @@
 """The command line: one subcommand per job, for a scheduler to call. The exit status is 0 only on full success."""
 
 import argparse
+import inspect
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import date, datetime, time
 
 from pyspark.sql import SparkSession
 
 from orderloom.catalog import QUERIES
-from orderloom.functions.times import utc_now
+from orderloom.functions.times import utc_now, utc_today
 from orderloom.plans.batch import TextTooLongError, run_batch, run_daily_batches
 from orderloom.plans.platform import STAR_ZONE
 from orderloom.plans.publish import control_totals, publish_to_catalog
 from orderloom.plans.staging import STAGING_ZONE, open_staged
+from orderloom.quality.attrition import write_quarantine
+from orderloom.quality.integrity import log_orphan_counts
 from orderloom.session import build_session
 from orderloom.sources.loader import REJECTED, Drop, load_drops
 from orderloom.sources.raw import RAW_ZONE, open_raw
+from orderloom.sources.upkeep import KEPT_VERSIONS, unused_folders
 from orderloom.sources.zone import Zone
+from orderloom.streaming.jobs import STREAM_JOBS
 
 log = logging.getLogger(__name__)
 
+QUALITY_ZONE = "quality"
+STREAM_ZONES = "streams"
+
+Command = Callable[[SparkSession, argparse.Namespace], int]
+
 
 def main(argv: Sequence[str] | None = None) -> int:
     arguments = _parser().parse_args(argv)
     if arguments.command == "list":
-        print("\n".join(f"{name:30}{query.__doc__}" for name, query in QUERIES.items()))
+        listed = STREAM_JOBS if arguments.streams else QUERIES
+        print("\n".join(f"{name:30}{function.__doc__}" for name, function in listed.items()))
         return 0
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("orderloom").setLevel(logging.INFO)
@@ -32,11 +43,13 @@ def main(argv: Sequence[str] | None = None) -> int:
 
 
 def _load(spark: SparkSession, arguments: argparse.Namespace) -> int:
+    """Check drops of CSV files and append them to the raw tables."""
     reports = load_drops(Zone(spark, f"{arguments.root}/{RAW_ZONE}"), map(Drop, arguments.drops))
     return int(any(report.status == REJECTED for report in reports))
 
 
 def _stage(spark: SparkSession, arguments: argparse.Namespace) -> int:
+    """Audit the new raw rows and merge them into the staging tables."""
     raw, zone = open_raw(spark, arguments.raw or arguments.root), Zone(spark, f"{arguments.root}/{STAGING_ZONE}")
     try:
         if arguments.day_by_day:
@@ -49,8 +62,18 @@ def _stage(spark: SparkSession, arguments: argparse.Namespace) -> int:
     return 0
 
 
+def _inspect(spark: SparkSession, arguments: argparse.Namespace) -> int:
+    """Write the quarantine of dropped rows, and log the orphans of every foreign key."""
+    zone = Zone(spark, f"{arguments.root}/{QUALITY_ZONE}")
+    write_quarantine(zone, open_raw(spark, arguments.raw or arguments.root))
+    log_orphan_counts(zone, open_staged(spark, arguments.root))
+    log.info("%s", "; ".join(f"{name}: {table.rows} rows" for name, table in sorted(zone.snapshot().stored.items())))
+    return 0
+
+
 def _publish(spark: SparkSession, arguments: argparse.Namespace) -> int:
-    as_of = datetime.combine(arguments.as_of, time.min)
+    """Write the star schema and publish it in a database of the catalog."""
+    as_of = arguments.as_of or datetime.combine(utc_today(), time.min)
     zone = Zone(spark, f"{arguments.root}/{STAR_ZONE}")
     names = publish_to_catalog(zone, open_staged(spark, arguments.root), arguments.database, as_of)
     control_totals(spark, names).show(truncate=False)
@@ -58,7 +81,10 @@ def _publish(spark: SparkSession, arguments: argparse.Namespace) -> int:
 
 
 def _query(spark: SparkSession, arguments: argparse.Namespace) -> int:
-    result = QUERIES[arguments.name](spark, arguments.root)
+    """Show the first rows of a query, or write all of them."""
+    query = QUERIES[arguments.name]
+    options = {"as_of": arguments.as_of or utc_now()} if "as_of" in inspect.signature(query).parameters else {}
+    result = query(spark, arguments.root, **options)
     if arguments.output:
         result.write.parquet(arguments.output)
     else:
@@ -66,33 +92,64 @@ def _query(spark: SparkSession, arguments: argparse.Namespace) -> int:
     return 0
 
 
+def _stream(spark: SparkSession, arguments: argparse.Namespace) -> int:
+    """Resume a streaming job, and stop once it has caught up or keep it running."""
+    job = STREAM_JOBS[arguments.job](spark, arguments.source)
+    zone = Zone(spark, f"{arguments.root}/{STREAM_ZONES}/{arguments.job}")
+    if arguments.every:
+        job.start(zone, arguments.every).awaitTermination()
+    else:
+        job.drain(zone)
+    return 0
+
+
+def _unused(spark: SparkSession, arguments: argparse.Namespace) -> int:
+    """Print the data folders of a zone that its recent commits no longer read."""
+    for folder in unused_folders(Zone(spark, f"{arguments.root}/{arguments.zone}"), arguments.keep):
+        print(folder)
+    return 0
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="orderloom", description=__doc__)
     parser.add_argument("--master", help="Spark master; by default that of spark-submit")
     commands = parser.add_subparsers(dest="command", required=True)
-    commands.add_parser("list", help="name and describe all queries")
 
-    def command(name: str, run, summary: str) -> argparse.ArgumentParser:
-        subparser = commands.add_parser(name, help=summary, description=summary)
+    listing = commands.add_parser("list", help="Name and describe all queries.")
+    listing.add_argument("--streams", action="store_true", help="the streaming jobs instead")
+
+    def command(name: str, run: Command) -> argparse.ArgumentParser:
+        subparser = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
         subparser.add_argument("root", help="the platform folder")
         subparser.set_defaults(run=run)
         return subparser
 
-    load = command("load", _load, "check drops of CSV files and append them to the raw tables")
+    load = command("load", _load)
     load.add_argument("drops", nargs="+", help="folders of CSV files, oldest first")
 
-    stage = command("stage", _stage, "audit the new raw rows and merge them into the staging tables")
-    stage.add_argument("--raw", help="read the raw tables from this folder instead of the platform folder")
+    stage = command("stage", _stage)
     stage.add_argument("--enforce-widths", action=argparse.BooleanOptionalAction, default=True)
     batches = stage.add_mutually_exclusive_group()
     batches.add_argument("--date", type=date.fromisoformat, help="take only rows loaded by this day")
     batches.add_argument("--day-by-day", action="store_true", help="run one batch per pending load date")
+    for reader in (stage, command("inspect", _inspect)):
+        reader.add_argument("--raw", help="read the raw tables from this folder instead of the platform folder")
 
-    publish = command("publish", _publish, "write the star schema as tables of a catalog database")
+    publish = command("publish", _publish)
     publish.add_argument("database")
-    publish.add_argument("--as-of", type=date.fromisoformat, default=utc_now().date(), help="when orders are judged")
+    publish.add_argument("--as-of", type=datetime.fromisoformat, help="when orders are judged (default: today, 00:00)")
 
-    query = command("query", _query, "show the first rows of a query, or write all of them")
+    query = command("query", _query)
     query.add_argument("name", choices=QUERIES, metavar="name")
+    query.add_argument("--as-of", type=datetime.fromisoformat, help="when lateness and ages are judged (default: now)")
     query.add_argument("--output", help="a new folder for the result as Parquet")
+
+    stream = command("stream", _stream)
+    stream.add_argument("job", choices=STREAM_JOBS)
+    stream.add_argument("source", help="the folder in which the job's files appear")
+    stream.add_argument("--every", help="keep running at this interval, such as '1 minute'")
+
+    unused = command("unused", _unused)
+    unused.add_argument("zone", help=f"such as {STAGING_ZONE} or {STAR_ZONE}")
+    unused.add_argument("--keep", type=int, default=KEPT_VERSIONS, help="how many commits must stay readable")
     return parser

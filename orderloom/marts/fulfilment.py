@@ -12,12 +12,23 @@ from orderloom.operators.ranks import exact_percentiles
 from orderloom.operators.spans import Span, totals_per_day
 from orderloom.plans.entities import ORDER_ITEMS
 from orderloom.plans.gates import accepted_rows
-from orderloom.plans.orders import APPROVED, DELIVERED, FAILED_STATUSES, HANDED_OVER, PROMISED, PURCHASED, with_buyer
+from orderloom.plans.orders import (
+    APPROVED,
+    DELIVERED,
+    FAILED_STATUSES,
+    HANDED_OVER,
+    PROMISED,
+    PURCHASED,
+    with_buyer,
+    with_delivery_status,
+)
+from orderloom.plans.staging import reduce_rows
 from orderloom.plans.star import CALENDAR_DAYS, CALENDAR_START
 from orderloom.sources.scratch import materialize
 from orderloom.tables import Tables
 
 STAGES = {"APPROVAL": (PURCHASED, APPROVED), "HANDLING": (APPROVED, HANDED_OVER), "TRANSIT": (HANDED_OVER, DELIVERED)}
+ON_TIME_PERCENT = 90
 
 
 def fulfilment_funnel(staged: Tables) -> DataFrame:
@@ -88,17 +99,14 @@ def open_order_backlog(staged: Tables) -> DataFrame:
     )
 
 
-def seller_handoff_compliance(staged: Tables, order_item_raw: DataFrame) -> DataFrame:
+def seller_handoff_compliance(staged: Tables, raw: Tables) -> DataFrame:
     """Per seller, how often and by how much parcels reached the carrier after the line's shipping deadline.
 
-    Staging does not keep the deadline, so it is taken from the raw lines: the latest over all versions of a line.
+    Staging does not keep the deadline, so the lines are staged here again, each with the latest of its deadlines.
     """
-    deadlines = (
-        accepted_rows(ORDER_ITEMS, order_item_raw)
-        .groupBy(*ORDER_ITEMS.key_names)
-        .agg(F.max(as_timestamp(F.col("raw.shipping_limit_date"))).alias("deadline"))
-    )
-    lines = staged["order_item_stg"].join(deadlines, ORDER_ITEMS.key_names)
+    versions = accepted_rows(ORDER_ITEMS, raw[ORDER_ITEMS.raw_table])
+    versions = versions.withColumn("deadline", as_timestamp(F.col("raw.shipping_limit_date")))
+    lines = reduce_rows(ORDER_ITEMS, versions, raw, deadline=F.max("deadline"))
     overdue_hours = F.when(F.col(HANDED_OVER) > F.col("deadline"), hours_between(F.col("deadline"), F.col(HANDED_OVER)))
     return (
         lookup(lines, staged["order_stg"].select("order_id", HANDED_OVER), "order_id", "inner")
@@ -114,6 +122,39 @@ def seller_handoff_compliance(staged: Tables, order_item_raw: DataFrame) -> Data
     )
 
 
+def promise_calibration(staged: Tables, on_time_percent: int = ON_TIME_PERCENT) -> DataFrame:
+    """Per customer state and overall: the days promised, and the fewest that would keep ``on_time_percent`` of them.
+
+    ``slack_days`` is the mean promise less that number, so it is negative where promises are too bold. Only delivered
+    orders count. They are first counted per whole day, which leaves the window one row per day.
+    """
+    orders = with_delivery_status(staged["order_stg"]).dropna(subset=["delivery_days_actual", "delay_days"])
+    histogram = (
+        with_buyer(orders, staged["customer_stg"])
+        .withColumn("state", or_unknown("customer_state"))
+        .transform(also_under_all, "state")
+        .groupBy("state", "delivery_days_actual")
+        .agg(
+            F.count("*").alias("orders"),
+            F.sum("delivery_days_estimated").alias("promised_days"),
+            F.expr("count_if(delay_days <= 0) AS kept"),
+        )
+    )
+    state = Window.partitionBy("state")
+    delivered_by_then, all_orders = (F.sum("orders").over(w) for w in (state.orderBy("delivery_days_actual"), state))
+    return (
+        histogram.withColumn("is_enough", 100 * delivered_by_then >= on_time_percent * all_orders)
+        .groupBy("state")
+        .agg(
+            F.sum("orders").alias("order_count"),
+            F.expr("sum(kept) / sum(orders) AS kept_share"),
+            F.expr("sum(promised_days) / sum(orders) AS mean_promised_days"),
+            F.expr("min(delivery_days_actual) FILTER (WHERE is_enough) AS safe_days"),
+        )
+        .withColumn("slack_days", F.col("mean_promised_days") - F.col("safe_days"))
+    )
+
+
 def approx_delivery_percentiles(staged: Tables, rank_error: float = 0.001) -> DataFrame:
     """Percentiles of the hours from purchase to delivery, per customer state and overall, from mergeable sketches."""
     delivered = staged["order_stg"].where(F.isnotnull(PURCHASED) & F.isnotnull(DELIVERED))

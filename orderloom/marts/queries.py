@@ -1,8 +1,11 @@
 """Entry points for the business reports."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
 from orderloom.marts import buyers, freight, fulfilment, revenue, satisfaction
+from orderloom.plans.orders import DEFAULT_AS_OF
 from orderloom.plans.staging import open_staged
 from orderloom.sources.raw import open_raw
 
@@ -24,8 +27,12 @@ def open_order_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def seller_handoff_compliance(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each seller hands parcels to the carrier after the shipping deadline."""
-    raw_lines = open_raw(spark, data_dir)["order_item_raw"]
-    return fulfilment.seller_handoff_compliance(open_staged(spark, data_dir), raw_lines)
+    return fulfilment.seller_handoff_compliance(open_staged(spark, data_dir), open_raw(spark, data_dir))
+
+
+def promise_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The delivery days promised to each state, beside those that nine in ten parcels really need."""
+    return fulfilment.promise_calibration(open_staged(spark, data_dir))
 
 
 def approx_delivery_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,14 +55,14 @@ def freight_outlier_sellers(spark: SparkSession, data_dir: str) -> DataFrame:
     return freight.freight_outlier_sellers(open_staged(spark, data_dir))
 
 
-def lane_performance(spark: SparkSession, data_dir: str) -> DataFrame:
+def lane_performance(spark: SparkSession, data_dir: str, *, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
     """Cost, speed and lateness for every route from a seller's state to a customer's state."""
-    return freight.lane_performance(open_staged(spark, data_dir))
+    return freight.lane_performance(open_staged(spark, data_dir), as_of)
 
 
-def seller_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
+def seller_scorecard(spark: SparkSession, data_dir: str, *, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
     """Sellers ranked by sales, beside their lateness and review scores."""
-    return satisfaction.seller_scorecard(open_staged(spark, data_dir))
+    return satisfaction.seller_scorecard(open_staged(spark, data_dir), as_of)
 
 
 def delay_satisfaction(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,14 +75,14 @@ def delay_tipping_point(spark: SparkSession, data_dir: str) -> DataFrame:
     return satisfaction.delay_tipping_point(open_staged(spark, data_dir))
 
 
-def buyer_lifetime_value(spark: SparkSession, data_dir: str) -> DataFrame:
+def buyer_lifetime_value(spark: SparkSession, data_dir: str, *, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
     """Each permanent buyer's orders and spending across their one-off checkout ids."""
-    return buyers.buyer_lifetime_value(open_staged(spark, data_dir))
+    return buyers.buyer_lifetime_value(open_staged(spark, data_dir), as_of)
 
 
-def first_order_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+def first_order_impact(spark: SparkSession, data_dir: str, *, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
     """What a late first order costs in repeat business and lifetime value."""
-    return buyers.first_order_impact(open_staged(spark, data_dir))
+    return buyers.first_order_impact(open_staged(spark, data_dir), as_of)
 
 
 def repeat_purchase_rate(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -98,14 +105,19 @@ def revenue_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     return revenue.revenue_reconciliation(open_staged(spark, data_dir))
 
 
-def revenue_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+def revenue_rollup(spark: SparkSession, data_dir: str, *, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
     """Sales, freight and lateness by month, quarter, year and category, with totals."""
-    return revenue.revenue_rollup(open_staged(spark, data_dir))
+    return revenue.revenue_rollup(open_staged(spark, data_dir), as_of)
 
 
-def daily_order_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+def daily_order_trend(spark: SparkSession, data_dir: str, *, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
     """Orders, revenue and lateness for every calendar day, with trailing four-week figures."""
-    return revenue.daily_order_trend(open_staged(spark, data_dir))
+    return revenue.daily_order_trend(open_staged(spark, data_dir), as_of)
+
+
+def weekday_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders and their value by month and day of the week, from the calendar dimension."""
+    return revenue.weekday_sales(open_staged(spark, data_dir))
 
 
 def payment_mix(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,7 +5,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from orderloom.functions.keys import or_unknown
+from orderloom.functions.keys import date_key, or_unknown
 from orderloom.functions.money import as_total, money_total
 from orderloom.functions.times import day_of, hours_between, month_of
 from orderloom.marts.dimensions import ALL, also_under_all, month_label
@@ -21,7 +21,7 @@ from orderloom.plans.orders import (
     with_payment_totals,
 )
 from orderloom.plans.staging import UNASSIGNED
-from orderloom.plans.star import CALENDAR_DAYS, CALENDAR_END, CALENDAR_START
+from orderloom.plans.star import CALENDAR_DAYS, CALENDAR_END, CALENDAR_START, dim_date
 from orderloom.tables import Tables
 
 TRAILING_DAYS = 28
@@ -59,7 +59,7 @@ def revenue_rollup(staged: Tables, as_of: datetime = DEFAULT_AS_OF) -> DataFrame
     month = F.when(day_of(PURCHASED).between(CALENDAR_START, CALENDAR_END), month_of(PURCHASED))
     orders = with_delivery_status(staged["order_stg"], as_of).select("order_id", month.alias("month"), "is_late")
     monthly = (
-        lookup(per_order, orders, "order_id", "inner")
+        per_order.join(orders, "order_id")
         .groupBy("month", "category", "is_late")
         .agg(F.count("*").alias("orders"), *(F.sum(name).alias(name) for name in ("items", "price", "freight")))
     )
@@ -113,6 +113,29 @@ def daily_order_trend(staged: Tables, as_of: datetime = DEFAULT_AS_OF) -> DataFr
     return trend.withColumns(finished).drop("late", "judged")
 
 
+def weekday_sales(staged: Tables) -> DataFrame:
+    """Per month and weekday of the calendar: orders and their value, and orders per day, counting days without any."""
+    daily = (
+        with_item_totals(staged["order_stg"], staged["order_item_stg"])
+        .where(day_of(PURCHASED).between(CALENDAR_START, CALENDAR_END))
+        .groupBy(date_key(F.col(PURCHASED)).alias("date_key"))
+        .agg(F.count("*").alias("orders"), F.sum("order_value").alias("value"))
+    )
+    # The daily totals have at most one row for each day of the calendar.
+    return (
+        dim_date(daily.sparkSession)
+        .join(F.broadcast(daily), "date_key", "left")
+        .fillna({"orders": 0})
+        .groupBy("year", "quarter", "month", "month_name", "day_of_week", "is_weekend")
+        .agg(
+            F.count("*").alias("day_count"),
+            F.sum("orders").alias("order_count"),
+            money_total("value").alias("order_value"),
+            F.avg("orders").alias("orders_per_day"),
+        )
+    )
+
+
 def payment_mix(staged: Tables) -> DataFrame:
     """Per purchase month and payment method: payments, money, instalments, orders and their wait for approval."""
     per_order = (

@@ -1,5 +1,7 @@
 """Estimates of what one factor contributes when the others are held fixed."""
 
+from datetime import datetime
+
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,7 +12,7 @@ from orderloom.models.learning import with_propensity
 from orderloom.operators.joins import lookup
 from orderloom.operators.two_way_effects import two_way_effects
 from orderloom.plans.lines import addresses
-from orderloom.plans.orders import with_delivery_status
+from orderloom.plans.orders import DEFAULT_AS_OF, with_delivery_status
 from orderloom.sources.scratch import ScratchTable
 from orderloom.tables import Tables
 
@@ -70,7 +72,7 @@ def seller_destination_effects(staged: Tables, shrinkage: float = SHRINKAGE) ->
     )
 
 
-def first_order_causal_effect(staged: Tables) -> DataFrame:
+def first_order_causal_effect(staged: Tables, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
     """What a late first order itself does to a buyer's later spending, later orders and chance of coming back.
 
     Late and punctual first orders differ in region, category, cohort, distance and value. A logistic model gives
@@ -81,7 +83,7 @@ def first_order_causal_effect(staged: Tables) -> DataFrame:
     One row per outcome, with the raw difference, the adjusted effect per buyer and its 95 percent interval, and
     that effect times all late buyers. The figures are null if either group is empty.
     """
-    table = ScratchTable(_buyer_histories(staged), "buyers", comparable=F.expr("min(is_late) < max(is_late)"))
+    table = ScratchTable(_buyer_histories(staged, as_of), "buyers", comparable=F.expr("min(is_late) < max(is_late)"))
     buyers = table.rows.withColumn("weight", F.lit(1.0))
     if table.measured["comparable"]:
         confounders = [name for name in table.rows.columns if name not in ("is_late", *_OUTCOMES)]
@@ -119,11 +121,11 @@ def first_order_causal_effect(staged: Tables) -> DataFrame:
     )
 
 
-def _buyer_histories(staged: Tables) -> DataFrame:
+def _buyer_histories(staged: Tables, as_of: datetime) -> DataFrame:
     """Per buyer whose first order can be judged: its lateness, what was settled before it, and what came after."""
     first = F.struct("purchased_at", "order_id", "is_late", "customer_state", "category", "distance_km", "order_value")
     return (
-        order_profiles(staged)
+        order_profiles(staged, as_of)
         .where("purchased_at IS NOT NULL AND buyer_id IS NOT NULL")
         .withColumn("order_value", F.coalesce("order_value", F.lit(0)))
         .groupBy("buyer_id")

@@ -1,5 +1,7 @@
 """What the models may know about an order, grouped by the moment from which it is known."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -8,7 +10,7 @@ from orderloom.functions.times import hours_between
 from orderloom.models.learning import Features
 from orderloom.operators.joins import lookup
 from orderloom.plans.lines import addresses, with_places
-from orderloom.plans.orders import PROMISED, PURCHASED, review_scores, with_delivery_status
+from orderloom.plans.orders import DEFAULT_AS_OF, PROMISED, PURCHASED, review_scores, with_delivery_status
 from orderloom.tables import Tables
 
 
@@ -43,7 +45,7 @@ AFTER_REVIEW = Features(numbers=("mean_score", "int(mean_score IS NULL)"))
 BASKET = Features(numbers=(_logarithm("item_count", 20), _logarithm("order_value", 10_000)), categories=("category",))
 
 
-def order_profiles(staged: Tables) -> DataFrame:
+def order_profiles(staged: Tables, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
     """Every staged order with all the columns that features draw on; null where lines, parties or places are missing.
 
     The dearest line stands for the order's seller and category. Spark leaves out the joins that a model does not use.
@@ -65,7 +67,7 @@ def order_profiles(staged: Tables) -> DataFrame:
         "customer_id", "customer_unique_id AS buyer_id", "zip_code_prefix AS customer_zip", "state AS customer_state"
     )
     orders = (
-        with_delivery_status(staged["order_stg"])
+        with_delivery_status(staged["order_stg"], as_of)
         .join(baskets, "order_id", "left")
         .join(review_scores(staged["review_stg"]), "order_id", "left")
     )

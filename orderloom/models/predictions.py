@@ -9,7 +9,7 @@ from orderloom.functions.times import timestamp_literal
 from orderloom.marts.buyers import first_orders
 from orderloom.models.features import AFTER_DELIVERY, AFTER_REVIEW, AT_CHECKOUT, BASKET, order_profiles
 from orderloom.models.learning import TEST, TRAIN, Features, with_probability, with_typical_value
-from orderloom.plans.orders import LOW_SCORE
+from orderloom.plans.orders import DEFAULT_AS_OF, LOW_SCORE
 from orderloom.tables import Tables
 
 ORDERS_TESTED_FROM = datetime(2018, 6, 1)
@@ -19,9 +19,11 @@ BUYERS_OBSERVED_UNTIL = datetime(2018, 4, 1)
 RETURN_DAYS = 180
 
 
-def late_delivery_model(staged: Tables, tested_from: datetime = ORDERS_TESTED_FROM) -> DataFrame:
+def late_delivery_model(
+    staged: Tables, as_of: datetime = DEFAULT_AS_OF, tested_from: datetime = ORDERS_TESTED_FROM
+) -> DataFrame:
     """For every order that can be judged, the probability of being late as it could be told at checkout."""
-    orders = order_profiles(staged).where("purchased_at IS NOT NULL AND is_late IS NOT NULL")
+    orders = order_profiles(staged, as_of).where("purchased_at IS NOT NULL AND is_late IS NOT NULL")
     return with_probability(_split(orders, tested_from), "order_id", "is_late", AT_CHECKOUT, "late_probability")
 
 
@@ -31,19 +33,24 @@ def delivery_days_model(staged: Tables, tested_from: datetime = ORDERS_TESTED_FR
     return with_typical_value(orders, "order_id", "delivery_days_actual", AT_CHECKOUT, "predicted_days")
 
 
-def low_review_model(staged: Tables, tested_from: datetime = ORDERS_TESTED_FROM) -> DataFrame:
+def low_review_model(
+    staged: Tables, as_of: datetime = DEFAULT_AS_OF, tested_from: datetime = ORDERS_TESTED_FROM
+) -> DataFrame:
     """For every reviewed order, the probability of a poor score given its basket, seller and delivery."""
-    orders = order_profiles(staged).where("purchased_at IS NOT NULL AND mean_score IS NOT NULL")
+    orders = order_profiles(staged, as_of).where("purchased_at IS NOT NULL AND mean_score IS NOT NULL")
     orders = orders.withColumn("is_low", (F.col("mean_score") <= LOW_SCORE).cast("int"))
     features = BASKET + AFTER_DELIVERY + Features(categories=("seller_id",))
     return with_probability(_split(orders, tested_from), "order_id", "is_low", features, "low_probability")
 
 
 def repeat_purchase_model(
-    staged: Tables, tested_from: datetime = BUYERS_TESTED_FROM, observed_until: datetime = BUYERS_OBSERVED_UNTIL
+    staged: Tables,
+    as_of: datetime = DEFAULT_AS_OF,
+    tested_from: datetime = BUYERS_TESTED_FROM,
+    observed_until: datetime = BUYERS_OBSERVED_UNTIL,
 ) -> DataFrame:
     """For every buyer, the probability of ordering again within :data:`RETURN_DAYS`, from the first order alone."""
-    orders = order_profiles(staged).where("purchased_at IS NOT NULL AND buyer_id IS NOT NULL")
+    orders = order_profiles(staged, as_of).where("purchased_at IS NOT NULL AND buyer_id IS NOT NULL")
     known = ["item_count", "order_value", "category", "order_status", "is_late", "delivery_days_actual", "delay_days"]
     buyers = (
         first_orders(orders, *known, "mean_score")

@@ -1,15 +1,18 @@
 """Entry points for the models."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
 from orderloom.models import effects, master_data, predictions
+from orderloom.plans.orders import DEFAULT_AS_OF
 from orderloom.plans.staging import open_staged
 from orderloom.sources.raw import open_raw
 
 
-def late_delivery_model(spark: SparkSession, data_dir: str) -> DataFrame:
+def late_delivery_model(spark: SparkSession, data_dir: str, *, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
     """Predict at checkout which orders will be late."""
-    return predictions.late_delivery_model(open_staged(spark, data_dir))
+    return predictions.late_delivery_model(open_staged(spark, data_dir), as_of)
 
 
 def delivery_days_model(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -17,14 +20,14 @@ def delivery_days_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return predictions.delivery_days_model(open_staged(spark, data_dir))
 
 
-def low_review_model(spark: SparkSession, data_dir: str) -> DataFrame:
+def low_review_model(spark: SparkSession, data_dir: str, *, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
     """Predict from the delivery experience which orders will get a poor review."""
-    return predictions.low_review_model(open_staged(spark, data_dir))
+    return predictions.low_review_model(open_staged(spark, data_dir), as_of)
 
 
-def repeat_purchase_model(spark: SparkSession, data_dir: str) -> DataFrame:
+def repeat_purchase_model(spark: SparkSession, data_dir: str, *, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
     """Predict from the first order which buyers will come back within half a year."""
-    return predictions.repeat_purchase_model(open_staged(spark, data_dir))
+    return predictions.repeat_purchase_model(open_staged(spark, data_dir), as_of)
 
 
 def freight_elasticity_model(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,9 +40,9 @@ def seller_destination_effects(spark: SparkSession, data_dir: str) -> DataFrame:
     return effects.seller_destination_effects(open_staged(spark, data_dir))
 
 
-def first_order_causal_effect(spark: SparkSession, data_dir: str) -> DataFrame:
+def first_order_causal_effect(spark: SparkSession, data_dir: str, *, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
     """Estimate the lifetime value that a late first delivery destroys, apart from region, category and cohort."""
-    return effects.first_order_causal_effect(open_staged(spark, data_dir))
+    return effects.first_order_causal_effect(open_staged(spark, data_dir), as_of)
 
 
 def buyer_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 
 from orderloom.operators.joins import lookup
 
-# Blocks per factor of e: the values in a block differ by less than 0.025 percent.
-_BLOCK_DENSITY = 4096
+# Blocks per factor of e. The values in a block differ by less than 0.2 percent, and all amounts of up to twenty
+# digits, of either sign, fall into fewer than 60,000 blocks.
+_BLOCK_DENSITY = 512
 
 
 def exact_percentiles(rows: DataFrame, by: Sequence[str], value: str, **fractions: float) -> DataFrame:

@@ -78,6 +78,11 @@ def inbound_tests(entity: Entity) -> dict[Metric, Column]:
     return {metric: is_affected(metric) for metric in METRICS if metric.entity is entity}
 
 
+def inbound_lines(entity: Entity) -> Column:
+    """Aggregate over :func:`typed_rows`: an array with the labels and the count of each of the entity's metrics."""
+    return F.array(*(_line(metric, F.count_if(test)) for metric, test in inbound_tests(entity).items()))
+
+
 def orphan_items(staged: Tables) -> DataFrame:
     """One row with the number of staged lines whose product is null or unknown. Only distinct ids are joined."""
     lines_per_product = staged[ORDER_ITEMS.table].groupBy("product_id").count()
@@ -87,17 +92,9 @@ def orphan_items(staged: Tables) -> DataFrame:
 
 def gate_counts(raw: Tables, staged: Tables) -> DataFrame:
     """All twelve metrics, taking the raw tables as one batch."""
-
-    def line(metric: Metric, count: Column) -> Column:
-        labels = F.lit(metric.category).alias("metric_category"), F.lit(metric.source_entity).alias("source_entity")
-        return F.struct(*labels, count.alias("records_affected_count"))
-
-    def inbound(entity: Entity) -> DataFrame:
-        lines = F.array(*(line(metric, F.count_if(test)) for metric, test in inbound_tests(entity).items()))
-        return typed_rows(entity, raw[entity.raw_table]).agg(lines.alias("lines"))
-
-    orphans = orphan_items(staged).select(F.array(line(ORPHAN_ITEMS, F.col("records_affected_count"))).alias("lines"))
-    return union_all([*map(inbound, ENTITIES), orphans]).select(F.inline("lines"))
+    inbound = [typed_rows(e, raw[e.raw_table]).agg(inbound_lines(e).alias("lines")) for e in ENTITIES]
+    orphans = orphan_items(staged).select(F.array(_line(ORPHAN_ITEMS, F.col("records_affected_count"))).alias("lines"))
+    return union_all([*inbound, orphans]).select(F.inline("lines"))
 
 
 def append_audit_rows(transaction: Transaction, inbound: Mapping[Metric, int], stamp: BatchStamp) -> None:
@@ -113,3 +110,8 @@ def append_audit_rows(transaction: Transaction, inbound: Mapping[Metric, int], s
         for audit_id, m in enumerate(METRICS, first_id)
     ]
     transaction.append(AUDIT_LOG, literal_rows(transaction.zone.spark, rows, AUDIT_LOG_SCHEMA).coalesce(1))
+
+
+def _line(metric: Metric, count: Column) -> Column:
+    labels = F.lit(metric.category).alias("metric_category"), F.lit(metric.source_entity).alias("source_entity")
+    return F.struct(*labels, count.alias("records_affected_count"))

@@ -1,7 +1,7 @@
 """Entry points for staging, merging and the star schema. Jobs that write do so in new scratch folders."""
 
 import logging
-from datetime import date, timedelta
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -10,6 +10,7 @@ from orderloom.plans import entities, orders, staging, star
 from orderloom.plans.audit import AUDIT_LOG
 from orderloom.plans.batch import TextTooLongError, run_batch, run_daily_batches
 from orderloom.plans.merge import merge_action, merge_period, rebuild_table, write_staging_tables
+from orderloom.plans.orders import DEFAULT_AS_OF
 from orderloom.plans.publish import control_totals, publish_views
 from orderloom.plans.recovery import staging_drill
 from orderloom.plans.refresh import FACT_SOURCES, fact_with_changes, refresh_fact
@@ -168,9 +169,9 @@ def dim_product(spark: SparkSession, data_dir: str) -> DataFrame:
     return star.dim_product(open_staged(spark, data_dir))
 
 
-def fact_order_items(spark: SparkSession, data_dir: str) -> DataFrame:
+def fact_order_items(spark: SparkSession, data_dir: str, *, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
     """The central fact: each order line with its keys, amounts, delivery performance and distance."""
-    return star.fact_order_items(open_staged(spark, data_dir))
+    return star.fact_order_items(open_staged(spark, data_dir), as_of)
 
 
 def fact_payments(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -183,16 +184,16 @@ def fact_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     return star.fact_reviews(open_staged(spark, data_dir))
 
 
-def order_delivery_status(spark: SparkSession, data_dir: str) -> DataFrame:
+def order_delivery_status(spark: SparkSession, data_dir: str, *, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
     """Every order judged late, on time or still open, with its actual, promised and overdue days."""
-    return orders.with_delivery_status(open_staged(spark, data_dir)["order_stg"]).select(
+    return orders.with_delivery_status(open_staged(spark, data_dir)["order_stg"], as_of).select(
         "order_id", "order_status", "delivery_days_actual", "delivery_days_estimated", "delay_days", "is_late"
     )
 
 
-def order_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def order_summary(spark: SparkSession, data_dir: str, *, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
     """Items, payments and reviews combined per order, tied to the permanent buyer."""
-    return orders.order_summary(open_staged(spark, data_dir))
+    return orders.order_summary(open_staged(spark, data_dir), as_of)
 
 
 def gold_publish(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,2 +1,3 @@
-WITH daily AS (SELECT DISTINCT ON (order_id, batch_date) * FROM ranked_order_versions ORDER BY place)
-SELECT order_id, arg_min(daily, batch_date) AS oldest, arg_max(daily, batch_date) AS newest FROM daily GROUP BY order_id
+SELECT order_id, arg_min(version, batch_date) AS oldest, arg_max(version, batch_date) AS newest
+FROM daily_orders AS version
+GROUP BY order_id

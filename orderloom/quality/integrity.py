@@ -1,51 +1,57 @@
-"""Keys that lead nowhere, and stored values that have fallen behind the source."""
+"""Keys that lead nowhere."""
+
+from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.functions.keys import UNKNOWN_DATE_KEY, UNKNOWN_KEY
-from orderloom.functions.times import day_of, timestamp_literal, utc_now
-from orderloom.operators.versions import winning_versions
-from orderloom.plans.entities import ORDERS
-from orderloom.plans.gates import accepted_rows
+from orderloom.functions.times import timestamp_literal, utc_now
 from orderloom.plans.star import DATE_KEYS
 from orderloom.sources.zone import Zone
-from orderloom.tables import Tables, literal_rows, union_all
+from orderloom.tables import Tables, union_all
 
 REFERENTIAL_LOG = "dq_referential_log"
 
-# Per table, its foreign-key columns and the table and column that each points to.
-STAGING_LINKS = {
-    "order_item_stg": {
-        "order_id": ("order_stg", "order_id"),
-        "product_id": ("product_stg", "product_id"),
-        "seller_id": ("seller_stg", "seller_id"),
-    },
-    "order_stg": {"customer_id": ("customer_stg", "customer_id")},
-    "payment_stg": {"order_id": ("order_stg", "order_id")},
-    "review_stg": {"order_id": ("order_stg", "order_id")},
-    "customer_stg": {"zip_code_prefix": ("geolocation_stg", "zip_code_prefix")},
-    "seller_stg": {"zip_code_prefix": ("geolocation_stg", "zip_code_prefix")},
-}
-STAR_LINKS = {
-    "fact_order_items": {
-        "customer_key": ("dim_customer", "customer_key"),
-        "seller_key": ("dim_seller", "seller_key"),
-        "product_key": ("dim_product", "product_key"),
-        **dict.fromkeys(DATE_KEYS, ("dim_date", "date_key")),
-    },
-    "fact_reviews": {"review_date_key": ("dim_date", "date_key")},
-}
-
-Links = dict[str, dict[str, tuple[str, str]]]
+
+@dataclass(frozen=True)
+class ForeignKey:
+    """A ``column`` of ``table`` whose values should be found in ``parent_column`` of ``parent``."""
+
+    table: str
+    column: str
+    parent: str
+    parent_column: str
+
+
+STAGING_KEYS = (
+    ForeignKey("order_item_stg", "order_id", "order_stg", "order_id"),
+    ForeignKey("order_item_stg", "product_id", "product_stg", "product_id"),
+    ForeignKey("order_item_stg", "seller_id", "seller_stg", "seller_id"),
+    ForeignKey("order_stg", "customer_id", "customer_stg", "customer_id"),
+    ForeignKey("payment_stg", "order_id", "order_stg", "order_id"),
+    ForeignKey("review_stg", "order_id", "order_stg", "order_id"),
+    ForeignKey("customer_stg", "zip_code_prefix", "geolocation_stg", "zip_code_prefix"),
+    ForeignKey("seller_stg", "zip_code_prefix", "geolocation_stg", "zip_code_prefix"),
+)
+STAR_KEYS = (
+    ForeignKey("fact_order_items", "customer_key", "dim_customer", "customer_key"),
+    ForeignKey("fact_order_items", "seller_key", "dim_seller", "seller_key"),
+    ForeignKey("fact_order_items", "product_key", "dim_product", "product_key"),
+    *(ForeignKey("fact_order_items", column, "dim_date", "date_key") for column in DATE_KEYS),
+    ForeignKey("fact_reviews", "review_date_key", "dim_date", "date_key"),
+)
 
 
 def orphan_counts(staged: Tables) -> DataFrame:
     """Per foreign key of the staging tables, the rows whose parent is null or missing."""
-    return (
-        _linked_values(staged, STAGING_LINKS)
-        .groupBy("source_table", "target_table", F.col("key_column").alias("violating_key"))
-        .agg(F.sum("uses").alias("source_rows"), F.expr("sum(if(has_parent, 0, uses)) AS orphan_count"))
+    return _check_keys(staged, STAGING_KEYS).selectExpr(
+        "table_name AS source_table",
+        "parent AS target_table",
+        "key_column AS violating_key",
+        "all_rows AS source_rows",
+        "unmatched_rows AS orphan_count",
     )
 
 
@@ -58,69 +64,44 @@ def log_orphan_counts(zone: Zone, staged: Tables) -> DataFrame:
 
 def key_holes(star: Tables) -> DataFrame:
     """Per key of the facts, the rows that hold a placeholder and those that an inner join would lose."""
-    is_placeholder = F.col("value").isin(UNKNOWN_KEY, str(UNKNOWN_DATE_KEY))
-    return (
-        _linked_values(star, STAR_LINKS)
-        .groupBy(F.col("source_table").alias("fact_name"), "key_column")
-        .agg(
-            F.sum("uses").alias("fact_rows"),
-            F.sum(F.when(is_placeholder, F.col("uses")).otherwise(0)).alias("placeholder_rows"),
-            F.expr("sum(if(has_parent, 0, uses)) AS unmatched_rows"),
-        )
+    return _check_keys(star, STAR_KEYS).selectExpr(
+        "table_name AS fact_name", "key_column", "all_rows AS fact_rows", "placeholder_rows", "unmatched_rows"
     )
 
 
-def stale_order_columns(order_raw: DataFrame) -> DataFrame:
-    """The values of the daily-merged orders that differ from the latest batch, because the merge never updates them.
+def _check_keys(tables: Tables, keys: Sequence[ForeignKey]) -> DataFrame:
+    """Per foreign key: all rows of its table, those with a placeholder, and those whose value has no parent.
 
-    Such a value is that of the order's first batch, so first and last batches are compared without any merging.
+    There is no join. The values of all keys and of all parents meet in one aggregate, which every task starts
+    before the shuffle, so a hot value travels as one row per task. Keys and parents travel as small numbers.
     """
-    values = [field.name for field in ORDERS.raw_fields if field not in ORDERS.key]
-    frozen = [name for name in values if name not in ORDERS.updated_names]
-    versions = accepted_rows(ORDERS, order_raw).withColumn("batch_date", day_of("loaded_at"))
-    dated = F.struct("batch_date", *frozen)
-    kinds = ", ".join(
-        f"'{name}', CASE WHEN stored.{name} <=> latest.{name} THEN NULL WHEN stored.{name} IS NULL THEN 'NEVER_FILLED' "
-        f"WHEN latest.{name} IS NULL THEN 'WITHDRAWN' ELSE 'OUTDATED' END"
-        for name in frozen
-    )
-    return (
-        winning_versions(versions, ["order_id", "batch_date"], ORDERS.newest_by, values)
-        .groupBy("order_id")
-        .agg(F.min(dated).alias("stored"), F.max(dated).alias("latest"))
-        .selectExpr(
-            "order_id",
-            f"stack({len(frozen)}, {kinds}) AS (column_name, stale_kind)",
-            "latest.batch_date AS processed_date",
-        )
-        .where("stale_kind IS NOT NULL")
-    )
-
-
-def _linked_values(tables: Tables, links: Links) -> DataFrame:
-    """Per foreign key and value, its ``uses`` and whether it ``has_parent``.
-
-    Every table is read once for all its keys, and values are counted before the join, so a hot one is one row.
-    A row with no uses stands in for each key, so that empty tables are reported too.
-    """
-
-    def values(source: str) -> DataFrame:
-        cells = ", ".join(f"'{column}', '{target}', string({column})" for column, (target, _) in links[source].items())
-        return tables[source].selectExpr(
-            f"'{source}' AS source_table",
-            f"stack({len(links[source])}, {cells}) AS (key_column, target_table, value)",
-            "1L AS uses",
-        )
-
-    used = union_all(map(values, links))
-    zeros = [(source, column, target, None, 0) for source in links for column, (target, _) in links[source].items()]
-    parents = union_all(
-        tables[target].selectExpr(f"'{target}' AS target_table", f"string({column}) AS value", "true AS has_parent")
-        for target, column in sorted({parent for keys in links.values() for parent in keys.values()})
+    parents = sorted({(key.parent, key.parent_column) for key in keys})
+
+    def values(table: str) -> DataFrame:
+        used = [
+            f"{parents.index((key.parent, key.parent_column))}, string({key.column}), {number}"
+            for number, key in enumerate(keys)
+            if key.table == table
+        ]
+        offered = [f"{number}, string({column}), -1" for number, (name, column) in enumerate(parents) if name == table]
+        cells = used + offered
+        return tables[table].selectExpr(f"stack({len(cells)}, {', '.join(cells)}) AS (parent, value, key)")
+
+    def total(number: int, condition: str) -> str:
+        return f"coalesce(sum(uses_{number}) FILTER (WHERE {condition}), 0)"
+
+    is_placeholder = f"value IN ('{UNKNOWN_KEY}', '{UNKNOWN_DATE_KEY}')"
+    lines = ", ".join(
+        f"struct('{key.table}' AS table_name, '{key.column}' AS key_column, '{key.parent}' AS parent, "
+        f"{total(number, 'true')} AS all_rows, {total(number, is_placeholder)} AS placeholder_rows, "
+        f"{total(number, 'NOT has_parent')} AS unmatched_rows)"
+        for number, key in enumerate(keys)
     )
+    uses = [F.expr(f"count_if(key = {number}) AS uses_{number}") for number in range(len(keys))]
     return (
-        used.union(literal_rows(used.sparkSession, zeros, used.schema))
-        .groupBy("source_table", "key_column", "target_table", "value")
-        .agg(F.sum("uses").alias("uses"))
-        .join(parents, ["target_table", "value"], "left")
+        union_all(map(values, sorted({name for key in keys for name in (key.table, key.parent)})))
+        .groupBy("parent", "value")
+        .agg(F.expr("bool_or(key = -1) AS has_parent"), *uses)
+        .selectExpr(f"array({lines}) AS lines")
+        .select(F.inline("lines"))
     )

@@ -64,25 +64,31 @@ def drop_totals(raw: Tables, reports: Sequence[LoadReport]) -> DataFrame:
 
 def column_profile(raw: Tables) -> DataFrame:
     """Per source column: rows, nulls, characters and exact distinct values. Equal profiles vouch for a copy."""
+    columns = [(table.name, column) for table in RAW_TABLES.values() for column in table.columns]
 
     def cells(table: RawTable) -> DataFrame:
-        values = raw[table.name].unpivot([], table.columns, "column_name", "value")
-        return values.selectExpr(f"'{table.name}' AS table_name", "column_name", "value", "1L AS cells")
-
-    found = union_all(map(cells, RAW_TABLES.values()))
-    zeros = [(table.name, column, None, 0) for table in RAW_TABLES.values() for column in table.columns]
-    return (
-        found.union(literal_rows(found.sparkSession, zeros, found.schema))
-        .groupBy("table_name", "column_name", "value")
-        .agg(F.sum("cells").alias("cells"))
-        .groupBy("table_name", "column_name")
+        values = raw[table.name].select(F.posexplode(F.array(*table.columns)))
+        return values.selectExpr(f"pos + {columns.index((table.name, table.columns[0]))} AS number", "col AS value")
+
+    profile = (
+        union_all(map(cells, RAW_TABLES.values()))
+        .groupBy("number", "value")
+        .agg(F.count("*").alias("cells"))
+        .groupBy("number")
         .agg(
             F.sum("cells").alias("row_count"),
             F.expr("sum(if(value IS NULL, cells, 0)) AS null_count"),
-            F.expr("sum(cells * coalesce(length(value), 0)) AS text_chars"),
+            F.expr("sum(cells * length(value)) AS text_chars"),
             F.count("value").alias("distinct_values"),
         )
     )
+    labels = [(number, *column) for number, column in enumerate(columns)]
+    return (
+        literal_rows(profile.sparkSession, labels, "number int, table_name string, column_name string")
+        .join(profile, "number", "left")
+        .drop("number")
+        .fillna(0)
+    )
 
 
 def payment_totals(payment_raw: DataFrame) -> DataFrame:

@@ -1,11 +1,13 @@
 """Entry points for the data-quality reports. Jobs that write do so in new scratch folders."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
 from orderloom.plans.audit import gate_counts
 from orderloom.plans.staging import open_staged
 from orderloom.plans.star import star_schema
-from orderloom.quality import attrition, coordinates, integrity, loads, values
+from orderloom.quality import attrition, coordinates, integrity, loads, merge_effects, trends, values
 from orderloom.sources.headers import contract_report
 from orderloom.sources.raw import open_raw
 from orderloom.sources.scratch import scratch_zone
@@ -52,6 +54,11 @@ def dq_gate_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return gate_counts(open_raw(spark, data_dir), open_staged(spark, data_dir))
 
 
+def dq_metric_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each health metric as a share of each day's rows, with the days marked on which it spiked."""
+    return trends.metric_trend(open_raw(spark, data_dir))
+
+
 def dq_quarantine_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write every raw row that a gate drops to a quarantine, and list the rows with their reasons."""
     return attrition.quarantine_listing(attrition.write_quarantine(scratch_zone(spark), open_raw(spark, data_dir)))
@@ -67,9 +74,9 @@ def load_drop_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     return attrition.drop_rates(open_raw(spark, data_dir))
 
 
-def load_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
+def load_freshness(spark: SparkSession, data_dir: str, *, as_of: datetime = loads.DEFAULT_CHECK_TIME) -> DataFrame:
     """How fresh each raw table is, and how much its last load brought."""
-    return loads.freshness(open_raw(spark, data_dir))
+    return loads.freshness(open_raw(spark, data_dir), as_of)
 
 
 def dq_referential_log(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -84,7 +91,17 @@ def dq_star_key_holes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dq_stale_order_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """The order values that the partial update of the daily merge has left out of date."""
-    return integrity.stale_order_columns(open_raw(spark, data_dir)["order_raw"])
+    return merge_effects.stale_order_columns(open_raw(spark, data_dir)["order_raw"])
+
+
+def dq_order_status_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the daily merge has changed order statuses, and how often a stale state undid a newer one."""
+    return merge_effects.order_status_changes(open_raw(spark, data_dir)["order_raw"])
+
+
+def dq_centroid_shift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the daily merge has moved each centroid from the mean of all its points."""
+    return merge_effects.centroid_shifts(open_raw(spark, data_dir)["geolocation_raw"])
 
 
 def dq_coordinate_drift(spark: SparkSession, data_dir: str) -> DataFrame:

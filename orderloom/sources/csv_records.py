@@ -1,24 +1,28 @@
 """Cutting CSV files into records when quoted fields may hold line breaks.
 
 Spark's CSV source gives such a file to a single task, since no task can tell from the middle of a file whether it
-stands inside quotes. That is the fastest way for files of ordinary size. A large file is instead read as lines, in
-blocks, and the quotes counted in the blocks before tell each block where it stands.
+stands inside quotes. That is the fastest way for files of ordinary size. A large file is always split. If each of its
+lines is a record, Spark's source can do that; otherwise it is read as lines, in blocks, and the quotes counted in
+the blocks before tell each block where it stands.
 """
 
 import re
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from orderloom.tables import union_all
 
-DIALECT = {"encoding": "UTF-8", "escape": '"', "lineSep": "\n"}
+# Only a quote escapes a quote. Unless told so twice, Spark's reader takes a NUL character for an escape as well.
+DIALECT = {"encoding": "UTF-8", "lineSep": "\n", "escape": '"', "charToEscapeQuoteEscaping": '"'}
 
 # The most that one task reads. A larger file is read in blocks of spark.sql.files.maxPartitionBytes.
 LARGE_FILE_BYTES = 512 * 2**20
 
 _BLANK = r"^ *\r?\z"
+# A record of control characters, such as one tab, which Spark's source would skip when it splits a file.
+_INVISIBLE = r"^(?! *\r?\z)[\x00-\x20]+\z"
 # Whole fields, then one whose opening quote is still unclosed at the end of the line.
 _OPENS_A_FIELD = r'^(?:(?:"(?:[^"]++|"")*+"|[^",]*+),)*+"(?:[^"]++|"")*+\z'
 
@@ -30,44 +34,42 @@ def read_records(
 
     Blank records are skipped, missing trailing fields are null and surplus fields are ignored.
     """
-    parts = [_read_in_blocks(spark, path, columns) for path, size in sizes.items() if size > limit]
+    parts = [_read_large(spark, path, columns) for path, size in sizes.items() if size > limit]
     if ordinary := [path for path, size in sizes.items() if size <= limit]:
-        parts.append(_read_whole(spark, ordinary, columns))
+        parts.append(_read_as_csv(spark, ordinary, columns, multi_line=True))
     records = union_all(parts)
     return _without_line_end(records) if crlf else records
 
 
-def _read_whole(spark: SparkSession, paths: Sequence[str], columns: Sequence[str]) -> DataFrame:
+def _read_large(spark: SparkSession, path: str, columns: Sequence[str]) -> DataFrame:
+    lines = spark.read.text(_literal(path), lineSep="\n")
+    if lines.where((_toggles("value") == 1) | F.col("value").rlike(_INVISIBLE)).isEmpty():
+        return _read_as_csv(spark, [path], columns, multi_line=False)
+    return _read_in_blocks(lines, path, columns)
+
+
+def _read_as_csv(spark: SparkSession, paths: Sequence[str], columns: Sequence[str], multi_line: bool) -> DataFrame:
     # Only the text of a short record tells a line of spaces from a record whose one value is spaces.
-    reader = spark.read.schema(_all_text([*columns, "_short_record"])).options(**DIALECT, header=True, multiLine=True)
+    schema = _all_text([*columns, "_short_record"])
+    reader = spark.read.schema(schema).options(**DIALECT, header=True, multiLine=multi_line)
     records = reader.csv([_literal(path) for path in paths], columnNameOfCorruptRecord="_short_record")
     has_content = F.expr(f"_short_record IS NULL OR {columns[1]} IS NOT NULL") | ~F.col("_short_record").rlike(_BLANK)
     return records.where(has_content).drop("_short_record")
 
 
-def _read_in_blocks(spark: SparkSession, path: str, columns: Sequence[str]) -> DataFrame:
-    lines = spark.read.text(_literal(path), lineSep="\n").select(
+def _read_in_blocks(lines: DataFrame, path: str, columns: Sequence[str]) -> DataFrame:
+    """Join the lines of each record again. No task sees more than one block, and no group more than one record."""
+    lines = lines.select(
         F.col("_metadata.file_block_start").alias("block"),
         F.monotonically_increasing_id().alias("line"),
-        (F.regexp_count("value", F.lit('"')) % 2).alias("toggles"),
+        _toggles("value").alias("toggles"),
         "value",
     )
-    # One row per block of the file, so both the running total and the broadcast stay small.
-    blocks = lines.groupBy("block").agg(
-        F.sum("toggles").alias("toggles"),
-        (F.min(F.when(F.col("toggles") == 1, F.col("line"))) < F.max("line")).alias("resumes"),
-    )
-    earlier_blocks = Window.orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
-    starts_a_record = (F.col("toggles_before") % 2 == 0) | F.col("resumes")
-    blocks = blocks.withColumn("toggles_before", F.coalesce(F.sum("toggles").over(earlier_blocks), F.lit(0))).select(
-        "block", "toggles_before", F.max(F.when(starts_a_record, F.col("block"))).over(earlier_blocks).alias("owner")
-    )
-
     so_far = Window.partitionBy("block").orderBy("line")
     is_start = (F.col("toggles_before") + F.sum("toggles").over(so_far) - F.col("toggles")) % 2 == 0
     start_line = F.max(F.when(F.col("is_start"), F.col("line")))
     numbered = (
-        lines.join(F.broadcast(blocks), "block")
+        lines.join(F.broadcast(_block_states(lines)), "block")
         .withColumn("is_start", is_start)
         .withColumn("record", start_line.over(so_far))
         .withColumn("last_record", start_line.over(Window.partitionBy("block")))
@@ -89,6 +91,27 @@ def _read_in_blocks(spark: SparkSession, path: str, columns: Sequence[str]) -> D
     )
 
 
+def _block_states(lines: DataFrame) -> DataFrame:
+    """Per block, the toggles before it and its ``owner``, the last earlier block in which a record starts.
+
+    A terabyte is some 8,000 blocks, so both the running total and the broadcast of these rows stay small.
+    """
+    blocks = lines.groupBy("block").agg(
+        F.sum("toggles").alias("toggles"),
+        (F.min(F.when(F.col("toggles") == 1, F.col("line"))) < F.max("line")).alias("resumes"),
+    )
+    earlier_blocks = Window.orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    starts_a_record = (F.col("toggles_before") % 2 == 0) | F.col("resumes")
+    return blocks.withColumn("toggles_before", F.coalesce(F.sum("toggles").over(earlier_blocks), F.lit(0))).select(
+        "block", "toggles_before", F.max(F.when(starts_a_record, F.col("block"))).over(earlier_blocks).alias("owner")
+    )
+
+
+def _toggles(line: str) -> Column:
+    """1 if a line has an odd number of quotes, and so enters or leaves a quoted field; otherwise 0."""
+    return F.regexp_count(line, F.lit('"')) % 2
+
+
 def _without_line_end(records: DataFrame) -> DataFrame:
     """Take the carriage return of a CRLF line end off the last field of each record."""
     names = records.columns

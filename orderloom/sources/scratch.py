@@ -1,7 +1,6 @@
 """Working space in the cluster's shared checkpoint folder, where intermediate results outlive any executor."""
 
 import tempfile
-from functools import cache
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
@@ -10,6 +9,9 @@ from orderloom.sources.zone import Zone
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# By checkpoint folder, the folder in it that this application made for itself.
+_application_folders: dict[str, str] = {}
+
 
 def scratch_folder(spark: SparkSession, label: str) -> OwnFolder:
     """A new folder that every executor can reach. It is removed when the application ends."""
@@ -38,6 +40,12 @@ class ScratchTable:
         self.measured = observation.get if measures else {}
         self.rows = spark.read.schema(rows.schema).parquet(self._folder.path)
 
+    def __enter__(self) -> "ScratchTable":
+        return self
+
+    def __exit__(self, *error) -> None:
+        self.discard()
+
     def discard(self) -> None:
         """Free the space early, once nothing will read :attr:`rows` again."""
         self._folder.remove()
@@ -59,8 +67,9 @@ def _checkpoint_root(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
-@cache
 def _application_folder(spark: SparkSession, root: str) -> str:
-    folder = FileSystem(spark, root).new_folder(root, "orderloom")
-    folder.remove_at_exit()
-    return folder.path
+    if root not in _application_folders:
+        folder = FileSystem(spark, root).new_folder(root, "orderloom")
+        folder.remove_at_exit()
+        _application_folders[root] = folder.path
+    return _application_folders[root]

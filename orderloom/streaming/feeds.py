@@ -81,8 +81,7 @@ def quality_gate(entity: Entity, rows: DataFrame) -> StreamJob:
     All three tables change in one commit, so the counts always agree with the two outputs.
     """
 
-    def split(raw: DataFrame) -> Tables:
-        judged = judged_rows(entity, raw)
+    def split(judged: DataFrame) -> Tables:
         groups = day_of("loaded_at").alias("batch_date"), F.coalesce("reason", F.lit(ACCEPTED)).alias("outcome")
         return {
             accepted_table(entity): judged.where("reason IS NULL").select("raw.*"),
@@ -91,7 +90,8 @@ def quality_gate(entity: Entity, rows: DataFrame) -> StreamJob:
         }
 
     def apply(increment: DataFrame, transaction: Transaction) -> None:
-        outputs = split(increment)
+        judged = judged_rows(entity, increment).select("raw", "loaded_at", "reason").persist()
+        outputs = split(judged)
 
         def write(table: str) -> None:
             if table == counts_table(entity):
@@ -99,9 +99,12 @@ def quality_gate(entity: Entity, rows: DataFrame) -> StreamJob:
             else:
                 transaction.append(table, outputs[table])
 
-        in_parallel(increment.sparkSession, write, outputs)
+        try:
+            in_parallel(increment.sparkSession, write, outputs)
+        finally:
+            judged.unpersist()
 
-    tables = {table: output.schema for table, output in split(rows).items()}
+    tables = {table: output.schema for table, output in split(judged_rows(entity, rows)).items()}
     return StreamJob(f"{entity.raw_table}_gate", rows, tables, apply)
 
 

@@ -5,7 +5,6 @@ commutative, so neither the order of arrival nor the size of the increments can
 """
 
 from functools import partial
-from operator import call
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,11 +13,13 @@ from pyspark.sql.types import StructType
 from orderloom.functions.keys import or_unknown
 from orderloom.functions.money import TOTAL_TYPE, money_total
 from orderloom.functions.text import clean_id
+from orderloom.operators.joins import join_candidates
 from orderloom.operators.upsert import accumulate, combine
 from orderloom.operators.versions import version_rank, winning_versions
 from orderloom.plans.entities import GEOLOCATION, ORDER_ITEMS, Entity
 from orderloom.plans.gates import accepted_rows
 from orderloom.plans.staging import ADD_POINT_SUMS, centroids, point_sums, with_staged_values
+from orderloom.sources.scratch import ScratchTable
 from orderloom.sources.zone import Transaction
 from orderloom.streaming.increments import StreamJob, fold_into
 from orderloom.tables import Tables, in_parallel
@@ -88,12 +89,14 @@ def seller_totals(items: DataFrame) -> StreamJob:
     schema = StructType.fromDDL(f"seller_id string, {totals}")
 
     def apply(increment: DataFrame, transaction: Transaction) -> None:
-        bookings = _bookings(transaction[ORDER_ITEMS.table], _candidates(ORDER_ITEMS, increment))
-        writes = [
-            partial(transaction.merge, SELLER_TOTALS, bookings, ["seller_id"], accumulate(schema.names[1:])),
-            partial(lines.apply, increment, transaction),
-        ]
-        in_parallel(increment.sparkSession, call, writes)
+        keys, candidates = ORDER_ITEMS.key_names, _candidates(ORDER_ITEMS, increment)
+        with ScratchTable(candidates, "candidates", lines=F.count("*")) as written:
+            incumbents = join_candidates(transaction[ORDER_ITEMS.table], written.rows, keys, written.measured["lines"])
+            merges = [
+                (SELLER_TOTALS, _bookings(incumbents, written.rows), ["seller_id"], accumulate(schema.names[1:])),
+                (ORDER_ITEMS.table, written.rows, keys, _keep_winner(ORDER_ITEMS)),
+            ]
+            in_parallel(increment.sparkSession, lambda merge: transaction.merge(*merge), merges)
 
     return StreamJob(SELLER_TOTALS, items, {SELLER_TOTALS: schema, **lines.tables}, apply)
 
@@ -128,11 +131,11 @@ def _bookings(incumbents: DataFrame, candidates: DataFrame) -> DataFrame:
 
 
 def _keep_winner(entity: Entity) -> dict[str, str]:
-    values = [*(field.name for field in entity.attributes), "loaded_at"]
+    values = [*entity.attribute_names, "loaded_at"]
     winners = {name: f"if({_new_beats_old(entity)}, new.{name}, old.{name})" for name in values}
     return winners | accumulate(["version_count"])
 
 
 def _new_beats_old(entity: Entity) -> str:
-    values = [field.name for field in entity.attributes]
-    return f"{version_rank(entity.newest_by, values, 'new.')} > {version_rank(entity.newest_by, values, 'old.')}"
+    new, old = (version_rank(entity.newest_by, entity.attribute_names, side) for side in ("new.", "old."))
+    return f"{new} > {old}"

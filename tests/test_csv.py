@@ -4,11 +4,12 @@ import random
 
 import pytest
 from pyspark.errors import SparkRuntimeException
+from pyspark.sql import functions as F
 
 from orderloom.sources.csv_records import read_records
 from orderloom.sources.headers import contract_report
 from orderloom.tables import literal_rows
-from tests.support import assert_same_rows, settings
+from tests.support import assert_same_rows, final_plan, settings
 
 COLUMNS = ["a", "b", "c"]
 WHOLE, IN_BLOCKS = 2**27, 100
@@ -53,6 +54,17 @@ def test_random_text_comes_back_unchanged(spark, tmp_path, block_size, line_end)
     assert_same_rows(read(spark, tmp_path / "random.csv", content.getvalue(), block_size, line_end != "\n"), rows)
 
 
+@pytest.mark.parametrize(("last_line", "is_shuffled"), [("4", False), ("\t", True)])
+def test_a_large_file_of_plain_lines_is_split_without_a_shuffle(spark, tmp_path, last_line, is_shuffled):
+    path = tmp_path / "plain.csv"
+    path.write_text("\N{BYTE ORDER MARK}a,b,c\n" + '1,"x,""y""", z\n\n  \n' * 50 + f"a,b,c\n{last_line}\n", "utf-8")
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": str(IN_BLOCKS)}):
+        records = read_records(spark, {str(path): path.stat().st_size}, COLUMNS, crlf=False, limit=IN_BLOCKS)
+        assert ("Exchange" in final_plan(records)) == is_shuffled
+        assert is_shuffled or records.select(F.spark_partition_id()).distinct().count() > 1
+        assert_same_rows(records, [*[("1", 'x,"y"', " z")] * 50, ("a", "b", "c"), (last_line, None, None)])
+
+
 def test_a_stray_quote_never_swallows_the_records_after_it(spark, tmp_path):
     content = 'a,b,c\n5" nail,2,3\n' + "x,y,z\n" * 200
     assert len(read(spark, tmp_path / "stray.csv", content, WHOLE)) == 201

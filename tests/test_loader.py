@@ -1,3 +1,5 @@
+import random
+
 from orderloom.plans.recovery import loader_drill
 from orderloom.quality.loads import column_profile, drop_totals
 from orderloom.sources.csv_files import NULL_TOKENS, write_extract
@@ -5,7 +7,7 @@ from orderloom.sources.loader import ALREADY_LOADED, LOADED, REJECTED, Drop, loa
 from orderloom.sources.raw import open_raw
 from orderloom.sources.schemas import RAW_TABLES
 from orderloom.sources.zone import Zone
-from tests.support import DAY_1, DAY_2, DAY_3, assert_same_rows, read_rows, sample_dir, write_drop
+from tests.support import DAY_1, DAY_2, DAY_3, assert_same_rows, read_rows, sample_dir, write_drop, write_raw
 
 SELLER = {"seller_id": "s1", "seller_zip_code_prefix": "01037", "seller_city": " NA", "seller_state": "NA"}
 
@@ -60,6 +62,27 @@ def test_an_extract_comes_back_unchanged(spark, tmp_path):
     assert_same_rows(column_profile(zone.snapshot()), profile)
 
 
+def test_control_characters_survive_an_extract(spark, tmp_path):
+    # The garbled text is made up for the test.
+    alphabet = [*'a ,"\\#\n\r\t\x00\x1a\x85', "\r\n", "\N{BYTE ORDER MARK}", "\N{LINE SEPARATOR}", "🙂"]
+    chance, columns = random.Random(12), RAW_TABLES["seller_raw"].columns
+    rows = [["".join(chance.choices(alphabet, k=chance.randint(0, 4))) or None for _ in columns] for _ in range(3000)]
+    source = write_raw(tmp_path / "source", seller_raw=[dict(zip(columns, row, strict=True)) for row in rows])
+    zone = Zone(spark, str(tmp_path / "raw"))
+
+    write_extract(spark, open_raw(spark, source), str(tmp_path / "extract"))
+    load_drop(zone, Drop(str(tmp_path / "extract")))
+
+    assert_same_rows(zone.snapshot()["seller_raw"].select(*columns), rows)
+
+
+def test_a_header_is_read_whole_however_long_it_is(spark, tmp_path):
+    drop = write_drop(tmp_path / "drop", DAY_1)
+    header = f"{' ' * 20_000},".join(RAW_TABLES["seller_raw"].columns)
+    (tmp_path / "drop" / "sellers.csv").write_text(f"{header}\ns1\n")
+    assert read_delivered(spark, [drop], "seller_raw").first().seller_id == "s1"
+
+
 def test_a_broken_load_is_invisible_and_resumes_without_doubling(spark, tmp_path):
     drops = [
         write_drop(tmp_path / "1", DAY_1, order_raw=[{"order_id": "o1"}], seller_raw=[SELLER]),

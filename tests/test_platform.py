@@ -1,7 +1,11 @@
+import pytest
+
 from orderloom.catalog import QUERIES
 from orderloom.cli import main
 from orderloom.plans.platform import run_platform
-from tests.support import DAY_1, DAY_2, DAY_3, assert_same_rows, line, order, write_drop
+from orderloom.sources.zone import Zone
+from orderloom.streaming.jobs import STREAM_JOBS
+from tests.support import DAY_1, DAY_2, DAY_3, assert_same_rows, line, order, write_drop, write_raw, write_rows
 
 
 def test_files_become_a_fact_and_a_second_run_changes_nothing(spark, tmp_path):
@@ -22,18 +26,43 @@ def test_files_become_a_fact_and_a_second_run_changes_nothing(spark, tmp_path):
 def test_the_commands_chain_and_report_failure_in_their_status(spark, tmp_path):
     root, output = str(tmp_path / "platform"), str(tmp_path / "sellers")
     too_long = write_drop(tmp_path / "1", DAY_1, seller_raw=[{"seller_id": "s", "seller_state": "x" * 11}])
-    corrected = write_drop(tmp_path / "2", DAY_2, seller_raw=[{"seller_id": "s"}])
+    corrected = write_drop(tmp_path / "2", DAY_2, seller_raw=[{"seller_id": "s"}, {"seller_city": "no id"}])
 
     assert main(["load", root, too_long.folder, str(tmp_path / "nowhere")]) == 1
     assert main(["stage", root]) == 1
     assert main(["load", root, corrected.folder]) == 0
     assert main(["stage", root]) == 0
+    assert main(["inspect", root]) == 0
     assert main(["publish", root, "from_commands"]) == 0
     assert main(["query", root, "dim_seller", "--output", output]) == 0
     assert spark.table("from_commands.dim_seller").count() == 1
     assert_same_rows(spark.read.parquet(output), spark.table("from_commands.dim_seller"))
+    quality = Zone(spark, f"{root}/quality").snapshot()
+    assert_same_rows(quality["seller_raw_quarantine"].select("seller_city", "reason"), [("no id", "NULL_KEY")])
+    assert quality["dq_referential_log"].count() == 8
+
+
+@pytest.mark.parametrize(("options", "is_late"), [(["--as-of", "2019-12-31"], None), ([], 1)])
+def test_a_query_judges_open_orders_now_unless_given_a_time(spark, tmp_path, options, is_late):
+    folder, output = write_raw(tmp_path / "raw", order_raw=[order("o", promised="2020-01-01")]), str(tmp_path / "out")
+    assert main(["query", folder, "order_delivery_status", "--output", output, *options]) == 0
+    assert spark.read.parquet(output).first().is_late == is_late
+
+
+def test_a_stream_command_resumes_and_its_old_files_are_listed_as_unused(spark, tmp_path, capsys):
+    root, source = str(tmp_path / "platform"), tmp_path / "source"
+    for name in ("a", "b"):
+        write_rows(source / "customer_raw" / f"{name}.parquet", "customer_raw", [{"customer_id": name}])
+        assert main(["stream", root, "customers", str(source)]) == 0
+    customers = Zone(spark, f"{root}/streams/customers").snapshot()["customer_stg"]
+    assert_same_rows(customers.select("customer_id", "version_count"), [("a", 1), ("b", 1)])
+
+    assert main(["unused", root, "streams/customers", "--keep", "1"]) == 0
+    [unused] = capsys.readouterr().out.splitlines()
+    assert not any(unused.rsplit("/", 1)[1] in path for path in customers.inputFiles())
 
 
-def test_every_query_is_listed_with_its_purpose(capsys):
-    assert main(["list"]) == 0
-    assert [row.split()[0] for row in capsys.readouterr().out.splitlines() if row.endswith(".")] == list(QUERIES)
+@pytest.mark.parametrize(("options", "names"), [([], QUERIES), (["--streams"], STREAM_JOBS)])
+def test_every_query_and_stream_is_listed_with_its_purpose(capsys, options, names):
+    assert main(["list", *options]) == 0
+    assert [row.split()[0] for row in capsys.readouterr().out.splitlines() if row.endswith(".")] == list(names)

@@ -4,7 +4,8 @@ import pytest
 
 from orderloom.operators.upsert import accumulate, overwrite
 from orderloom.sources.scratch import materialize
-from orderloom.sources.zone import ConcurrentWriteError, MergeCounts, Zone
+from orderloom.sources.upkeep import unused_folders
+from orderloom.sources.zone import ConcurrentWriteError, MergeCounts, Transaction, Zone
 from orderloom.tables import literal_rows
 from tests.support import assert_same_rows
 
@@ -89,6 +90,19 @@ def test_merges_into_a_large_table_write_only_changes_until_a_rewrite_is_due(spa
     assert folder_counts == [1, 2, 3, 4, 5, 1, 2]
 
 
+def test_unused_folders_are_those_of_old_versions_and_killed_jobs_but_not_of_running_ones(spark, tmp_path, rows):
+    zone, folders = Zone(spark, str(tmp_path)), {}
+    for step in ("old", "killed", "previous", "latest", "running"):
+        transaction = Transaction(zone)
+        transaction.overwrite("table", rows((1, step, 1)))
+        folders[step] = f"{zone.root}/table/{transaction.stored['table'].folders[0]}"
+        if step not in ("killed", "running"):
+            transaction.commit()
+    assert unused_folders(zone, kept_versions=2) == [folders["old"], folders["killed"]]
+    with pytest.raises(ValueError, match="must be kept"):
+        unused_folders(zone, kept_versions=0)
+
+
 def test_scratch_tables_lie_in_the_checkpoint_folder_of_the_session(spark):
     files = materialize(spark.range(3), "numbers").inputFiles()
     assert files and all(spark.conf.get("spark.checkpoint.dir") in path for path in files)
