@@ -9,4 +9,5 @@ SELECT DISTINCT ON (review_id, order_id) * EXCLUDE (loaded_at),
        CAST(min(loaded_at) OVER (PARTITION BY review_id, order_id) AS DATE) AS inserted_date,
        CAST(loaded_at AS DATE) AS processed_date
 FROM versions
-ORDER BY loaded_at DESC, review_answer_timestamp DESC NULLS FIRST, review_creation_date DESC NULLS FIRST, review_score DESC
+ORDER BY loaded_at DESC, review_answer_timestamp DESC NULLS FIRST, review_creation_date DESC NULLS FIRST,
+         review_score DESC

@@ -12,4 +12,5 @@ WITH arrivals AS (
     LEFT JOIN arrivals USING (batch_date, staging_table)
     GROUP BY ALL
 )
-SELECT *, CAST(sum(rows_inserted) OVER (PARTITION BY table_name ORDER BY batch_date) AS BIGINT) AS rows_after FROM counts
+SELECT *, CAST(sum(rows_inserted) OVER (PARTITION BY table_name ORDER BY batch_date) AS BIGINT) AS rows_after
+FROM counts

@@ -1,6 +1,7 @@
 WITH readings AS (
     SELECT table_name, column_name, value, count(source_file) AS n,
-           CASE WHEN regexp_matches(column_name, '^(order|review)_.*(timestamp|_at|_date)$') THEN read_time(value) IS NULL
+           CASE WHEN regexp_matches(column_name, '^(order|review)_.*(timestamp|_at|_date)$')
+                THEN read_time(value) IS NULL
                 WHEN column_name IN ('price', 'freight_value', 'payment_value') THEN read_money(value) IS NULL
                 WHEN column_name IN ('geolocation_lat', 'geolocation_lng') THEN read_double(value) IS NULL
                 WHEN regexp_matches(column_name, '(item_id|sequential|installments|score|_g|_cm)$')

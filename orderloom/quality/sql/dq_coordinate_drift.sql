@@ -1,5 +1,6 @@
 WITH offsets AS (
-    SELECT zip_code_prefix, point.state, great_circle_km(centre, point) AS exact_km, if(exact_km < 0.001, 0, exact_km) AS km
+    SELECT zip_code_prefix, point.state, great_circle_km(centre, point) AS exact_km,
+           if(exact_km < 0.001, 0, exact_km) AS km
     FROM judged_points point
     JOIN stage_geolocation centre USING (zip_code_prefix)
     WHERE reason IS NULL

@@ -9,4 +9,5 @@ SELECT 'FORMAT_VALUE_CONSTRAINT', 'STR_ORDER_ITEM_RAW', count(*)
 FROM order_item_raw
 WHERE least(read_money(price), read_money(freight_value)) < 0
 UNION ALL
-SELECT 'REFERENTIAL_INTEGRITY', 'ORDER_ITEM', count(*) FROM stage_order_items ANTI JOIN product_versions USING (product_id)
+SELECT 'REFERENTIAL_INTEGRITY', 'ORDER_ITEM', count(*)
+FROM stage_order_items ANTI JOIN product_versions USING (product_id)

@@ -18,7 +18,8 @@ SELECT 'order_review_raw', 'review_stg', if(review_id || order_id IS NULL, 'NULL
        [clean_id(review_id), clean_id(order_id)], loaded_at, source_file
 FROM order_review_raw
 UNION ALL
-SELECT entity || '_raw', entity || '_stg', if(id IS NULL, 'NULL_KEY', NULL), id, NULL, [clean_id(id)], loaded_at, source_file
+SELECT entity || '_raw', entity || '_stg', if(id IS NULL, 'NULL_KEY', NULL), id, NULL, [clean_id(id)],
+       loaded_at, source_file
 FROM (SELECT 'customer' AS entity, customer_id AS id, loaded_at, source_file FROM customer_raw
       UNION ALL SELECT 'seller', seller_id, loaded_at, source_file FROM seller_raw
       UNION ALL SELECT 'product', product_id, loaded_at, source_file FROM product_raw)

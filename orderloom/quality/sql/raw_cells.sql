@@ -1,28 +1,28 @@
 -- One row per raw value, and for every column one more without a source file, so that empty tables show too.
-SELECT * FROM (SELECT 'order_raw' AS table_name, * FROM (FROM order_raw UNION ALL BY NAME SELECT NULL AS source_file))
-UNPIVOT INCLUDE NULLS (value FOR column_name IN (* EXCLUDE (table_name, loaded_at, source_file)))
+WITH padding AS (SELECT NULL AS source_file)
+SELECT 'order_raw' AS table_name, * FROM (FROM order_raw UNION ALL BY NAME FROM padding)
+UNPIVOT INCLUDE NULLS (value FOR column_name IN (* EXCLUDE (loaded_at, source_file)))
 UNION ALL
-SELECT * FROM (SELECT 'order_item_raw' AS t, * FROM (FROM order_item_raw UNION ALL BY NAME SELECT NULL AS source_file))
-UNPIVOT INCLUDE NULLS (value FOR column_name IN (* EXCLUDE (t, loaded_at, source_file)))
+SELECT 'order_item_raw', * FROM (FROM order_item_raw UNION ALL BY NAME FROM padding)
+UNPIVOT INCLUDE NULLS (value FOR column_name IN (* EXCLUDE (loaded_at, source_file)))
 UNION ALL
-SELECT * FROM (SELECT 'order_payment_raw' AS t, * FROM (FROM order_payment_raw UNION ALL BY NAME SELECT NULL AS source_file))
-UNPIVOT INCLUDE NULLS (value FOR column_name IN (* EXCLUDE (t, loaded_at, source_file)))
+SELECT 'order_payment_raw', * FROM (FROM order_payment_raw UNION ALL BY NAME FROM padding)
+UNPIVOT INCLUDE NULLS (value FOR column_name IN (* EXCLUDE (loaded_at, source_file)))
 UNION ALL
-SELECT * FROM (SELECT 'order_review_raw' AS t, * FROM (FROM order_review_raw UNION ALL BY NAME SELECT NULL AS source_file))
-UNPIVOT INCLUDE NULLS (value FOR column_name IN (* EXCLUDE (t, loaded_at, source_file)))
+SELECT 'order_review_raw', * FROM (FROM order_review_raw UNION ALL BY NAME FROM padding)
+UNPIVOT INCLUDE NULLS (value FOR column_name IN (* EXCLUDE (loaded_at, source_file)))
 UNION ALL
-SELECT * FROM (SELECT 'customer_raw' AS t, * FROM (FROM customer_raw UNION ALL BY NAME SELECT NULL AS source_file))
-UNPIVOT INCLUDE NULLS (value FOR column_name IN (* EXCLUDE (t, loaded_at, source_file)))
+SELECT 'customer_raw', * FROM (FROM customer_raw UNION ALL BY NAME FROM padding)
+UNPIVOT INCLUDE NULLS (value FOR column_name IN (* EXCLUDE (loaded_at, source_file)))
 UNION ALL
-SELECT * FROM (SELECT 'seller_raw' AS t, * FROM (FROM seller_raw UNION ALL BY NAME SELECT NULL AS source_file))
-UNPIVOT INCLUDE NULLS (value FOR column_name IN (* EXCLUDE (t, loaded_at, source_file)))
+SELECT 'seller_raw', * FROM (FROM seller_raw UNION ALL BY NAME FROM padding)
+UNPIVOT INCLUDE NULLS (value FOR column_name IN (* EXCLUDE (loaded_at, source_file)))
 UNION ALL
-SELECT * FROM (SELECT 'product_raw' AS t, * FROM (FROM product_raw UNION ALL BY NAME SELECT NULL AS source_file))
-UNPIVOT INCLUDE NULLS (value FOR column_name IN (* EXCLUDE (t, loaded_at, source_file)))
+SELECT 'product_raw', * FROM (FROM product_raw UNION ALL BY NAME FROM padding)
+UNPIVOT INCLUDE NULLS (value FOR column_name IN (* EXCLUDE (loaded_at, source_file)))
 UNION ALL
-SELECT * FROM (SELECT 'geolocation_raw' AS t, * FROM (FROM geolocation_raw UNION ALL BY NAME SELECT NULL AS source_file))
-UNPIVOT INCLUDE NULLS (value FOR column_name IN (* EXCLUDE (t, loaded_at, source_file)))
+SELECT 'geolocation_raw', * FROM (FROM geolocation_raw UNION ALL BY NAME FROM padding)
+UNPIVOT INCLUDE NULLS (value FOR column_name IN (* EXCLUDE (loaded_at, source_file)))
 UNION ALL
-SELECT * FROM (SELECT 'category_translation_raw' AS t, *
-               FROM (FROM category_translation_raw UNION ALL BY NAME SELECT NULL AS source_file))
-UNPIVOT INCLUDE NULLS (value FOR column_name IN (* EXCLUDE (t, loaded_at, source_file)))
+SELECT 'category_translation_raw', * FROM (FROM category_translation_raw UNION ALL BY NAME FROM padding)
+UNPIVOT INCLUDE NULLS (value FOR column_name IN (* EXCLUDE (loaded_at, source_file)))

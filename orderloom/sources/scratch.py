@@ -71,5 +71,5 @@ def _application_folder(spark: SparkSession, root: str) -> str:
     if root not in _application_folders:
         folder = FileSystem(spark, root).new_folder(root, "orderloom")
         folder.remove_at_exit()
-        _application_folders[root] = folder.path
+        _application_folders.setdefault(root, folder.path)
     return _application_folders[root]

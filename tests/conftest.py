@@ -14,7 +14,9 @@ def spark(tmp_path_factory):
         "local[*]",
         {
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
-            "spark.driver.memory": "4g",
+            # On such small tables, the optimising compiler costs more time than it saves.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+            "spark.driver.memory": "6g",
             "spark.sql.session.timeZone": "America/Sao_Paulo",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
@@ -34,6 +36,7 @@ def scrambled_dir(tmp_path_factory):
         for rival in rivals:
             rival["loaded_at"] = chance.choice([rival, rows[-1], chance.choice(rows)])["loaded_at"]
             for column in chance.sample(table.columns, chance.randint(0, 2)):
-                rival[column] = chance.choice([None, " ", rows[0][column], rows[0][column], chance.choice(rows)[column]])
+                hot = rows[0][column]
+                rival[column] = chance.choice([None, " ", hot, hot, chance.choice(rows)[column]])
         tables[table.name] = rows + rivals
     return write_raw(tmp_path_factory.mktemp("scrambled"), **tables)

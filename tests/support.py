@@ -3,7 +3,8 @@
 import csv
 import math
 import os
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
 from datetime import datetime
 from pathlib import Path
@@ -11,6 +12,7 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
@@ -132,6 +134,20 @@ def settings(spark: SparkSession, changes: dict[str, str]) -> Iterator[None]:
             spark.conf.set(name, value)
 
 
+@contextmanager
+def checked_side_by_side(request: pytest.FixtureRequest, check: Callable[[str], None]) -> Iterator[dict[str, Future]]:
+    """Start ``check`` for the ``name`` of every selected test that uses a fixture; each test then awaits its own.
+
+    On small tables a query mostly waits for Spark's planning, so running several at once saves most of the time.
+    """
+    tests = [test for test in request.session.items if request.fixturename in test.fixturenames]
+    pool = ThreadPoolExecutor(min(6, os.cpu_count() or 1))
+    try:
+        yield {name: pool.submit(check, name) for name in (test.callspec.params["name"] for test in tests)}
+    finally:
+        pool.shutdown(cancel_futures=True)
+
+
 def _in_order(rows: DataFrame | Iterable[Sequence]) -> list[tuple]:
     def order(row: tuple) -> tuple:
         return [repr(v) for v in row if not isinstance(v, float)], [v for v in row if isinstance(v, float)]

@@ -31,6 +31,7 @@ from tests.support import (
 )
 
 SQL = statements()
+NAMES = ["geolocation", "orders", "order_items", "customers", "sellers", "products", "payments", "reviews"]
 
 
 @pytest.mark.parametrize("large_table_rows", [1, LARGE_TABLE_ROWS], ids=["large tables", "small tables"])
@@ -38,8 +39,7 @@ def test_daily_batches_leave_the_merged_tables_and_a_complete_log(spark, tmp_pat
     folder, zone = sample_dir("sf0.01"), Zone(spark, str(tmp_path), large_table_rows)
     reports = run_daily_batches(open_raw(spark, folder), zone, enforce_widths=False)
 
-    names = ["geolocation", "orders", "order_items", "customers", "sellers", "products", "payments", "reviews"]
-    for entity, name in zip(ENTITIES, names, strict=True):
+    for entity, name in zip(ENTITIES, NAMES, strict=True):
         table = zone.snapshot()[entity.table].drop("processed_at")
         if entity in (ORDER_ITEMS, PAYMENTS):
             # Their statements tell what the last batch did to each row, instead of its two dates.
@@ -81,6 +81,27 @@ def test_overlong_text_rolls_back_until_a_correction_arrives(spark, tmp_path):
     assert not list((tmp_path / "staging").rglob("*.parquet"))
 
 
+def test_rollbacks_on_the_sample_are_those_that_plain_sql_foretells(spark):
+    folder, expected = sample_dir("sf0.01"), []
+    committed, staged_keys, audit_rows = date.min, set(), 0
+    for day in open_raw(spark, folder).load_dates():
+        period = f"CAST(loaded_at AS DATE) > '{committed}' AND CAST(loaded_at AS DATE) <= '{day}'"
+        offered = sum(row[1] for row in run_sql(SQL["dq_attrition_ledger"], folder, period).fetchall())
+        keys, overlong = set(), 0
+        for entity, name in zip(ENTITIES, NAMES, strict=True):
+            widths = [field.kind.width for field in entity.fields]
+            for row in run_sql(SQL[f"stage_{name}"], folder, period).fetchall():
+                keys.add((name, row[: len(entity.key)]))
+                overlong += any(width and len(value or "") > width for value, width in zip(row, widths, strict=True))
+        if not overlong:
+            committed, staged_keys, audit_rows = day, staged_keys | keys, audit_rows + 12
+        status = "ROLLED_BACK" if overlong else "COMMITTED"
+        expected.append((day, status, offered, overlong, len(staged_keys), audit_rows))
+
+    assert {row[1] for row in expected} == {"COMMITTED", "ROLLED_BACK"}
+    assert_same_rows(queries.silver_batch_rollback(spark, folder), expected)
+
+
 def test_a_stopped_batch_is_invisible_and_is_applied_once_on_restart(spark, tmp_path):
     def on_both_days(row):
         return [row("1"), row("2") | {"loaded_at": DAY_2}, {"loaded_at": DAY_2}]

@@ -66,6 +66,7 @@ def test_a_large_file_of_plain_lines_is_split_without_a_shuffle(spark, tmp_path,
 
 
 def test_a_stray_quote_never_swallows_the_records_after_it(spark, tmp_path):
+    # The broken record is made up for the test.
     content = 'a,b,c\n5" nail,2,3\n' + "x,y,z\n" * 200
     assert len(read(spark, tmp_path / "stray.csv", content, WHOLE)) == 201
     with pytest.raises(SparkRuntimeException, match="quote outside a quoted field"):
@@ -84,8 +85,10 @@ def test_header_verdicts(spark):
         f"z,{name},{english},{name},z": ("DRIFT", "", f"{name},z"),
         f'"{name},x","say ""hi"""': ("DRIFT", f"{name},{english}", f'{name},x,say "hi"'),
     }
-    files = [(drop, "category_translation.csv", header) for drop, header in enumerate(verdicts)] + [(99, "notes.txt", "a")]
-    report = contract_report(literal_rows(spark, files, "drop_id bigint, file_name string, header_line string")).collect()
+    files = [(drop, "category_translation.csv", header) for drop, header in enumerate(verdicts)]
+    files.append((99, "notes.txt", "a"))
+    listing = literal_rows(spark, files, "drop_id bigint, file_name string, header_line string")
+    report = contract_report(listing).collect()
 
     assert len(report) == 9 * len(files)
     assert {row[0]: row[2:] for row in report if row[2:] != ("MISSING", "", "")} == dict(enumerate(verdicts.values()))

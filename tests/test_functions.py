@@ -47,7 +47,8 @@ def test_numbers_at_the_edges(spark, ansi):
         "0e999": (0, Decimal("0.00"), 0.0),
         "1e-99999999999": (0, Decimal("0.00"), 0.0),
     }
-    unreadable = ["1e999", "9" * 400, "12,50", "abc", "NaN", "inf", "", " ", ".", "e1", "1e", "1d", "1\t", "1\n", "١", None]
+    unreadable = ["1e999", "9" * 400, "12,50", "abc", "NaN", "inf", "", " ", ".", "e1", "1e", "1d"]
+    unreadable += ["1\t", "1\n", "١", None]
     expected |= dict.fromkeys(unreadable, (None, None, None))
     with settings(spark, {"spark.sql.ansi.enabled": ansi}):
         assert apply(spark, all_readings, expected) == expected
@@ -113,10 +114,12 @@ def test_haversine(spark):
     [
         (clean_id, {" AbC ": "abc", "abc\t": "abc\t", " ": "", None: None}),
         (clean_label, {" são-joão ": "SÃO-JOÃO", "straße": "STRASSE", None: None}),
-        (clean_name, {"São Paulo": "SÃO PAULO", "Itajá": "ITAJ", "JOÃO": "JOO", "* a  b_c": "A  BC", "-": "", None: None}),
+        (clean_name, {"São Paulo": "SÃO PAULO", "Itajá": "ITAJ", "JOÃO": "JOO", None: None}),
+        (clean_name, {"* a  b_c": "A  BC", "-": ""}),
         (fold_name, {" vezão  do-Sul": "VEZAO DOSUL", "VEZÃO": "VEZAO", "veza\N{COMBINING TILDE}o": "VEZAO", "ß": ""}),
         # The wrongly decoded names are made up for this test.
-        (repair_encoding, {"vezÃ£o": "vezão", "vezão": "vezão", "Ã£ €": "Ã£ €", "Ã": "Ã", "À€": "À€", "": "", None: None}),
+        (repair_encoding, {"vezÃ£o": "vezão", "vezão": "vezão", "Ã£ €": "Ã£ €", "Ã": "Ã", "À€": "À€"}),
+        (repair_encoding, {"": "", None: None}),
     ],
 )
 def test_text_cleaning(spark, function, expected):

@@ -15,7 +15,8 @@ SELLER = {"seller_id": "s1", "seller_zip_code_prefix": "01037", "seller_city": "
 def test_a_drop_is_bound_by_name_stamped_and_loaded_once(spark, tmp_path):
     drop = write_drop(tmp_path / "monday", DAY_1)
     header = "\N{BYTE ORDER MARK}SELLER_STATE, seller_city ,seller_zip_code_prefix,seller_id"
-    (tmp_path / "monday" / "sellers.csv").write_bytes(f'{header}\r\n"NA", NA,01037,s1\r\n\r\n"NA", NA,01037,s1\r\n'.encode())
+    content = f'{header}\r\n"NA", NA,01037,s1\r\n\r\n"NA", NA,01037,s1\r\n'
+    (tmp_path / "monday" / "sellers.csv").write_bytes(content.encode())
     (tmp_path / "monday" / "notes.txt").write_text("ignored")
     zone = Zone(spark, str(tmp_path / "raw"))
 
@@ -54,7 +55,8 @@ def test_an_extract_comes_back_unchanged(spark, tmp_path):
 
     profile = []
     for table in RAW_TABLES.values():
-        rows = [[None if row[c] in NULL_TOKENS else row[c] for c in table.columns] for row in read_rows(source, table.name)]
+        sent = read_rows(source, table.name)
+        rows = [[None if row[column] in NULL_TOKENS else row[column] for column in table.columns] for row in sent]
         assert_same_rows(zone.snapshot()[table.name].select(*table.columns), rows)
         for column, values in zip(table.columns, zip(*rows, strict=True), strict=True):
             texts = [value for value in values if value is not None]

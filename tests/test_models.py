@@ -22,7 +22,8 @@ def held_out_auc(scored: pd.DataFrame) -> float:
     _, labels, scores = (column for _, column in scored[scored.data_split == "TEST"].items())
     assert scored.iloc[:, -1].between(0, 1).all()
     positives = labels.sum()
-    return (scores.rank()[labels == 1].sum() - positives * (positives + 1) / 2) / (positives * (len(labels) - positives))
+    well_ordered_pairs = scores.rank()[labels == 1].sum() - positives * (positives + 1) / 2
+    return well_ordered_pairs / (positives * (len(labels) - positives))
 
 
 @pytest.fixture(scope="module")
@@ -109,7 +110,12 @@ def test_an_order_counts_once_for_each_of_its_sellers(spark, tmp_path):
         tmp_path,
         customer_raw=[{"customer_id": "c", "customer_zip_code_prefix": "z"}],
         order_raw=[order(day, customer_id="c", bought="2018-01-01", arrived=f"2018-01-{day}") for day in ("05", "17")],
-        order_item_raw=[line("05", seller_id="fast"), line("05", "2", seller_id="fast"), line("17", seller_id="slow"), line("17", "2")],
+        order_item_raw=[
+            line("05", seller_id="fast"),
+            line("05", "2", seller_id="fast"),
+            line("17", seller_id="slow"),
+            line("17", "2"),
+        ],
     )
     expected = [("SELLER", "fast", 1, 9.0), ("SELLER", "slow", 1, 11.0), ("ZIP", "z", 2, 10.0)]
     assert_same_rows(queries.seller_destination_effects(spark, folder), expected)
@@ -122,7 +128,8 @@ def test_the_causal_estimate_sees_through_a_region_that_is_both_late_and_poor(sp
         is_late = chance.random() < late_share
         arrived = "2018-01-20" if is_late else "2018-01-05"
         customers.append({"customer_id": buyer, "customer_unique_id": buyer, "customer_state": state})
-        orders.append(order(f"{buyer}a", customer_id=buyer, bought="2018-01-01", promised="2018-01-10", arrived=arrived))
+        times = {"bought": "2018-01-01", "promised": "2018-01-10", "arrived": arrived}
+        orders.append(order(f"{buyer}a", customer_id=buyer, **times))
         orders.append(order(f"{buyer}b", customer_id=buyer, bought="2018-03-01"))
         lines.append(line(f"{buyer}b", price=str(spending - 20 * is_late + chance.randint(-5, 5))))
 
@@ -133,7 +140,8 @@ def test_the_causal_estimate_sees_through_a_region_that_is_both_late_and_poor(sp
 
 
 def test_identity_groups_follow_chains_of_shared_checkouts(spark, tmp_path):
-    pairs = [("1", "d"), ("1", "C "), ("2", "c"), ("2", "b"), ("2", "b"), ("3", "d"), ("4", "a"), (" ", "a"), (" ", "b"), ("5", None)]
+    pairs = [("1", "d"), ("1", "C "), ("2", "c"), ("2", "b"), ("2", "b"), ("3", "d"), ("4", "a")]
+    pairs += [(" ", "a"), (" ", "b"), ("5", None)]
     rows = [{"customer_id": checkout, "customer_unique_id": buyer} for checkout, buyer in pairs]
     groups = queries.buyer_identity_groups(spark, write_raw(tmp_path, customer_raw=rows))
     assert_same_rows(groups, [("a", "a", 1, 1), ("b", "b", 3, 3), ("c", "b", 3, 3), ("d", "b", 3, 3)])

@@ -39,7 +39,8 @@ def test_lookup_splits_a_hot_key_that_a_plain_join_would_leave_in_one_task(spark
 
     with settings(spark, TINY_SKEW_LIMITS):
         assert "skew=true" not in final_plan(rows.join(table, "key", "left"))
-        assert "skew=true" in final_plan(lookup(rows, table, "key").groupBy("key").agg(F.max("payload"), F.sum("count")))
+        grouped = lookup(rows, table, "key").groupBy("key").agg(F.max("payload"), F.sum("count"))
+        assert "skew=true" in final_plan(grouped)
         assert_same_rows(per_key(lookup(rows, table, "key")), per_key(rows.join(table, "key", "left")))
 
 
@@ -70,7 +71,8 @@ def test_percentiles_equal_those_of_a_full_sort(spark):
 
 def test_ranks_count_the_greater_values(spark):
     chance = random.Random(4)
-    amounts = [Decimal(chance.choice([0, chance.randint(-500, 500), 10**19 + chance.randint(0, 9)])) / 100 for _ in range(300)]
+    cents = [chance.choice([0, chance.randint(-500, 500), 10**19 + chance.randint(0, 9)]) for _ in range(300)]
+    amounts = [Decimal(amount) / 100 for amount in cents]
     rows = literal_rows(spark, enumerate([*amounts, None]), "id int, amount decimal(20,2)")
     expected = [(index, amount, 1 + sum(other > amount for other in amounts)) for index, amount in enumerate(amounts)]
     assert_same_rows(with_descending_rank(rows, "amount", "rank"), [*expected, (300, None, None)])
@@ -95,17 +97,22 @@ def test_components_of_a_long_sorted_chain_a_hub_and_a_ring(spark):
         [(f"leaf{index}", "hub") for index in range(500)],
         [("x", "y"), ("y", "x"), ("y", "z"), ("z", "x"), ("z", "z")],
     ]
-    edges = literal_rows(spark, [*(edge for shape in shapes for edge in shape), ("alone", "alone")], "a string, b string")
+    links = [edge for shape in shapes for edge in shape]
+    edges = literal_rows(spark, [*links, ("alone", "alone")], "a string, b string")
     found = defaultdict(list)
     for node, component in connected_components(edges).collect():
         found[component].append(node)
-    assert sorted(map(sorted, found.values())) == [sorted({node for edge in shape for node in edge}) for shape in shapes]
+    expected = [sorted({node for edge in shape for node in edge}) for shape in shapes]
+    assert sorted(map(sorted, found.values())) == expected
     assert all(component in members for component, members in found.items())
 
 
 def test_two_way_effects_solve_the_normal_equations(spark):
     chance = random.Random(6)
-    rows = [(f"m{chance.choice([0, chance.randint(0, 15)])}", f"m{chance.randint(0, 9)}", chance.randint(0, 30)) for _ in range(400)]
+    rows = [
+        (f"m{chance.choice([0, chance.randint(0, 15)])}", f"m{chance.randint(0, 9)}", chance.randint(0, 30))
+        for _ in range(400)
+    ]
     rows.append(("island", "island", 50))
     members = sorted({("a", a) for a, _, _ in rows} | {("b", b) for _, b, _ in rows})
     design = np.array([[member in (("a", a), ("b", b)) for member in members] for a, b, _ in rows], dtype=float)

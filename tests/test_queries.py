@@ -6,31 +6,63 @@ import pytest
 
 from orderloom.catalog import QUERIES
 from orderloom.plain_sql import statements
-from tests.support import assert_matches_sql, final_plan, sample_dir, settings, write_raw
+from tests.support import assert_matches_sql, checked_side_by_side, final_plan, sample_dir, settings, write_raw
 
 SQL = {name: sql for name, sql in statements().items() if name in QUERIES}
 
 
-@pytest.mark.parametrize("name", SQL)
-def test_sample_tables(spark, name):
-    result = QUERIES[name](spark, sample_dir("sf0.01"))
-    assert_matches_sql(result, SQL[name], sample_dir("sf0.01"))
-    assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython", final_plan(result))
+@pytest.fixture(scope="class")
+def sample_checks(request, spark):
+    def check(name):
+        result = QUERIES[name](spark, sample_dir("sf0.01"))
+        assert_matches_sql(result, SQL[name], sample_dir("sf0.01"))
+        assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython", final_plan(result))
 
+    with checked_side_by_side(request, check) as checks:
+        yield checks
 
-@pytest.mark.parametrize("name", SQL)
-def test_scrambled_tables_with_nothing_small_enough_to_broadcast(spark, scrambled_dir, name):
-    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+
+class TestSampleTables:
+    @pytest.mark.parametrize("name", SQL)
+    def test_result_and_plan(self, sample_checks, name):
+        sample_checks[name].result()
+
+
+@pytest.fixture(scope="class")
+def scrambled_checks(request, spark, scrambled_dir):
+    def check(name):
         assert_matches_sql(QUERIES[name](spark, scrambled_dir), SQL[name], scrambled_dir)
 
+    without_broadcasts = settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    with without_broadcasts, checked_side_by_side(request, check) as checks:
+        yield checks
+
+
+class TestScrambledTables:
+    @pytest.mark.parametrize("name", SQL)
+    def test_result_with_nothing_small_enough_to_broadcast(self, scrambled_checks, name):
+        scrambled_checks[name].result()
+
+
+@pytest.fixture(scope="class")
+def empty_checks(request, spark, tmp_path_factory):
+    folder = write_raw(tmp_path_factory.mktemp("empty"))
+
+    def check(name):
+        result = QUERIES[name](spark, folder)
+        if name in SQL:
+            assert_matches_sql(result, SQL[name], folder)
+        else:
+            assert len(result.collect()) == (27 if name == "silver_restart" else 0)
+
+    with checked_side_by_side(request, check) as checks:
+        yield checks
+
 
-@pytest.mark.parametrize("name", sorted(set(QUERIES) - {"file_contract_report"}))
-def test_empty_tables(spark, tmp_path, name):
-    result = QUERIES[name](spark, write_raw(tmp_path))
-    if name in SQL:
-        assert_matches_sql(result, SQL[name], str(tmp_path))
-    else:
-        assert len(result.collect()) == (27 if name == "silver_restart" else 0)
+class TestEmptyTables:
+    @pytest.mark.parametrize("name", [name for name in QUERIES if name != "file_contract_report"])
+    def test_result(self, empty_checks, name):
+        empty_checks[name].result()
 
 
 @pytest.mark.parametrize(

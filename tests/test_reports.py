@@ -3,10 +3,11 @@
 import math
 from collections import Counter, defaultdict
 
+from orderloom.functions.geo import EARTH_RADIUS_KM
 from orderloom.marts import queries as marts
 from orderloom.plain_sql import statements
 from orderloom.quality import queries as quality
-from tests.support import assert_same_rows, order, point, read_rows, run_sql, sample_dir, write_raw
+from tests.support import DAY_1, DAY_2, DAY_3, assert_same_rows, order, point, read_rows, run_sql, sample_dir, write_raw
 
 SQL = statements()
 
@@ -44,7 +45,7 @@ def test_hot_prefixes_of_the_sample(spark):
     prefixes = [row["geolocation_zip_code_prefix"] for row in read_rows(sample_dir("sf0.01"), "geolocation_raw")]
     counts = Counter(prefix.strip(" ") for prefix in prefixes if prefix is not None)
     found = dict(quality.approx_hot_zip_prefixes(spark, sample_dir("sf0.01")).collect())
-    hot, warm = ({prefix for prefix, rows in counts.items() if rows >= share * counts.total()} for share in (0.01, 0.005))
+    hot, warm = ({key for key, rows in counts.items() if rows >= share * counts.total()} for share in (0.01, 0.005))
     assert hot <= set(found) <= warm
 
 
@@ -61,7 +62,8 @@ def test_delivery_percentiles_are_within_their_rank_error(spark):
     for state, count, *estimates in found:
         values = sorted(hours[state])
         for fraction, estimate in zip((0.5, 0.9, 0.99), estimates, strict=True):
-            low, high = max(math.floor((fraction - 0.01) * count), 1), min(math.ceil((fraction + 0.01) * count) + 1, count)
+            low = max(math.floor((fraction - 0.01) * count), 1)
+            high = min(math.ceil((fraction + 0.01) * count) + 1, count)
             assert values[low - 1] - 1e-9 <= estimate <= values[high - 1] + 1e-9
 
 
@@ -82,13 +84,14 @@ def test_distinct_buyers_are_within_five_percent(spark):
 
 def test_the_tipping_point_is_the_first_of_equal_splits_and_needs_a_fall(spark, tmp_path):
     def tipping_points(name, scores):
-        days = range(1, len(scores) + 1)
+        days, start = range(1, len(scores) + 1), "2018-01-01"
         folder = write_raw(
             tmp_path / name,
-            order_raw=[order(str(d), bought="2018-01-01", promised="2018-01-01", arrived=f"2018-01-0{d}") for d in days],
+            order_raw=[order(str(d), bought=start, promised=start, arrived=f"2018-01-0{d}") for d in days],
             order_review_raw=[{"review_id": "r", "order_id": str(d), "review_score": scores[d - 1]} for d in days],
         )
-        return [row.threshold_days for row in marts.delay_tipping_point(spark, folder).collect() if row.is_tipping_point]
+        splits = marts.delay_tipping_point(spark, folder).collect()
+        return [row.threshold_days for row in splits if row.is_tipping_point]
 
     assert tipping_points("tied", "531") == [0]
     assert tipping_points("rising", "335") == []
@@ -98,3 +101,38 @@ def test_an_order_at_all_its_norms_loses_time_in_the_first_stage(spark, tmp_path
     steps = {"bought": "2018-01-01", "approved": "2018-01-02", "handed_over": "2018-01-04", "arrived": "2018-01-09"}
     folder = write_raw(tmp_path, order_raw=[order("o", promised="2018-01-08", **steps)])
     assert_same_rows(marts.late_order_bottlenecks(spark, folder), [("o", "APPROVAL", 24.0, 24.0)])
+
+
+def test_a_day_is_a_spike_for_its_rate_and_not_for_its_size(spark, tmp_path):
+    days = {DAY_1: (2, 100), DAY_2: (40, 2000), DAY_3: (20, 100)}
+    sellers = [
+        {"seller_id": None if row < without_id else "s", "loaded_at": day}
+        for day, (without_id, rows) in days.items()
+        for row in range(rows)
+    ]
+    trend = quality.dq_metric_trend(spark, write_raw(tmp_path, seller_raw=sellers))
+    assert_same_rows(
+        trend.select("batch_date", "rate", "earlier_rate", "is_spike"),
+        [(DAY_1.date(), 0.02, None, False), (DAY_2.date(), 0.02, 0.02, False), (DAY_3.date(), 0.2, 0.02, True)],
+    )
+
+
+def test_a_stale_order_state_shows_as_a_backward_change_that_erases_the_delivery(spark, tmp_path):
+    shipped = order("o", bought="2018-01-01", order_status="shipped")
+    delivered = order("o", bought="2018-01-01", arrived="2018-01-05", order_status="delivered", loaded_at=DAY_2)
+    folder = write_raw(tmp_path, order_raw=[shipped, delivered, shipped | {"loaded_at": DAY_3}])
+    expected = [("SHIPPED", "DELIVERED", 1, 0, False), ("DELIVERED", "SHIPPED", 1, 1, True)]
+    assert_same_rows(quality.dq_order_status_changes(spark, folder), expected)
+
+
+def test_one_late_point_shifts_the_merged_centroid(spark, tmp_path):
+    points = [*[point("1", "0", "-40")] * 3, point("1", "0", "-44", loaded_at=DAY_2)]
+    shifts = quality.dq_centroid_shift(spark, write_raw(tmp_path, geolocation_raw=points))
+    assert_same_rows(shifts, [("1", 4, DAY_2.date(), 1, EARTH_RADIUS_KM * math.radians(3))])
+
+
+def test_the_safe_promise_covers_exactly_nine_in_ten_deliveries(spark, tmp_path):
+    times = {"bought": "2018-01-10", "promised": "2018-01-15"}
+    orders = [order(str(day), arrived=f"2018-01-{day} 15:00:00", **times) for day in range(11, 21)]
+    calibration = marts.promise_calibration(spark, write_raw(tmp_path, order_raw=[*orders, order("open", **times)]))
+    assert_same_rows(calibration, [(state, 10, 0.5, 5.0, 9, -4.0) for state in ("UNKNOWN", "all")])

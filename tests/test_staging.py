@@ -5,8 +5,8 @@ import pytest
 
 from orderloom.plans import queries
 from orderloom.plans.entities import ENTITIES
-from orderloom.plans.merge import BatchStamp, merge_batch
-from orderloom.plans.staging import open_staged
+from orderloom.plans.merge import BatchStamp, merge_reduced
+from orderloom.plans.staging import open_staged, reduce_batch
 from orderloom.quality.queries import dq_gate_counts, dq_quarantine_rows, dq_stale_order_columns
 from orderloom.sources.raw import open_raw
 from orderloom.sources.zone import Zone
@@ -114,8 +114,8 @@ def test_merging_a_batch_twice_changes_nothing(spark, tmp_path, entity):
     batch, stamp = open_raw(spark, sample_dir("sf0.001")), BatchStamp()
     with Zone(spark, str(tmp_path)).transaction() as transaction:
         transaction.create_if_missing(entity.table, entity.schema())
-        first = merge_batch(transaction, entity, batch, stamp)
+        first = merge_reduced(transaction, entity, reduce_batch(entity, batch), stamp)
         once = transaction[entity.table]
-        second = merge_batch(transaction, entity, batch, stamp)
+        second = merge_reduced(transaction, entity, reduce_batch(entity, batch), stamp)
     assert (second.inserted, second.updated) == (0, first.inserted)
     assert_same_rows(transaction[entity.table], once)
