@@ -96,16 +96,24 @@ def daily_order_trend(staged: Tables, as_of: datetime = DEFAULT_AS_OF) -> DataFr
             F.sum("is_late").alias("late_orders"),
             F.count("is_late").alias("judged_orders"),
         )
-        .withColumn("next_day", F.lead("day").over(Window.partitionBy("buyer_id").orderBy("day")))
+    )
+    next_day = F.lead("day").over(Window.partitionBy("buyer_id").orderBy("day"))
+    spans = (
+        buyer_days.withColumn("counts_until", F.least(expiry, next_day))
+        .groupBy("day", "counts_until")
+        .agg(
+            F.count("buyer_id").alias("buyers"),
+            *(F.sum(name).alias(name) for name in ("orders", "value", "late_orders", "judged_orders")),
+        )
     )
     trend = totals_per_day(
-        buyer_days,
+        spans,
         CALENDAR_START,
         CALENDAR_DAYS,
         order_count=Span(day, day + 1, F.col("orders")),
         order_value=Span(day, day + 1, F.col("value")),
         order_count_28d=Span(day, expiry, F.col("orders")),
-        buyer_count_28d=Span(F.when(F.isnotnull("buyer_id"), day), F.least(expiry, "next_day")),
+        buyer_count_28d=Span(day, F.col("counts_until"), F.col("buyers")),
         late=Span(day, expiry, F.col("late_orders")),
         judged=Span(day, expiry, F.col("judged_orders")),
     )

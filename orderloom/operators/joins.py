@@ -5,8 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# The most keys whose 64-bit hashes are broadcast. As a hash table, that many take about 100 MB.
-MAX_BROADCAST_KEYS = 2_000_000
+MAX_BROADCAST_BYTES = 64 * 2**20
+# The most keys whose 64-bit hashes are broadcast; as an entry of a hash table, each takes about 48 bytes.
+MAX_BROADCAST_KEYS = MAX_BROADCAST_BYTES // 48
 
 
 def lookup(rows: DataFrame, table: DataFrame, key: str, how: str = "left") -> DataFrame:
@@ -22,6 +23,11 @@ def lookup(rows: DataFrame, table: DataFrame, key: str, how: str = "left") -> Da
     return joined.drop("_key_hash")
 
 
+def broadcast_if_small(table: DataFrame, measured_bytes: float) -> DataFrame:
+    """Ask for a broadcast of a table whose size Spark cannot foresee but the caller has measured, if it is small."""
+    return F.broadcast(table) if measured_bytes <= MAX_BROADCAST_BYTES else table
+
+
 def join_candidates(rows: DataFrame, wanted: DataFrame, keys: Sequence[str], wanted_rows: int) -> DataFrame:
     """Thin out a large table as it is read, before a join with the ``wanted_rows`` rows of ``wanted`` shuffles it.
 

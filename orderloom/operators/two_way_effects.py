@@ -1,13 +1,16 @@
 """Ridge regression on two crossed factors, with the effects as distributed as the observations."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderloom.operators.joins import lookup
-from orderloom.sources.scratch import ScratchTable, materialize
+from orderloom.operators.joins import broadcast_if_small, lookup
+from orderloom.sources.scratch import ScratchTable
 
 MAX_ITERATIONS = 1000
 
+# What a member's number and its slot take in a broadcast, besides the member's own text.
+_ENTRY_BYTES = 64
+
 
 def two_way_effects(observations: DataFrame, penalty: float, tolerance: float = 1e-10) -> DataFrame:
     """Fit ``y = mean + effect of a + effect of b`` by least squares, plus ``penalty`` times all squared effects.
@@ -18,38 +21,78 @@ def two_way_effects(observations: DataFrame, penalty: float, tolerance: float =
     Given the effects of b, those of a follow directly. Substituting them leaves a positive definite system in b
     alone, which conjugate gradients solve to the relative residual ``tolerance``. No vector is ever collected.
     """
-    cells = ScratchTable(
-        observations.groupBy("a", "b").agg(F.count("*").alias("n"), F.sum(F.col("y").cast("double")).alias("y")),
-        "cells",
-        mean=F.expr("coalesce(sum(y) / sum(n), 0)"),
-    )
-    mean = cells.measured["mean"]
-    centred = cells.rows.withColumn("y", F.col("y") - mean * F.col("n"))
-    totals_a = centred.groupBy("a").agg((F.sum("n") + penalty).alias("weight_a"), F.sum("y").alias("y_a"))
-    grid = materialize(lookup(centred, totals_a, "a"), "grid")
-
-    right_side = grid.groupBy("b").agg(F.sum("n").alias("n_b"), F.expr("sum(y - n * y_a / weight_a) AS residual"))
-    effects_b = _conjugate_gradients(grid, right_side.withColumn("weight_b", F.col("n_b") + penalty), tolerance)
+    system = _ReducedSystem(observations, penalty)
+    effects_b = _conjugate_gradients(system, tolerance)
     effects_a = (
-        lookup(grid, effects_b, "b")
+        lookup(system.cells, effects_b, "b")
         .groupBy("a", "weight_a")
         .agg(F.sum("n").alias("observations"), F.expr("sum(y - n * effect) / weight_a AS effect"))
     )
     return (
         effects_a.selectExpr("'a' AS factor", "a AS member", "observations", "effect")
-        .union(effects_b.selectExpr("'b'", "b", "n_b", "effect"))
-        .select("factor", "member", "observations", (mean + F.col("effect")).alias("level"))
+        .union(effects_b.selectExpr("'b'", "b", "observations", "effect"))
+        .select("factor", "member", "observations", (system.mean + F.col("effect")).alias("level"))
     )
 
 
-def _conjugate_gradients(grid: DataFrame, right_side: DataFrame, tolerance: float) -> DataFrame:
+class _ReducedSystem:
+    """The normal equations for the effects of b, after those of a have been eliminated.
+
+    Their matrix, which would pair all members of b that share a member of a, is never formed. It is applied through
+    the ``cells``: per observed pair, its count ``n``, its centred sum ``y``, and the penalised count of its a.
+    """
+
+    def __init__(self, observations: DataFrame, penalty: float):
+        sums = observations.groupBy("a", "b").agg(F.count("*").alias("n"), F.expr("sum(double(y)) AS y"))
+        with ScratchTable(sums, "pairs", mean=F.expr("coalesce(sum(y) / sum(n), 0)")) as pairs:
+            self.mean = pairs.measured["mean"]
+            centred = pairs.rows.withColumn("y", F.col("y") - self.mean * F.col("n"))
+            per_a = centred.groupBy("a").agg(
+                (F.sum("n") + penalty).alias("weight_a"), F.sum("y").alias("y_a"), F.count("*").alias("cells_a")
+            )
+            cells = ScratchTable(lookup(centred, per_a, "a"), "cells", size=F.sum(_entry_size("a") / F.col("cells_a")))
+        self.cells = cells.rows
+        self._size_a = cells.measured["size"] or 0
+
+        right_side = self.cells.groupBy("b").agg(
+            F.sum("n").alias("observations"),
+            (F.sum("n") + penalty).alias("weight_b"),
+            F.expr("sum(y - n * y_a / weight_a) AS residual"),
+        )
+        start = ScratchTable(right_side, "right-side", size=F.sum(_entry_size("b")))
+        self.right_side = start.rows
+        self._size_b = start.measured["size"] or 0
+
+    def with_product(self, state: DataFrame) -> ScratchTable:
+        """Write the state with the ``product`` of the matrix and its preconditioned residual.
+
+        While both vectors are small enough to broadcast, the cells are only read and never shuffled.
+        """
+        vector = broadcast_if_small(state.selectExpr("b", "residual / weight_b AS value"), self._size_b)
+        absorbed = lookup(self.cells, vector, "b").groupBy("a").agg(F.expr("sum(n * value / weight_a) AS value"))
+        returned = lookup(self.cells, broadcast_if_small(absorbed, self._size_a), "a")
+        product = (
+            returned.selectExpr("b", "-n * value AS product")
+            .unionByName(state.selectExpr("*", "residual AS product"), allowMissingColumns=True)
+            .groupBy("b")
+            .agg(*(F.expr(f"sum({name}) AS {name}") for name in (*state.columns, "product") if name != "b"))
+        )
+        return ScratchTable(
+            product,
+            "gradients",
+            norm=F.expr("coalesce(sum(residual * residual / weight_b), 0)"),
+            curvature=F.expr("sum(product * residual / weight_b)"),
+        )
+
+
+def _conjugate_gradients(system: _ReducedSystem, tolerance: float) -> DataFrame:
     """The preconditioned form of Chronopoulos and Gear, whose two inner products come with one write per iteration."""
-    state = _with_product(grid, right_side.selectExpr("*", "0D AS effect", "0D AS direction", "0D AS image"))
+    state = system.with_product(system.right_side.selectExpr("*", "0D AS effect", "0D AS direction", "0D AS image"))
     initial, previous, step = state.measured["norm"], None, None
     for _ in range(MAX_ITERATIONS):
         norm, curvature = state.measured["norm"], state.measured["curvature"]
         if norm <= tolerance**2 * initial:
-            return state.rows.select("b", "n_b", "effect")
+            return state.rows.select("b", "observations", "effect")
         carry = norm / previous if previous else 0.0
         previous, step = norm, norm / (curvature - carry * norm / step if previous else curvature)
         moved = state.rows.selectExpr(
@@ -61,19 +104,10 @@ def _conjugate_gradients(grid: DataFrame, right_side: DataFrame, tolerance: floa
             f"effect + {step!r}D * direction AS effect",
             f"residual - {step!r}D * image AS residual",
         )
-        finished, state = state, _with_product(grid, moved)
+        finished, state = state, system.with_product(moved)
         finished.discard()
     raise ArithmeticError(f"the effects did not converge in {MAX_ITERATIONS} iterations")
 
 
-def _with_product(grid: DataFrame, state: DataFrame) -> ScratchTable:
-    """Write the state with the ``product`` of the system's matrix and the preconditioned residual."""
-    vector = state.selectExpr("b", "residual / weight_b AS value")
-    absorbed = lookup(grid, vector, "b").groupBy("a").agg(F.expr("sum(n * value / weight_a) AS value"))
-    returned = lookup(grid, absorbed, "a").groupBy("b").agg(F.expr("sum(n * value) AS returned"))
-    return ScratchTable(
-        state.join(returned, "b", "left").selectExpr("* EXCEPT (returned)", "residual - returned AS product"),
-        "gradients",
-        norm=F.expr("coalesce(sum(residual * residual / weight_b), 0)"),
-        curvature=F.expr("sum(product * residual / weight_b)"),
-    )
+def _entry_size(member: str) -> Column:
+    return F.octet_length(member) + _ENTRY_BYTES

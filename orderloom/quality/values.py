@@ -9,7 +9,7 @@ from orderloom.functions.keys import date_key
 from orderloom.functions.parsing import as_double, as_int, as_money, as_timestamp
 from orderloom.functions.text import clean_name, fold_name, repair_encoding
 from orderloom.operators.joins import lookup
-from orderloom.plans.entities import ENGLISH_CATEGORY, ENTITIES, ORDERS, TIME, Entity, Field
+from orderloom.plans.entities import ENGLISH_CATEGORY, ENTITIES, ID, ORDERS, TIME, Entity, Field
 from orderloom.plans.gates import typed_rows
 from orderloom.sources.schemas import TRANSLATIONS
 from orderloom.tables import Tables, literal_rows, union_all
@@ -109,10 +109,15 @@ def length_overflow(raw: Tables) -> DataFrame:
     texts = {entity.raw_table: [field for field in entity.raw_fields if field.kind.width] for entity in ENTITIES}
 
     def measure(table: str, fields: Sequence[Field]) -> DataFrame:
-        lengths = raw[table].select(*(F.length(f.kind.read(F.col(f.source))).alias(f.name) for f in fields))
+        # Without ids, a table repeats few spellings many times, and counting them first is cheaper than cleaning all.
+        has_ids = any(field.kind is ID for field in fields)
+        rows = raw[table].select(*(field.source for field in fields))
+        rows = rows.withColumn("count", F.lit(1)) if has_ids else rows.groupBy(*rows.columns).count()
+        lengths = rows.select("count", *(F.length(f.kind.read(F.col(f.source))).alias(f.name) for f in fields))
         lines = ", ".join(
             f"struct('{f.source}' AS column_name, {f.kind.width} AS declared_width, "
-            f"count_if({f.name} > {f.kind.width}) AS overflow_rows, max({f.name}) AS max_length)"
+            f"coalesce(sum(count) FILTER (WHERE {f.name} > {f.kind.width}), 0) AS overflow_rows, "
+            f"max({f.name}) AS max_length)"
             for f in fields
         )
         return lengths.selectExpr(f"array({lines}) AS lines").selectExpr(f"'{table}' AS table_name", "inline(lines)")

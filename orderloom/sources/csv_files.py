@@ -53,6 +53,11 @@ class CheckedFile:
     found_columns: tuple[str, ...] = ()
     ends_lines_with_crlf: bool = False
 
+    def __str__(self) -> str:
+        faults = {"lacks": self.missing_columns, "has unexpected": self.unexpected_columns}
+        details = (f"{fault} {columns}" for fault, columns in faults.items() if columns)
+        return ", ".join([f"{self.path} is {self.status}", *details])
+
 
 def check_files(spark: SparkSession, files: Sequence[tuple[RawTable, Entry]]) -> list[CheckedFile]:
     """Check the first line of each file against the contract of its table. No record is read."""

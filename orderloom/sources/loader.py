@@ -49,11 +49,8 @@ class LoadReport:
     refused: Sequence[CheckedFile] = ()
 
     def __str__(self) -> str:
-        details = [f"{table}: {count} rows" for table, count in self.rows.items()] + [
-            f"{file.path} is {file.status} (missing [{file.missing_columns}], unexpected [{file.unexpected_columns}])"
-            for file in self.refused
-        ]
-        return "; ".join([f"drop {self.drop} {self.status}", *details])
+        written = (f"{table}: {count} rows" for table, count in self.rows.items())
+        return "; ".join([f"drop {self.drop} {self.status}", *written, *map(str, self.refused)])
 
 
 def load_drop(zone: Zone, drop: Drop) -> LoadReport:

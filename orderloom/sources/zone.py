@@ -20,7 +20,7 @@ from orderloom.sources.filesystem import FileSystem, OwnFolder
 from orderloom.tables import literal_rows
 
 # A merge rewrites a table that is smaller than this, since that takes fewer jobs than writing only the changes.
-LARGE_TABLE_ROWS = 250_000
+LARGE_TABLE_ROWS = 100_000
 # It also rewrites a large table once its separate updates or its folders would begin to slow readers down.
 MAX_UPDATED_SHARE = 0.2
 MAX_FOLDERS = 100
