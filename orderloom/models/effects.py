@@ -1,26 +1,19 @@
 """Estimates of what one factor contributes when the others are held fixed."""
 
-from datetime import datetime
-
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.marts.freight import shipments
-from orderloom.models.features import order_profiles
-from orderloom.models.learning import with_propensity
 from orderloom.operators.joins import lookup
 from orderloom.operators.two_way_effects import two_way_effects
 from orderloom.plans.lines import addresses
-from orderloom.plans.orders import DEFAULT_AS_OF, with_delivery_status
+from orderloom.plans.orders import with_delivery_status
 from orderloom.sources.scratch import ScratchTable
 from orderloom.tables import Tables
 
 SHRINKAGE = 5.0
 
-_OUTCOMES = ("later_value", "later_orders", "came_back")
-_NORMAL_95 = 1.959964
-
 
 def freight_elasticity_model(staged: Tables) -> DataFrame:
     """Price every line against the least-squares curve ln(freight) = a + b ln(distance) + c ln(weight).
@@ -29,25 +22,27 @@ def freight_elasticity_model(staged: Tables) -> DataFrame:
     ``b`` and ``c`` open, the smallest solution is used.
     """
     weights = staged["product_stg"].select("product_id", "product_weight_g")
+    line = ["order_id", "order_item_id", "freight_value"]
     lines = (
         lookup(shipments(staged), weights, "product_id")
         .where("freight_value > 0 AND distance_km > 0 AND product_weight_g > 0")
-        .selectExpr(
-            *("order_id", "order_item_id", "freight_value"),
-            *("ln(freight_value) AS f", "ln(distance_km) AS d", "ln(product_weight_g) AS w"),
-        )
+        .selectExpr(*line, "ln(freight_value) AS cost", "ln(distance_km) AS km", "ln(product_weight_g) AS grams")
     )
-    covariances = {pair: F.covar_pop(*pair) for pair in ("dd", "dw", "ww", "df", "wf")}
-    table = ScratchTable(lines, "freight", **covariances, **{name: F.avg(name) for name in "fdw"})
+    inputs = ("km", "grams")
+    means = {name: F.avg(name) for name in (*inputs, "cost")}
+    covariances = {f"{first}_{second}": F.covar_pop(first, second) for first in inputs for second in means}
+    table = ScratchTable(lines, "freight", **means, **covariances)
     moment = {name: value or 0.0 for name, value in table.measured.items()}
 
-    spread = [[moment["dd"], moment["dw"]], [moment["dw"], moment["ww"]]]
-    by_distance, by_weight = np.linalg.lstsq(spread, [moment["df"], moment["wf"]], rcond=1e-12)[0].tolist()
-    fitted = moment["f"] + by_distance * (F.col("d") - moment["d"]) + by_weight * (F.col("w") - moment["w"])
+    spread = [[moment[f"{first}_{second}"] for second in inputs] for first in inputs]
+    with_cost = [moment[f"{name}_cost"] for name in inputs]
+    by_distance, by_weight = np.linalg.lstsq(spread, with_cost, rcond=1e-12)[0].tolist()
+    km, grams = (F.col(name) - moment[name] for name in inputs)
+    fitted = moment["cost"] + by_distance * km + by_weight * grams
     return table.rows.select(
-        *("order_id", "order_item_id", "freight_value"),
+        *line,
         F.exp(fitted).alias("expected_freight"),
-        F.exp(F.col("f") - fitted).alias("freight_ratio"),
+        F.exp(F.col("cost") - fitted).alias("freight_ratio"),
         F.lit(by_distance).alias("distance_elasticity"),
         F.lit(by_weight).alias("weight_elasticity"),
     )
@@ -70,77 +65,3 @@ def seller_destination_effects(staged: Tables, shrinkage: float = SHRINKAGE) ->
         "observations AS observation_count",
         "level AS adjusted_days",
     )
-
-
-def first_order_causal_effect(staged: Tables, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
-    """What a late first order itself does to a buyer's later spending, later orders and chance of coming back.
-
-    Late and punctual first orders differ in region, category, cohort, distance and value. A logistic model gives
-    each buyer's propensity to be late, and each is weighted by the chance of having been in the other group. These
-    overlap weights (Li, Morgan and Zaslavsky, 2018) make the two groups alike in all those respects and, being at
-    most 1, let no rare buyer dominate. Causes of lateness that the tables do not record remain in the estimate.
-
-    One row per outcome, with the raw difference, the adjusted effect per buyer and its 95 percent interval, and
-    that effect times all late buyers. The figures are null if either group is empty.
-    """
-    table = ScratchTable(_buyer_histories(staged, as_of), "buyers", comparable=F.expr("min(is_late) < max(is_late)"))
-    buyers = table.rows.withColumn("weight", F.lit(1.0))
-    if table.measured["comparable"]:
-        confounders = [name for name in table.rows.columns if name not in ("is_late", *_OUTCOMES)]
-        scored = with_propensity(table.rows, "is_late", confounders)
-        buyers = scored.withColumn("weight", F.expr("if(is_late = 1, 1 - propensity, propensity)"))
-
-    arm = F.expr(
-        "struct(count(*) AS buyers, avg(y) AS raw_mean, sum(weight * y) / sum(weight) AS mean, "
-        "sum(weight) AS weight, sum(weight * weight) AS s0, sum(weight * weight * y) AS s1, "
-        "sum(weight * weight * y * y) AS s2) AS arm"
-    )
-    variance = "greatest(arm.s2 - 2 * arm.mean * arm.s1 + arm.mean * arm.mean * arm.s0, 0) / (arm.weight * arm.weight)"
-    return (
-        buyers.unpivot(["is_late", "weight"], list(_OUTCOMES), "outcome", "y")
-        .groupBy("outcome", "is_late")
-        .agg(arm)
-        .groupBy("outcome")
-        .agg(
-            F.expr("max(arm) FILTER (WHERE is_late = 1) AS late"),
-            F.expr("max(arm) FILTER (WHERE is_late = 0) AS punctual"),
-            F.expr(f"if(count(*) = 2, sqrt(sum({variance})), NULL) AS standard_error"),
-        )
-        .withColumn("adjusted_effect", F.expr("late.mean - punctual.mean"))
-        .selectExpr(
-            "outcome",
-            "coalesce(late.buyers, 0) AS late_buyers",
-            "coalesce(punctual.buyers, 0) AS on_time_buyers",
-            "late.raw_mean - punctual.raw_mean AS raw_difference",
-            "adjusted_effect",
-            "standard_error",
-            f"adjusted_effect - {_NORMAL_95} * standard_error AS effect_low",
-            f"adjusted_effect + {_NORMAL_95} * standard_error AS effect_high",
-            "adjusted_effect * late.buyers AS total_effect",
-        )
-    )
-
-
-def _buyer_histories(staged: Tables, as_of: datetime) -> DataFrame:
-    """Per buyer whose first order can be judged: its lateness, what was settled before it, and what came after."""
-    first = F.struct("purchased_at", "order_id", "is_late", "customer_state", "category", "distance_km", "order_value")
-    return (
-        order_profiles(staged, as_of)
-        .where("purchased_at IS NOT NULL AND buyer_id IS NOT NULL")
-        .withColumn("order_value", F.coalesce("order_value", F.lit(0)))
-        .groupBy("buyer_id")
-        .agg(F.min(first).alias("first"), F.count("*").alias("orders"), F.sum("order_value").alias("value"))
-        .where("first.is_late IS NOT NULL")
-        .selectExpr(
-            "first.is_late",
-            "first.customer_state AS region",
-            "first.category",
-            "string(trunc(date(first.purchased_at), 'month')) AS cohort",
-            "sqrt(first.distance_km) AS distance",
-            "first.distance_km IS NULL AS lacks_distance",
-            "log1p(first.order_value) AS first_value",
-            "double(value - first.order_value) AS later_value",
-            "double(orders - 1) AS later_orders",
-            "double(orders > 1) AS came_back",
-        )
-    )

@@ -4,7 +4,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from orderloom.models import effects, master_data, predictions
+from orderloom.models import causal, effects, master_data, predictions
 from orderloom.plans.orders import DEFAULT_AS_OF
 from orderloom.plans.staging import open_staged
 from orderloom.sources.raw import open_raw
@@ -42,7 +42,7 @@ def seller_destination_effects(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def first_order_causal_effect(spark: SparkSession, data_dir: str, *, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
     """Estimate the lifetime value that a late first delivery destroys, apart from region, category and cohort."""
-    return effects.first_order_causal_effect(open_staged(spark, data_dir), as_of)
+    return causal.first_order_causal_effect(open_staged(spark, data_dir), as_of)
 
 
 def buyer_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -61,10 +61,8 @@ def merge_period(zone: Zone, entity: Entity, raw: RawTables, first_day: date, la
 
 def rebuild_table(zone: Zone, entity: Entity, raw: RawTables) -> DataFrame:
     """Build one staging table in a new zone by merging its raw history day by day, and return it."""
-    days = raw.load_dates([entity.raw_table]) or [utc_today()]
-    history = raw.for_replay(len(days))
-    for day in days:
-        merge_period(zone, entity, history, day, day)
+    for day in raw.load_dates([entity.raw_table]) or [utc_today()]:
+        merge_period(zone, entity, raw, day, day)
     return zone.snapshot()[entity.table]
 
 

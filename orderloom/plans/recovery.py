@@ -86,7 +86,6 @@ def staging_drill(spark: SparkSession, raw: RawTables, root: str) -> DataFrame:
     zone = Zone(spark, root)
     create_staging_tables(zone)
     days = pending_dates(raw, zone.snapshot())
-    raw = raw.for_replay(len(days))
     for day in days[:-1]:
         run_batch(raw, zone, day, enforce_widths=False)
     if days:

@@ -12,6 +12,8 @@ from orderloom.sources.scratch import materialize
 # Offsets below the first are rounding noise; points beyond the second are strays.
 NEGLIGIBLE_KM = 0.001
 STRAY_KM = 50
+# The share of the log from which a prefix counts as flooding it.
+HOT_SHARE = 0.01
 
 
 def coordinate_drift(geolocation_raw: DataFrame) -> DataFrame:
@@ -43,17 +45,16 @@ def coordinate_drift(geolocation_raw: DataFrame) -> DataFrame:
     )
 
 
-def hot_zip_prefixes(geolocation_raw: DataFrame, share: float = 0.01) -> DataFrame:
-    """Every prefix that holds ``share`` of the log, and none with less than half of that, with estimated rows.
+def hot_zip_prefixes(geolocation_raw: DataFrame, share: float = HOT_SHARE) -> DataFrame:
+    """Every prefix that holds at least ``share`` of the log, with its rows.
 
-    One pass fills a frequent-items sketch of fixed size, whose estimates are off by far less than a quarter of
-    ``share``; the cut therefore lies midway between the two limits.
+    Dashboards need only an estimate, but the counts are exact: each task sends one row per prefix, which costs no
+    more than a frequent-items sketch, and no single task has to merge the results of all others.
     """
-    candidates, counters = round(2 / share), round(40 / share)
-    prefixes = geolocation_raw.selectExpr("trim(geolocation_zip_code_prefix) AS prefix").where("prefix IS NOT NULL")
-    return (
-        prefixes.selectExpr(f"approx_top_k(prefix, {candidates}, {counters}) AS top", "count(*) AS all_rows")
-        .selectExpr("inline(top) AS (zip_code_prefix, approx_rows)", "all_rows")
-        .where(F.col("approx_rows") >= 0.75 * share * F.col("all_rows"))
-        .drop("all_rows")
+    counts = (
+        geolocation_raw.where("geolocation_zip_code_prefix IS NOT NULL")
+        .groupBy(F.trim("geolocation_zip_code_prefix").alias("zip_code_prefix"))
+        .agg(F.count("*").alias("approx_rows"))
     )
+    all_rows = counts.select(F.sum("approx_rows")).scalar()
+    return counts.where(F.col("approx_rows") / all_rows >= share)

@@ -110,5 +110,5 @@ def dq_coordinate_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_hot_zip_prefixes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The zip prefixes that flood the coordinate log, from a sketch."""
+    """The zip prefixes that flood the coordinate log."""
     return coordinates.hot_zip_prefixes(open_raw(spark, data_dir)["geolocation_raw"])

@@ -26,13 +26,21 @@ def judge_headers(files: DataFrame) -> DataFrame:
 
 
 def contract_report(files: DataFrame) -> DataFrame:
-    """For every drop in a listing (drop_id, file_name, header_line), the verdict on each file it should hold."""
+    """For every drop in a listing (drop_id, file_name, header_line), the verdict on each file it should hold.
+
+    A name that is listed more than once is a file in parts, and passes only if all of them do.
+    """
     expected = [table.file_name for table in RAW_TABLES.values()]
     owed = files.select("drop_id").distinct().withColumn("file_name", F.explode(F.lit(expected)))
-    verdicts = judge_headers(files.where(F.col("file_name").isin(expected)))
+    worst = F.max(F.struct(F.col("status") != OK, "status", "missing_columns", "unexpected_columns"))
+    verdicts = (
+        judge_headers(files.where(F.col("file_name").isin(expected)))
+        .groupBy("drop_id", "file_name")
+        .agg(worst.alias("worst"))
+    )
     return (
         owed.join(verdicts, ["drop_id", "file_name"], "left")
-        .select("drop_id", "file_name", "status", "missing_columns", "unexpected_columns")
+        .select("drop_id", "file_name", "worst.status", "worst.missing_columns", "worst.unexpected_columns")
         .fillna({"status": MISSING, "missing_columns": "", "unexpected_columns": ""})
     )
 

@@ -1,10 +1,12 @@
 """The append-only raw tables, and reading on from where a consumer stopped."""
 
-from collections.abc import Callable, Iterable
+from abc import abstractmethod
+from collections import Counter
+from collections.abc import Callable, Collection
 from dataclasses import dataclass
 from datetime import date, datetime
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from orderloom.functions.times import date_literal, day_of, timestamp_literal
@@ -18,6 +20,8 @@ RAW_ZONE = "raw"
 # Copying a table costs about as much as reading it this many times.
 MAX_RESCANS = 8
 
+_WRITTEN_AT = "unix_millis(_metadata.file_modification_time)"
+
 
 @dataclass(frozen=True)
 class ReadPosition:
@@ -46,96 +50,54 @@ class ReadPosition:
     def has_seen(self, other: "ReadPosition") -> bool:
         return self.extended_to(other) == self
 
-    def is_unseen(self) -> Column:
-        return (F.col("load_id") > self.load_id) | (F.col("loaded_at") > timestamp_literal(self.loaded_at))
-
 
 class RawTables(LazyTables):
-    """The raw tables by name. Each has its source columns, ``loaded_at``, ``source_file`` and ``load_id``.
+    """The raw tables by name. Each has its source columns, ``loaded_at`` and ``source_file``.
 
     A table's files are listed once, when it is first used. Open the tables again to see later loads.
     """
 
-    def __init__(self, open_table: Callable[[str], DataFrame], load_ends: dict[str, list[ReadPosition]] | None = None):
-        super().__init__(RAW_TABLES, open_table)
-        self._load_ends = dict(load_ends or {})
-
-    def load_ends(self, tables: Iterable[str] = RAW_TABLES) -> dict[str, list[ReadPosition]]:
-        """Per table, the position of the last row of each load and day. Only the stamps are read, and only once."""
-        tables = list(tables)
-        if unknown := [table for table in tables if table not in self._load_ends]:
-            stamps = union_all(self[t].selectExpr(f"'{t}' AS table_name", "load_id", "loaded_at") for t in unknown)
-            ends = stamps.groupBy("table_name", "load_id", day_of("loaded_at")).agg(F.max("loaded_at")).collect()
-            for table in unknown:
-                self._load_ends[table] = [ReadPosition(load, last) for name, load, _, last in ends if name == table]
-        return {table: self._load_ends[table] for table in tables}
-
-    def load_dates(self, tables: Iterable[str] = RAW_TABLES) -> list[date]:
-        """The days on which any of the tables received rows, in order."""
-        return sorted({end.day for ends in self.load_ends(tables).values() for end in ends})
-
-    def batch(self, first_day: date, last_day: date) -> Tables:
-        """What all tables received in a period, but the translations in full, as they stood at its end."""
-        first_days = dict.fromkeys(self, first_day) | {TRANSLATIONS: date.min}
-        return LazyTables(self, lambda table: self.loaded_between(table, first_days[table], last_day))
+    @abstractmethod
+    def load_ends(self, tables: Collection[str]) -> dict[str, list[ReadPosition]]:
+        """Per table, the position of the last row of each of its loads. No load spans two days."""
 
+    @abstractmethod
     def loaded_between(self, table: str, first_day: date, last_day: date) -> DataFrame:
         """The rows loaded in a period, both ends included."""
-        return self[table].where(_is_between(day_of("loaded_at"), first_day, last_day))
 
-    def unread(self, table: str, position: ReadPosition, through: date = date.max) -> DataFrame:
+    @abstractmethod
+    def unread(self, table: str, position: ReadPosition, through: date) -> DataFrame:
         """The rows beyond ``position`` that were loaded on or before the day ``through``."""
-        return self.loaded_between(table, position.day, through).where(position.is_unseen())
-
-    def for_replay(self, day_count: int) -> "RawTables":
-        """The same rows, in a layout that suits reading ``day_count`` load dates one after another."""
-        return self
-
-
-class ParquetRawTables(RawTables):
-    """Raw tables that another system keeps as ``<folder>/<table>.parquet``, appending in ``loaded_at`` order."""
-
-    def __init__(self, spark: SparkSession, folder: str):
-        def open_table(name: str) -> DataFrame:
-            rows = spark.read.schema(RAW_TABLES[name].schema).parquet(f"{folder}/{name}.parquet")
-            return rows.selectExpr("*", "1L AS load_id")
-
-        super().__init__(open_table)
-
-    def for_replay(self, day_count: int) -> RawTables:
-        # Spark cannot skip Parquet data by a timestamp without zone, so each day would read the whole history.
-        return DailyRawTables(self._copy_by_day, self._load_ends) if day_count > MAX_RESCANS else self
-
-    def _copy_by_day(self, table: str) -> DataFrame:
-        dated = self[table].withColumn("load_date", day_of("loaded_at"))
-        folder = scratch_folder(dated.sparkSession, table).path
-        dated.write.partitionBy("load_date").parquet(folder)
-        return dated.sparkSession.read.schema(dated.schema).parquet(folder)
-
 
-class DailyRawTables(RawTables):
-    """Raw tables that are partitioned by a column ``load_date``."""
+    def load_dates(self, tables: Collection[str] = RAW_TABLES) -> list[date]:
+        """The days on which any of the tables received rows, in order."""
+        return sorted({end.day for ends in self.load_ends(tables).values() for end in ends})
 
-    def loaded_between(self, table: str, first_day: date, last_day: date) -> DataFrame:
-        return self[table].where(_is_between(F.col("load_date"), first_day, last_day)).drop("load_date")
+    def batch(self, first_day: date, last_day: date) -> Tables:
+        """What all tables received in a period, but the translations in full, as they stood at its end."""
+        first_days = dict.fromkeys(self, first_day) | {TRANSLATIONS: date.min}
+        return LazyTables(self, lambda table: self.loaded_between(table, first_days[table], last_day))
 
 
 class LoadedRawTables(RawTables):
     """Raw tables that the loader wrote. Each load has its own folder, so loads not asked for are not even listed."""
 
     def __init__(self, snapshot: Snapshot):
+        super().__init__(RAW_TABLES, snapshot.__getitem__)
         self._snapshot = snapshot
         self._folders: dict[str, dict[ReadPosition, str]] = {table: {} for table in RAW_TABLES}
         for load in snapshot.progress["loads"].values():
             for table, written in load.items():
                 if written["rows"]:
                     self._folders[table][ReadPosition.from_json(written["end"])] = written["folder"]
-        super().__init__(snapshot.__getitem__, {table: list(folders) for table, folders in self._folders.items()})
+
+    def load_ends(self, tables: Collection[str]) -> dict[str, list[ReadPosition]]:
+        return {table: list(self._folders[table]) for table in tables}
 
     def loaded_between(self, table: str, first_day: date, last_day: date) -> DataFrame:
         return self._read_loads(table, lambda end: first_day <= end.day <= last_day)
 
-    def unread(self, table: str, position: ReadPosition, through: date = date.max) -> DataFrame:
+    def unread(self, table: str, position: ReadPosition, through: date) -> DataFrame:
         return self._read_loads(table, lambda end: not position.has_seen(end) and end.day <= through)
 
     def _read_loads(self, table: str, is_wanted: Callable[[ReadPosition], bool]) -> DataFrame:
@@ -143,11 +105,68 @@ class LoadedRawTables(RawTables):
         return self._snapshot.read_folders(table, folders)
 
 
+class ParquetRawTables(RawTables):
+    """Raw tables that another system keeps as ``<folder>/<table>.parquet``, appending in ``loaded_at`` order.
+
+    Spark cannot skip Parquet data by a timestamp without zone, but it can skip files by the time they were written.
+    One pass over the stamps therefore notes, for each load date, when the files with its rows were written. Files
+    that mix many dates would still be read once for each; after :data:`MAX_RESCANS`, a copy by date takes over.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str):
+        super().__init__(RAW_TABLES, lambda t: spark.read.schema(RAW_TABLES[t].schema).parquet(f"{folder}/{t}.parquet"))
+        self._days: dict[str, list[Row]] = {}
+        self._scans = Counter()
+        self._copies = LazyTables(RAW_TABLES, self._copy_by_date)
+
+    def load_ends(self, tables: Collection[str]) -> dict[str, list[ReadPosition]]:
+        self._find_days(tables)
+        # These tables have no load numbers, so the stamps alone tell the position.
+        return {table: [ReadPosition(1, day.loaded_at) for day in self._days[table]] for table in tables}
+
+    def loaded_between(self, table: str, first_day: date, last_day: date) -> DataFrame:
+        period = date_literal(first_day), date_literal(last_day)
+        rows = self[table].where(day_of("loaded_at").between(*period))
+        if first_day == date.min:
+            return rows
+
+        self._find_days([table])
+        days = [day for day in self._days[table] if first_day <= day.loaded_at.date() <= last_day]
+        if not days:
+            return rows.where(F.lit(False))
+        files = min(day.oldest for day in days), max(day.newest for day in days)
+        self._scans[table, files] += 1
+        if self._scans[table, files] > MAX_RESCANS:
+            return self._copies[table].where(F.col("load_date").between(*period)).drop("load_date")
+        return rows.where(F.expr(_WRITTEN_AT).between(*files))
+
+    def unread(self, table: str, position: ReadPosition, through: date) -> DataFrame:
+        if position == ReadPosition():
+            return self.loaded_between(table, date.min, through)
+        unread_days = [end.day for end in self.load_ends([table])[table] if not position.has_seen(end)]
+        rows = self.loaded_between(table, min(unread_days, default=date.max), through)
+        return rows.where(F.col("loaded_at") > timestamp_literal(position.loaded_at))
+
+    def _find_days(self, tables: Collection[str]) -> None:
+        if not (unknown := [table for table in tables if table not in self._days]):
+            return
+        days = (
+            union_all(self[t].selectExpr(f"'{t}' AS name", "loaded_at", f"{_WRITTEN_AT} AS file") for t in unknown)
+            .groupBy("name", day_of("loaded_at").alias("day"))
+            .agg(F.max("loaded_at").alias("loaded_at"), F.min("file").alias("oldest"), F.max("file").alias("newest"))
+            .collect()
+        )
+        for table in unknown:
+            self._days[table] = [day for day in days if day.name == table]
+
+    def _copy_by_date(self, table: str) -> DataFrame:
+        dated = self[table].withColumn("load_date", day_of("loaded_at"))
+        folder = scratch_folder(dated.sparkSession, table).path
+        dated.write.partitionBy("load_date").parquet(folder)
+        return dated.sparkSession.read.schema(dated.schema).parquet(folder)
+
+
 def open_raw(spark: SparkSession, data_dir: str) -> RawTables:
     """The raw tables of a platform folder, or of a plain folder of ``<table>.parquet``."""
     snapshot = Zone(spark, f"{data_dir}/{RAW_ZONE}").snapshot()
     return LoadedRawTables(snapshot) if snapshot.version else ParquetRawTables(spark, data_dir)
-
-
-def _is_between(day: Column, first_day: date, last_day: date) -> Column:
-    return day.between(date_literal(first_day), date_literal(last_day))

@@ -1,3 +1,4 @@
+import os
 from datetime import date, timedelta
 
 import pytest
@@ -28,6 +29,7 @@ from tests.support import (
     sample_dir,
     write_drop,
     write_raw,
+    write_rows,
 )
 
 SQL = statements()
@@ -145,14 +147,30 @@ def test_a_second_run_on_the_same_day_takes_only_the_later_load(spark, tmp_path)
     assert_same_rows(zone.snapshot()["seller_stg"].select("seller_id"), [("early",), ("late",)])
 
 
+def test_a_batch_does_not_open_the_files_of_other_days(spark, tmp_path):
+    files = {day: tmp_path / "seller_raw.parquet" / f"{day.day}.parquet" for day in (DAY_1, DAY_2, DAY_3)}
+    for day, path in files.items():
+        write_rows(path, "seller_raw", [{"seller_id": str(day.day), "loaded_at": day}])
+        os.utime(path, (day.timestamp(), day.timestamp()))
+    raw = open_raw(spark, str(tmp_path))
+    assert raw.load_dates(["seller_raw"]) == [day.date() for day in files]
+
+    # The damage is made up for the test: reading either of these files would now fail.
+    for day in (DAY_1, DAY_3):
+        files[day].write_bytes(bytes(files[day].stat().st_size))
+    assert_same_rows(raw.batch(DAY_2.date(), DAY_2.date())["seller_raw"].select("seller_id"), [("2",)])
+
+
 def test_a_long_history_is_split_by_day_instead_of_being_read_for_every_day(spark, tmp_path):
-    days = [DAY_1 + timedelta(offset) for offset in range(MAX_RESCANS + 1)]
+    days = [DAY_1 + timedelta(offset) for offset in range(MAX_RESCANS + 2)]
     sellers = [{"seller_id": str(day.day % 3), "seller_city": str(day), "loaded_at": day} for day in days]
     folder = write_raw(tmp_path, seller_raw=sellers)
 
-    one_day = open_raw(spark, folder).for_replay(len(days)).batch(DAY_2.date(), DAY_2.date())
-    assert "PartitionFilters: [isnotnull(load_date" in final_plan(one_day["seller_raw"])
-    assert (one_day["seller_raw"].count(), one_day["order_raw"].count()) == (1, 0)
+    raw = open_raw(spark, folder)
+    batches = [raw.loaded_between("seller_raw", day.date(), day.date()) for day in days]
+    reads_a_copy = ["PartitionFilters: [isnotnull(load_date" in final_plan(batch) for batch in batches]
+    assert reads_a_copy == [False] * MAX_RESCANS + [True] * 2
+    assert all(batch.count() == 1 for batch in batches)
     assert_matches_sql(queries.merge_sellers(spark, folder), SQL["merge_sellers"], folder)
 
 

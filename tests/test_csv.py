@@ -92,3 +92,11 @@ def test_header_verdicts(spark):
 
     assert len(report) == 9 * len(files)
     assert {row[0]: row[2:] for row in report if row[2:] != ("MISSING", "", "")} == dict(enumerate(verdicts.values()))
+
+
+def test_a_file_in_parts_is_as_bad_as_its_worst_part(spark):
+    header = "product_category_name,product_category_name_english"
+    lines = [(1, header), (1, header), (2, header), (2, "")]
+    parts = [(drop, "category_translation.csv", line) for drop, line in lines]
+    report = contract_report(literal_rows(spark, parts, "drop_id bigint, file_name string, header_line string"))
+    assert_same_rows(report.where("status <> 'MISSING'").select("drop_id", "status"), [(1, "OK"), (2, "EMPTY")])

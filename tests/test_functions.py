@@ -81,8 +81,9 @@ def test_timestamps(spark, ansi):
         "1582-10-10": datetime(1582, 10, 10),
     }
     impossible = ["2018-02-30", "0000-01-01", "2018-13-01", "2018-03-09 24:00:00", "2018-03-09 23:59:60"]
-    other_layouts = ["2018", "1506941793", "09.03.2018", "2018-3-9", "2018-03-09 14:05", "2018-03-09 14:05:00Z", "today"]
-    expected |= dict.fromkeys([*impossible, *other_layouts, "2018-03-09 14:05:00.1234567", "2018-03-09\n", " ", None])
+    other_layouts = ["2018", "1506941793", "09.03.2018", "2018-3-9", "2018-03-09 14:05", "2018-03-09 14:05:00Z"]
+    other_layouts += ["today", "2018-03-09 14:05:00.1234567", "2018-03-09\n"]
+    expected |= dict.fromkeys([*impossible, *other_layouts, " ", None])
     with settings(spark, {"spark.sql.ansi.enabled": ansi}):
         assert apply(spark, as_timestamp, expected) == expected
 

@@ -33,7 +33,7 @@ def test_city_spellings_map_to_the_commonest_repaired_one(spark, tmp_path):
     )
 
 
-def test_hot_prefixes_are_found_among_more_prefixes_than_the_sketch_holds(spark, tmp_path):
+def test_a_prefix_with_exactly_one_percent_is_found_among_many_rare_ones(spark, tmp_path):
     counts = {"flood": 20_000, "": 600, "cool": 299} | {str(number): 1 for number in range(39_101)}
     points = [point(f" {prefix}", None, None) for prefix in Counter(counts).elements()] + [{}] * 5000
     found = dict(quality.approx_hot_zip_prefixes(spark, write_raw(tmp_path, geolocation_raw=points)).collect())

@@ -10,7 +10,7 @@ from orderloom.plans.staging import open_staged, reduce_batch
 from orderloom.quality.queries import dq_gate_counts, dq_quarantine_rows, dq_stale_order_columns
 from orderloom.sources.raw import open_raw
 from orderloom.sources.zone import Zone
-from tests.support import DAY_1, DAY_2, assert_same_rows, order, point, sample_dir, write_raw
+from tests.support import DAY_1, DAY_2, assert_same_rows, line, order, point, sample_dir, write_raw
 
 
 def test_gates_drop_rows_for_the_first_reason_and_metrics_count_them_for_each(spark, tmp_path):
@@ -32,7 +32,7 @@ def test_gates_drop_rows_for_the_first_reason_and_metrics_count_them_for_each(sp
             order("unbought", arrived="2018-01-01"),
             order(None, bought="2018-01-02", arrived="2018-01-01"),
         ],
-        order_item_raw=[{"order_id": "o", "order_item_id": "abc", "price": "-1"}, {"order_id": "o", "order_item_id": "1"}],
+        order_item_raw=[line("o", "abc", price="-1"), line("o")],
     )
     staged = open_staged(spark, folder)
     assert_same_rows(staged["geolocation_stg"], [("edge", -14.25, -54.35, "ITAJ", "SP")])

@@ -65,7 +65,8 @@ def test_volume_is_exact_or_null(spark, tmp_path):
     sizes = {"large": ("2000", "2000", "2000"), "huge": ("2147483647",) * 3, "flat": ("1", None, "1")}
     names = ["product_length_cm", "product_height_cm", "product_width_cm"]
     products = [{"product_id": key, **dict(zip(names, size, strict=True))} for key, size in sizes.items()]
-    volumes = queries.dim_product(spark, write_raw(tmp_path, product_raw=products)).select("product_id", "product_volume_cm3")
+    dimension = queries.dim_product(spark, write_raw(tmp_path, product_raw=products))
+    volumes = dimension.select("product_id", "product_volume_cm3")
     assert dict(volumes.collect()) == {"large": 8_000_000_000, "huge": None, "flat": None, "UNKNOWN": 0}
 
 
