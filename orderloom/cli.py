@@ -63,7 +63,7 @@ def _stage(spark: SparkSession, arguments: argparse.Namespace) -> int:
 
 
 def _inspect(spark: SparkSession, arguments: argparse.Namespace) -> int:
-    """Write the quarantine of dropped rows, and log the orphans of every foreign key."""
+    """Add the newly dropped rows to the quarantine, and log the orphans of every foreign key."""
     zone = Zone(spark, f"{arguments.root}/{QUALITY_ZONE}")
     write_quarantine(zone, open_raw(spark, arguments.raw or arguments.root))
     log_orphan_counts(zone, open_staged(spark, arguments.root))

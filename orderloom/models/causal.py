@@ -11,7 +11,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderloom.models.features import order_profiles
+from orderloom.models.features import order_profiles, with_distance
 from orderloom.models.learning import with_propensity
 from orderloom.plans.orders import DEFAULT_AS_OF
 from orderloom.sources.scratch import ScratchTable
@@ -82,7 +82,7 @@ def _buyer_histories(staged: Tables, as_of: datetime) -> DataFrame:
     """Per buyer whose first order can be judged: its lateness, what was settled before it, and what came after."""
     first = F.struct("purchased_at", "order_id", "is_late", "customer_state", "category", "distance_km", "order_value")
     return (
-        order_profiles(staged, as_of)
+        with_distance(order_profiles(staged, as_of), staged)
         .where("purchased_at IS NOT NULL AND buyer_id IS NOT NULL")
         .withColumn("order_value", F.coalesce("order_value", F.lit(0)))
         .groupBy("buyer_id")

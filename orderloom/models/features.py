@@ -46,9 +46,9 @@ BASKET = Features(numbers=(_logarithm("item_count", 20), _logarithm("order_value
 
 
 def order_profiles(staged: Tables, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
-    """Every staged order with all the columns that features draw on; null where lines, parties or places are missing.
+    """Every staged order with its buyer, basket, delivery and reviews; null where any of them is missing.
 
-    The dearest line stands for the order's seller and category. Spark leaves out the joins that a model does not use.
+    The dearest line stands for the order's seller and category.
     """
     main_line = F.max(F.struct("price", "seller_id", "category_name_english"))
     baskets = (
@@ -71,11 +71,13 @@ def order_profiles(staged: Tables, as_of: datetime = DEFAULT_AS_OF) -> DataFrame
         .join(baskets, "order_id", "left")
         .join(review_scores(staged["review_stg"]), "order_id", "left")
     )
-    orders = lookup(lookup(orders, checkouts, "customer_id"), addresses(staged, "seller"), "seller_id")
-    return with_places(orders, staged["geolocation_stg"]).withColumns(
-        {
-            "purchased_at": F.col(PURCHASED),
-            "promised_days": hours_between(F.col(PURCHASED), F.col(PROMISED)) / 24,
-            "distance_km": haversine_km(F.col("seller_place"), F.col("customer_place")),
-        }
+    promised_days = hours_between(F.col(PURCHASED), F.col(PROMISED)) / 24
+    return lookup(orders, checkouts, "customer_id").withColumns(
+        {"purchased_at": F.col(PURCHASED), "promised_days": promised_days}
     )
+
+
+def with_distance(profiles: DataFrame, staged: Tables) -> DataFrame:
+    """Add the ``distance_km`` from each order's seller to its customer; null unless both places are known."""
+    located = with_places(lookup(profiles, addresses(staged, "seller"), "seller_id"), staged["geolocation_stg"])
+    return located.withColumn("distance_km", haversine_km(F.col("seller_place"), F.col("customer_place")))

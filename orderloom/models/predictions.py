@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from orderloom.functions.times import timestamp_literal
 from orderloom.marts.buyers import first_orders
-from orderloom.models.features import AFTER_DELIVERY, AFTER_REVIEW, AT_CHECKOUT, BASKET, order_profiles
+from orderloom.models.features import AFTER_DELIVERY, AFTER_REVIEW, AT_CHECKOUT, BASKET, order_profiles, with_distance
 from orderloom.models.learning import TEST, TRAIN, Features, with_probability, with_typical_value
 from orderloom.plans.orders import DEFAULT_AS_OF, LOW_SCORE
 from orderloom.tables import Tables
@@ -24,12 +24,14 @@ def late_delivery_model(
 ) -> DataFrame:
     """For every order that can be judged, the probability of being late as it could be told at checkout."""
     orders = order_profiles(staged, as_of).where("purchased_at IS NOT NULL AND is_late IS NOT NULL")
-    return with_probability(_split(orders, tested_from), "order_id", "is_late", AT_CHECKOUT, "late_probability")
+    orders = _split(with_distance(orders, staged), tested_from)
+    return with_probability(orders, "order_id", "is_late", AT_CHECKOUT, "late_probability")
 
 
 def delivery_days_model(staged: Tables, tested_from: datetime = ORDERS_TESTED_FROM) -> DataFrame:
     """For every delivered order, the days that its delivery could be expected to take at checkout."""
-    orders = _split(order_profiles(staged).where("delivery_days_actual IS NOT NULL"), tested_from)
+    orders = order_profiles(staged).where("delivery_days_actual IS NOT NULL")
+    orders = _split(with_distance(orders, staged), tested_from)
     return with_typical_value(orders, "order_id", "delivery_days_actual", AT_CHECKOUT, "predicted_days")
 
 

@@ -6,6 +6,8 @@ from pyspark.sql import functions as F
 from orderloom.functions.times import day_of
 from orderloom.plans.entities import ENTITIES, Entity
 from orderloom.plans.gates import CHRONOLOGY_VIOLATION, OUT_OF_BOUNDS, REASONS, judged_rows
+from orderloom.sources.bookmark import Bookmark
+from orderloom.sources.raw import RawTables
 from orderloom.sources.zone import Zone
 from orderloom.tables import Tables, in_parallel, union_all
 
@@ -20,14 +22,17 @@ def rejected_rows(judged: DataFrame) -> DataFrame:
     return judged.where("reason IS NOT NULL").select("raw.*", "reason")
 
 
-def write_quarantine(zone: Zone, raw: Tables) -> Tables:
-    """Replace every entity's quarantine with the raw rows that staging drops, and return the written tables."""
+def write_quarantine(zone: Zone, raw: RawTables) -> Tables:
+    """Add to every entity's quarantine the new raw rows that staging drops, and return the zone's tables."""
     with zone.transaction() as transaction:
+        bookmark = Bookmark(raw, transaction, [entity.raw_table for entity in ENTITIES])
+        news = bookmark.pending_rows()
 
         def write(entity: Entity) -> None:
-            transaction.overwrite(quarantine_table(entity), rejected_rows(judged_rows(entity, raw[entity.raw_table])))
+            transaction.append(quarantine_table(entity), rejected_rows(judged_rows(entity, news[entity.raw_table])))
 
         in_parallel(zone.spark, write, ENTITIES)
+        bookmark.advance()
     return zone.snapshot()
 
 

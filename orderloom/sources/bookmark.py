@@ -38,7 +38,7 @@ class Bookmark:
         last_day = max(self._position(table).day for table in self._tables)
         return self._raw.batch(date.min, last_day)
 
-    def advance(self, through: date) -> None:
+    def advance(self, through: date = date.max) -> None:
         """Mark everything up to the day ``through`` as read. It lasts only if the transaction commits."""
         for table, ends in self.pending_loads(through).items():
             self._stored[table] = reduce(ReadPosition.extended_to, ends, self._position(table)).to_json()

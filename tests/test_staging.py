@@ -7,6 +7,7 @@ from orderloom.plans import queries
 from orderloom.plans.entities import ENTITIES
 from orderloom.plans.merge import BatchStamp, merge_reduced
 from orderloom.plans.staging import open_staged, reduce_batch
+from orderloom.quality.attrition import write_quarantine
 from orderloom.quality.queries import dq_gate_counts, dq_quarantine_rows, dq_stale_order_columns
 from orderloom.sources.raw import open_raw
 from orderloom.sources.zone import Zone
@@ -119,3 +120,12 @@ def test_merging_a_batch_twice_changes_nothing(spark, tmp_path, entity):
         second = merge_reduced(transaction, entity, reduce_batch(entity, batch), stamp)
     assert (second.inserted, second.updated) == (0, first.inserted)
     assert_same_rows(transaction[entity.table], once)
+
+
+def test_the_quarantine_takes_each_dropped_row_once_over_several_runs(spark, tmp_path):
+    zone, sellers = Zone(spark, str(tmp_path / "quality")), []
+    for day in (DAY_1, DAY_2):
+        sellers += [{"loaded_at": day}, {"loaded_at": day}, {"seller_id": "s", "loaded_at": day}]
+        quarantine = write_quarantine(zone, open_raw(spark, write_raw(tmp_path / "input", seller_raw=sellers)))
+    expected = [(DAY_1, "NULL_KEY"), (DAY_2, "NULL_KEY")] * 2
+    assert_same_rows(quarantine["seller_raw_quarantine"].select("loaded_at", "reason"), expected)
