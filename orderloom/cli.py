@@ -44,7 +44,7 @@ def main(argv: Sequence[str] | None = None) -> int:
 
 def _load(spark: SparkSession, arguments: argparse.Namespace) -> int:
     """Check drops of CSV files and append them to the raw tables."""
-    reports = load_drops(Zone(spark, f"{arguments.root}/{RAW_ZONE}"), map(Drop, arguments.drops))
+    reports = load_drops(Zone(spark, f"{arguments.root}/{RAW_ZONE}"), [Drop(folder) for folder in arguments.drops])
     return int(any(report.status == REJECTED for report in reports))
 
 

@@ -11,6 +11,7 @@ from orderloom.marts.dimensions import median_of_histogram
 from orderloom.operators.ranks import exact_percentiles
 from orderloom.plans.lines import order_lines, with_places
 from orderloom.plans.orders import DEFAULT_AS_OF
+from orderloom.plans.staging import places
 from orderloom.sources.scratch import materialize
 from orderloom.tables import Tables
 
@@ -23,7 +24,7 @@ def shipments(staged: Tables, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
     is_local = F.expr("seller_zip = customer_zip AND seller_place IS NOT NULL")
     distance = F.when(is_local, 0.0).otherwise(haversine_km(F.col("seller_place"), F.col("customer_place")))
     lane = {state: or_unknown(state) for state in LANE}
-    lines = with_places(order_lines(staged, as_of), staged["geolocation_stg"])
+    lines = with_places(order_lines(staged, as_of), places(staged))
     return lines.withColumns({**lane, "distance_km": distance})
 
 

@@ -11,6 +11,7 @@ from orderloom.models.learning import Features
 from orderloom.operators.joins import lookup
 from orderloom.plans.lines import addresses, with_places
 from orderloom.plans.orders import DEFAULT_AS_OF, PROMISED, PURCHASED, review_scores, with_delivery_status
+from orderloom.plans.staging import places
 from orderloom.tables import Tables
 
 
@@ -79,5 +80,5 @@ def order_profiles(staged: Tables, as_of: datetime = DEFAULT_AS_OF) -> DataFrame
 
 def with_distance(profiles: DataFrame, staged: Tables) -> DataFrame:
     """Add the ``distance_km`` from each order's seller to its customer; null unless both places are known."""
-    located = with_places(lookup(profiles, addresses(staged, "seller"), "seller_id"), staged["geolocation_stg"])
+    located = with_places(lookup(profiles, addresses(staged, "seller"), "seller_id"), places(staged))
     return located.withColumn("distance_km", haversine_km(F.col("seller_place"), F.col("customer_place")))

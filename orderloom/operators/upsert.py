@@ -32,16 +32,13 @@ def combine(function: str, columns: Iterable[str]) -> dict[str, str]:
 
 def upsert(stored: DataFrame, incoming: DataFrame, keys: Sequence[str], on_match: UpdateRule) -> DataFrame:
     """The whole table after the merge, and in ``merge_action`` what happened to each row."""
-
-    def by_case(untouched: str, inserted: str, updated: str) -> str:
-        key = keys[0]
-        return f"CASE WHEN new.{key} IS NULL THEN {untouched} WHEN old.{key} IS NULL THEN {inserted} ELSE {updated} END"
-
-    values = _updated_values(stored, on_match)
-    return pair_by_key(stored, incoming, keys, "full_outer").selectExpr(
-        *(f"{by_case(f'old.{name}', f'new.{name}', value)} AS {name}" for name, value in values.items()),
-        f"{by_case(repr(UNTOUCHED), repr(INSERTED), repr(UPDATED))} AS merge_action",
-    )
+    only_old, only_new = f"new.{keys[0]} IS NULL", f"old.{keys[0]} IS NULL"
+    columns = [
+        f"CASE WHEN {only_old} THEN old.{name} WHEN {only_new} THEN new.{name} ELSE {updated} END AS {name}"
+        for name, updated in _updated_values(stored, on_match).items()
+    ]
+    action = f"CASE WHEN {only_old} THEN '{UNTOUCHED}' WHEN {only_new} THEN '{INSERTED}' ELSE '{UPDATED}' END"
+    return pair_by_key(stored, incoming, keys, "full_outer").selectExpr(*columns, f"{action} AS merge_action")
 
 
 def updated_rows(stored: DataFrame, incoming: DataFrame, keys: Sequence[str], on_match: UpdateRule) -> DataFrame:

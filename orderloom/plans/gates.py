@@ -28,8 +28,10 @@ _TESTED_ATTRIBUTES = {"latitude", "longitude", "order_purchase_timestamp", "orde
 
 def typed_rows(entity: Entity, raw: DataFrame) -> DataFrame:
     """Every raw row with its cleaned and typed fields, ``loaded_at``, and the untouched row in the struct ``raw``."""
-    tested, others = _field_readers(entity)
-    return raw.select(F.struct("*").alias("raw")).select("raw", "raw.loaded_at", tested, *others)
+    generator, fields = _field_readers(entity)
+    # The struct is made after the generator. Made before it, it would keep Spark from skipping unused raw columns.
+    untouched = F.expr(f"struct({', '.join(raw.columns)}) AS raw")
+    return raw.select("*", generator).select(untouched, "loaded_at", *fields)
 
 
 def accepted_rows(entity: Entity, raw: DataFrame) -> DataFrame:
@@ -78,7 +80,8 @@ def _first_fault(entity: Entity) -> Column:
 def _field_readers(entity: Entity) -> tuple[Column, list[Column]]:
     # Spark copies a column's expression into every filter that mentions it, which would parse a coordinate five
     # times. Filters do not move below a generator, so the fields that they test come out of one.
-    readers = {field: field.kind.read(F.col(f"raw.{field.source}")).alias(field.name) for field in entity.raw_fields}
+    readers = {field: field.kind.read(F.col(field.source)) for field in entity.raw_fields}
     tested = [field for field in readers if field in entity.key or field.name in _TESTED_ATTRIBUTES]
-    generator = F.inline(F.array(F.struct(*(readers[field] for field in tested))))
-    return generator, [reader for field, reader in readers.items() if field not in tested]
+    generator = F.inline(F.array(F.struct(*(readers[field].alias(f"typed_{field.name}") for field in tested))))
+    readers |= {field: F.col(f"typed_{field.name}") for field in tested}
+    return generator, [reader.alias(field.name) for field, reader in readers.items()]

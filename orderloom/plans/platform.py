@@ -1,6 +1,6 @@
 """The whole platform in one folder: CSV drops in, raw and staging tables on disk, the star schema out."""
 
-from collections.abc import Iterable
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime
 
@@ -27,7 +27,7 @@ class PlatformReport:
 
 def run_platform(
     spark: SparkSession,
-    drops: Iterable[Drop],
+    drops: Sequence[Drop],
     root: str,
     as_of: datetime,
     enforce_widths: bool = True,

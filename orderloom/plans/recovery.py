@@ -14,7 +14,7 @@ from orderloom.plans.batch import create_staging_tables, pending_dates, run_batc
 from orderloom.plans.entities import ENTITIES
 from orderloom.sources.bookmark import Bookmark
 from orderloom.sources.headers import OK
-from orderloom.sources.loader import Drop, check_drop, load_drops
+from orderloom.sources.loader import Drop, check_drops, load_drops
 from orderloom.sources.raw import RawTables
 from orderloom.sources.zone import Snapshot, Zone
 from orderloom.tables import literal_rows, union_all
@@ -56,8 +56,9 @@ class CrashAfterCommitZone(Zone):
 
 def loader_drill(spark: SparkSession, drops: Sequence[Drop], root: str) -> DataFrame:
     """Break off the last valid drop (phase FAILED), offer all drops again (RESUMED), and count the raw tables."""
-    is_valid = [all(file.status == OK for file in check_drop(spark, drop)) for drop in drops]
-    last_valid = max((index for index, valid in enumerate(is_valid) if valid), default=0)
+    checked = check_drops(spark, drops)
+    valid = [index for index, drop in enumerate(drops) if all(file.status == OK for file in checked[drop.folder])]
+    last_valid = max(valid, default=0)
 
     load_drops(Zone(spark, root), drops[:last_valid])
     with _expected_outage():

@@ -13,12 +13,12 @@ from pyspark.sql import functions as F
 
 from orderloom.functions.text import clean_id
 from orderloom.operators.joins import lookup
-from orderloom.operators.upsert import pair_by_key
+from orderloom.operators.upsert import accumulate, pair_by_key
 from orderloom.plans.entities import CUSTOMERS, GEOLOCATION, ORDER_ITEMS, ORDERS, PRODUCTS, SELLERS
 from orderloom.plans.gates import accepted_rows
 from orderloom.plans.lines import PARTIES, addresses, catalog
 from orderloom.plans.orders import DEFAULT_AS_OF
-from orderloom.plans.staging import ADD_POINT_SUMS, centroids, point_sums, stage_all
+from orderloom.plans.staging import COORDINATE_SUMS, StagedOnTheFly, centroids, coordinate_sums
 from orderloom.plans.star import FACT_COLUMNS, linked_lines, with_keys_and_distance
 from orderloom.sources.bookmark import Bookmark
 from orderloom.sources.raw import RawTables
@@ -48,7 +48,7 @@ def refresh_fact(zone: Zone, raw: RawTables, through: date, as_of: datetime = DE
         if is_stored:
             lines = _refreshed_lines(transaction[FACT], news, bookmark.read_rows(), as_of)
         else:
-            lines = linked_lines(stage_all(news), as_of).withColumn("change_type", F.lit("INSERTED"))
+            lines = linked_lines(StagedOnTheFly(news), as_of).withColumn("change_type", F.lit("INSERTED"))
         transaction.overwrite(FACT, with_keys_and_distance(lines, _blended_centroids(transaction, news)))
 
 
@@ -58,8 +58,8 @@ def fact_with_changes(snapshot: Snapshot) -> DataFrame:
 
 
 def _blended_centroids(transaction: Transaction, news: Tables) -> DataFrame:
-    sums = point_sums(accepted_rows(GEOLOCATION, news[GEOLOCATION.raw_table]))
-    transaction.merge(POINT_SUMS, sums, GEOLOCATION.key_names, ADD_POINT_SUMS)
+    sums = coordinate_sums(accepted_rows(GEOLOCATION, news[GEOLOCATION.raw_table]))
+    transaction.merge(POINT_SUMS, sums, GEOLOCATION.key_names, accumulate(COORDINATE_SUMS))
     return centroids(transaction[POINT_SUMS])
 
 
@@ -71,10 +71,10 @@ def _refreshed_lines(stored: DataFrame, news: Tables, history: Tables, as_of: da
     buyers = _id_hashes(needed[ORDERS.raw_table], "customer_id")
     needed[CUSTOMERS.raw_table] = _filter_ids(history[CUSTOMERS.raw_table], "customer_id", buyers, "left_semi")
 
-    rebuilt = linked_lines(stage_all(ChainMap(needed, history)), as_of)
+    rebuilt = linked_lines(StagedOnTheFly(ChainMap(needed, history)), as_of)
     before, settled = (_filter_ids(stored, "order_id", resent, how) for how in ("left_semi", "left_anti"))
     compared = _compared(before, rebuilt)
-    return compared.unionByName(_relinked(settled, stage_all(news)).select(*compared.columns))
+    return compared.unionByName(_relinked(settled, StagedOnTheFly(news)).select(*compared.columns))
 
 
 def _compared(before: DataFrame, rebuilt: DataFrame) -> DataFrame:

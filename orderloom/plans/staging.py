@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from orderloom.functions.parsing import MONEY_TYPE
 from orderloom.functions.text import clean_label, clean_name
 from orderloom.operators.joins import lookup
-from orderloom.operators.upsert import accumulate, combine
 from orderloom.operators.versions import winning_versions
 from orderloom.plans.entities import ENGLISH_CATEGORY, ENTITIES, GEOLOCATION, ORDER_ITEMS, ORDERS, PRODUCTS, Entity
 from orderloom.plans.gates import accepted_rows
@@ -17,21 +16,33 @@ from orderloom.tables import LazyTables, Tables
 
 STAGING_ZONE = "staging"
 UNASSIGNED = "UNASSIGNED"
+COORDINATE_SUMS = ("latitude_sum", "longitude_sum", "point_count")
 
-# The update rule that blends the point sums of a batch with those of all earlier ones.
-ADD_POINT_SUMS = accumulate(["latitude_sum", "longitude_sum", "point_count"]) | combine("greatest", ["city", "state"])
+
+class StagedOnTheFly(LazyTables):
+    """The eight staging tables that result from taking the ``raw`` tables as one batch, computed when read."""
+
+    def __init__(self, raw: Tables):
+        entities = {entity.table: entity for entity in ENTITIES}
+        super().__init__(entities, lambda table: reduce_batch(entities[table], raw))
+        self.raw = raw
 
 
 def open_staged(spark: SparkSession, data_dir: str) -> Tables:
-    """The staging tables of a platform folder; where none were written, :func:`stage_all` of its raw tables."""
+    """The staging tables of a platform folder; where none were written, its raw tables staged on the fly."""
     snapshot = Zone(spark, f"{data_dir}/{STAGING_ZONE}").snapshot()
-    return snapshot if snapshot.version else stage_all(open_raw(spark, data_dir))
+    return snapshot if snapshot.version else StagedOnTheFly(open_raw(spark, data_dir))
+
 
+def places(staged: Tables) -> DataFrame:
+    """Each staged zip prefix with its centroid.
 
-def stage_all(raw: Tables) -> Tables:
-    """The eight staging tables that result from taking the raw tables as one batch, computed when read."""
-    entities = {entity.table: entity for entity in ENTITIES}
-    return LazyTables(entities, lambda table: reduce_batch(entities[table], raw))
+    On the fly, this is not a selection from the staging table: that groups by city and state first, so Spark would
+    read them although they are not asked for.
+    """
+    if isinstance(staged, StagedOnTheFly):
+        return centroids(coordinate_sums(accepted_rows(GEOLOCATION, staged.raw[GEOLOCATION.raw_table])))
+    return staged[GEOLOCATION.table].select("zip_code_prefix", "latitude", "longitude")
 
 
 def reduce_batch(entity: Entity, batch: Tables) -> DataFrame:
@@ -45,7 +56,7 @@ def reduce_rows(entity: Entity, typed: DataFrame, batch: Tables, **tallies: Colu
     ``tallies`` are further results per key, each the sum or maximum of the column of its own name.
     """
     if entity is GEOLOCATION:
-        return centroids(point_sums(typed, **tallies), *tallies)
+        return centroids(named_coordinate_sums(typed, **tallies), "city", "state", *tallies)
     if entity is PRODUCTS:
         typed = _with_english_category(typed, category_lookup(batch[TRANSLATIONS]))
     versions = with_staged_values(entity, typed)
@@ -71,31 +82,35 @@ def category_lookup(translations: DataFrame) -> DataFrame:
     )
 
 
-def point_sums(points: DataFrame, **tallies: Column) -> DataFrame:
-    """Per zip prefix of the typed points, their count and coordinate sums, and their greatest city and state.
-
-    The points are first summed per raw spelling. That keeps the large step a hash aggregate over numbers, and
-    cleans each spelling once instead of once per point. ``tallies`` are as in :func:`reduce_rows`.
-    """
-    carried = [tally.alias(name) for name, tally in tallies.items()]
-    spellings = points.groupBy("zip_code_prefix", "raw.geolocation_city", "raw.geolocation_state").agg(
+def coordinate_sums(points: DataFrame, *by: str, **tallies: Column) -> DataFrame:
+    """The :data:`COORDINATE_SUMS` of typed points, per zip prefix and the columns ``by``."""
+    return points.groupBy("zip_code_prefix", *by).agg(
         F.sum("latitude").alias("latitude_sum"),
         F.sum("longitude").alias("longitude_sum"),
         F.count("*").alias("point_count"),
-        *carried,
+        *(tally.alias(name) for name, tally in tallies.items()),
     )
+
+
+def named_coordinate_sums(points: DataFrame, **tallies: Column) -> DataFrame:
+    """Per zip prefix, the :func:`coordinate_sums` and the greatest cleaned city and state.
+
+    The points are first summed per raw spelling. That keeps the large step a hash aggregate over numbers, and
+    cleans each spelling once instead of once per point.
+    """
+    spellings = coordinate_sums(points, "raw.geolocation_city", "raw.geolocation_state", **tallies)
     return spellings.groupBy("zip_code_prefix").agg(
-        *(F.sum(name).alias(name) for name in ("latitude_sum", "longitude_sum", "point_count")),
+        *(F.sum(name).alias(name) for name in COORDINATE_SUMS),
         F.max(clean_name(F.col("geolocation_city"))).alias("city"),
         F.max(clean_label(F.col("geolocation_state"))).alias("state"),
-        *carried,
+        *(tally.alias(name) for name, tally in tallies.items()),
     )
 
 
 def centroids(sums: DataFrame, *more_columns: str) -> DataFrame:
-    """The mean position, city and state of each zip prefix of :func:`point_sums`."""
+    """The mean position of each zip prefix of :func:`coordinate_sums`."""
     means = [f"{axis}_sum / point_count AS {axis}" for axis in ("latitude", "longitude")]
-    return sums.selectExpr("zip_code_prefix", *means, "city", "state", *more_columns)
+    return sums.selectExpr("zip_code_prefix", *means, *more_columns)
 
 
 def _with_english_category(products: DataFrame, categories: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from orderloom.functions.keys import UNKNOWN, date_key, surrogate_key
 from orderloom.operators.joins import lookup
 from orderloom.plans.lines import PARTIES, catalog, order_lines, with_places
 from orderloom.plans.orders import APPROVED, DEFAULT_AS_OF, DELIVERED, HANDED_OVER, PROMISED, PURCHASED
-from orderloom.plans.staging import UNASSIGNED
+from orderloom.plans.staging import UNASSIGNED, places
 from orderloom.tables import LazyTables, Tables
 
 CALENDAR_START = date(2016, 1, 1)
@@ -48,8 +48,8 @@ def star_schema(spark: SparkSession, staged: Tables, as_of: datetime = DEFAULT_A
 
 def dim_geography(staged: Tables) -> DataFrame:
     """One row per zip prefix, and a fallback member at (0, 0) for places that are not known."""
-    places = staged["geolocation_stg"].select("zip_code_prefix", "latitude", "longitude", "city", "state")
-    known = places.where(F.col("zip_code_prefix") != UNKNOWN)
+    prefixes = staged["geolocation_stg"].select("zip_code_prefix", "latitude", "longitude", "city", "state")
+    known = prefixes.where(F.col("zip_code_prefix") != UNKNOWN)
     members = _with_member(known, UNKNOWN, 0.0, 0.0, UNKNOWN, UNKNOWN)
     return members.select(surrogate_key("zip_code_prefix").alias("geography_key"), "*")
 
@@ -100,7 +100,7 @@ def fact_order_items(staged: Tables, as_of: datetime = DEFAULT_AS_OF) -> DataFra
 
     A customer, seller or product that is not staged gives the placeholder key; no dimension adds or drops a row.
     """
-    return with_keys_and_distance(linked_lines(staged, as_of), staged["geolocation_stg"]).selectExpr(*FACT_COLUMNS)
+    return with_keys_and_distance(linked_lines(staged, as_of), places(staged)).selectExpr(*FACT_COLUMNS)
 
 
 def fact_payments(staged: Tables) -> DataFrame:
@@ -141,12 +141,12 @@ def with_keys_and_distance(lines: DataFrame, centroids: DataFrame) -> DataFrame:
         **{f"{party}_key": surrogate_key(F.when(F.col(f"has_{party}"), F.col(f"{party}_id"))) for party in PARTIES},
         "avg_distance_km": F.when(travels, haversine_km(*ends)).otherwise(0.0),
     }
-    places = centroids.where(F.col("zip_code_prefix") != UNKNOWN)
-    return with_places(lines, places).withColumns(columns).drop("customer_place", "seller_place")
+    known = centroids.where(F.col("zip_code_prefix") != UNKNOWN)
+    return with_places(lines, known).withColumns(columns).drop("customer_place", "seller_place")
 
 
 def _with_geography_key(parties: DataFrame, staged: Tables) -> DataFrame:
-    prefixes = staged["geolocation_stg"].selectExpr("zip_code_prefix", "zip_code_prefix AS known_prefix")
+    prefixes = places(staged).selectExpr("zip_code_prefix", "zip_code_prefix AS known_prefix")
     return lookup(parties, prefixes, "zip_code_prefix").withColumn("geography_key", surrogate_key("known_prefix"))
 
 

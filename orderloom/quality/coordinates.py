@@ -7,6 +7,7 @@ from orderloom.functions.geo import haversine_km
 from orderloom.operators.joins import lookup
 from orderloom.plans.entities import GEOLOCATION
 from orderloom.plans.gates import accepted_rows
+from orderloom.plans.staging import coordinate_sums
 from orderloom.sources.scratch import materialize
 
 # Offsets below the first are rounding noise; points beyond the second are strays.
@@ -23,10 +24,9 @@ def coordinate_drift(geolocation_raw: DataFrame) -> DataFrame:
     points instead of shuffling the log.
     """
     points = accepted_rows(GEOLOCATION, geolocation_raw)
-    means = [F.expr(f"sum({axis}) / sum(points) AS {axis}") for axis in ("latitude", "longitude")]
+    means = [F.expr(f"sum({axis}_sum) / sum(point_count) AS {axis}") for axis in ("latitude", "longitude")]
     centroids = (
-        points.groupBy("zip_code_prefix", "state")
-        .agg(F.sum("latitude").alias("latitude"), F.sum("longitude").alias("longitude"), F.count("*").alias("points"))
+        coordinate_sums(points, "state")
         .groupBy("zip_code_prefix")
         .agg(F.struct(*means).alias("centre"), F.count("state").alias("state_count"))
     )

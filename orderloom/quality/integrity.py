@@ -1,9 +1,10 @@
 """Keys that lead nowhere."""
 
+from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.functions.keys import UNKNOWN_DATE_KEY, UNKNOWN_KEY
@@ -73,35 +74,39 @@ def _check_keys(tables: Tables, keys: Sequence[ForeignKey]) -> DataFrame:
     """Per foreign key: all rows of its table, those with a placeholder, and those whose value has no parent.
 
     There is no join. The values of all keys and of all parents meet in one aggregate, which every task starts
-    before the shuffle, so a hot value travels as one row per task. Keys and parents travel as small numbers.
+    before the shuffle, so a hot value travels as one row per task.
     """
-    parents = sorted({(key.parent, key.parent_column) for key in keys})
+    uses = [F.count_if(F.col("key") == number).alias(f"uses_{number}") for number in range(len(keys))]
+    values = _tagged_values(tables, keys).groupBy("parent", "value").agg(F.bool_or("is_parent").alias("found"), *uses)
+    is_placeholder = F.col("value").isin(UNKNOWN_KEY, str(UNKNOWN_DATE_KEY))
 
-    def values(table: str) -> DataFrame:
-        used = [
-            f"{parents.index((key.parent, key.parent_column))}, string({key.column}), {number}"
-            for number, key in enumerate(keys)
-            if key.table == table
-        ]
-        offered = [f"{number}, string({column}), -1" for number, (name, column) in enumerate(parents) if name == table]
-        cells = used + offered
-        return tables[table].selectExpr(f"stack({len(cells)}, {', '.join(cells)}) AS (parent, value, key)")
-
-    def total(number: int, condition: str) -> str:
-        return f"coalesce(sum(uses_{number}) FILTER (WHERE {condition}), 0)"
-
-    is_placeholder = f"value IN ('{UNKNOWN_KEY}', '{UNKNOWN_DATE_KEY}')"
-    lines = ", ".join(
-        f"struct('{key.table}' AS table_name, '{key.column}' AS key_column, '{key.parent}' AS parent, "
-        f"{total(number, 'true')} AS all_rows, {total(number, is_placeholder)} AS placeholder_rows, "
-        f"{total(number, 'NOT has_parent')} AS unmatched_rows)"
-        for number, key in enumerate(keys)
-    )
-    uses = [F.expr(f"count_if(key = {number}) AS uses_{number}") for number in range(len(keys))]
-    return (
-        union_all(map(values, sorted({name for key in keys for name in (key.table, key.parent)})))
-        .groupBy("parent", "value")
-        .agg(F.expr("bool_or(key = -1) AS has_parent"), *uses)
-        .selectExpr(f"array({lines}) AS lines")
-        .select(F.inline("lines"))
+    def line(number: int, key: ForeignKey) -> Column:
+        def rows_where(condition: Column) -> Column:
+            return F.coalesce(F.sum(F.when(condition, F.col(f"uses_{number}"))), F.lit(0))
+
+        return F.struct(
+            F.lit(key.table).alias("table_name"),
+            F.lit(key.column).alias("key_column"),
+            F.lit(key.parent).alias("parent"),
+            rows_where(F.lit(True)).alias("all_rows"),
+            rows_where(is_placeholder).alias("placeholder_rows"),
+            rows_where(~F.col("found")).alias("unmatched_rows"),
+        )
+
+    lines = F.array(*(line(number, key) for number, key in enumerate(keys)))
+    return values.agg(lines.alias("lines")).select(F.inline("lines"))
+
+
+def _tagged_values(tables: Tables, keys: Sequence[ForeignKey]) -> DataFrame:
+    """Every ``value`` of a foreign ``key`` or of a ``parent`` column, both given by number. Each table is read once."""
+    parents = sorted({(key.parent, key.parent_column) for key in keys})
+    cells = defaultdict(list)
+    for number, (table, column) in enumerate(parents):
+        cells[table].append(f"{number}, true, -1, string({column})")
+    for number, key in enumerate(keys):
+        parent = parents.index((key.parent, key.parent_column))
+        cells[key.table].append(f"{parent}, false, {number}, string({key.column})")
+    return union_all(
+        tables[table].selectExpr(f"stack({len(rows)}, {', '.join(rows)}) AS (parent, is_parent, key, value)")
+        for table, rows in cells.items()
     )

@@ -2,6 +2,7 @@
 
 from collections import defaultdict
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from datetime import datetime
 from functools import cache
@@ -14,7 +15,7 @@ from orderloom.sources.csv_records import DIALECT, read_records
 from orderloom.sources.filesystem import Entry, FileSystem
 from orderloom.sources.headers import judge_headers
 from orderloom.sources.schemas import RAW_TABLES, RawTable
-from orderloom.tables import Tables, in_parallel, literal_rows, union_all
+from orderloom.tables import MAX_THREADS, Tables, in_parallel, literal_rows, union_all
 
 # The spellings of a missing value that pandas recognises by default; the source system uses them freely.
 NULL_TOKENS = (
@@ -63,12 +64,13 @@ def check_files(spark: SparkSession, files: Sequence[tuple[RawTable, Entry]]) ->
     """Check the first line of each file against the contract of its table. No record is read."""
     if not files:
         return []
-    storage = FileSystem(spark, files[0][1].path)
+    storages = {folder: FileSystem(spark, folder) for folder in {entry.folder for _, entry in files}}
 
-    def first_line(path: str) -> str:
-        return storage.read_first_line(path).decode(errors="replace")
+    def first_line(entry: Entry) -> str:
+        return storages[entry.folder].read_first_line(entry.path).decode(errors="replace")
 
-    lines = in_parallel(spark, first_line, [entry.path for _, entry in files])
+    with ThreadPoolExecutor(MAX_THREADS) as pool:
+        lines = list(pool.map(first_line, [entry for _, entry in files]))
     headers = [
         (entry.path, table.file_name, line.removesuffix("\r"), line.endswith("\r"))
         for (table, entry), line in zip(files, lines, strict=True)

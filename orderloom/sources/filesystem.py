@@ -21,6 +21,10 @@ class Entry:
     def name(self) -> str:
         return self.path.rsplit("/", 1)[-1]
 
+    @property
+    def folder(self) -> str:
+        return self.path.rsplit("/", 1)[0]
+
 
 class FileSystem:
     """The Hadoop file system that holds ``location``."""

@@ -1,7 +1,7 @@
 """The loader: check a drop of CSV files against the schema contract and append it whole to the raw tables."""
 
 import logging
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass, field
 from datetime import datetime
 
@@ -58,21 +58,26 @@ def load_drop(zone: Zone, drop: Drop) -> LoadReport:
 
     A drop that breaks the contract is reported and leaves no row; any other failure is raised after rolling back.
     """
-    create_raw_tables(zone)
-    if drop.name in zone.snapshot().progress["loads"]:
-        report = LoadReport(drop.name, ALREADY_LOADED)
-    else:
-        files = check_drop(zone.spark, drop)
-        refused = [file for file in files if file.status != OK]
-        report = LoadReport(drop.name, REJECTED, refused=refused) if refused else _append(zone, drop, files)
-    log.log(logging.WARNING if report.refused else logging.INFO, "%s", report)
-    return report
+    return load_drops(zone, [drop])[0]
 
 
-def load_drops(zone: Zone, drops: Iterable[Drop]) -> list[LoadReport]:
+def load_drops(zone: Zone, drops: Sequence[Drop]) -> list[LoadReport]:
     """Offer drops in order. Offering the same ones again, as after a failure, loads only what is still missing."""
     create_raw_tables(zone)
-    return [load_drop(zone, drop) for drop in drops]
+    loaded = set(zone.snapshot().progress["loads"])
+    checked = check_drops(zone.spark, [drop for drop in drops if drop.name not in loaded])
+    reports = []
+    for drop in drops:
+        if drop.name in loaded:
+            report = LoadReport(drop.name, ALREADY_LOADED)
+        elif refused := [file for file in checked[drop.folder] if file.status != OK]:
+            report = LoadReport(drop.name, REJECTED, refused=refused)
+        else:
+            report = _append(zone, drop, checked[drop.folder])
+            loaded.add(drop.name)
+        log.log(logging.WARNING if report.refused else logging.INFO, "%s", report)
+        reports.append(report)
+    return reports
 
 
 def create_raw_tables(zone: Zone) -> None:
@@ -84,30 +89,38 @@ def create_raw_tables(zone: Zone) -> None:
                 transaction.create_if_missing(table.name, table.schema.add("load_id", LongType()))
 
 
-def read_delivered(spark: SparkSession, drops: Iterable[Drop], table_name: str) -> DataFrame:
+def read_delivered(spark: SparkSession, drops: Sequence[Drop], table_name: str) -> DataFrame:
     """One table's rows in all files that pass the contract, whatever the rest of their drops. Nothing is loaded."""
     table, now = RAW_TABLES[table_name], utc_now()
-    deliveries = [literal_rows(spark, [], table.schema)]
-    for drop in drops:
-        files = check_drop(spark, drop, [table])
-        if all(file.status == OK for file in files):
-            deliveries.append(read_csv(spark, files, drop.arrived_at.get(table.file_name, now)))
-    return union_all(deliveries)
-
-
-def check_drop(spark: SparkSession, drop: Drop, tables: Iterable[RawTable] = RAW_TABLES.values()) -> list[CheckedFile]:
-    """The verdict on the presence, size and header of every file that a drop owes. Other files are ignored."""
-    storage = FileSystem(spark, drop.folder)
-    delivered = {entry.name: entry for entry in storage.children(drop.folder)}
-    present, absent = [], []
-    for table in tables:
-        if (entry := delivered.get(table.file_name)) is None:
-            absent.append(CheckedFile(table, f"{drop.folder}/{table.file_name}", 0, MISSING))
-        elif parts := (storage.children(entry.path) if entry.is_folder else [entry]):
-            present += [(table, part) for part in parts]
-        else:
-            absent.append(CheckedFile(table, entry.path, 0, EMPTY))
-    return absent + check_files(spark, present)
+    checked = check_drops(spark, drops, [table])
+    deliveries = [
+        read_csv(spark, checked[drop.folder], drop.arrived_at.get(table.file_name, now))
+        for drop in drops
+        if all(file.status == OK for file in checked[drop.folder])
+    ]
+    return union_all([literal_rows(spark, [], table.schema), *deliveries])
+
+
+def check_drops(
+    spark: SparkSession, drops: Sequence[Drop], tables: Collection[RawTable] = RAW_TABLES.values()
+) -> dict[str, list[CheckedFile]]:
+    """By folder, the verdict on the presence, size and header of every file that a drop owes. Others are ignored."""
+    verdicts = {drop.folder: [] for drop in drops}
+    owners, present = [], []
+    for folder, absent in verdicts.items():
+        storage = FileSystem(spark, folder)
+        delivered = {entry.name: entry for entry in storage.children(folder)}
+        for table in tables:
+            if (entry := delivered.get(table.file_name)) is None:
+                absent.append(CheckedFile(table, f"{folder}/{table.file_name}", 0, MISSING))
+            elif parts := (storage.children(entry.path) if entry.is_folder else [entry]):
+                present += [(table, part) for part in parts]
+                owners += [folder] * len(parts)
+            else:
+                absent.append(CheckedFile(table, entry.path, 0, EMPTY))
+    for folder, file in zip(owners, check_files(spark, present), strict=True):
+        verdicts[folder].append(file)
+    return verdicts
 
 
 def _append(zone: Zone, drop: Drop, files: Sequence[CheckedFile]) -> LoadReport:

@@ -35,8 +35,8 @@ def customers(spark: SparkSession, source: str) -> StreamJob:
 
 
 def zip_centroids(spark: SparkSession, source: str) -> StreamJob:
-    """Blend new points into the running sums behind each zip prefix's centroid."""
-    return state.zip_sums(_arriving(spark, source, "geolocation_raw"))
+    """Blend new points into each zip prefix's centroid, without reading earlier ones again."""
+    return state.blended_centroids(_arriving(spark, source, "geolocation_raw"))
 
 
 def orphan_products(spark: SparkSession, source: str) -> StreamJob:

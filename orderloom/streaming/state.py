@@ -18,13 +18,13 @@ from orderloom.operators.upsert import accumulate, combine
 from orderloom.operators.versions import version_rank, winning_versions
 from orderloom.plans.entities import GEOLOCATION, ORDER_ITEMS, Entity
 from orderloom.plans.gates import accepted_rows
-from orderloom.plans.staging import ADD_POINT_SUMS, centroids, point_sums, with_staged_values
+from orderloom.plans.staging import COORDINATE_SUMS, centroids, named_coordinate_sums, with_staged_values
 from orderloom.sources.scratch import ScratchTable
 from orderloom.sources.zone import Transaction
 from orderloom.streaming.increments import StreamJob, fold_into
 from orderloom.tables import Tables, in_parallel
 
-ZIP_SUMS = "zip_point_sums"
+ZIP_CENTROIDS = "zip_centroids"
 PRODUCT_SIGHTINGS = "product_sightings"
 SELLER_TOTALS = "seller_totals"
 
@@ -38,44 +38,52 @@ def latest_versions(entity: Entity, rows: DataFrame) -> StreamJob:
     return fold_into(entity.table, rows, partial(_candidates, entity), entity.key_names, _keep_winner(entity))
 
 
-def zip_sums(points: DataFrame) -> StreamJob:
-    """Add raw points to running sums per zip prefix, from which :func:`zip_centroids` follow."""
+def blended_centroids(points: DataFrame) -> StreamJob:
+    """Keep the centroid of all raw points seen so far for each zip prefix, beside the running sums behind it."""
+    axes = ("latitude", "longitude")
+    means = {axis: f"(old.{axis}_sum + new.{axis}_sum) / (old.point_count + new.point_count)" for axis in axes}
+    on_match = accumulate(COORDINATE_SUMS) | means | combine("greatest", ["city", "state"])
 
-    def sums(increment: DataFrame) -> DataFrame:
-        return point_sums(accepted_rows(GEOLOCATION, increment))
+    def reduce(increment: DataFrame) -> DataFrame:
+        sums = named_coordinate_sums(accepted_rows(GEOLOCATION, increment))
+        return centroids(sums, "city", "state", *COORDINATE_SUMS)
 
-    return fold_into(ZIP_SUMS, points, sums, GEOLOCATION.key_names, ADD_POINT_SUMS)
+    return fold_into(ZIP_CENTROIDS, points, reduce, GEOLOCATION.key_names, on_match)
 
 
 def zip_centroids(tables: Tables) -> DataFrame:
-    """The centroid of all points seen so far for each prefix."""
-    return centroids(tables[ZIP_SUMS], "point_count")
+    """The current centroids, without their sums."""
+    return tables[ZIP_CENTROIDS].drop("latitude_sum", "longitude_sum")
 
 
 def product_sightings(items: DataFrame, products: DataFrame) -> StreamJob:
-    """Note when each product id was first sold and first listed, as either of the two raw streams advances."""
+    """Note when each product id was first sold and first listed, as either of the two raw streams advances.
+
+    Its ``status`` tells whether it was listed ON_TIME (by the day of its first sale) or LATE, or is still MISSING.
+    """
     sold = items.selectExpr("product_id", "loaded_at AS sold_at")
     listed = products.selectExpr("product_id", "loaded_at AS listed_at")
-    on_match = accumulate(["item_rows"]) | combine("least", ["first_item_at", "first_product_at"])
-
-    def sightings(increment: DataFrame) -> DataFrame:
-        return increment.groupBy(clean_id(F.col("product_id")).alias("product_id")).agg(
-            F.count("sold_at").alias("item_rows"),
-            F.min("sold_at").alias("first_item_at"),
-            F.min("listed_at").alias("first_product_at"),
+    firsts = combine("least", ["first_item_at", "first_product_at"])
+    on_match = accumulate(["item_rows"]) | firsts | {"status": _listing_status(**firsts)}
+
+    def reduce(increment: DataFrame) -> DataFrame:
+        return (
+            increment.groupBy(clean_id(F.col("product_id")).alias("product_id"))
+            .agg(
+                F.count("sold_at").alias("item_rows"),
+                F.min("sold_at").alias("first_item_at"),
+                F.min("listed_at").alias("first_product_at"),
+            )
+            .withColumn("status", F.expr(_listing_status("first_item_at", "first_product_at")))
         )
 
     both = sold.unionByName(listed, allowMissingColumns=True).where("product_id IS NOT NULL")
-    return fold_into(PRODUCT_SIGHTINGS, both, sightings, ["product_id"], on_match)
+    return fold_into(PRODUCT_SIGHTINGS, both, reduce, ["product_id"], on_match)
 
 
 def orphan_products(tables: Tables) -> DataFrame:
-    """Each product sold so far: listed ON_TIME (by the day of its first sale), LATE, or still MISSING."""
-    status = F.expr(
-        "CASE WHEN first_product_at IS NULL THEN 'MISSING' "
-        "WHEN date(first_product_at) > date(first_item_at) THEN 'LATE' ELSE 'ON_TIME' END"
-    )
-    return tables[PRODUCT_SIGHTINGS].where("item_rows > 0").withColumn("status", status)
+    """The current status of each product that has been sold."""
+    return tables[PRODUCT_SIGHTINGS].where("item_rows > 0")
 
 
 def seller_totals(items: DataFrame) -> StreamJob:
@@ -106,6 +114,13 @@ def seller_revenue(tables: Tables) -> DataFrame:
     return tables[SELLER_TOTALS].where("item_count > 0")
 
 
+def _listing_status(first_item_at: str, first_product_at: str) -> str:
+    return (
+        f"CASE WHEN {first_product_at} IS NULL THEN 'MISSING' "
+        f"WHEN date({first_product_at}) > date({first_item_at}) THEN 'LATE' ELSE 'ON_TIME' END"
+    )
+
+
 def _candidates(entity: Entity, increment: DataFrame) -> DataFrame:
     versions = with_staged_values(entity, accepted_rows(entity, increment))
     values = [*entity.attribute_names, "loaded_at"]

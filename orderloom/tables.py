@@ -56,6 +56,7 @@ def in_parallel(spark: SparkSession, work: Callable[[Item], Result], items: Iter
 
     All calls have ended by the time the first error is raised, which lets the caller roll back safely.
     """
+    # Each call gets its own copy of the caller's job group and tags, so that cancelling the caller reaches it.
     with ThreadPoolExecutor(MAX_THREADS) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(work), item) for item in items]
     return [future.result() for future in futures]

@@ -84,3 +84,20 @@ def test_scans_skip_unused_columns_and_null_keys(spark):
         plan = final_plan(QUERIES["fact_reviews"](spark, sample_dir("sf0.001")))
     assert "review_comment_message" not in plan
     assert "PushedFilters: [IsNotNull(review_id), IsNotNull(order_id)]" in plan
+
+
+@pytest.mark.parametrize(
+    ("name", "unused_columns"),
+    [
+        ("fact_order_items", {"geolocation_city", "shipping_limit_date", "product_weight_g", "source_file"}),
+        ("dim_customer", {"geolocation_city", "geolocation_state", "source_file"}),
+        ("dq_gate_counts", {"review_comment_message", "geolocation_city", "order_status", "source_file"}),
+        ("load_drop_rates", {"review_comment_message", "customer_city", "price", "source_file"}),
+        ("revenue_reconciliation", {"order_status", "order_approved_at", "source_file"}),
+    ],
+)
+def test_columns_that_do_not_matter_are_not_read(spark, name, unused_columns):
+    with settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+        plan = final_plan(QUERIES[name](spark, sample_dir("sf0.001")))
+    read_columns = set(re.findall(r"(\w+):", "".join(re.findall(r"ReadSchema: struct(<.*>)", plan))))
+    assert read_columns and not read_columns & unused_columns

@@ -72,7 +72,8 @@ def test_streamed_versions_end_as_one_batch_would(spark, tmp_path, zone, scrambl
 
 def test_streamed_points_blend_into_the_overall_centroids(spark, tmp_path, zone, scrambled_dir):
     inbox = Inbox(spark, tmp_path, "geolocation_raw")
-    tables = drain_shuffled(state.zip_sums(inbox.stream), zone, inbox, read_rows(scrambled_dir, "geolocation_raw"))
+    job = state.blended_centroids(inbox.stream)
+    tables = drain_shuffled(job, zone, inbox, read_rows(scrambled_dir, "geolocation_raw"))
     assert_matches_sql(state.zip_centroids(tables).drop("point_count"), SQL["stage_geolocation"], scrambled_dir)
 
 
