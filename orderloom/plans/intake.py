@@ -35,14 +35,12 @@ class Intake:
     def __init__(self, entity: Entity, batch: Tables):
         self._entity = entity
         self._observation = Observation()
-        marks = {"rows_read": F.lit(1)} | {m.category: test.cast("int") for m, test in inbound_tests(entity).items()}
-        keys = {name: F.when(passes_gates(entity), F.col(name)) for name in entity.key_names}
-        sums = {name: F.sum(name) for name in marks}
+        marked = typed_rows(entity, batch[entity.raw_table]).withColumns(_marks(entity) | _gated_keys(entity))
         self.rows = (
-            reduce_rows(entity, typed_rows(entity, batch[entity.raw_table]).withColumns(marks | keys), batch, **sums)
-            .observe(self._observation, *(sums[name].alias(name) for name in sums), *_overlong_counts(entity))
+            reduce_rows(entity, marked, batch, **{name: F.sum(name) for name in _marks(entity)})
+            .observe(self._observation, *_totals(entity))
             .where(_is_staged(entity))
-            .drop(*sums)
+            .drop(*_marks(entity))
         )
 
     def counts(self) -> IntakeCounts:
@@ -57,10 +55,24 @@ class Intake:
 
 
 @cache
-def _overlong_counts(entity: Entity) -> list[Column]:
-    tests = {text.name: f"length({text.name}) > {text.kind.width}" for text in entity.text_fields}
-    tests["rows"] = " OR ".join(tests.values())
-    return [F.expr(f"count_if({_is_staged(entity)} AND ({test})) AS overlong_{name}") for name, test in tests.items()]
+def _marks(entity: Entity) -> dict[str, Column]:
+    """What a typed row adds to each count of raw rows."""
+    return {"rows_read": F.lit(1)} | {m.category: test.cast("int") for m, test in inbound_tests(entity).items()}
+
+
+@cache
+def _gated_keys(entity: Entity) -> dict[str, Column]:
+    return {name: F.when(passes_gates(entity), F.col(name)) for name in entity.key_names}
+
+
+@cache
+def _totals(entity: Entity) -> list[Column]:
+    """Aggregates over the reduced rows: the sums of the marks, and the staged rows with too long a text."""
+    too_long = {text.name: f"length({text.name}) > {text.kind.width}" for text in entity.text_fields}
+    too_long["rows"] = " OR ".join(too_long.values())
+    sums = [f"sum({name}) AS {name}" for name in _marks(entity)]
+    overlong = [f"count_if({_is_staged(entity)} AND ({test})) AS overlong_{name}" for name, test in too_long.items()]
+    return [F.expr(total) for total in sums + overlong]
 
 
 def _is_staged(entity: Entity) -> str:

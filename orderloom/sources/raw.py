@@ -9,7 +9,7 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from orderloom.functions.times import date_literal, day_of, timestamp_literal
+from orderloom.functions.times import day_of
 from orderloom.sources.schemas import RAW_TABLES, TRANSLATIONS
 from orderloom.sources.scratch import scratch_folder
 from orderloom.sources.zone import Snapshot, Zone
@@ -125,8 +125,8 @@ class ParquetRawTables(RawTables):
         return {table: [ReadPosition(1, day.loaded_at) for day in self._days[table]] for table in tables}
 
     def loaded_between(self, table: str, first_day: date, last_day: date) -> DataFrame:
-        period = date_literal(first_day), date_literal(last_day)
-        rows = self[table].where(day_of("loaded_at").between(*period))
+        in_period = f"BETWEEN DATE '{first_day}' AND DATE '{last_day}'"
+        rows = self[table].where(f"date(loaded_at) {in_period}")
         if first_day == date.min:
             return rows
 
@@ -134,18 +134,18 @@ class ParquetRawTables(RawTables):
         days = [day for day in self._days[table] if first_day <= day.loaded_at.date() <= last_day]
         if not days:
             return rows.where(F.lit(False))
-        files = min(day.oldest for day in days), max(day.newest for day in days)
-        self._scans[table, files] += 1
-        if self._scans[table, files] > MAX_RESCANS:
-            return self._copies[table].where(F.col("load_date").between(*period)).drop("load_date")
-        return rows.where(F.expr(_WRITTEN_AT).between(*files))
+        oldest, newest = min(day.oldest for day in days), max(day.newest for day in days)
+        self._scans[table, oldest, newest] += 1
+        if self._scans[table, oldest, newest] > MAX_RESCANS:
+            return self._copies[table].where(f"load_date {in_period}").drop("load_date")
+        return rows.where(f"{_WRITTEN_AT} >= {oldest} AND {_WRITTEN_AT} <= {newest}")
 
     def unread(self, table: str, position: ReadPosition, through: date) -> DataFrame:
         if position == ReadPosition():
             return self.loaded_between(table, date.min, through)
         unread_days = [end.day for end in self.load_ends([table])[table] if not position.has_seen(end)]
         rows = self.loaded_between(table, min(unread_days, default=date.max), through)
-        return rows.where(F.col("loaded_at") > timestamp_literal(position.loaded_at))
+        return rows.where(f"loaded_at > TIMESTAMP_NTZ '{position.loaded_at}'")
 
     def _find_days(self, tables: Collection[str]) -> None:
         if not (unknown := [table for table in tables if table not in self._days]):
