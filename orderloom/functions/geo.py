@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 # The mean radius of the Earth.
 EARTH_RADIUS_KM = 6371.009
+NEGLIGIBLE_KM = 0.001
 
 
 def haversine_km(origin: Column, destination: Column) -> Column:
@@ -16,6 +17,12 @@ def haversine_km(origin: Column, destination: Column) -> Column:
     return 2 * EARTH_RADIUS_KM * F.atan2(F.sqrt(share), F.sqrt(F.abs(1 - share)))
 
 
+def offset_km(origin: Column, destination: Column) -> Column:
+    """The distance from a mean position. Below :data:`NEGLIGIBLE_KM` it is only noise of the summing, and 0."""
+    km = haversine_km(origin, destination)
+    return (km >= NEGLIGIBLE_KM).cast("int") * km
+
+
 def _haversine(angle: Column) -> Column:
     half_chord = F.sin(angle / 2)
     return half_chord * half_chord

@@ -43,6 +43,11 @@ def repair_encoding(text: Column) -> Column:
     return F.coalesce(F.try_validate_utf8(F.encode(latin_1, "ISO-8859-1").cast("string")), text)
 
 
+def commonest(text: str, count: str) -> Column:
+    """Aggregate over counted texts: the non-null one with the greatest count; among equals, the smallest."""
+    return F.expr(f"min(struct(-{count}, {text})) FILTER (WHERE {text} IS NOT NULL)")[text]
+
+
 @cache
 def _base_letters() -> tuple[str, str]:
     """Every character whose canonical decomposition holds an ASCII letter, and those letters."""

@@ -1,3 +1,4 @@
+-- Each buyer's orders in sequence, with the time and state of the first.
 SELECT *, row_number() OVER history AS number, first(purchased_at) OVER history AS first_at,
        coalesce(first(customer_state) OVER history, 'UNKNOWN') AS first_state
 FROM order_summary

@@ -1,14 +1,21 @@
-"""Better master data than staging's simple rules give: whole persons, and centres that strays cannot move."""
+"""Better master data than staging's simple rules give: whole persons, past addresses, and sounder places."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from orderloom.functions.times import day_of
 from orderloom.operators.components import connected_components
 from orderloom.operators.geometric_median import geometric_medians
 from orderloom.operators.joins import lookup
-from orderloom.plans.entities import CUSTOMERS, GEOLOCATION
+from orderloom.operators.versions import winning_versions
+from orderloom.plans.entities import CUSTOMERS, GEOLOCATION, SELLERS
 from orderloom.plans.gates import accepted_rows
+from orderloom.plans.staging import places
 from orderloom.sources.scratch import materialize
+from orderloom.tables import Tables, union_all
+
+# Zip prefixes have this many digits, and the more leading digits two of them share, the closer they lie.
+ZIP_DIGITS = 5
 
 
 def buyer_identity_groups(customer_raw: DataFrame) -> DataFrame:
@@ -49,3 +56,55 @@ def zip_robust_centres(geolocation_raw: DataFrame) -> DataFrame:
     return geometric_medians(points).selectExpr(
         "key AS zip_code_prefix", "point_count", "y AS latitude", "x AS longitude", "mean_distance AS mean_offset_deg"
     )
+
+
+def zip_fallback_places(staged: Tables) -> DataFrame:
+    """An estimated place for each zip prefix of a customer or seller that has no centroid.
+
+    It is the mean of the centroids that share the most leading digits with the prefix, and null if none shares even
+    one. The fact measures such addresses from (0, 0), thousands of kilometres off.
+    """
+    known = materialize(places(staged), "places")
+    addresses = union_all(staged[table].select("zip_code_prefix") for table in (CUSTOMERS.table, SELLERS.table))
+    unplaced = (
+        addresses.dropna()
+        .groupBy("zip_code_prefix")
+        .agg(F.count("*").alias("address_count"))
+        .join(known, "zip_code_prefix", "left_anti")
+    )
+    areas = (
+        _with_areas(known.where(F.col("zip_code_prefix").rlike(rf"^\d{{{ZIP_DIGITS}}}\z")))
+        .groupBy("area")
+        .agg(F.count("*").alias("neighbours"), *(F.avg(axis).alias(axis) for axis in ("latitude", "longitude")))
+        .selectExpr("area", "struct(length(area) AS shared_digits, neighbours, latitude, longitude) AS estimate")
+    )
+    return (
+        lookup(_with_areas(unplaced), areas, "area")
+        .groupBy("zip_code_prefix", "address_count")
+        .agg(F.max("estimate").alias("nearest"))
+        .select("zip_code_prefix", "address_count", "nearest.*")
+    )
+
+
+def seller_address_history(seller_raw: DataFrame) -> DataFrame:
+    """Every address that the staging table has held for a seller, from ``valid_from`` up to, but not on, ``valid_to``.
+
+    The daily merge overwrites addresses, so that old orders are measured from where a seller is now. The current
+    address has no ``valid_to``. The windows see at most one row per seller and load date.
+    """
+    address = F.struct(*SELLERS.attribute_names)
+    over_time = Window.partitionBy("seller_id").orderBy("valid_from")
+    versions = accepted_rows(SELLERS, seller_raw).withColumn("valid_from", day_of("loaded_at"))
+    return (
+        winning_versions(versions, ["seller_id", "valid_from"], SELLERS.newest_by, SELLERS.attribute_names)
+        .withColumn("is_unchanged", F.lag(address).over(over_time).eqNullSafe(address))
+        .where("NOT is_unchanged")
+        .withColumn("valid_to", F.lead("valid_from").over(over_time))
+        .select("seller_id", "valid_from", "valid_to", *SELLERS.attribute_names)
+    )
+
+
+def _with_areas(rows: DataFrame) -> DataFrame:
+    """Each row once for every ``area`` that its zip prefix lies in: its first digit, its first two, and so on."""
+    areas = [F.left("zip_code_prefix", F.lit(digits)) for digits in range(1, ZIP_DIGITS + 1)]
+    return rows.withColumn("area", F.explode(F.array(*areas)))

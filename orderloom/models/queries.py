@@ -53,3 +53,13 @@ def buyer_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 def zip_robust_centres(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find for each zip prefix a centre that stray coordinates cannot drag away."""
     return master_data.zip_robust_centres(open_raw(spark, data_dir)["geolocation_raw"])
+
+
+def zip_fallback_places(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimate a place for the zip prefixes of customers and sellers that have no coordinates."""
+    return master_data.zip_fallback_places(open_staged(spark, data_dir))
+
+
+def seller_address_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Recover the addresses that the daily merge has overwritten, each with the period in which it held."""
+    return master_data.seller_address_history(open_raw(spark, data_dir)["seller_raw"])

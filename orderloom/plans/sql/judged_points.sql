@@ -1,3 +1,4 @@
+-- Every point, cleaned, with the reason for dropping it, if there is one.
 WITH points AS (
     SELECT *, read_double(geolocation_lat) AS latitude, read_double(geolocation_lng) AS longitude,
            ['nan', 'inf', 'infinity', '-inf', '-infinity'] AS endless

@@ -1,11 +1,5 @@
-WITH versions AS (
-    SELECT clean_id(seller_id) AS seller_id, trim(seller_zip_code_prefix, ' ') AS zip_code_prefix,
-           clean_label(seller_city) AS city, clean_label(seller_state) AS state, loaded_at
-    FROM seller_raw
-    WHERE seller_id IS NOT NULL
-)
 SELECT DISTINCT ON (seller_id) * EXCLUDE (loaded_at),
        CAST(min(loaded_at) OVER (PARTITION BY seller_id) AS DATE) AS inserted_date,
        CAST(loaded_at AS DATE) AS processed_date
-FROM versions
+FROM seller_versions
 ORDER BY loaded_at DESC, zip_code_prefix DESC, city DESC, state DESC

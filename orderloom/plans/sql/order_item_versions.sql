@@ -1,3 +1,4 @@
+-- Every typed version of an order line that has a key.
 WITH typed AS (
     SELECT clean_id(order_id) AS order_id, read_int(order_item_id) AS order_item_id,
            clean_id(product_id) AS product_id, clean_id(seller_id) AS seller_id, read_money(price) AS price,

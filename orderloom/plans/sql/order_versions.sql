@@ -1,3 +1,4 @@
+-- Every typed version of an order that passes the gates.
 SELECT clean_id(order_id) AS order_id, clean_id(customer_id) AS customer_id, clean_label(order_status) AS order_status,
        bought AS order_purchase_timestamp,
        read_time(order_approved_at) AS order_approved_at,

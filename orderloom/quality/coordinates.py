@@ -3,15 +3,15 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderloom.functions.geo import haversine_km
+from orderloom.functions.geo import offset_km
+from orderloom.functions.text import commonest
 from orderloom.operators.joins import lookup
 from orderloom.plans.entities import GEOLOCATION
 from orderloom.plans.gates import accepted_rows
 from orderloom.plans.staging import coordinate_sums
 from orderloom.sources.scratch import materialize
 
-# Offsets below the first are rounding noise; points beyond the second are strays.
-NEGLIGIBLE_KM = 0.001
+# A point further than this from its centroid is a stray.
 STRAY_KM = 50
 # The share of the log from which a prefix counts as flooding it.
 HOT_SHARE = 0.01
@@ -30,21 +30,39 @@ def coordinate_drift(geolocation_raw: DataFrame) -> DataFrame:
         .groupBy("zip_code_prefix")
         .agg(F.struct(*means).alias("centre"), F.count("state").alias("state_count"))
     )
-    offset = F.when(F.col("km") < NEGLIGIBLE_KM, 0.0).otherwise(F.col("km"))
     return (
         lookup(points, materialize(centroids, "centroids"), "zip_code_prefix")
-        .withColumn("km", haversine_km(F.col("centre"), F.struct("latitude", "longitude")))
+        .withColumn("km", offset_km(F.col("centre"), F.struct("latitude", "longitude")))
         .groupBy("zip_code_prefix")
         .agg(
             F.count("*").alias("point_count"),
-            F.avg(offset).alias("mean_offset_km"),
-            F.max(offset).alias("max_offset_km"),
-            F.count_if(offset > STRAY_KM).alias("stray_points"),
+            F.avg("km").alias("mean_offset_km"),
+            F.max("km").alias("max_offset_km"),
+            F.count_if(F.col("km") > STRAY_KM).alias("stray_points"),
             F.max("state_count").alias("state_count"),
         )
     )
 
 
+def state_conflicts(geolocation_raw: DataFrame) -> DataFrame:
+    """The zip prefixes whose staged state is named by fewer of their points than another state is.
+
+    Staging keeps the state that sorts last, so a single mistyped point can move a whole prefix to another state.
+    """
+    return (
+        coordinate_sums(accepted_rows(GEOLOCATION, geolocation_raw), "state")
+        .where("state IS NOT NULL")
+        .groupBy("zip_code_prefix")
+        .agg(
+            F.max("state").alias("staged_state"),
+            F.max_by("point_count", "state").alias("staged_state_points"),
+            commonest("state", "point_count").alias("usual_state"),
+            F.max("point_count").alias("usual_state_points"),
+        )
+        .where("staged_state_points < usual_state_points")
+    )
+
+
 def hot_zip_prefixes(geolocation_raw: DataFrame, share: float = HOT_SHARE) -> DataFrame:
     """Every prefix that holds at least ``share`` of the log, with its rows.
 

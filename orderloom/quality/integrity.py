@@ -8,7 +8,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.functions.keys import UNKNOWN_DATE_KEY, UNKNOWN_KEY
-from orderloom.functions.times import timestamp_literal, utc_now
+from orderloom.functions.times import day_of, timestamp_literal, utc_now
+from orderloom.plans.entities import ENTITIES
+from orderloom.plans.gates import accepted_rows
 from orderloom.plans.star import DATE_KEYS
 from orderloom.sources.zone import Zone
 from orderloom.tables import Tables, union_all
@@ -70,6 +72,37 @@ def key_holes(star: Tables) -> DataFrame:
     )
 
 
+def parent_delays(raw: Tables) -> DataFrame:
+    """Per foreign key of the staging tables, how long its values waited for their parents to be loaded.
+
+    Each distinct value counts once, from the first load date on which a row that passes the gates used it. This tells
+    the orphans that the next batches will cure from those that they will not.
+    """
+    entities = {entity.table: entity for entity in ENTITIES}
+
+    def first_days(table: str, column: str, name: str) -> DataFrame:
+        rows = accepted_rows(entities[table], raw[entities[table].raw_table]).where(F.isnotnull(column))
+        return rows.groupBy(F.col(column).alias("value")).agg(F.min(day_of("loaded_at")).alias(name))
+
+    def delays(key: ForeignKey) -> DataFrame:
+        wait = F.datediff("loaded_on", "used_on")
+        return (
+            first_days(key.table, key.column, "used_on")
+            .join(first_days(key.parent, key.parent_column, "loaded_on"), "value", "left")
+            .agg(
+                F.lit(key.table).alias("source_table"),
+                F.lit(key.column).alias("key_column"),
+                F.count("*").alias("value_count"),
+                F.count_if(wait > 0).alias("late_parents"),
+                F.count_if(wait.isNull()).alias("missing_parents"),
+                F.avg(F.when(wait > 0, wait)).alias("mean_wait_days"),
+                F.max(F.when(wait > 0, wait)).alias("max_wait_days"),
+            )
+        )
+
+    return union_all(map(delays, STAGING_KEYS))
+
+
 def _check_keys(tables: Tables, keys: Sequence[ForeignKey]) -> DataFrame:
     """Per foreign key: all rows of its table, those with a placeholder, and those whose value has no parent.
 

@@ -7,7 +7,7 @@ blending it. These reports work the consequences out from the raw history, witho
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from orderloom.functions.geo import haversine_km
+from orderloom.functions.geo import offset_km
 from orderloom.functions.keys import or_unknown
 from orderloom.functions.times import day_of
 from orderloom.operators.versions import winning_versions
@@ -86,7 +86,7 @@ def centroid_shifts(geolocation_raw: DataFrame) -> DataFrame:
             "point_count",
             F.col("merged.batch_date").alias("processed_date"),
             F.col("merged.points").alias("merged_points"),
-            haversine_km(F.col("overall"), F.col("merged")).alias("shift_km"),
+            offset_km(F.col("overall"), F.col("merged")).alias("shift_km"),
         )
     )
 

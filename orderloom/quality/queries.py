@@ -84,6 +84,11 @@ def dq_referential_log(spark: SparkSession, data_dir: str) -> DataFrame:
     return integrity.log_orphan_counts(scratch_zone(spark), open_staged(spark, data_dir)).drop("logged_at")
 
 
+def dq_parent_delays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each foreign key, how many parents were loaded late, how late, and how many never came."""
+    return integrity.parent_delays(open_raw(spark, data_dir))
+
+
 def dq_star_key_holes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fact rows that a BI tool would lose because their key has no dimension row."""
     return integrity.key_holes(star_schema(spark, open_staged(spark, data_dir)))
@@ -109,6 +114,11 @@ def dq_coordinate_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     return coordinates.coordinate_drift(open_raw(spark, data_dir)["geolocation_raw"])
 
 
+def dq_zip_state_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The zip prefixes that staging puts in another state than most of their points name."""
+    return coordinates.state_conflicts(open_raw(spark, data_dir)["geolocation_raw"])
+
+
 def approx_hot_zip_prefixes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The zip prefixes that flood the coordinate log."""
     return coordinates.hot_zip_prefixes(open_raw(spark, data_dir)["geolocation_raw"])

@@ -6,7 +6,8 @@ WITH counts AS (
     WHERE reason IS NULL
     GROUP BY zip_code_prefix
 )
-SELECT zip_code_prefix, point_count, processed_date, merged_points, great_circle_km(overall, merged) AS shift_km
+SELECT zip_code_prefix, point_count, processed_date, merged_points,
+       if(great_circle_km(overall, merged) < 0.001, 0, great_circle_km(overall, merged)) AS shift_km
 FROM counts
 JOIN stage_geolocation AS overall USING (zip_code_prefix)
 JOIN merge_geolocation AS merged USING (zip_code_prefix)

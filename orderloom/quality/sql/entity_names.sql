@@ -1,3 +1,4 @@
+-- Each raw table with the staging table that it feeds.
 SELECT * FROM (VALUES
     ('geolocation_raw', 'geolocation_stg'), ('order_raw', 'order_stg'), ('order_item_raw', 'order_item_stg'),
     ('customer_raw', 'customer_stg'), ('seller_raw', 'seller_stg'), ('product_raw', 'product_stg'),

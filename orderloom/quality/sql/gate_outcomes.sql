@@ -1,3 +1,4 @@
+-- Every raw row of the eight entities with its raw key, its cleaned key and the reason for dropping it, if any.
 SELECT 'geolocation_raw' AS table_name, 'geolocation_stg' AS staging_table, reason, raw_key AS key_1,
        CAST(NULL AS VARCHAR) AS key_2, [zip_code_prefix] AS clean_key, loaded_at, source_file
 FROM judged_points

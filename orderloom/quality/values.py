@@ -2,12 +2,12 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.functions.keys import date_key
 from orderloom.functions.parsing import as_double, as_int, as_money, as_timestamp
-from orderloom.functions.text import clean_name, fold_name, repair_encoding
+from orderloom.functions.text import clean_name, commonest, fold_name, repair_encoding
 from orderloom.operators.joins import lookup
 from orderloom.plans.entities import ENGLISH_CATEGORY, ENTITIES, ID, ORDERS, TIME, Entity, Field
 from orderloom.plans.gates import typed_rows
@@ -68,7 +68,7 @@ def city_spelling_map(raw: Tables) -> DataFrame:
         cities.groupBy("city_group", "repaired_city")
         .agg(F.sum("row_count").alias("appearances"))
         .groupBy("city_group")
-        .agg(_commonest("repaired_city", "appearances").alias("usual_city"))
+        .agg(commonest("repaired_city", "appearances").alias("usual_city"))
     )
     return lookup(cities, usual, "city_group").select(*cities.columns, "usual_city")
 
@@ -99,7 +99,7 @@ def cast_failures(raw: Tables) -> DataFrame:
             F.sum("cells").alias("row_count"),
             F.expr("sum(if(is_null, cells, 0)) AS null_count"),
             F.expr("sum(if(bad_text IS NULL, 0, cells)) AS failure_count"),
-            _commonest("bad_text", "cells").alias("top_bad_text"),
+            commonest("bad_text", "cells").alias("top_bad_text"),
         )
     )
 
@@ -123,8 +123,3 @@ def length_overflow(raw: Tables) -> DataFrame:
         return lengths.selectExpr(f"array({lines}) AS lines").selectExpr(f"'{table}' AS table_name", "inline(lines)")
 
     return union_all(measure(*item) for item in (texts | {TRANSLATIONS: [ENGLISH_CATEGORY]}).items())
-
-
-def _commonest(text: str, count: str) -> Column:
-    """Aggregate: the non-null text with the greatest count; among equals, the smallest."""
-    return F.expr(f"min(struct(-{count}, {text})) FILTER (WHERE {text} IS NOT NULL)")[text]

@@ -58,7 +58,7 @@ def _read_as_csv(spark: SparkSession, paths: Sequence[str], columns: Sequence[st
 
 
 def _read_in_blocks(lines: DataFrame, path: str, columns: Sequence[str]) -> DataFrame:
-    """Join the lines of each record again. No task sees more than one block, and no group more than one record."""
+    """Rejoin the lines of each record. No window holds more than one block, and no group more than one record."""
     lines = lines.select(
         F.col("_metadata.file_block_start").alias("block"),
         F.monotonically_increasing_id().alias("line"),

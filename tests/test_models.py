@@ -1,5 +1,7 @@
+import math
 import random
-from datetime import datetime
+import statistics
+from datetime import datetime, timedelta
 
 import pandas as pd
 import pytest
@@ -7,7 +9,7 @@ import pytest
 from orderloom.models import queries
 from orderloom.plain_sql import statements
 from orderloom.sources.schemas import RAW_TABLES
-from tests.support import assert_same_rows, line, order, point, read_rows, run_sql, sample_dir, write_raw
+from tests.support import DAY_1, assert_same_rows, line, order, point, read_rows, run_sql, sample_dir, write_raw
 
 SQL = statements()
 
@@ -151,3 +153,30 @@ def test_a_stray_point_does_not_move_the_robust_centre(spark, tmp_path):
     points = [*[point("1", "-20", "-45")] * 3, point(" 1", "-20", "-65"), point("1", "40", "-45")]
     [centre] = queries.zip_robust_centres(spark, write_raw(tmp_path, geolocation_raw=points)).collect()
     assert centre[:2] == ("1", 4) and centre[2:] == pytest.approx((-20, -45, 5), abs=0.005)
+
+
+def test_fallback_places_of_held_out_prefixes_beat_the_middle_of_the_country(spark, tmp_path):
+    sample = sample_dir("sf0.01")
+    centroids = {row[0]: row[1:3] for row in run_sql(SQL["stage_geolocation"], sample).fetchall()}
+    held_out = set(sorted(prefix for prefix in centroids if len(prefix) == 5 and prefix.isdigit())[::10])
+    log = read_rows(sample, "geolocation_raw")
+    folder = write_raw(
+        tmp_path,
+        geolocation_raw=[row for row in log if (row["geolocation_zip_code_prefix"] or "").strip(" ") not in held_out],
+        customer_raw=[{"customer_id": prefix, "customer_zip_code_prefix": prefix} for prefix in held_out],
+    )
+
+    estimates = {row.zip_code_prefix: row[-2:] for row in queries.zip_fallback_places(spark, folder).collect()}
+
+    middle = [statistics.mean(axis) for axis in zip(*centroids.values(), strict=True)]
+    error = statistics.median(math.dist(estimates[prefix], centroids[prefix]) for prefix in held_out)
+    assert error < 0.5 * statistics.median(math.dist(middle, centroids[prefix]) for prefix in held_out)
+
+
+def test_the_address_history_skips_repeats_but_keeps_a_move_back(spark, tmp_path):
+    days = [DAY_1 + timedelta(offset) for offset in range(5)]
+    cities = zip(["old", " OLD", None, None, "old"], days, strict=True)
+    folder = write_raw(tmp_path, seller_raw=[{"seller_id": "s", "seller_city": c, "loaded_at": d} for c, d in cities])
+    history = queries.seller_address_history(spark, folder).select("city", "valid_from", "valid_to")
+    first, _, third, _, fifth = (day.date() for day in days)
+    assert_same_rows(history, [("OLD", first, third), (None, third, fifth), ("OLD", fifth, None)])
