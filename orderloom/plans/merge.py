@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass, field
-from datetime import date, datetime
+from datetime import date, datetime, time
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -53,10 +53,13 @@ def merge_reduced(transaction: Transaction, entity: Entity, reduced: DataFrame,
 
 
 def merge_period(zone: Zone, entity: Entity, raw: RawTables, first_day: date, last_day: date) -> MergeCounts:
-    """Merge what one table received in a period as one batch."""
+    """Merge what one table received in a period as one batch.
+
+    The batch is stamped with the end of the period instead of the clock, so that merging it again changes nothing.
+    """
+    stamp = BatchStamp(last_day, datetime.combine(last_day, time.max))
     with zone.transaction() as transaction:
-        reduced = reduce_batch(entity, raw.batch(first_day, last_day))
-        return merge_reduced(transaction, entity, reduced, BatchStamp(last_day))
+        return merge_reduced(transaction, entity, reduce_batch(entity, raw.batch(first_day, last_day)), stamp)
 
 
 def rebuild_table(zone: Zone, entity: Entity, raw: RawTables) -> DataFrame:

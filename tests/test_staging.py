@@ -4,8 +4,8 @@ from decimal import Decimal
 import pytest
 
 from orderloom.plans import queries
-from orderloom.plans.entities import ENTITIES
-from orderloom.plans.merge import BatchStamp, merge_reduced
+from orderloom.plans.entities import ENTITIES, ORDERS
+from orderloom.plans.merge import BatchStamp, merge_period, merge_reduced
 from orderloom.plans.staging import open_staged, reduce_batch
 from orderloom.quality.attrition import write_quarantine
 from orderloom.quality.queries import dq_gate_counts, dq_quarantine_rows, dq_stale_order_columns
@@ -122,6 +122,15 @@ def test_merging_a_batch_twice_changes_nothing(spark, tmp_path, entity):
     assert_same_rows(transaction[entity.table], once)
 
 
+@pytest.mark.parametrize("large_table_rows", [1, 1000], ids=["large table", "small table"])
+def test_replaying_a_day_leaves_even_the_stamps_as_they_were(spark, tmp_path, large_table_rows):
+    raw, zone = open_raw(spark, sample_dir("sf0.001")), Zone(spark, str(tmp_path), large_table_rows)
+    first, second, *_ = raw.load_dates([ORDERS.raw_table])
+    for day in (first, second, second):
+        merge_period(zone, ORDERS, raw, day, day)
+    assert_same_rows(zone.snapshot(version=3)[ORDERS.table], zone.snapshot(version=2)[ORDERS.table])
+
+
 def test_the_quarantine_takes_each_dropped_row_once_over_several_runs(spark, tmp_path):
     zone, sellers = Zone(spark, str(tmp_path / "quality")), []
     for day in (DAY_1, DAY_2):
