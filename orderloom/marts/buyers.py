@@ -16,8 +16,8 @@ from orderloom.tables import Tables
 SKETCH_BITS = 14
 
 
-def buyer_orders(staged: Tables, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
-    """The purchases whose buyer is known, whatever became of them."""
+def buyer_orders(staged: Tables, as_of: datetime | None = None) -> DataFrame:
+    """The :func:`purchases` whose buyer is known, whatever became of them."""
     return purchases(staged, as_of).where("buyer_id IS NOT NULL").withColumn("state", or_unknown("customer_state"))
 
 

@@ -9,9 +9,10 @@ from orderloom.functions.geo import haversine_km
 from orderloom.functions.keys import or_unknown
 from orderloom.marts.dimensions import median_of_histogram
 from orderloom.operators.ranks import exact_percentiles
+from orderloom.plans.entities import ORDERS
 from orderloom.plans.lines import order_lines, with_places
-from orderloom.plans.orders import DEFAULT_AS_OF
-from orderloom.plans.staging import places
+from orderloom.plans.orders import DEFAULT_AS_OF, with_delivery_status
+from orderloom.plans.staging import places, staged_columns
 from orderloom.sources.scratch import materialize
 from orderloom.tables import Tables
 
@@ -19,12 +20,17 @@ BAND_KM = 100
 LANE = ("seller_state", "customer_state")
 
 
-def shipments(staged: Tables, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
-    """The order lines with their lane and ``distance_km``, which is null unless both ends have a centroid."""
+def shipments(staged: Tables, orders: DataFrame | None = None) -> DataFrame:
+    """The order lines with their lane and ``distance_km``, which is null unless both ends have a centroid.
+
+    Pass the staged ``orders`` to get more of their columns than the ids.
+    """
+    if orders is None:
+        orders = staged_columns(staged, ORDERS, "customer_id")
     is_local = F.expr("seller_zip = customer_zip AND seller_place IS NOT NULL")
     distance = F.when(is_local, 0.0).otherwise(haversine_km(F.col("seller_place"), F.col("customer_place")))
     lane = {state: or_unknown(state) for state in LANE}
-    lines = with_places(order_lines(staged, as_of), places(staged))
+    lines = with_places(order_lines(staged, orders, with_states=True), places(staged))
     return lines.withColumns({**lane, "distance_km": distance})
 
 
@@ -63,7 +69,7 @@ def lane_performance(staged: Tables, as_of: datetime = DEFAULT_AS_OF) -> DataFra
     """Per route between two states: distance and freight over its lines, speed and lateness over its orders."""
     sums = ["item_count", "distance", "distances", "freight", "freights"]
     per_order = (
-        shipments(staged, as_of)
+        shipments(staged, with_delivery_status(staged["order_stg"], as_of))
         .groupBy(*LANE, "order_id", "delivery_days_actual", "is_late")
         .agg(
             F.count("*").alias("item_count"),

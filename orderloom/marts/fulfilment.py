@@ -10,7 +10,7 @@ from orderloom.marts.dimensions import also_under_all
 from orderloom.operators.joins import lookup
 from orderloom.operators.ranks import exact_percentiles
 from orderloom.operators.spans import Span, totals_per_day
-from orderloom.plans.entities import ORDER_ITEMS
+from orderloom.plans.entities import ORDER_ITEMS, ORDERS
 from orderloom.plans.gates import accepted_rows
 from orderloom.plans.orders import (
     APPROVED,
@@ -22,7 +22,7 @@ from orderloom.plans.orders import (
     with_buyer,
     with_delivery_status,
 )
-from orderloom.plans.staging import reduce_rows
+from orderloom.plans.staging import reduce_rows, staged_columns
 from orderloom.plans.star import CALENDAR_DAYS, CALENDAR_START
 from orderloom.sources.scratch import materialize
 from orderloom.tables import Tables
@@ -106,10 +106,10 @@ def seller_handoff_compliance(staged: Tables, raw: Tables) -> DataFrame:
     """
     versions = accepted_rows(ORDER_ITEMS, raw[ORDER_ITEMS.raw_table])
     versions = versions.withColumn("deadline", as_timestamp(F.col("raw.shipping_limit_date")))
-    lines = reduce_rows(ORDER_ITEMS, versions, raw, deadline=F.max("deadline"))
+    lines = reduce_rows(ORDER_ITEMS, versions, raw, ["product_id", "seller_id"], deadline=F.max("deadline"))
     overdue_hours = F.when(F.col(HANDED_OVER) > F.col("deadline"), hours_between(F.col("deadline"), F.col(HANDED_OVER)))
     return (
-        lookup(lines, staged["order_stg"].select("order_id", HANDED_OVER), "order_id", "inner")
+        lookup(lines, staged_columns(staged, ORDERS, HANDED_OVER), "order_id", "inner")
         .where(f"seller_id IS NOT NULL AND deadline IS NOT NULL AND {HANDED_OVER} IS NOT NULL")
         .select("seller_id", overdue_hours.alias("overdue_hours"))
         .groupBy("seller_id")

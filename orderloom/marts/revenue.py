@@ -11,6 +11,7 @@ from orderloom.functions.times import day_of, hours_between, month_of
 from orderloom.marts.dimensions import ALL, also_under_all, month_label
 from orderloom.operators.joins import lookup
 from orderloom.operators.spans import Span, totals_per_day
+from orderloom.plans.entities import ORDERS, PRODUCTS
 from orderloom.plans.orders import (
     APPROVED,
     DEFAULT_AS_OF,
@@ -20,7 +21,7 @@ from orderloom.plans.orders import (
     with_item_totals,
     with_payment_totals,
 )
-from orderloom.plans.staging import UNASSIGNED
+from orderloom.plans.staging import UNASSIGNED, staged_columns
 from orderloom.plans.star import CALENDAR_DAYS, CALENDAR_END, CALENDAR_START, dim_date
 from orderloom.tables import Tables
 
@@ -49,7 +50,7 @@ def revenue_rollup(staged: Tables, as_of: datetime = DEFAULT_AS_OF) -> DataFrame
     categories is therefore formed per order, and the longer periods from the few monthly rows. Purchases outside
     the calendar count only in the period 'all'.
     """
-    categories = staged["product_stg"].selectExpr("product_id", "category_name_english AS category")
+    categories = staged_columns(staged, PRODUCTS, "category_name_english").toDF("product_id", "category")
     lines = lookup(staged["order_item_stg"], categories, "product_id").fillna({"category": UNASSIGNED})
     per_order = (
         also_under_all(lines, "category")
@@ -124,7 +125,7 @@ def daily_order_trend(staged: Tables, as_of: datetime = DEFAULT_AS_OF) -> DataFr
 def weekday_sales(staged: Tables) -> DataFrame:
     """Per month and weekday of the calendar: orders and their value, and orders per day, counting days without any."""
     daily = (
-        with_item_totals(staged["order_stg"], staged["order_item_stg"])
+        with_item_totals(staged_columns(staged, ORDERS, PURCHASED), staged["order_item_stg"])
         .where(day_of(PURCHASED).between(CALENDAR_START, CALENDAR_END))
         .groupBy(date_key(F.col(PURCHASED)).alias("date_key"))
         .agg(F.count("*").alias("orders"), F.sum("order_value").alias("value"))
@@ -157,7 +158,7 @@ def payment_mix(staged: Tables) -> DataFrame:
         )
     )
     wait = F.when(F.col(APPROVED) >= F.col(PURCHASED), hours_between(F.col(PURCHASED), F.col(APPROVED)))
-    orders = staged["order_stg"].where(F.isnotnull(PURCHASED))
+    orders = staged_columns(staged, ORDERS, PURCHASED, APPROVED).where(F.isnotnull(PURCHASED))
     orders = orders.select("order_id", month_of(PURCHASED).alias("purchase_month"), wait.alias("approval_hours"))
     return (
         lookup(per_order, orders, "order_id", "inner")

@@ -7,8 +7,10 @@ from pyspark.sql import functions as F
 from orderloom.marts.freight import shipments
 from orderloom.operators.joins import lookup
 from orderloom.operators.two_way_effects import two_way_effects
+from orderloom.plans.entities import ORDER_ITEMS, PRODUCTS
 from orderloom.plans.lines import addresses
 from orderloom.plans.orders import with_delivery_status
+from orderloom.plans.staging import staged_columns
 from orderloom.sources.scratch import ScratchTable
 from orderloom.tables import Tables
 
@@ -21,7 +23,7 @@ def freight_elasticity_model(staged: Tables) -> DataFrame:
     The fit needs only means and covariances, which are taken while the lines are written. Where the data leave
     ``b`` and ``c`` open, the smallest solution is used.
     """
-    weights = staged["product_stg"].select("product_id", "product_weight_g")
+    weights = staged_columns(staged, PRODUCTS, "product_weight_g")
     line = ["order_id", "order_item_id", "freight_value"]
     lines = (
         lookup(shipments(staged), weights, "product_id")
@@ -54,8 +56,9 @@ def seller_destination_effects(staged: Tables, shrinkage: float = SHRINKAGE) ->
     Each order counts once per seller. ``shrinkage`` draws members with few orders towards the overall mean.
     """
     orders = lookup(with_delivery_status(staged["order_stg"]), addresses(staged, "customer"), "customer_id")
+    shares = staged_columns(staged, ORDER_ITEMS, "seller_id").select("order_id", "seller_id").distinct()
     observations = (
-        lookup(staged["order_item_stg"].select("order_id", "seller_id").distinct(), orders, "order_id", "inner")
+        lookup(shares, orders, "order_id", "inner")
         .selectExpr("seller_id AS a", "customer_zip AS b", "delivery_days_actual AS y")
         .dropna()
     )

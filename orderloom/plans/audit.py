@@ -21,6 +21,7 @@ from orderloom.plans.entities import (
 )
 from orderloom.plans.gates import CHRONOLOGY_VIOLATION, NULL_KEY, OUT_OF_BOUNDS, faults, typed_rows
 from orderloom.plans.merge import BatchStamp
+from orderloom.plans.staging import staged_columns
 from orderloom.sources.zone import Transaction
 from orderloom.tables import Tables, literal_rows, union_all
 
@@ -85,7 +86,7 @@ def inbound_lines(entity: Entity) -> Column:
 
 def orphan_items(staged: Tables) -> DataFrame:
     """One row with the number of staged lines whose product is null or unknown. Only distinct ids are joined."""
-    lines_per_product = staged[ORDER_ITEMS.table].groupBy("product_id").count()
+    lines_per_product = staged_columns(staged, ORDER_ITEMS, "product_id").groupBy("product_id").count()
     unmatched = lines_per_product.join(staged[PRODUCTS.table].select("product_id"), "product_id", "left_anti")
     return unmatched.selectExpr("coalesce(sum(count), 0) AS records_affected_count")
 

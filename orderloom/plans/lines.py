@@ -1,32 +1,28 @@
 """Views of the staging tables at the grain of order lines, shared by the star schema, the marts and the models."""
 
-from datetime import datetime
-
 from pyspark.sql import DataFrame
 
 from orderloom.operators.joins import lookup
-from orderloom.plans.orders import DEFAULT_AS_OF, with_delivery_status
+from orderloom.plans.entities import CUSTOMERS, ORDER_ITEMS, SELLERS
+from orderloom.plans.staging import staged_columns
 from orderloom.tables import Tables
 
 # What a line points to besides its order. After a lookup, ``has_<party>`` is true for a match and null otherwise.
 PARTIES = ("customer", "seller", "product")
 
 
-def order_lines(staged: Tables, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
-    """The lines of staged orders, with the order's columns and the :func:`addresses` of its customer and seller."""
-    orders = with_delivery_status(staged["order_stg"].where("is_chronologically_valid"), as_of)
-    orders = lookup(orders, addresses(staged, "customer"), "customer_id")
-    items = staged["order_item_stg"].selectExpr(
-        "order_id", "order_item_id", "product_id", "seller_id", "price", "freight_value"
-    )
-    return lookup(lookup(items, orders, "order_id", "inner"), addresses(staged, "seller"), "seller_id")
+def order_lines(staged: Tables, orders: DataFrame, with_states: bool = False) -> DataFrame:
+    """The lines of ``orders``, with the order's columns and the :func:`addresses` of its customer and seller."""
+    orders = lookup(orders, addresses(staged, "customer", with_states), "customer_id")
+    items = staged_columns(staged, ORDER_ITEMS, *ORDER_ITEMS.attribute_names)
+    return lookup(lookup(items, orders, "order_id", "inner"), addresses(staged, "seller", with_states), "seller_id")
 
 
-def addresses(staged: Tables, party: str) -> DataFrame:
-    """The zip prefix and state of each customer or seller, to be looked up by id."""
-    return staged[f"{party}_stg"].selectExpr(
-        f"{party}_id", f"true AS has_{party}", f"zip_code_prefix AS {party}_zip", f"state AS {party}_state"
-    )
+def addresses(staged: Tables, party: str, with_state: bool = False) -> DataFrame:
+    """The zip prefix, and optionally the state, of each customer or seller, to be looked up by id."""
+    names = {"zip_code_prefix": f"{party}_zip"} | ({"state": f"{party}_state"} if with_state else {})
+    rows = staged_columns(staged, {"customer": CUSTOMERS, "seller": SELLERS}[party], *names)
+    return rows.selectExpr(f"{party}_id", f"true AS has_{party}", *(f"{old} AS {new}" for old, new in names.items()))
 
 
 def catalog(staged: Tables) -> DataFrame:

@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from orderloom.functions.money import as_total
 from orderloom.functions.times import timestamp_literal
 from orderloom.operators.joins import lookup
+from orderloom.plans.entities import ORDERS
+from orderloom.plans.staging import staged_columns
 from orderloom.tables import Tables
 
 PURCHASED = "order_purchase_timestamp"
@@ -69,12 +71,15 @@ def with_payment_totals(orders: DataFrame, payments: DataFrame) -> DataFrame:
     return _with_totals(orders, payments, "payment_value", "payment_count", "paid_value")
 
 
-def purchases(staged: Tables, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
-    """The orders that have a purchase time, each with its buyer, lateness and value."""
-    orders = with_delivery_status(staged["order_stg"], as_of).where(F.isnotnull(PURCHASED))
-    return with_buyer(with_item_totals(orders, staged["order_item_stg"]), staged["customer_stg"]).selectExpr(
-        "order_id", "buyer_id", "customer_state", f"{PURCHASED} AS purchased_at", "is_late", "order_value"
-    )
+def purchases(staged: Tables, as_of: datetime | None = None) -> DataFrame:
+    """The orders that have a purchase time, each with its buyer and value and, given ``as_of``, with ``is_late``."""
+    if as_of:
+        orders = with_delivery_status(staged["order_stg"], as_of)
+        orders = orders.select("order_id", "customer_id", PURCHASED, "is_late")
+    else:
+        orders = staged_columns(staged, ORDERS, "customer_id", PURCHASED)
+    orders = with_item_totals(orders.where(F.isnotnull(PURCHASED)), staged["order_item_stg"])
+    return with_buyer(orders, staged["customer_stg"]).withColumnRenamed(PURCHASED, "purchased_at")
 
 
 def order_summary(staged: Tables, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:

@@ -1,5 +1,7 @@
 """Reducing a batch of raw rows to one clean, typed row per key."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -34,15 +36,24 @@ def open_staged(spark: SparkSession, data_dir: str) -> Tables:
     return snapshot if snapshot.version else StagedOnTheFly(open_raw(spark, data_dir))
 
 
-def places(staged: Tables) -> DataFrame:
-    """Each staged zip prefix with its centroid.
+def staged_columns(staged: Tables, entity: Entity, *attributes: str) -> DataFrame:
+    """The key and some ``attributes`` of a staging table.
 
-    On the fly, this is not a selection from the staging table: that groups by city and state first, so Spark would
-    read them although they are not asked for.
+    On the fly, Spark would read all attributes, since each may decide between versions. But those after the last one
+    asked for decide only between versions that agree in all earlier ones, and so are left out here.
     """
-    if isinstance(staged, StagedOnTheFly):
-        return centroids(coordinate_sums(accepted_rows(GEOLOCATION, staged.raw[GEOLOCATION.raw_table])))
-    return staged[GEOLOCATION.table].select("zip_code_prefix", "latitude", "longitude")
+    if not isinstance(staged, StagedOnTheFly):
+        return staged[entity.table].selectExpr(*entity.key_names, *attributes)
+    names = entity.attribute_names
+    last = max((names.index(name) for name in attributes if name not in entity.newest_by), default=-1)
+    deciding = [name for index, name in enumerate(names) if index <= last or name in attributes]
+    rows = reduce_rows(entity, accepted_rows(entity, staged.raw[entity.raw_table]), staged.raw, deciding)
+    return rows.selectExpr(*entity.key_names, *attributes)
+
+
+def places(staged: Tables) -> DataFrame:
+    """Each staged zip prefix with its centroid."""
+    return staged_columns(staged, GEOLOCATION, "latitude", "longitude")
 
 
 def reduce_batch(entity: Entity, batch: Tables) -> DataFrame:
@@ -50,17 +61,23 @@ def reduce_batch(entity: Entity, batch: Tables) -> DataFrame:
     return reduce_rows(entity, accepted_rows(entity, batch[entity.raw_table]), batch)
 
 
-def reduce_rows(entity: Entity, typed: DataFrame, batch: Tables, **tallies: Column) -> DataFrame:
+def reduce_rows(
+    entity: Entity, typed: DataFrame, batch: Tables, attributes: Sequence[str] | None = None, **tallies: Column
+) -> DataFrame:
     """One staged row per key of the typed rows. Products look their category up in the translations of ``batch``.
 
-    ``tallies`` are further results per key, each the sum or maximum of the column of its own name.
+    Only ``attributes``, by default all, are returned and break ties. ``tallies`` are further results per key, each
+    the sum or maximum of the column of its own name.
     """
-    if entity is GEOLOCATION:
+    attributes = attributes or entity.attribute_names
+    if entity is GEOLOCATION and "city" in attributes:
         return centroids(named_coordinate_sums(typed, **tallies), "city", "state", *tallies)
+    if entity is GEOLOCATION:
+        return centroids(coordinate_sums(typed, **tallies), *tallies)
     if entity is PRODUCTS:
         typed = _with_english_category(typed, category_lookup(batch[TRANSLATIONS]))
     versions = with_staged_values(entity, typed)
-    return winning_versions(versions, entity.key_names, entity.newest_by, entity.attribute_names, **tallies)
+    return winning_versions(versions, entity.key_names, entity.newest_by, attributes, **tallies)
 
 
 def with_staged_values(entity: Entity, typed: DataFrame) -> DataFrame:

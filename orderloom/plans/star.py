@@ -8,9 +8,18 @@ from pyspark.sql import functions as F
 from orderloom.functions.geo import haversine_km
 from orderloom.functions.keys import UNKNOWN, date_key, surrogate_key
 from orderloom.operators.joins import lookup
+from orderloom.plans.entities import CUSTOMERS, SELLERS
 from orderloom.plans.lines import PARTIES, catalog, order_lines, with_places
-from orderloom.plans.orders import APPROVED, DEFAULT_AS_OF, DELIVERED, HANDED_OVER, PROMISED, PURCHASED
-from orderloom.plans.staging import UNASSIGNED, places
+from orderloom.plans.orders import (
+    APPROVED,
+    DEFAULT_AS_OF,
+    DELIVERED,
+    HANDED_OVER,
+    PROMISED,
+    PURCHASED,
+    with_delivery_status,
+)
+from orderloom.plans.staging import UNASSIGNED, places, staged_columns
 from orderloom.tables import LazyTables, Tables
 
 CALENDAR_START = date(2016, 1, 1)
@@ -56,14 +65,15 @@ def dim_geography(staged: Tables) -> DataFrame:
 
 def dim_customer(staged: Tables) -> DataFrame:
     """One row per checkout, with its permanent buyer id and its place."""
-    return _with_geography_key(staged["customer_stg"], staged).select(
+    customers = staged_columns(staged, CUSTOMERS, "customer_unique_id", "zip_code_prefix")
+    return _with_geography_key(customers, staged).select(
         surrogate_key("customer_id").alias("customer_key"), "customer_id", "customer_unique_id", "geography_key"
     )
 
 
 def dim_seller(staged: Tables) -> DataFrame:
     """One row per seller, with its place."""
-    return _with_geography_key(staged["seller_stg"], staged).select(
+    return _with_geography_key(staged_columns(staged, SELLERS, "zip_code_prefix"), staged).select(
         surrogate_key("seller_id").alias("seller_key"), "seller_id", "geography_key"
     )
 
@@ -118,7 +128,8 @@ def fact_reviews(staged: Tables) -> DataFrame:
 
 def linked_lines(staged: Tables, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
     """The fact's own values, and the ids, matches and zip prefixes from which its keys and distance follow."""
-    return lookup(order_lines(staged, as_of), catalog(staged), "product_id").select(
+    orders = with_delivery_status(staged["order_stg"].where("is_chronologically_valid"), as_of)
+    return lookup(order_lines(staged, orders), catalog(staged), "product_id").select(
         *("order_id", "order_item_id", "price", "freight_value"),
         *(date_key(F.col(time)).alias(key) for key, time in DATE_KEYS.items()),
         *("delivery_days_actual", "delivery_days_estimated", "is_late"),

@@ -93,6 +93,7 @@ def test_scans_skip_unused_columns_and_null_keys(spark):
         ("dim_customer", {"geolocation_city", "geolocation_state", "source_file"}),
         ("dq_gate_counts", {"review_comment_message", "geolocation_city", "order_status", "source_file"}),
         ("load_drop_rates", {"review_comment_message", "customer_city", "price", "source_file"}),
+        ("repeat_purchase_rate", {"order_status", "order_approved_at", "order_estimated_delivery_date"}),
         ("revenue_reconciliation", {"order_status", "order_approved_at", "source_file"}),
     ],
 )

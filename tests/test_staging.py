@@ -6,7 +6,7 @@ import pytest
 from orderloom.plans import queries
 from orderloom.plans.entities import ENTITIES, ORDERS
 from orderloom.plans.merge import BatchStamp, merge_period, merge_reduced
-from orderloom.plans.staging import open_staged, reduce_batch
+from orderloom.plans.staging import open_staged, reduce_batch, staged_columns
 from orderloom.quality.attrition import write_quarantine
 from orderloom.quality.queries import dq_gate_counts, dq_quarantine_rows, dq_stale_order_columns
 from orderloom.sources.raw import open_raw
@@ -138,3 +138,12 @@ def test_the_quarantine_takes_each_dropped_row_once_over_several_runs(spark, tmp
         quarantine = write_quarantine(zone, open_raw(spark, write_raw(tmp_path / "input", seller_raw=sellers)))
     expected = [(DAY_1, "NULL_KEY"), (DAY_2, "NULL_KEY")] * 2
     assert_same_rows(quarantine["seller_raw_quarantine"].select("loaded_at", "reason"), expected)
+
+
+@pytest.mark.parametrize("entity", ENTITIES, ids=lambda entity: entity.table)
+def test_leaving_later_attributes_unread_changes_no_earlier_one(spark, scrambled_dir, entity):
+    staged = open_staged(spark, scrambled_dir)
+    whole = staged[entity.table].collect()
+    for wanted in entity.attribute_names:
+        expected = [[row[name] for name in (*entity.key_names, wanted)] for row in whole]
+        assert_same_rows(staged_columns(staged, entity, wanted), expected)
