@@ -1,3 +1,10 @@
 """Marketplace order data on Spark: CSV drops, raw tables, audited staging, a star schema, marts and models."""
 
-__version__ = "0.1.0"
+import sys
+
+from pyspark import cloudpickle
+
+__version__ = "0.2.0"
+
+# Code that runs in tasks travels with them, so executors need numpy and pyarrow but no installation of this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -1,36 +1,64 @@
 """Connected components by randomised contraction (after Bögeholz, Brand and Todor, 2020)."""
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.operators.joins import lookup
 from orderloom.sources.scratch import ScratchTable, materialize
 
+MAX_TASK_EDGES = 250_000
+
 # How many more pointers a node follows in each contraction. On a chain, few paths are longer.
 _JUMPS = 2
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
+def connected_components(edges: DataFrame, max_task_edges: int = MAX_TASK_EDGES) -> DataFrame:
     """For every ``node`` that an edge (``a``, ``b``) joins to another, some member that names its ``component``.
 
     Each node points to whichever of itself and its neighbours hashes lowest, and nodes that end up pointing to the
     same place merge. That removes a constant share of the nodes whatever their ids, so a chain of any length takes
     logarithmically many ever smaller steps. Neighbours are aggregated, never listed or paired, so hubs are harmless.
+    Once at most ``max_task_edges`` are left, the remaining steps are taken in the memory of a task.
     """
     remaining = _write_edges(edges)
     contractions = []
-    while remaining.measured["edges"]:
+    while remaining.measured["edges"] > max_task_edges:
         merged = materialize(_merge_targets(remaining.rows, seed=len(contractions)), "contraction")
         contractions.append(merged)
         finished, remaining = remaining, _write_edges(_follow(_follow(remaining.rows, "a", merged), "b", merged))
         finished.discard()
 
-    labels = contractions.pop() if contractions else remaining.rows.toDF("node", "component")
+    rest = remaining.rows.toDF("node", "component")
+    labels = rest.coalesce(1).mapInArrow(_contract_fully, rest.schema)
     for merged in reversed(contractions):
         labels = _follow(merged, "component", labels)
     return labels.select("node", "component")
 
 
+def spanning_stars(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Every node of some edges in memory, and the smallest node it reaches: fewer edges with the same components."""
+    nodes, codes = np.unique(np.concatenate([a, b]), return_inverse=True)
+    (a, b), labels = np.split(codes, 2), np.arange(len(nodes))
+    while len(a):
+        np.minimum.at(labels, np.maximum(a, b), np.minimum(a, b))
+        while not np.array_equal(jumped := labels[labels], labels):
+            labels = jumped
+        a, b = labels[a], labels[b]
+        a, b = a[a != b], b[a != b]
+    return nodes, nodes[labels]
+
+
+def _contract_fully(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    if edges := list(batches):
+        ends = pa.concat_arrays([batch[side] for side in (0, 1) for batch in edges]).dictionary_encode()
+        nodes, centres = spanning_stars(*np.split(ends.indices.to_numpy(), 2))
+        yield pa.record_batch({"node": ends.dictionary.take(nodes), "component": ends.dictionary.take(centres)})
+
+
 def _merge_targets(edges: DataFrame, seed: int) -> DataFrame:
     neighbours = edges.selectExpr("stack(4, a, a, a, b, b, a, b, b) AS (node, neighbour)")
     lowest = F.min(F.struct(F.xxhash64("neighbour", F.lit(seed)), "neighbour"))["neighbour"]

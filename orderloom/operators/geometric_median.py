@@ -1,12 +1,10 @@
 """The geometric median of every group of points in the plane, with a proof of its accuracy."""
 
 import math
-import sys
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -14,9 +12,6 @@ from orderloom.operators.joins import lookup
 from orderloom.sources.scratch import ScratchTable
 from orderloom.tables import union_all
 
-# Tasks then need numpy and pyarrow, but no installation of this package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
 TOLERANCE = 1e-3
 MAX_GROUP_POINTS = 50_000
 MAX_PASSES = 50

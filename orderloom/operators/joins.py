@@ -18,9 +18,9 @@ def lookup(rows: DataFrame, table: DataFrame, key: str, how: str = "left") -> Da
     whose partitioning no later step relies on, which a table just deduplicated by ``key`` would rule out. Joining
     on the key's hash as well changes no result but gives the join shuffles of its own, so the split always applies.
     """
-    key_hash = f"hash({key}) AS _key_hash"
-    joined = rows.selectExpr("*", key_hash).join(table.selectExpr("*", key_hash), [key, "_key_hash"], how)
-    return joined.drop("_key_hash")
+    name = f"_hash_of_{key}"
+    key_hash = f"hash({key}) AS {name}"
+    return rows.selectExpr("*", key_hash).join(table.selectExpr("*", key_hash), [key, name], how).drop(name)
 
 
 def broadcast_if_small(table: DataFrame, measured_bytes: float) -> DataFrame:

@@ -1,6 +1,8 @@
 """Working space in the cluster's shared checkpoint folder, where intermediate results outlive any executor."""
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
@@ -9,6 +11,8 @@ from orderloom.sources.zone import Zone
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 # By checkpoint folder, the folder in it that this application made for itself.
 _application_folders: dict[str, str] = {}
 
@@ -30,7 +34,7 @@ class ScratchTable:
     ``measures`` are aggregates taken during the write; their values are in :attr:`measured`.
     """
 
-    def __init__(self, rows: DataFrame, label: str, **measures: Column):
+    def __init__(self, rows: DataFrame, label: str, /, **measures: Column):
         spark = rows.sparkSession
         self._folder = scratch_folder(spark, label)
         observation = Observation()
@@ -56,6 +60,22 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     return ScratchTable(rows, label).rows
 
 
+@contextmanager
+def freeing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark free each step's shuffle files as the step ends, unless the session says otherwise.
+
+    A job whose steps hand over written tables then needs the disk of its largest step, not that of all together.
+    """
+    if spark.conf.get(_SHUFFLE_CLEANUP_SETTING, None) is not None:
+        yield
+        return
+    spark.conf.set(_SHUFFLE_CLEANUP_SETTING, "true")
+    try:
+        yield
+    finally:
+        spark.conf.unset(_SHUFFLE_CLEANUP_SETTING)
+
+
 def _checkpoint_root(spark: SparkSession) -> str:
     context = spark.sparkContext
     root = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()

@@ -91,7 +91,8 @@ def test_span_totals_equal_a_count_for_each_day(spark):
     assert_same_rows(found, [(first + timedelta(offset), total(first + timedelta(offset))) for offset in range(10)])
 
 
-def test_components_of_a_long_sorted_chain_a_hub_and_a_ring(spark):
+@pytest.mark.parametrize("max_task_edges", [0, 100, 10_000])
+def test_components_of_a_long_sorted_chain_a_hub_and_a_ring(spark, max_task_edges):
     shapes = [
         [(f"c{index:04}", f"c{index + 1:04}") for index in range(1000)],
         [(f"leaf{index}", "hub") for index in range(500)],
@@ -100,7 +101,7 @@ def test_components_of_a_long_sorted_chain_a_hub_and_a_ring(spark):
     links = [edge for shape in shapes for edge in shape]
     edges = literal_rows(spark, [*links, ("alone", "alone")], "a string, b string")
     found = defaultdict(list)
-    for node, component in connected_components(edges).collect():
+    for node, component in connected_components(edges, max_task_edges).collect():
         found[component].append(node)
     expected = [sorted({node for edge in shape for node in edge}) for shape in shapes]
     assert sorted(map(sorted, found.values())) == expected
