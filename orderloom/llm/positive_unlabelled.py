@@ -29,7 +29,8 @@ def estimate_prior(total: Total, weights: np.ndarray) -> float:
     """The share of positives among all examples, given weights that rank positives first.
 
     Above a high enough score only positives remain, so the share of all examples there, over the share of the known
-    positives there, is the prior. The cut is the one whose ratio has the lowest upper confidence bound.
+    positives there, is the prior. The cut is the one whose ratio has the lowest upper confidence bound. The bound
+    widens with the number of weights, since they may have been fitted to these very examples.
     """
 
     def histograms(known: np.ndarray, unlabelled: np.ndarray) -> np.ndarray:
@@ -39,7 +40,7 @@ def estimate_prior(total: Total, weights: np.ndarray) -> float:
     above = np.cumsum(total(histograms), axis=1)
     sizes = above[:, -1:]
     known, everyone = (above / sizes)[:, above[0] > 0]
-    margin = np.sqrt(np.log(4 / _CONFIDENCE) / (2 * sizes)).sum()
+    margin = np.sqrt((len(weights) * np.log(2 * sizes) + np.log(4 / _CONFIDENCE)) / (2 * sizes)).sum()
     return float((everyone / known)[np.argmin((everyone + margin) / known)])
 
 
