@@ -21,6 +21,7 @@ RIDGE = 1e-3
 MAX_PASSES = 200
 
 _TOLERANCE = 1e-5
+_ALTERNATIONS = 2
 _SCORE_BINS = np.linspace(-10, 10, 1001)
 _CONFIDENCE = 0.1
 
@@ -45,8 +46,15 @@ def estimate_prior(total: Total, weights: np.ndarray) -> float:
 
 
 def rank_positives(total: Total, start: np.ndarray) -> np.ndarray:
-    """Weights that tell known positives from unlabelled examples. They rank well, but their scores are not odds."""
-    return _minimise(total, start, np.array([[1, 0, 1], [0, 0, 0]]))
+    """Weights that put positives first, found without knowing the prior.
+
+    The first ranking just tells known positives from unlabelled examples. It favours the known ones, so its prior is
+    too low, and a model with too low a prior rejects unusual positives. Estimating and fitting in turns mends that.
+    """
+    weights = _minimise(total, start, np.array([[1, 0, 1], [0, 0, 0]]))
+    for _ in range(_ALTERNATIONS):
+        weights = minimise_risk(total, estimate_prior(total, weights), weights)
+    return weights
 
 
 def minimise_risk(total: Total, prior: float, start: np.ndarray) -> np.ndarray:
