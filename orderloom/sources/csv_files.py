@@ -2,7 +2,6 @@
 
 from collections import defaultdict
 from collections.abc import Sequence
-from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from datetime import datetime
 from functools import cache
@@ -11,11 +10,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderloom.functions.times import timestamp_literal
-from orderloom.sources.csv_records import DIALECT, read_records
-from orderloom.sources.filesystem import Entry, FileSystem
-from orderloom.sources.headers import judge_headers
+from orderloom.sources.csv_records import DIALECT, read_records, survey_files
+from orderloom.sources.filesystem import Entry
+from orderloom.sources.headers import EMPTY, OK, judge_headers
 from orderloom.sources.schemas import RAW_TABLES, RawTable
-from orderloom.tables import MAX_THREADS, Tables, in_parallel, literal_rows, union_all
+from orderloom.tables import Tables, in_parallel, union_all
+
+# Spark gives a file with line breaks inside its fields to one task. Beyond this size, it has to be sent in parts.
+MAX_UNSPLIT_BYTES = 16 * 2**30
+NEEDS_PARTS = "NEEDS_PARTS"
 
 # The spellings of a missing value that pandas recognises by default; the source system uses them freely.
 NULL_TOKENS = (
@@ -53,6 +56,7 @@ class CheckedFile:
     unexpected_columns: str = ""
     found_columns: tuple[str, ...] = ()
     ends_lines_with_crlf: bool = False
+    is_splittable: bool = False
 
     def __str__(self) -> str:
         faults = {"lacks": self.missing_columns, "has unexpected": self.unexpected_columns}
@@ -61,27 +65,24 @@ class CheckedFile:
 
 
 def check_files(spark: SparkSession, files: Sequence[tuple[RawTable, Entry]]) -> list[CheckedFile]:
-    """Check the first line of each file against the contract of its table. No record is read."""
-    if not files:
+    """Check each file's first line against the contract of its table, on the executors and in one job for all."""
+    paths = defaultdict(list)
+    for table, entry in files:
+        paths[table.file_name].append(entry.path)
+    if not paths:
         return []
-    storages = {folder: FileSystem(spark, folder) for folder in {entry.folder for _, entry in files}}
-
-    def first_line(entry: Entry) -> str:
-        return storages[entry.folder].read_first_line(entry.path).decode(errors="replace")
-
-    with ThreadPoolExecutor(MAX_THREADS) as pool:
-        lines = list(pool.map(first_line, [entry for _, entry in files]))
-    headers = [
-        (entry.path, table.file_name, line.removesuffix("\r"), line.endswith("\r"))
-        for (table, entry), line in zip(files, lines, strict=True)
-    ]
-    schema = "path string, file_name string, header_line string, crlf boolean"
-    verdicts = {row.path: row for row in judge_headers(literal_rows(spark, headers, schema)).collect()}
+    surveyed = union_all(survey_files(spark, own).withColumn("file_name", F.lit(name)) for name, own in paths.items())
+    header = {"header_line": F.regexp_replace("first_line", r"\r\z", ""), "crlf": F.col("first_line").endswith("\r")}
+    judged = judge_headers(surveyed.withColumns(header)).drop("first_line", "header_line")
+    verdicts = {row.path: row for row in judged.collect()}
 
     def checked(table: RawTable, entry: Entry) -> CheckedFile:
-        row = verdicts[entry.path]
-        explanation = row.missing_columns, row.unexpected_columns
-        return CheckedFile(table, entry.path, entry.size, row.status, *explanation, tuple(row.found_columns), row.crlf)
+        if (row := verdicts.get(entry.path)) is None:
+            return CheckedFile(table, entry.path, entry.size, EMPTY)
+        is_too_large = row.status == OK and not row.is_splittable and entry.size > MAX_UNSPLIT_BYTES
+        verdict = NEEDS_PARTS if is_too_large else row.status, row.missing_columns, row.unexpected_columns
+        layout = tuple(row.found_columns), row.crlf, row.is_splittable
+        return CheckedFile(table, entry.path, entry.size, *verdict, *layout)
 
     return [checked(table, entry) for table, entry in files]
 
@@ -89,10 +90,10 @@ def check_files(spark: SparkSession, files: Sequence[tuple[RawTable, Entry]]) ->
 def read_csv(spark: SparkSession, files: Sequence[CheckedFile], loaded_at: datetime) -> DataFrame:
     """The records of accepted files of one table as raw rows: bound by header name, nulled and stamped."""
     table = files[0].table
-    by_layout = defaultdict(dict)
+    by_layout = defaultdict(list)
     for file in files:
-        by_layout[file.found_columns, file.ends_lines_with_crlf][file.path] = file.size
-    records = union_all(read_records(spark, sizes, *layout) for layout, sizes in by_layout.items())
+        by_layout[file.found_columns, file.ends_lines_with_crlf, file.is_splittable].append(file.path)
+    records = union_all(read_records(spark, paths, *layout) for layout, paths in by_layout.items())
     return records.select(
         *map(_without_null_tokens, table.columns),
         timestamp_literal(loaded_at).alias("loaded_at"),

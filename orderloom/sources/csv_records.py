@@ -1,131 +1,67 @@
-"""Cutting CSV files into records when quoted fields may hold line breaks.
+"""Reading CSV files with Spark's own parser, when quoted fields may hold line breaks.
 
-Spark's CSV source gives such a file to a single task, since no task can tell from the middle of a file whether it
-stands inside quotes. That is the fastest way for files of ordinary size. A large file is always split. If each of its
-lines is a record, Spark's source can do that; otherwise it is read as lines, in blocks, and the quotes counted in
-the blocks before tell each block where it stands.
+A quote opens a field only at the field's start, and is plain text anywhere else. Spark can split a file among tasks
+only if each of its lines is a record, so one pass over all files first finds out for which of them that holds. Either
+way the same parser gives the same records.
 """
 
 import re
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderloom.tables import union_all
+from orderloom.sources.filesystem import literal_path
 
 # Only a quote escapes a quote. Unless told so twice, Spark's reader takes a NUL character for an escape as well.
 DIALECT = {"encoding": "UTF-8", "lineSep": "\n", "escape": '"', "charToEscapeQuoteEscaping": '"'}
 
-# The most that one task reads. A larger file is read in blocks of spark.sql.files.maxPartitionBytes.
-LARGE_FILE_BYTES = 512 * 2**20
-
 _BLANK = r"^ *\r?\z"
 # A record of control characters, such as one tab, which Spark's source would skip when it splits a file.
 _INVISIBLE = r"^(?! *\r?\z)[\x00-\x20]+\z"
-# Whole fields, then one whose opening quote is still unclosed at the end of the line.
-_OPENS_A_FIELD = r'^(?:(?:"(?:[^"]++|"")*+"|[^",]*+),)*+"(?:[^"]++|"")*+\z'
+_FIELD = r'(?:"(?:[^"]++|"")*+"|(?!")[^,]*+)'
+_WHOLE_RECORD = rf"^{_FIELD}(?:,{_FIELD})*+\r?\z"
+_ENDS_IN_QUOTED_CR = r'\r"\r?\n?\z'
+
+
+def survey_files(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+    """Per file that is not empty: its ``path``, its ``first_line`` and whether it ``is_splittable``."""
+    line = F.col("value")
+    first = F.min(F.struct("block", "number", line))["value"].alias("first_line")
+    # Unlike bool_and, collecting the two flags lets Spark find the first line without sorting all lines.
+    flags = F.collect_set(~line.rlike(_INVISIBLE) & (~line.contains('"') | line.rlike(_WHOLE_RECORD)))
+    plain_path = "regexp_replace(url_decode(replace(path, '+', '%2B')), '^([^:]+):///', '$1:/')"
+    return (
+        spark.read.text([literal_path(path) for path in paths], lineSep="\n")
+        .selectExpr("_metadata.file_path AS path", "_metadata.file_block_start AS block", "value")
+        .withColumn("number", F.monotonically_increasing_id())
+        .groupBy("path")
+        .agg(first, F.array_min(flags).alias("is_splittable"))
+        .withColumn("path", F.expr(plain_path))
+    )
 
 
 def read_records(
-    spark: SparkSession, sizes: Mapping[str, int], columns: Sequence[str], crlf: bool, limit: int = LARGE_FILE_BYTES
+    spark: SparkSession, paths: Sequence[str], columns: Sequence[str], crlf: bool, splittable: bool
 ) -> DataFrame:
-    """The records below the header of files that share a column order; ``sizes`` has the bytes of each path.
+    """The records below the header of files that share a layout, in one scan however many they are.
 
     Blank records are skipped, missing trailing fields are null and surplus fields are ignored.
     """
-    parts = [_read_large(spark, path, columns) for path, size in sizes.items() if size > limit]
-    if ordinary := [path for path, size in sizes.items() if size <= limit]:
-        parts.append(_read_as_csv(spark, ordinary, columns, multi_line=True))
-    records = union_all(parts)
-    return _without_line_end(records) if crlf else records
-
-
-def _read_large(spark: SparkSession, path: str, columns: Sequence[str]) -> DataFrame:
-    lines = spark.read.text(_literal(path), lineSep="\n")
-    if lines.where((_toggles("value") == 1) | F.col("value").rlike(_INVISIBLE)).isEmpty():
-        return _read_as_csv(spark, [path], columns, multi_line=False)
-    return _read_in_blocks(lines, path, columns)
-
-
-def _read_as_csv(spark: SparkSession, paths: Sequence[str], columns: Sequence[str], multi_line: bool) -> DataFrame:
-    # Only the text of a short record tells a line of spaces from a record whose one value is spaces.
-    schema = _all_text([*columns, "_short_record"])
-    reader = spark.read.schema(schema).options(**DIALECT, header=True, multiLine=multi_line)
-    records = reader.csv([_literal(path) for path in paths], columnNameOfCorruptRecord="_short_record")
-    has_content = F.expr(f"_short_record IS NULL OR {columns[1]} IS NOT NULL") | ~F.col("_short_record").rlike(_BLANK)
-    return records.where(has_content).drop("_short_record")
-
-
-def _read_in_blocks(lines: DataFrame, path: str, columns: Sequence[str]) -> DataFrame:
-    """Rejoin the lines of each record. No window holds more than one block, and no group more than one record."""
-    lines = lines.select(
-        F.col("_metadata.file_block_start").alias("block"),
-        F.monotonically_increasing_id().alias("line"),
-        _toggles("value").alias("toggles"),
-        "value",
-    )
-    so_far = Window.partitionBy("block").orderBy("line")
-    is_start = (F.col("toggles_before") + F.sum("toggles").over(so_far) - F.col("toggles")) % 2 == 0
-    start_line = F.max(F.when(F.col("is_start"), F.col("line")))
-    numbered = (
-        lines.join(F.broadcast(_block_states(lines)), "block")
-        .withColumn("is_start", is_start)
-        .withColumn("record", start_line.over(so_far))
-        .withColumn("last_record", start_line.over(Window.partitionBy("block")))
-        .withColumn("is_header", (F.col("block") == 0) & (F.row_number().over(so_far) == 1))
-    )
-
-    # A block's last record goes without a number, and so meets the lines that continue it in later blocks.
-    home_block = F.when(F.isnull("record"), F.col("owner")).otherwise(F.col("block"))
-    is_stray_quote = F.col("is_start") & (F.col("toggles") == 1) & ~F.col("value").rlike(_OPENS_A_FIELD)
-    complaint = F.concat(F.lit(f"{path} has a quote outside a quoted field: "), "value")
-    text = F.when(is_stray_quote, F.raise_error(complaint)).otherwise(F.col("value")).alias("text")
-    record_text = F.array_join(F.sort_array(F.collect_list(F.struct("block", "line", text)))["text"], "\n")
-    return (
-        numbered.where("NOT is_header")
-        .groupBy(home_block.alias("home_block"), F.nullif("record", "last_record").alias("number"))
-        .agg(record_text.alias("text"))
-        .where(~F.col("text").rlike(_BLANK))
-        .select(F.inline(F.array(F.from_csv("text", _all_text(columns), DIALECT))))
-    )
-
-
-def _block_states(lines: DataFrame) -> DataFrame:
-    """Per block, the toggles before it and its ``owner``, the last earlier block in which a record starts.
-
-    A terabyte is some 8,000 blocks, so both the running total and the broadcast of these rows stay small.
-    """
-    blocks = lines.groupBy("block").agg(
-        F.sum("toggles").alias("toggles"),
-        (F.min(F.when(F.col("toggles") == 1, F.col("line"))) < F.max("line")).alias("resumes"),
-    )
-    earlier_blocks = Window.orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
-    starts_a_record = (F.col("toggles_before") % 2 == 0) | F.col("resumes")
-    return blocks.withColumn("toggles_before", F.coalesce(F.sum("toggles").over(earlier_blocks), F.lit(0))).select(
-        "block", "toggles_before", F.max(F.when(starts_a_record, F.col("block"))).over(earlier_blocks).alias("owner")
-    )
-
-
-def _toggles(line: str) -> Column:
-    """1 if a line has an odd number of quotes, and so enters or leaves a quoted field; otherwise 0."""
-    return F.regexp_count(line, F.lit('"')) % 2
-
-
-def _without_line_end(records: DataFrame) -> DataFrame:
-    """Take the carriage return of a CRLF line end off the last field of each record."""
-    names = records.columns
+    # Spark hands over the text of a record that is short of fields. Only that text tells a line of spaces from a
+    # value of spaces, or a quoted carriage return from a line end; a spare column makes every CRLF record short.
+    helpers = ["_spare", "_text"] if crlf else ["_text"]
+    reader = spark.read.schema(", ".join(f"{name} string" for name in [*columns, *helpers]))
+    reader = reader.options(**DIALECT, header=True, multiLine=not splittable, columnNameOfCorruptRecord="_text")
+    has_content = F.expr(f"_text IS NULL OR {columns[1]} IS NOT NULL") | ~F.col("_text").rlike(_BLANK)
+    records = reader.csv([literal_path(path) for path in paths]).where(has_content)
+    return _without_line_end(records, columns) if crlf else records.drop(*helpers)
+
+
+def _without_line_end(records: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Take the carriage return of the line end off each record's last field. After a quote, the parser has done so."""
     stripped = []
-    for index, name in enumerate(names):
-        is_last = F.coalesce(*names[index + 1 :], F.lit(None)).isNull()
-        stripped.append(F.when(is_last, F.regexp_replace(name, r"\r\z", "")).otherwise(F.col(name)).alias(name))
+    for index, name in enumerate(columns):
+        has_line_end = F.coalesce(*columns[index + 1 :], "_spare").isNull() & ~F.col("_text").rlike(_ENDS_IN_QUOTED_CR)
+        stripped.append(F.when(has_line_end, F.regexp_replace(name, r"\r\z", "")).otherwise(F.col(name)).alias(name))
     return records.select(*stripped)
-
-
-def _all_text(columns: Sequence[str]) -> str:
-    return ", ".join(f"{name} string" for name in columns)
-
-
-def _literal(path: str) -> str:
-    """Spark reads paths as glob patterns."""
-    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)

@@ -1,12 +1,16 @@
 """The few file operations that DataFrames do not offer, on any file system that Spark is configured for."""
 
+import re
 from contextlib import closing
 from dataclasses import dataclass
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
-_CHUNK_BYTES = 4096
+
+def literal_path(path: str) -> str:
+    """A path as the glob pattern that matches only itself, since that is how Spark reads paths."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
 
 
 @dataclass(frozen=True)
@@ -53,16 +57,6 @@ class FileSystem:
         with closing(self._fs.open(self._path(path))) as stream:
             return bytes(stream.readAllBytes())
 
-    def read_first_line(self, path: str) -> bytes:
-        """Everything before a file's first line feed."""
-        line = bytearray()
-        with closing(self._fs.open(self._path(path))) as stream:
-            while chunk := bytes(stream.readNBytes(_CHUNK_BYTES)):
-                line += chunk.partition(b"\n")[0]
-                if b"\n" in chunk:
-                    break
-        return bytes(line)
-
     def publish(self, path: str, content: bytes) -> bool:
         """Make a file appear whole, by renaming a hidden draft. Returns False if the name is taken."""
         target = self._path(path)

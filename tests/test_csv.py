@@ -3,74 +3,101 @@ import io
 import random
 
 import pytest
-from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
-from orderloom.sources.csv_records import read_records
+from orderloom.sources import csv_files
+from orderloom.sources.csv_records import read_records, survey_files
 from orderloom.sources.headers import contract_report
+from orderloom.sources.loader import Drop, check_drops, read_delivered
+from orderloom.sources.schemas import RAW_TABLES, TRANSLATIONS
 from orderloom.tables import literal_rows
 from tests.support import assert_same_rows, final_plan, settings
 
 COLUMNS = ["a", "b", "c"]
 WHOLE, IN_BLOCKS = 2**27, 100
-BOTH_READERS = pytest.mark.parametrize("block_size", [WHOLE, IN_BLOCKS], ids=["whole", "in blocks"])
+BOTH_SIZES = pytest.mark.parametrize("block_size", [WHOLE, IN_BLOCKS], ids=["one block", "many blocks"])
+BOTH_LINE_ENDS = pytest.mark.parametrize("line_end", ["\n", "\r\n"], ids=["LF", "CRLF"])
 
 
-def read(spark, path, content: str, block_size: int, crlf: bool = False) -> list:
+def read(spark, path, content: str, block_size: int) -> tuple[list, int]:
+    """A file's records, and how many tasks read them."""
     path.write_bytes(content.encode())
     with settings(spark, {"spark.sql.files.maxPartitionBytes": str(block_size)}):
-        records = read_records(spark, {str(path): path.stat().st_size}, COLUMNS, crlf, limit=block_size)
-        rows = records.collect()
+        [file] = survey_files(spark, [str(path)]).collect()
+        assert file.path == f"file:{path}"
+        records = read_records(spark, [file.path], COLUMNS, file.first_line.endswith("\r"), file.is_splittable)
+        rows = records.withColumn("task", F.spark_partition_id()).collect()
         assert records.count() == len(rows)
-        return [tuple(value or None for value in row) for row in rows]
+        return [tuple(value or None for value in row[:-1]) for row in rows], len({row.task for row in rows})
 
 
-@BOTH_READERS
-def test_blank_short_and_quoted_records(spark, tmp_path, block_size):
-    long_text = "line\n" * 200
+@BOTH_SIZES
+@BOTH_LINE_ENDS
+@pytest.mark.parametrize("has_line_breaks", [False, True], ids=["plain lines", "line breaks"])
+def test_awkward_records_have_one_outcome(spark, tmp_path, block_size, line_end, has_line_breaks):
+    # The records with stray quotes are made up for the test.
     records = {
-        '1,"x\r\ny",z': ("1", "x\r\ny", "z"),
+        '1,5" nail,x': ("1", '5" nail', "x"),
+        '5",6",7"': ('5"', '6"', '7"'),
         '#2,"a\\""b\\", c\\ ': ("#2", 'a\\"b\\', " c\\ "),
-        f'3,"{long_text}","\n\n  \n"': ("3", long_text, "\n\n  \n"),
+        '3,x,"q\r"': ("3", "x", "q\r"),
+        '3,"q\r"': ("3", "q\r", None),
         "4,short": ("4", "short", None),
+        "a,b,c": ("a", "b", "c"),
         "": None,
         "   ": None,
         '"   "': ("   ", None, None),
         "  ,,": ("  ", None, None),
         ",,": (None, None, None),
-        "\t": ("\t", None, None),
     }
-    content = "".join(f"{line}\n" for line in ['\N{BYTE ORDER MARK}"a","b","c"', *records])
-    assert_same_rows(read(spark, tmp_path / "odd [1].csv", content, block_size), filter(None, records.values()))
-
-
-@BOTH_READERS
-@pytest.mark.parametrize("line_end", ["\n", "\r\n"], ids=["LF", "CRLF"])
+    if has_line_breaks:
+        long_text = "line\n" * 200
+        records |= {
+            '1,"x\r\ny",z': ("1", "x\r\ny", "z"),
+            f'3,"{long_text}","\n\n  \n"': ("3", long_text, "\n\n  \n"),
+            "\t": ("\t", None, None),
+        }
+    content = "".join(line + line_end for line in ['\N{BYTE ORDER MARK}"a","b","c"', *records, *records])
+    rows, tasks = read(spark, tmp_path / "odd [1] +5%é.csv", content, block_size)
+    assert_same_rows(rows, filter(None, [*records.values()] * 2))
+    assert (tasks > 1) == (block_size == IN_BLOCKS and not has_line_breaks)
+
+
+@BOTH_SIZES
+@BOTH_LINE_ENDS
 def test_random_text_comes_back_unchanged(spark, tmp_path, block_size, line_end):
     chance, content = random.Random(9), io.StringIO()
-    alphabet = ["a", "ç", "🙂", " ", ",", '"', "\\", "\n", "\r\n"]
+    alphabet = ["a", "ç", "🙂", " ", ",", '"', "\\", "\n", "\r\n", "\r"]
     rows = [["".join(chance.choices(alphabet, k=chance.randint(0, 8))) or None for _ in COLUMNS] for _ in range(120)]
     csv.writer(content, lineterminator=line_end).writerows([COLUMNS, *rows])
-    assert_same_rows(read(spark, tmp_path / "random.csv", content.getvalue(), block_size, line_end != "\n"), rows)
-
-
-@pytest.mark.parametrize(("last_line", "is_shuffled"), [("4", False), ("\t", True)])
-def test_a_large_file_of_plain_lines_is_split_without_a_shuffle(spark, tmp_path, last_line, is_shuffled):
-    path = tmp_path / "plain.csv"
-    path.write_text("\N{BYTE ORDER MARK}a,b,c\n" + '1,"x,""y""", z\n\n  \n' * 50 + f"a,b,c\n{last_line}\n", "utf-8")
-    with settings(spark, {"spark.sql.files.maxPartitionBytes": str(IN_BLOCKS)}):
-        records = read_records(spark, {str(path): path.stat().st_size}, COLUMNS, crlf=False, limit=IN_BLOCKS)
-        assert ("Exchange" in final_plan(records)) == is_shuffled
-        assert is_shuffled or records.select(F.spark_partition_id()).distinct().count() > 1
-        assert_same_rows(records, [*[("1", 'x,"y"', " z")] * 50, ("a", "b", "c"), (last_line, None, None)])
-
-
-def test_a_stray_quote_never_swallows_the_records_after_it(spark, tmp_path):
-    # The broken record is made up for the test.
-    content = 'a,b,c\n5" nail,2,3\n' + "x,y,z\n" * 200
-    assert len(read(spark, tmp_path / "stray.csv", content, WHOLE)) == 201
-    with pytest.raises(SparkRuntimeException, match="quote outside a quoted field"):
-        read(spark, tmp_path / "stray.csv", content, IN_BLOCKS)
+    assert_same_rows(read(spark, tmp_path / "random.csv", content.getvalue(), block_size)[0], rows)
+
+
+def test_two_hundred_parts_take_as_many_jobs_and_scans_as_two(spark, tmp_path):
+    table, costs = RAW_TABLES[TRANSLATIONS], []
+    for parts in (2, 200):
+        (folder := tmp_path / str(parts) / table.file_name).mkdir(parents=True)
+        for part in range(parts):
+            (folder / f"{part}.csv").write_text(f"{table.header}\n{part}," + ('"two\nlines"\n' if part % 2 else "one\n"))
+        # Spark itself would list many paths in a job of their own.
+        with settings(spark, {"spark.sql.sources.parallelPartitionDiscovery.threshold": "1000"}):
+            spark.sparkContext.setJobGroup(str(folder), "reading parts")
+            rows = read_delivered(spark, [Drop(str(folder.parent))], TRANSLATIONS)
+            assert len(rows.collect()) == parts
+            spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+        jobs = spark.sparkContext.statusTracker().getJobIdsForGroup(str(folder))
+        costs.append((len(jobs), final_plan(rows).count("FileScan")))
+    assert costs[0] == costs[1] == (3, 2)
+
+
+def test_a_huge_file_that_cannot_be_split_is_refused_before_any_task_gets_it(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(csv_files, "MAX_UNSPLIT_BYTES", 10)
+    table = RAW_TABLES[TRANSLATIONS]
+    (folder := tmp_path / table.file_name).mkdir()
+    for name, record in {"lines": '5" nail,x', "with breaks": '"two\nlines",x'}.items():
+        (folder / name).write_text(f"{table.header}\n{record}\n")
+    [files] = check_drops(spark, [Drop(str(tmp_path))], [table]).values()
+    assert [file.status for file in files] == ["OK", "NEEDS_PARTS"]
 
 
 def test_header_verdicts(spark):
