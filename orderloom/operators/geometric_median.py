@@ -13,7 +13,6 @@ from orderloom.sources.scratch import ScratchTable
 from orderloom.tables import union_all
 
 TOLERANCE = 1e-3
-MAX_GROUP_POINTS = 50_000
 MAX_PASSES = 50
 
 # The error budget: 128 sectors lose at most 0.03 percent, and the solver 0.02 percent.
@@ -23,29 +22,17 @@ _RESOLUTION = 1e-12
 _MAX_STEPS = 200_000
 
 
-def geometric_medians(points: DataFrame, max_group_points: int = MAX_GROUP_POINTS) -> DataFrame:
+def geometric_medians(points: DataFrame) -> DataFrame:
     """Per non-null text ``key`` of the points (``x``, ``y``): a centre, its ``mean_distance`` and the ``point_count``.
 
-    The mean distance exceeds the least possible by at most the share :data:`TOLERANCE`. Groups of up to
-    ``max_group_points`` are solved inside tasks, many at a time. A larger group never comes together; see
-    :func:`_large_medians`. The points are read several times, so pass a table that is cheap to read.
+    The mean distance exceeds the least possible by at most the share :data:`TOLERANCE`. No group's points ever come
+    together. They are read several times, so pass a table that is cheap to read.
     """
     means = [F.expr(f"least(greatest(avg({axis}), min({axis})), max({axis})) AS centre_{axis}") for axis in "xy"]
-    is_large = F.col("point_count") > max_group_points
-    groups = ScratchTable(
-        points.groupBy("key").agg(F.count("*").alias("point_count"), *means), "groups", large=F.count_if(is_large)
-    )
-    large = groups.rows.where(is_large)
-    small = (
-        lookup(points, large, "key", "left_anti")
-        .groupBy("key")
-        .agg(F.count("*").alias("point_count"), F.expr("collect_list(struct(x, y, 1D AS weight)) AS cloud"))
-    )
-    solved = _solve(small).drop("lower_bound")
-    return union_all([solved, *_large_medians(points, large)]) if groups.measured["large"] else solved
-
-
-def _large_medians(points: DataFrame, centres: DataFrame) -> Iterator[DataFrame]:
+    return union_all(_proven_centres(points, points.groupBy("key").agg(F.count("*").alias("point_count"), *means)))
+
+
+def _proven_centres(points: DataFrame, centres: DataFrame) -> Iterator[DataFrame]:
     """Move each group's centre until it is proven good enough, yielding the groups as they finish.
 
     A pass sums the points into a polar grid around the centre, which has fewer than 100,000 cells. Replacing the

@@ -151,11 +151,10 @@ def least_mean_distance(points: np.ndarray) -> float:
     return means.min()
 
 
-@pytest.mark.parametrize("max_group_points", [1000, 10], ids=["solved in tasks", "summarised"])
-def test_geometric_medians_are_near_the_optimum(spark, max_group_points):
+def test_geometric_medians_are_near_the_optimum(spark):
     clouds = awkward_clouds()
     rows = [(key, float(point.real), float(point.imag)) for key, points in clouds.items() for point in points]
-    found = geometric_medians(literal_rows(spark, rows, "key string, x double, y double"), max_group_points).collect()
+    found = geometric_medians(literal_rows(spark, rows, "key string, x double, y double")).collect()
     assert sorted(row.key for row in found) == sorted(clouds)
     for row in found:
         points = clouds[row.key]
