@@ -11,11 +11,16 @@ from orderloom.tables import Tables
 PARTIES = ("customer", "seller", "product")
 
 
-def order_lines(staged: Tables, orders: DataFrame, with_states: bool = False) -> DataFrame:
-    """The lines of ``orders``, with the order's columns and the :func:`addresses` of its customer and seller."""
-    orders = lookup(orders, addresses(staged, "customer", with_states), "customer_id")
+def order_lines(staged: Tables, orders: DataFrame, with_states: bool = False, with_catalog: bool = False) -> DataFrame:
+    """The lines of ``orders``, with the order's columns and the :func:`addresses` of its customer and seller.
+
+    Sellers and, if asked for, the :func:`catalog` are looked up first, while the lines are still narrow.
+    """
     items = staged_columns(staged, ORDER_ITEMS, *ORDER_ITEMS.attribute_names)
-    return lookup(lookup(items, orders, "order_id", "inner"), addresses(staged, "seller", with_states), "seller_id")
+    if with_catalog:
+        items = lookup(items, catalog(staged), "product_id")
+    items = lookup(items, addresses(staged, "seller", with_states), "seller_id")
+    return lookup(items, lookup(orders, addresses(staged, "customer", with_states), "customer_id"), "order_id", "inner")
 
 
 def addresses(staged: Tables, party: str, with_state: bool = False) -> DataFrame:

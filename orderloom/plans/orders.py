@@ -2,7 +2,7 @@
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.functions.money import as_total
@@ -28,20 +28,30 @@ LOW_SCORE = 2
 DEFAULT_AS_OF = datetime(2018, 10, 1)
 
 
+def delivery() -> Column:
+    """The columns of an order on which its :func:`lateness` depends, as a struct."""
+    return F.struct("order_status", DELIVERED, PROMISED)
+
+
+def lateness(order: Column, as_of: datetime) -> Column:
+    """1 if a :func:`delivery` failed, came late or is overdue at ``as_of``, 0 if it came in time, and else null."""
+    has_failed = order["order_status"].isin(*FAILED_STATUSES)
+    broke_promise = F.coalesce(order[DELIVERED], timestamp_literal(as_of)) > order[PROMISED]
+    return F.when(has_failed | broke_promise, 1).when(order[DELIVERED].isNotNull(), 0)
+
+
 def with_delivery_status(orders: DataFrame, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
     """Add day counts and ``is_late`` to staged orders: 1 for late, 0 for on time and null while still open.
 
     Failed orders and those overdue at ``as_of`` are late, so an order that never arrives cannot pass as on time.
     Days are differences of calendar dates, whereas lateness compares full timestamps.
     """
-    has_failed = F.col("order_status").isin(*FAILED_STATUSES)
-    broke_promise = F.coalesce(DELIVERED, timestamp_literal(as_of)) > F.col(PROMISED)
     return orders.withColumns(
         {
             "delivery_days_actual": F.datediff(DELIVERED, PURCHASED),
             "delivery_days_estimated": F.datediff(PROMISED, PURCHASED),
             "delay_days": F.datediff(DELIVERED, PROMISED),
-            "is_late": F.when(has_failed | broke_promise, 1).when(F.isnotnull(DELIVERED), 0),
+            "is_late": lateness(delivery(), as_of),
         }
     )
 

@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from orderloom.functions.geo import haversine_km
 from orderloom.functions.keys import UNKNOWN, date_key, surrogate_key
+from orderloom.functions.times import date_literal
 from orderloom.operators.joins import lookup
 from orderloom.plans.entities import CUSTOMERS, SELLERS
-from orderloom.plans.lines import PARTIES, catalog, order_lines, with_places
+from orderloom.plans.lines import PARTIES, order_lines, with_places
 from orderloom.plans.orders import (
     APPROVED,
     DEFAULT_AS_OF,
@@ -17,6 +18,7 @@ from orderloom.plans.orders import (
     HANDED_OVER,
     PROMISED,
     PURCHASED,
+    delivery,
     with_delivery_status,
 )
 from orderloom.plans.staging import UNASSIGNED, places, staged_columns
@@ -92,7 +94,7 @@ def dim_product(staged: Tables) -> DataFrame:
 
 def dim_date(spark: SparkSession, first_day: date = CALENDAR_START, day_count: int = CALENDAR_DAYS) -> DataFrame:
     """The calendar. Weeks run from Sunday, day 0, to Saturday, day 6."""
-    day = F.date_add(F.lit(first_day), F.col("id").cast("int"))
+    day = F.date_add(date_literal(first_day), F.col("id").cast("int"))
     return spark.range(day_count, numPartitions=1).select(
         date_key(day).alias("date_key"),
         day.alias("full_date"),
@@ -127,14 +129,14 @@ def fact_reviews(staged: Tables) -> DataFrame:
 
 
 def linked_lines(staged: Tables, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
-    """The fact's own values, and the ids, matches and zip prefixes from which its keys and distance follow."""
+    """The fact's own values, and the ids, matches, zip prefixes and times behind its keys, distance and lateness."""
     orders = with_delivery_status(staged["order_stg"].where("is_chronologically_valid"), as_of)
-    return lookup(order_lines(staged, orders), catalog(staged), "product_id").select(
+    return order_lines(staged, orders, with_catalog=True).select(
         *("order_id", "order_item_id", "price", "freight_value"),
         *(date_key(F.col(time)).alias(key) for key, time in DATE_KEYS.items()),
         *("delivery_days_actual", "delivery_days_estimated", "is_late"),
         *("customer_id", "has_customer", "customer_zip", "seller_id", "has_seller", "seller_zip"),
-        *("product_id", "has_product"),
+        *("product_id", "has_product", delivery().alias("delivery")),
     )
 
 
