@@ -1,5 +1,7 @@
 """Where orders lose time: in payment approval, in the seller's warehouse or in transit."""
 
+from datetime import datetime
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -14,6 +16,7 @@ from orderloom.plans.entities import ORDER_ITEMS, ORDERS
 from orderloom.plans.gates import accepted_rows
 from orderloom.plans.orders import (
     APPROVED,
+    DEFAULT_AS_OF,
     DELIVERED,
     FAILED_STATUSES,
     HANDED_OVER,
@@ -122,26 +125,35 @@ def seller_handoff_compliance(staged: Tables, raw: Tables) -> DataFrame:
     )
 
 
-def promise_calibration(staged: Tables, on_time_percent: int = ON_TIME_PERCENT) -> DataFrame:
+def promise_calibration(
+    staged: Tables, as_of: datetime = DEFAULT_AS_OF, on_time_percent: int = ON_TIME_PERCENT
+) -> DataFrame:
     """Per customer state and overall: the days promised, and the fewest that would keep ``on_time_percent`` of them.
 
-    ``slack_days`` is the mean promise less that number, so it is negative where promises are too bold. Only delivered
-    orders count. They are first counted per whole day, which leaves the window one row per day.
+    Promises are judged by ``is_late``: one for a day ends as that day begins. A parcel overdue at ``as_of`` has kept
+    none, so ``safe_days`` is null where too many are. Orders that are not yet due, and failed ones, which have no parcel,
+    are left out. ``slack_days`` is the mean promise less the safe one, so it is negative where promises are too bold.
+    Orders are first counted per whole day, which leaves the window one row per day.
     """
-    orders = with_delivery_status(staged["order_stg"]).dropna(subset=["delivery_days_actual", "delay_days"])
+    is_live = ~or_unknown("order_status").isin(*FAILED_STATUSES)
+    orders = with_delivery_status(staged["order_stg"].where(is_live), as_of)
+    orders = orders.dropna(subset=["is_late", "delivery_days_estimated"]).withColumn(
+        "days_needed", F.expr(f"delivery_days_actual + int({DELIVERED} > date({DELIVERED}))")
+    )
     histogram = (
         with_buyer(orders, staged["customer_stg"])
         .withColumn("state", or_unknown("customer_state"))
         .transform(also_under_all, "state")
-        .groupBy("state", "delivery_days_actual")
+        .groupBy("state", "days_needed")
         .agg(
             F.count("*").alias("orders"),
             F.sum("delivery_days_estimated").alias("promised_days"),
-            F.expr("count_if(delay_days <= 0) AS kept"),
+            F.expr("count_if(is_late = 0) AS kept"),
         )
     )
     state = Window.partitionBy("state")
-    delivered_by_then, all_orders = (F.sum("orders").over(w) for w in (state.orderBy("delivery_days_actual"), state))
+    by_days = state.orderBy(F.asc_nulls_last("days_needed"))
+    delivered_by_then, all_orders = (F.sum("orders").over(window) for window in (by_days, state))
     return (
         histogram.withColumn("is_enough", 100 * delivered_by_then >= on_time_percent * all_orders)
         .groupBy("state")
@@ -149,7 +161,7 @@ def promise_calibration(staged: Tables, on_time_percent: int = ON_TIME_PERCENT)
             F.sum("orders").alias("order_count"),
             F.expr("sum(kept) / sum(orders) AS kept_share"),
             F.expr("sum(promised_days) / sum(orders) AS mean_promised_days"),
-            F.expr("min(delivery_days_actual) FILTER (WHERE is_enough) AS safe_days"),
+            F.expr("min(days_needed) FILTER (WHERE is_enough) AS safe_days"),
         )
         .withColumn("slack_days", F.col("mean_promised_days") - F.col("safe_days"))
     )

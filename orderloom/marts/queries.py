@@ -30,9 +30,9 @@ def seller_handoff_compliance(spark: SparkSession, data_dir: str) -> DataFrame:
     return fulfilment.seller_handoff_compliance(open_staged(spark, data_dir), open_raw(spark, data_dir))
 
 
-def promise_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
+def promise_calibration(spark: SparkSession, data_dir: str, *, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
     """The delivery days promised to each state, beside those that nine in ten parcels really need."""
-    return fulfilment.promise_calibration(open_staged(spark, data_dir))
+    return fulfilment.promise_calibration(open_staged(spark, data_dir), as_of)
 
 
 def approx_delivery_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,7 +5,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from orderloom.functions.keys import date_key, or_unknown
+from orderloom.functions.keys import or_unknown
 from orderloom.functions.money import as_total, money_total
 from orderloom.functions.times import day_of, hours_between, month_of
 from orderloom.marts.dimensions import ALL, also_under_all, month_label
@@ -23,6 +23,7 @@ from orderloom.plans.orders import (
 )
 from orderloom.plans.staging import UNASSIGNED, staged_columns
 from orderloom.plans.star import CALENDAR_DAYS, CALENDAR_END, CALENDAR_START, dim_date
+from orderloom.sources.scratch import ScratchTable
 from orderloom.tables import Tables
 
 TRAILING_DAYS = 28
@@ -123,17 +124,21 @@ def daily_order_trend(staged: Tables, as_of: datetime = DEFAULT_AS_OF) -> DataFr
 
 
 def weekday_sales(staged: Tables) -> DataFrame:
-    """Per month and weekday of the calendar: orders and their value, and orders per day, counting days without any."""
+    """Per month and weekday: orders and their value, and orders per day, counting days without any.
+
+    The days are those of the calendar dimension, extended as far as it takes to cover every dated order.
+    """
     daily = (
         with_item_totals(staged_columns(staged, ORDERS, PURCHASED), staged["order_item_stg"])
-        .where(day_of(PURCHASED).between(CALENDAR_START, CALENDAR_END))
-        .groupBy(date_key(F.col(PURCHASED)).alias("date_key"))
+        .groupBy(day_of(PURCHASED).alias("full_date"))
         .agg(F.count("*").alias("orders"), F.sum("order_value").alias("value"))
     )
-    # The daily totals have at most one row for each day of the calendar.
+    number = F.datediff("full_date", F.lit(CALENDAR_START))
+    first, last = F.least(F.min(number), F.lit(0)), F.greatest(F.max(number), F.lit(CALENDAR_DAYS - 1))
+    table = ScratchTable(daily, "days", first=first, count=last - first + 1)
     return (
-        dim_date(daily.sparkSession)
-        .join(F.broadcast(daily), "date_key", "left")
+        dim_date(daily.sparkSession, CALENDAR_START + timedelta(table.measured["first"]), table.measured["count"])
+        .join(table.rows, "full_date", "left")
         .fillna({"orders": 0})
         .groupBy("year", "quarter", "month", "month_name", "day_of_week", "is_weekend")
         .agg(

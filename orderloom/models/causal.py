@@ -11,9 +11,12 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from orderloom.functions.keys import or_unknown
+from orderloom.functions.times import timestamp_literal
 from orderloom.models.features import order_profiles, with_distance
 from orderloom.models.learning import with_propensity
-from orderloom.plans.orders import DEFAULT_AS_OF
+from orderloom.operators.joins import lookup
+from orderloom.plans.orders import DEFAULT_AS_OF, FAILED_STATUSES, PROMISED, purchases
 from orderloom.sources.scratch import ScratchTable
 from orderloom.tables import Tables
 
@@ -28,8 +31,15 @@ def first_order_causal_effect(staged: Tables, as_of: datetime = DEFAULT_AS_OF) -
 
     One row per outcome, with the raw difference, the adjusted effect per buyer and its 95 percent interval, and
     that effect times all late buyers. The figures are null if either group is empty.
+
+    In both groups, outcomes count from the day that the first order was promised for, since lateness cannot have caused
+    what came before, and that day must have passed. Buyers whose first order failed had no delivery, late or not; they
+    are only counted, in ``failed_first_orders``.
     """
-    table = ScratchTable(_buyer_histories(staged, as_of), "buyers", comparable=F.expr("min(is_late) < max(is_late)"))
+    with ScratchTable(_first_orders(staged, as_of), "first_orders", failed=F.count_if("has_failed")) as firsts:
+        judged = firsts.rows.where(~F.col("has_failed") & (F.col("due_at") < timestamp_literal(as_of)))
+        histories = _with_outcomes(judged, purchases(staged))
+        table = ScratchTable(histories, "buyers", comparable=F.expr("min(is_late) < max(is_late)"))
     buyers = table.rows.withColumn("weight", F.lit(1.0))
     if table.measured["comparable"]:
         scored = with_propensity(table.rows, "is_late", CONFOUNDERS)
@@ -55,6 +65,7 @@ def first_order_causal_effect(staged: Tables, as_of: datetime = DEFAULT_AS_OF) -
             f"adjusted_effect - {_NORMAL_95} * standard_error AS effect_low",
             f"adjusted_effect + {_NORMAL_95} * standard_error AS effect_high",
             "adjusted_effect * late.buyers AS total_effect",
+            f"{firsts.measured['failed']}L AS failed_first_orders",
         )
     )
 
@@ -78,26 +89,36 @@ def _group_means(buyers: DataFrame) -> DataFrame:
     )
 
 
-def _buyer_histories(staged: Tables, as_of: datetime) -> DataFrame:
-    """Per buyer whose first order can be judged: its lateness, what was settled before it, and what came after."""
-    first = F.struct("purchased_at", "order_id", "is_late", "customer_state", "category", "distance_km", "order_value")
+def _first_orders(staged: Tables, as_of: datetime) -> DataFrame:
+    """Per buyer, the first order: how it went, when it was due, and what was settled before it."""
+    course = ["is_late", or_unknown("order_status").isin(*FAILED_STATUSES).alias("has_failed"), PROMISED]
+    first = F.struct("purchased_at", "order_id", *course, "customer_state", "category", "distance_km", "order_value")
     return (
         with_distance(order_profiles(staged, as_of), staged)
         .where("purchased_at IS NOT NULL AND buyer_id IS NOT NULL")
-        .withColumn("order_value", F.coalesce("order_value", F.lit(0)))
         .groupBy("buyer_id")
-        .agg(F.min(first).alias("first"), F.count("*").alias("orders"), F.sum("order_value").alias("value"))
-        .where("first.is_late IS NOT NULL")
+        .agg(F.min(first).alias("first"))
         .selectExpr(
+            "buyer_id",
+            "first.order_id AS first_order_id",
             "first.is_late",
+            "first.has_failed",
+            f"first.{PROMISED} AS due_at",
             "first.customer_state AS region",
             "first.category",
             "string(trunc(date(first.purchased_at), 'month')) AS cohort",
             "sqrt(first.distance_km) AS distance",
             "first.distance_km IS NULL AS lacks_distance",
-            "log1p(first.order_value) AS first_value",
-            "double(value - first.order_value) AS later_value",
-            "double(orders - 1) AS later_orders",
-            "double(orders > 1) AS came_back",
+            "log1p(coalesce(first.order_value, 0)) AS first_value",
         )
     )
+
+
+def _with_outcomes(firsts: DataFrame, orders: DataFrame) -> DataFrame:
+    later = (
+        lookup(orders, firsts.select("buyer_id", "first_order_id", "due_at"), "buyer_id", "inner")
+        .where("purchased_at >= due_at AND order_id <> first_order_id")
+        .groupBy("buyer_id")
+        .agg(F.expr("double(sum(order_value)) AS later_value"), F.expr("double(count(*)) AS later_orders"))
+    )
+    return firsts.join(later.withColumn("came_back", F.lit(1.0)), "buyer_id", "left").fillna(0.0, list(OUTCOMES))

@@ -106,7 +106,8 @@ def _encode(
     inputs += [f"{category}_lifts[fold]" for category in features.categories]
     array = ", ".join(f"rint(coalesce({value}, 0) * 1e9) / 1e9" for value in inputs)
     encoded = rows.selectExpr(key, "data_split", label, "target", f"array({array}) AS inputs")
-    return materialize(encoded, "inputs"), mean, bool(table.measured["varies"])
+    with table:
+        return materialize(encoded, "inputs"), mean, bool(table.measured["varies"])
 
 
 def _category_lifts(rows: DataFrame, category: str, mean: float) -> DataFrame:

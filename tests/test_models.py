@@ -141,6 +141,23 @@ def test_the_causal_estimate_sees_through_a_region_that_is_both_late_and_poor(sp
     assert effect.adjusted_effect == pytest.approx(-20, abs=1) and effect.effect_low < -20 < effect.effect_high
 
 
+def test_orders_placed_before_the_first_was_due_and_failed_firsts_do_not_move_the_effect(spark, tmp_path):
+    customers, orders = [], []
+    for number in range(45):
+        buyer, course = str(number), ("late", "punctual", "canceled")[number % 3]
+        times = {"bought": "2018-01-01", "promised": "2018-01-10"}
+        arrived = {"late": "2018-01-20", "punctual": "2018-01-05"}.get(course)
+        customers.append({"customer_id": buyer, "customer_unique_id": buyer})
+        orders.append(order(f"{buyer}a", customer_id=buyer, order_status=course, arrived=arrived, **times))
+        if course == "punctual":
+            orders.append(order(f"{buyer}b", customer_id=buyer, bought="2018-01-09 23:00:00"))
+        if course != "canceled":
+            orders.append(order(f"{buyer}c", customer_id=buyer, bought="2018-01-10"))
+    effects = table(queries.first_order_causal_effect(spark, write_raw(tmp_path, customer_raw=customers, order_raw=orders)))
+    assert effects.adjusted_effect.tolist() == pytest.approx([0, 0, 0])
+    assert effects.loc["later_orders", ["late_buyers", "on_time_buyers", "failed_first_orders"]].tolist() == [15, 15, 15]
+
+
 def test_identity_groups_follow_chains_of_shared_checkouts(spark, tmp_path):
     pairs = [("1", "d"), ("1", "C "), ("2", "c"), ("2", "b"), ("2", "b"), ("3", "d"), ("4", "a")]
     pairs += [(" ", "a"), (" ", "b"), ("5", None)]

@@ -2,6 +2,9 @@
 
 import math
 from collections import Counter, defaultdict
+from datetime import datetime
+
+import pytest
 
 from orderloom.functions.geo import EARTH_RADIUS_KM
 from orderloom.marts import queries as marts
@@ -131,8 +134,17 @@ def test_one_late_point_shifts_the_merged_centroid(spark, tmp_path):
     assert_same_rows(shifts, [("1", 4, DAY_2.date(), 1, EARTH_RADIUS_KM * math.radians(3))])
 
 
-def test_the_safe_promise_covers_exactly_nine_in_ten_deliveries(spark, tmp_path):
+@pytest.mark.parametrize(
+    ("as_of", "undelivered", "expected"),
+    [
+        (datetime(2018, 1, 15), 1, (10, 4 / 10, 5.0, 10, -5.0)),
+        (datetime(2018, 1, 16), 1, (11, 4 / 11, 5.0, 11, -6.0)),
+        (datetime(2018, 1, 16), 2, (12, 4 / 12, 5.0, None, None)),
+    ],
+)
+def test_the_safe_promise_covers_nine_in_ten_parcels_overdue_ones_included(spark, tmp_path, as_of, undelivered, expected):
     times = {"bought": "2018-01-10", "promised": "2018-01-15"}
     orders = [order(str(day), arrived=f"2018-01-{day} 15:00:00", **times) for day in range(11, 21)]
-    calibration = marts.promise_calibration(spark, write_raw(tmp_path, order_raw=[*orders, order("open", **times)]))
-    assert_same_rows(calibration, [(state, 10, 0.5, 5.0, 9, -4.0) for state in ("UNKNOWN", "all")])
+    orders += [order("failed", order_status="canceled", **times), *(order(f"o{n}", **times) for n in range(undelivered))]
+    calibration = marts.promise_calibration(spark, write_raw(tmp_path, order_raw=orders), as_of=as_of)
+    assert_same_rows(calibration, [(state, *expected) for state in ("UNKNOWN", "all")])
