@@ -10,9 +10,12 @@ from pyspark.sql import SparkSession
 
 from orderloom.catalog import QUERIES
 from orderloom.functions.times import utc_now, utc_today
+from orderloom.plans.backfill import backfill
 from orderloom.plans.batch import TextTooLongError, run_batch, run_daily_batches
-from orderloom.plans.platform import STAR_ZONE
+from orderloom.plans.live import publish_live_star
+from orderloom.plans.platform import FACT_ZONE, QUALITY_ZONE, STAR_ZONE, publish_stored_tables
 from orderloom.plans.publish import control_totals, publish_to_catalog
+from orderloom.plans.refresh import fact_with_changes, refresh_fact
 from orderloom.plans.staging import STAGING_ZONE, open_staged
 from orderloom.quality.attrition import write_quarantine
 from orderloom.quality.integrity import log_orphan_counts
@@ -25,7 +28,6 @@ from orderloom.streaming.jobs import STREAM_JOBS
 
 log = logging.getLogger(__name__)
 
-QUALITY_ZONE = "quality"
 STREAM_ZONES = "streams"
 
 Command = Callable[[SparkSession, argparse.Namespace], int]
@@ -51,17 +53,32 @@ def _load(spark: SparkSession, arguments: argparse.Namespace) -> int:
 def _stage(spark: SparkSession, arguments: argparse.Namespace) -> int:
     """Audit the new raw rows and merge them into the staging tables."""
     raw, zone = open_raw(spark, arguments.raw or arguments.root), Zone(spark, f"{arguments.root}/{STAGING_ZONE}")
+    if arguments.day_by_day:
+        reports = run_daily_batches(raw, zone, arguments.enforce_widths)
+        return int(bool(reports) and not reports[-1].is_committed)
     try:
-        if arguments.day_by_day:
-            run_daily_batches(raw, zone, arguments.enforce_widths)
-        else:
-            run_batch(raw, zone, arguments.date, arguments.enforce_widths)
+        run_batch(raw, zone, arguments.date, arguments.enforce_widths)
     except TextTooLongError as error:
         log.error("%s", error)
         return 1
     return 0
 
 
+def _backfill(spark: SparkSession, arguments: argparse.Namespace) -> int:
+    """Rebuild the staging tables from all raw rows that they have consumed."""
+    backfill(open_raw(spark, arguments.raw or arguments.root), Zone(spark, f"{arguments.root}/{STAGING_ZONE}"))
+    return 0
+
+
+def _refresh(spark: SparkSession, arguments: argparse.Namespace) -> int:
+    """Bring the stored order-item fact up to date from the new raw rows."""
+    zone = Zone(spark, f"{arguments.root}/{FACT_ZONE}")
+    refresh_fact(zone, open_raw(spark, arguments.raw or arguments.root), date.max, _judged_at(arguments))
+    if arguments.changes:
+        fact_with_changes(zone.snapshot()).where("change_type <> 'SAME'").write.parquet(arguments.changes)
+    return 0
+
+
 def _inspect(spark: SparkSession, arguments: argparse.Namespace) -> int:
     """Add the newly dropped rows to the quarantine, and log the orphans of every foreign key."""
     zone = Zone(spark, f"{arguments.root}/{QUALITY_ZONE}")
@@ -72,10 +89,15 @@ def _inspect(spark: SparkSession, arguments: argparse.Namespace) -> int:
 
 
 def _publish(spark: SparkSession, arguments: argparse.Namespace) -> int:
-    """Write the star schema and publish it in a database of the catalog."""
-    as_of = arguments.as_of or datetime.combine(utc_today(), time.min)
-    zone = Zone(spark, f"{arguments.root}/{STAR_ZONE}")
-    names = publish_to_catalog(zone, open_staged(spark, arguments.root), arguments.database, as_of)
+    """Publish the staging tables, both quality logs and the star schema in a database of the catalog."""
+    staging = Zone(spark, f"{arguments.root}/{STAGING_ZONE}")
+    if arguments.live or staging.latest_version():
+        publish_stored_tables(spark, arguments.root, arguments.database)
+    if arguments.live:
+        names = publish_live_star(staging, arguments.database)
+    else:
+        zone, staged = Zone(spark, f"{arguments.root}/{STAR_ZONE}"), open_staged(spark, arguments.root)
+        names = publish_to_catalog(zone, staged, arguments.database, _judged_at(arguments))
     control_totals(spark, names).show(truncate=False)
     return 0
 
@@ -110,6 +132,10 @@ def _unused(spark: SparkSession, arguments: argparse.Namespace) -> int:
     return 0
 
 
+def _judged_at(arguments: argparse.Namespace) -> datetime:
+    return arguments.as_of or datetime.combine(utc_today(), time.min)
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="orderloom", description=__doc__)
     parser.add_argument("--master", help="Spark master; by default that of spark-submit")
@@ -132,12 +158,18 @@ def _parser() -> argparse.ArgumentParser:
     batches = stage.add_mutually_exclusive_group()
     batches.add_argument("--date", type=date.fromisoformat, help="take only rows loaded by this day")
     batches.add_argument("--day-by-day", action="store_true", help="run one batch per pending load date")
-    for reader in (stage, command("inspect", _inspect)):
+
+    refresh = command("refresh", _refresh)
+    refresh.add_argument("--changes", help="a new folder for the inserted and changed rows as Parquet")
+    for reader in (stage, refresh, command("inspect", _inspect), command("backfill", _backfill)):
         reader.add_argument("--raw", help="read the raw tables from this folder instead of the platform folder")
 
     publish = command("publish", _publish)
     publish.add_argument("database")
-    publish.add_argument("--as-of", type=datetime.fromisoformat, help="when orders are judged (default: today, 00:00)")
+    star = publish.add_mutually_exclusive_group()
+    star.add_argument("--live", action="store_true", help="views that follow every batch, instead of a written copy")
+    for judge in (star, refresh):
+        judge.add_argument("--as-of", type=datetime.fromisoformat, help="when orders are judged (default: today, 0:00)")
 
     query = command("query", _query)
     query.add_argument("name", choices=QUERIES, metavar="name")

@@ -110,7 +110,7 @@ def append_audit_rows(transaction: Transaction, inbound: Mapping[Metric, int], s
         (audit_id, stamp.batch_date, m.category, m.source_entity, m.description, counts[m], stamp.processed_at)
         for audit_id, m in enumerate(METRICS, first_id)
     ]
-    transaction.append(AUDIT_LOG, literal_rows(transaction.zone.spark, rows, AUDIT_LOG_SCHEMA).coalesce(1))
+    transaction.extend(AUDIT_LOG, literal_rows(transaction.zone.spark, rows, AUDIT_LOG_SCHEMA).coalesce(1))
 
 
 def _line(metric: Metric, count: Column) -> Column:

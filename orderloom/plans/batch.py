@@ -1,8 +1,8 @@
 """The staging job: consume the new raw rows, audit them and merge them into all eight tables as one transaction."""
 
 import logging
-from collections.abc import Mapping
-from dataclasses import dataclass
+from collections.abc import Iterator, Mapping
+from dataclasses import dataclass, replace
 from datetime import date
 
 from pyspark.sql.types import StructType
@@ -30,10 +30,11 @@ class TableReport:
 
 @dataclass(frozen=True)
 class BatchReport:
-    """What one batch did, by staging table."""
+    """What one batch did, by staging table, or would have done if it was not committed."""
 
     batch_date: date
     tables: Mapping[str, TableReport]
+    is_committed: bool = True
 
     @property
     def rows_read(self) -> int:
@@ -89,7 +90,7 @@ def run_batch(raw: RawTables, zone: Zone, batch_date: date | None = None, enforc
         results = in_parallel(zone.spark, stage, ENTITIES)
         report = BatchReport(stamp.batch_date, {e.table: result for e, result in zip(ENTITIES, results, strict=True)})
         if enforce_widths and report.overlong_rows:
-            raise TextTooLongError(report)
+            raise TextTooLongError(replace(report, is_committed=False))
         inbound = {metric: count for result in results for metric, count in result.intake.metrics.items()}
         append_audit_rows(transaction, inbound, stamp)
         bookmark.advance(stamp.batch_date)
@@ -99,9 +100,24 @@ def run_batch(raw: RawTables, zone: Zone, batch_date: date | None = None, enforc
 
 
 def run_daily_batches(raw: RawTables, zone: Zone, enforce_widths: bool = True) -> list[BatchReport]:
-    """Catch up on a backlog with one batch per load date, as if the job had run on each of those days."""
+    """Catch up on a backlog with one batch per load date, as if the job had run on each of those days.
+
+    A day whose text is too long is rolled back, logged and reported as not committed. Its rows are offered again with
+    those of the next day, so the backlog gets through once it holds a correction.
+    """
+    return list(daily_batches(raw, zone, enforce_widths))
+
+
+def daily_batches(raw: RawTables, zone: Zone, enforce_widths: bool = True) -> Iterator[BatchReport]:
+    """:func:`run_daily_batches` one day at a time, for a caller that looks at the zone in between."""
     create_staging_tables(zone)
-    return [run_batch(raw, zone, day, enforce_widths) for day in pending_dates(raw, zone.snapshot())]
+    for day in pending_dates(raw, zone.snapshot()):
+        try:
+            report = run_batch(raw, zone, day, enforce_widths)
+        except TextTooLongError as error:
+            log.warning("%s", error)
+            report = error.report
+        yield report
 
 
 def create_staging_tables(zone: Zone) -> None:

@@ -7,13 +7,16 @@ from datetime import datetime
 from pyspark.sql import SparkSession
 
 from orderloom.plans.batch import BatchReport, run_daily_batches
-from orderloom.plans.publish import publish_to_catalog, publish_views
+from orderloom.plans.publish import publish_staging, publish_to_catalog, publish_views
 from orderloom.plans.staging import STAGING_ZONE
+from orderloom.quality.integrity import publish_referential_log
 from orderloom.sources.loader import Drop, LoadReport, load_drops
 from orderloom.sources.raw import RAW_ZONE, LoadedRawTables
 from orderloom.sources.zone import Zone
 
 STAR_ZONE = "star"
+FACT_ZONE = "fact"
+QUALITY_ZONE = "quality"
 
 
 @dataclass(frozen=True)
@@ -37,7 +40,7 @@ def run_platform(
 
     The star schema judges lateness at ``as_of``. It becomes views of this session or, with a ``database``, is written
     to ``<root>/star`` and published there. Every step resumes from what is stored under ``root``, so the call can be
-    repeated after a failure, or with more drops.
+    repeated after a failure, or with more drops. Days that were rolled back are among the report's batches.
     """
     raw_zone, staging_zone = Zone(spark, f"{root}/{RAW_ZONE}"), Zone(spark, f"{root}/{STAGING_ZONE}")
     loads = load_drops(raw_zone, drops)
@@ -47,3 +50,12 @@ def run_platform(
     else:
         relations = publish_views(spark, staging_zone.snapshot(), as_of)
     return PlatformReport(loads, batches, relations)
+
+
+def publish_stored_tables(spark: SparkSession, root: str, database: str | None = None) -> list[str]:
+    """Name a platform folder's eight staging tables and both quality logs in SQL, and return the ten names.
+
+    They answer from what is stored, follow every later commit, and replace earlier definitions.
+    """
+    staging, quality = (Zone(spark, f"{root}/{name}") for name in (STAGING_ZONE, QUALITY_ZONE))
+    return publish_staging(staging, database) + publish_referential_log(quality, database)

@@ -1,20 +1,48 @@
-"""Making the star schema queryable by name."""
+"""Making the staging tables and the star schema queryable by name."""
 
 from datetime import datetime
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderloom.functions.keys import is_placeholder
 from orderloom.functions.money import TOTAL_TYPE, money_total
+from orderloom.plans.audit import AUDIT_LOG
+from orderloom.plans.batch import create_staging_tables
+from orderloom.plans.entities import ENTITIES
 from orderloom.plans.orders import DEFAULT_AS_OF
 from orderloom.plans.star import star_schema
+from orderloom.quality.integrity import REFERENTIAL_LOG
+from orderloom.sources.names import name_tables
 from orderloom.sources.zone import Zone
 from orderloom.tables import Tables, in_parallel, union_all
 
-_AMOUNTS = {"fact_order_items": "price", "fact_payments": "payment_value"}
+_AMOUNTS = {
+    "fact_order_items": "price",
+    "fact_payments": "payment_value",
+    "order_item_stg": "price",
+    "payment_stg": "payment_value",
+    AUDIT_LOG: "records_affected_count",
+    REFERENTIAL_LOG: "orphan_count",
+}
+_DELIVERY_TOTALS = {
+    "late_rows": ("count_if(is_late = 1)", "bigint"),
+    "open_rows": ("count_if(is_late IS NULL)", "bigint"),
+    "total_distance_km": ("coalesce(sum(avg_distance_km), 0)", "double"),
+}
+
+
+def publish_staging(staging: Zone, database: str | None = None) -> list[str]:
+    """Name the eight stored tables and the audit log, in this session or in a ``database``, and return the names.
+
+    Nothing is copied or run again, and the names show each later batch as soon as it is committed.
+    """
+    create_staging_tables(staging)
+    snapshot = staging.snapshot()
+    columns = {entity.table: [*(field.name for field in entity.fields), "processed_at"] for entity in ENTITIES}
+    return name_tables(snapshot, columns | {AUDIT_LOG: list(snapshot.stored[AUDIT_LOG].columns)}, database)
 
 
 def publish_views(spark: SparkSession, staged: Tables, as_of: datetime = DEFAULT_AS_OF) -> list[str]:
@@ -28,37 +56,55 @@ def publish_views(spark: SparkSession, staged: Tables, as_of: datetime = DEFAULT
 def publish_to_catalog(zone: Zone, staged: Tables, database: str, as_of: datetime = DEFAULT_AS_OF) -> list[str]:
     """Publish all eight relations in a database of the catalog, for other sessions and BI tools; return their names.
 
-    They are written to the zone, so that readers do not pay for the joins. Only when all are complete are the
-    database's views pointed at the new files, and a query that is still reading the old ones is not disturbed.
+    They are written to the zone, so that readers do not pay for the joins. Only when all are complete do the
+    names move, together, to the new files, and a query that is still reading the old ones is not disturbed.
     """
     spark, relations = zone.spark, star_schema(zone.spark, staged, as_of)
     with zone.transaction() as transaction:
         in_parallel(spark, lambda name: transaction.overwrite(name, relations[name]), relations)
+    return name_tables(transaction, {name: relations[name].columns for name in relations}, database)
 
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {_quoted(database)}")
-    for name in relations:
-        [folder] = transaction.stored[name].folders
-        files = _quoted(f"{zone.root}/{name}/{folder}")
-        spark.sql(f"CREATE OR REPLACE VIEW {_quoted(database)}.{name} AS SELECT * FROM parquet.{files}")
-    return [f"{database}.{name}" for name in relations]
 
+def control_totals(spark: SparkSession, names: list[str], with_deliveries: bool = False) -> DataFrame:
+    """Read the star schema's relations by name and count their rows, rows with a placeholder key, and money.
 
-def control_totals(spark: SparkSession, names: list[str]) -> DataFrame:
-    """Read published relations by name and count their rows, rows with a placeholder key, and money."""
+    ``with_deliveries`` adds the late and the open lines and the distance, which only the order-item fact has.
+    """
 
     def totals(name: str) -> DataFrame:
         relation, short_name = spark.table(name), name.rsplit(".", 1)[-1]
         placeholders = [is_placeholder(column) for column in relation.columns if column.endswith("_key")]
-        amount = money_total(_AMOUNTS[short_name]) if short_name in _AMOUNTS else F.lit(None).cast(TOTAL_TYPE)
+        deliveries = [
+            F.expr(total if "is_late" in relation.columns else "NULL").cast(data_type).alias(column)
+            for column, (total, data_type) in _DELIVERY_TOTALS.items()
+            if with_deliveries
+        ]
         return relation.agg(
             F.lit(short_name).alias("relation_name"),
             F.count("*").alias("row_count"),
             F.count_if(reduce(or_, placeholders, F.lit(False))).alias("placeholder_rows"),
-            amount.alias("amount"),
+            _amount(short_name).alias("amount"),
+            *deliveries,
+        )
+
+    return union_all(map(totals, names))
+
+
+def staging_totals(spark: SparkSession, names: list[str]) -> DataFrame:
+    """Read staging tables and logs by name and count their rows, a table's null values, and money or findings."""
+    nulls = {e.table: " + ".join(f"count_if({field.name} IS NULL)" for field in e.fields) for e in ENTITIES}
+
+    def totals(name: str) -> DataFrame:
+        short_name = name.rsplit(".", 1)[-1]
+        return spark.table(name).agg(
+            F.lit(short_name).alias("relation_name"),
+            F.count("*").alias("row_count"),
+            F.expr(nulls.get(short_name, "bigint(NULL)")).alias("null_fields"),
+            _amount(short_name).alias("total"),
         )
 
     return union_all(map(totals, names))
 
 
-def _quoted(identifier: str) -> str:
-    return "`" + identifier.replace("`", "``") + "`"
+def _amount(relation: str) -> Column:
+    return money_total(_AMOUNTS[relation]) if relation in _AMOUNTS else F.lit(None).cast(TOTAL_TYPE)

@@ -1,6 +1,6 @@
 """Entry points for staging, merging and the star schema. Jobs that write do so in new scratch folders."""
 
-import logging
+from dataclasses import astuple
 from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,20 +8,23 @@ from pyspark.sql import DataFrame, SparkSession
 from orderloom.functions.times import utc_today
 from orderloom.plans import entities, orders, staging, star
 from orderloom.plans.audit import AUDIT_LOG
-from orderloom.plans.batch import TextTooLongError, run_batch, run_daily_batches
+from orderloom.plans.backfill import backfill
+from orderloom.plans.batch import daily_batches, run_batch, run_daily_batches
+from orderloom.plans.live import publish_live_star, set_reading_day
 from orderloom.plans.merge import merge_action, merge_period, rebuild_table, write_staging_tables
 from orderloom.plans.orders import DEFAULT_AS_OF
-from orderloom.plans.publish import control_totals, publish_views
+from orderloom.plans.platform import QUALITY_ZONE, publish_stored_tables
+from orderloom.plans.publish import control_totals, publish_views, staging_totals
 from orderloom.plans.recovery import staging_drill
 from orderloom.plans.refresh import FACT_SOURCES, fact_with_changes, refresh_fact
 from orderloom.plans.staging import open_staged
+from orderloom.quality.integrity import log_orphan_counts
 from orderloom.sources.raw import open_raw
 from orderloom.sources.schemas import TRANSLATIONS
 from orderloom.sources.scratch import scratch_folder, scratch_zone
+from orderloom.sources.zone import Zone
 from orderloom.tables import literal_rows
 
-log = logging.getLogger(__name__)
-
 
 def category_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """One English name per cleaned product category."""
@@ -129,13 +132,9 @@ def silver_audit_log(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def silver_batch_rollback(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the staging job for every load date with text widths enforced, and report which runs committed."""
-    raw, zone, runs = open_raw(spark, data_dir), scratch_zone(spark), []
-    for day in raw.load_dates():
-        try:
-            status, report = "COMMITTED", run_batch(raw, zone, day)
-        except TextTooLongError as error:
-            log.warning("%s", error)
-            status, report = "ROLLED_BACK", error.report
+    zone, runs = scratch_zone(spark), []
+    for report in daily_batches(open_raw(spark, data_dir), zone):
+        day, status = report.batch_date, "COMMITTED" if report.is_committed else "ROLLED_BACK"
         stored = zone.snapshot().stored
         staged_rows = sum(stored[table].rows for table in report.tables)
         runs.append((day, status, report.rows_read, report.overlong_rows, staged_rows, stored[AUDIT_LOG].rows))
@@ -148,6 +147,28 @@ def silver_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     return staging_drill(spark, open_raw(spark, data_dir), scratch_folder(spark, "drill").path)
 
 
+def silver_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rebuild the staging tables from raw history just before the last daily batch, and report what that repaired."""
+    raw, zone = open_raw(spark, data_dir), scratch_zone(spark)
+    *earlier_days, last_day = raw.load_dates() or [utc_today()]
+    for day in earlier_days:
+        run_batch(raw, zone, day, enforce_widths=False)
+    repairs = backfill(raw, zone)
+    last = run_batch(raw, zone, last_day, enforce_widths=False).tables
+    rows = [(name, *astuple(repairs[name]), table.intake.rows_read, table.rows_after) for name, table in last.items()]
+    counts = "rows_rebuilt bigint, rows_repaired bigint, nulls_filled bigint, rows_read bigint, rows_after bigint"
+    return literal_rows(spark, rows, f"table_name string, {counts}")
+
+
+def silver_publish(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the staging job, name its stored tables and both quality logs in SQL, and return their control totals."""
+    root = scratch_folder(spark, "platform").path
+    zone, quality = Zone(spark, f"{root}/{staging.STAGING_ZONE}"), Zone(spark, f"{root}/{QUALITY_ZONE}")
+    run_daily_batches(open_raw(spark, data_dir), zone, enforce_widths=False)
+    log_orphan_counts(quality, zone.snapshot())
+    return staging_totals(spark, publish_stored_tables(spark, root))
+
+
 def dim_geography(spark: SparkSession, data_dir: str) -> DataFrame:
     """The geography dimension."""
     return star.dim_geography(open_staged(spark, data_dir))
@@ -201,6 +222,24 @@ def gold_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     return control_totals(spark, publish_views(spark, staged))
 
 
+def gold_follows_staging(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the star schema once, and read its totals by name after every daily batch and 30 days after the last."""
+    zone, readings, day = scratch_zone(spark), [], None
+    names = publish_live_star(zone)
+
+    def read(as_of: date) -> list[tuple]:
+        set_reading_day(spark, as_of)
+        return [(as_of, *row) for row in control_totals(spark, names, with_deliveries=True).collect()]
+
+    for report in daily_batches(open_raw(spark, data_dir), zone, enforce_widths=False):
+        readings += read(day := report.batch_date)
+    if day:
+        readings += read(day + timedelta(30))
+    set_reading_day(spark, None)
+    totals = "row_count bigint, placeholder_rows bigint, amount decimal(20,2), late_rows bigint, open_rows bigint"
+    return literal_rows(spark, readings, f"as_of_date date, relation_name string, {totals}, total_distance_km double")
+
+
 def refresh_fact_order_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the order-item fact as it was before the last load date, refresh it, and tell which rows changed."""
     raw, zone = open_raw(spark, data_dir), scratch_zone(spark)

@@ -16,7 +16,7 @@ from orderloom.sources.bookmark import Bookmark
 from orderloom.sources.headers import OK
 from orderloom.sources.loader import Drop, check_drops, load_drops
 from orderloom.sources.raw import RawTables
-from orderloom.sources.zone import Snapshot, Zone
+from orderloom.sources.zone import Snapshot, StoredTable, Zone
 from orderloom.tables import literal_rows, union_all
 
 log = logging.getLogger(__name__)
@@ -35,12 +35,12 @@ class FailingZone(Zone):
         super().__init__(spark, root)
         self._tables_in_order: list[str] = []
 
-    def write_files(self, table: str, rows: DataFrame, folder: str) -> None:
+    def write_files(self, table: str, rows: DataFrame, folder: str, layout: StoredTable) -> None:
         if table not in self._tables_in_order:
             self._tables_in_order.append(table)
         if self._tables_in_order.index(table) >= TABLES_BEFORE_OUTAGE:
             raise StorageOutage(f"cannot write {folder}")
-        super().write_files(table, rows, folder)
+        super().write_files(table, rows, folder, layout)
 
     def write_commit(self, version: int, content: bytes) -> bool:
         raise StorageOutage(f"cannot commit version {version} of {self.root}")

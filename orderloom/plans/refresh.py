@@ -1,117 +1,115 @@
-"""Keeping a stored copy of the order-item fact up to date without staging the whole history again.
+"""Keeping a stored copy of the order-item fact up to date from the new raw rows alone.
 
-Every load moves most centroids a little, so nearly every line gets a new distance and has to be written anew. What
-a refresh saves is the parsing, deduplicating and joining of the history: the stored lines keep the ids and zip
-prefixes behind their keys, and are only looked up in the news.
+Beside the fact's lines, the zone holds the winning version of every order, line, customer and seller, the product ids and
+the sums behind the centroids. A refresh merges the news into these, and then only the lines that they touch into the
+fact. Distance and lateness would change nearly everywhere, one with each load and the other with time, so the lines
+store what they follow from, and they are worked out on reading.
 """
 
-from collections import ChainMap
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderloom.functions.text import clean_id
-from orderloom.operators.joins import lookup
-from orderloom.operators.upsert import accumulate, pair_by_key
-from orderloom.plans.entities import CUSTOMERS, GEOLOCATION, ORDER_ITEMS, ORDERS, PRODUCTS, SELLERS
+from orderloom.operators.joins import join_candidates
+from orderloom.operators.upsert import UpdateRule, accumulate, overwrite
+from orderloom.plans.entities import CUSTOMERS, GEOLOCATION, ORDER_ITEMS, ORDERS, PRODUCTS, SELLERS, Entity
 from orderloom.plans.gates import accepted_rows
-from orderloom.plans.lines import PARTIES, addresses, catalog
-from orderloom.plans.orders import DEFAULT_AS_OF
-from orderloom.plans.staging import COORDINATE_SUMS, StagedOnTheFly, centroids, coordinate_sums
+from orderloom.plans.lines import PARTIES
+from orderloom.plans.orders import DEFAULT_AS_OF, lateness
+from orderloom.plans.staging import COORDINATE_SUMS, centroids, coordinate_sums
 from orderloom.plans.star import FACT_COLUMNS, linked_lines, with_keys_and_distance
+from orderloom.plans.winners import keep_winner, winners
 from orderloom.sources.bookmark import Bookmark
 from orderloom.sources.raw import RawTables
-from orderloom.sources.scratch import materialize
+from orderloom.sources.scratch import ScratchTable
 from orderloom.sources.zone import Snapshot, Transaction, Zone
-from orderloom.tables import Tables, union_all
+from orderloom.tables import in_parallel, union_all
 
 FACT = "fact_order_items"
-POINT_SUMS = "zip_point_sums"
-FACT_SOURCES = [entity.raw_table for entity in (ORDERS, ORDER_ITEMS, CUSTOMERS, SELLERS, PRODUCTS, GEOLOCATION)]
+
+_ENTITIES = (ORDERS, ORDER_ITEMS, CUSTOMERS, SELLERS, PRODUCTS, GEOLOCATION)
+
+FACT_SOURCES = [entity.raw_table for entity in _ENTITIES]
 
 
 def refresh_fact(zone: Zone, raw: RawTables, through: date, as_of: datetime = DEFAULT_AS_OF) -> None:
     """Bring the stored fact up to the raw rows loaded by the day ``through``; in a new zone, build it.
 
-    Without new rows nothing changes. Lateness stays judged at the ``as_of`` of the first call.
+    All lines, old ones too, are then judged at ``as_of``. Without new rows or a new ``as_of`` nothing changes.
     """
     with zone.transaction() as transaction:
-        as_of = datetime.fromisoformat(transaction.progress.setdefault("as_of", as_of.isoformat()))
-        bookmark = Bookmark(raw, transaction, FACT_SOURCES)
-        is_stored = FACT in transaction.stored
-        if is_stored and not any(bookmark.pending_loads(through).values()):
-            return
-        news = bookmark.pending_rows(through)
-        bookmark.advance(through)
-
-        if is_stored:
-            lines = _refreshed_lines(transaction[FACT], news, bookmark.read_rows(), as_of)
-        else:
-            lines = linked_lines(StagedOnTheFly(news), as_of).withColumn("change_type", F.lit("INSERTED"))
-        transaction.overwrite(FACT, with_keys_and_distance(lines, _blended_centroids(transaction, news)))
+        progress, bookmark = transaction.progress, Bookmark(raw, transaction, FACT_SOURCES)
+        needs_merge = FACT not in transaction.stored or any(bookmark.pending_loads(through).values())
+        judged_at = progress.get("as_of", as_of.isoformat())
+        if needs_merge or judged_at != as_of.isoformat():
+            progress |= {"refresh": transaction.version, "as_of": as_of.isoformat(), "as_of_before": judged_at}
+        if needs_merge:
+            news = bookmark.pending_rows(through)
+            bookmark.advance(through)
+            written = in_parallel(zone.spark, lambda e: _merge_news(transaction, e, news[e.raw_table]), _ENTITIES)
+            _merge_lines(transaction, {e.table: table for e, table in zip(_ENTITIES, written, strict=True)})
+            for table in written:
+                table.discard()
 
 
 def fact_with_changes(snapshot: Snapshot) -> DataFrame:
     """The stored fact, with what the latest refresh did to each row. A new distance alone is no change."""
-    return snapshot[FACT].select(*FACT_COLUMNS, "change_type")
+    now, before = (datetime.fromisoformat(snapshot.progress[name]) for name in ("as_of", "as_of_before"))
+    is_merged = F.col("refresh") == snapshot.progress["refresh"]
+    was_late = lateness(F.when(is_merged, F.col("delivery_before")).otherwise(F.col("delivery")), before)
+    change = (
+        F.when(is_merged & (F.col("change_type") != "SAME"), F.col("change_type"))
+        .when(F.col("is_late").eqNullSafe(was_late), "SAME")
+        .otherwise("CHANGED")
+    )
+    lines = snapshot[FACT].withColumn("is_late", lateness(F.col("delivery"), now)).withColumn("change_type", change)
+    return with_keys_and_distance(lines, centroids(snapshot[GEOLOCATION.table])).select(*FACT_COLUMNS, "change_type")
 
 
-def _blended_centroids(transaction: Transaction, news: Tables) -> DataFrame:
-    sums = coordinate_sums(accepted_rows(GEOLOCATION, news[GEOLOCATION.raw_table]))
-    transaction.merge(POINT_SUMS, sums, GEOLOCATION.key_names, accumulate(COORDINATE_SUMS))
-    return centroids(transaction[POINT_SUMS])
+def _reduced(entity: Entity, raw_rows: DataFrame) -> tuple[DataFrame, UpdateRule]:
+    if entity is GEOLOCATION:
+        return coordinate_sums(accepted_rows(entity, raw_rows)), accumulate(COORDINATE_SUMS)
+    if entity is PRODUCTS:
+        return accepted_rows(entity, raw_rows).select("product_id").distinct(), {}
+    return winners(entity, raw_rows), keep_winner(entity)
 
 
-def _refreshed_lines(stored: DataFrame, news: Tables, history: Tables, as_of: datetime) -> DataFrame:
-    """Orders with a new version of themselves or of a line are staged again; all other lines are relinked."""
-    order_tables = [ORDERS.raw_table, ORDER_ITEMS.raw_table]
-    resent = _id_hashes(union_all(news[table].select("order_id") for table in order_tables), "order_id")
-    needed = {table: _filter_ids(history[table], "order_id", resent, "left_semi") for table in order_tables}
-    buyers = _id_hashes(needed[ORDERS.raw_table], "customer_id")
-    needed[CUSTOMERS.raw_table] = _filter_ids(history[CUSTOMERS.raw_table], "customer_id", buyers, "left_semi")
+def _merge_news(transaction: Transaction, entity: Entity, raw_rows: DataFrame) -> ScratchTable:
+    rows, on_match = _reduced(entity, raw_rows)
+    news = ScratchTable(rows, entity.table, rows=F.count("*"))
+    transaction.merge(entity.table, news.rows, entity.key_names, on_match)
+    return news
 
-    rebuilt = linked_lines(StagedOnTheFly(ChainMap(needed, history)), as_of)
-    before, settled = (_filter_ids(stored, "order_id", resent, how) for how in ("left_semi", "left_anti"))
-    compared = _compared(before, rebuilt)
-    return compared.unionByName(_relinked(settled, StagedOnTheFly(news)).select(*compared.columns))
 
+def _merge_lines(transaction: Transaction, news: dict[str, ScratchTable]) -> None:
+    """Link anew the lines of every order that has news of itself, of a line or of one of the parties."""
+    keys, staged = ORDER_ITEMS.key_names, dict(transaction)
+    if FACT in staged:
+        resent = [news[entity.table].rows for entity in (ORDERS, ORDER_ITEMS)]
+        relinked = [_among(staged[FACT], news[f"{party}_stg"], f"{party}_id") for party in PARTIES]
+        ids = union_all(rows.select("order_id") for rows in resent + relinked).distinct()
+        with ScratchTable(ids, "touched", rows=F.count("*")) as touched:
+            orders = ScratchTable(_among(staged[ORDERS.table], touched, "order_id"), "orders", rows=F.count("*"))
+        staged[ORDERS.table] = orders.rows
+        staged[ORDER_ITEMS.table] = _among(staged[ORDER_ITEMS.table], orders, "order_id")
+        staged[CUSTOMERS.table] = _among(staged[CUSTOMERS.table], orders, "customer_id")
 
-def _compared(before: DataFrame, rebuilt: DataFrame) -> DataFrame:
-    """The rebuilt lines with their ``change_type``. An id shows in the fact only if its dimension has it."""
+    lines = linked_lines(staged).drop("is_late")
 
     def visible(side: str) -> str:
-        keys = [f"if({side}.has_{party}, {side}.{party}_id, NULL)" for party in PARTIES]
-        return ", ".join(keys + [f"{side}.{name}" for name in rebuilt.columns if name in FACT_COLUMNS])
-
-    return pair_by_key(before, rebuilt, ORDER_ITEMS.key_names, "right").selectExpr(
-        "new.*",
-        f"CASE WHEN old.order_id IS NULL THEN 'INSERTED' WHEN ({visible('old')}) = ({visible('new')}) THEN 'SAME' "
-        "ELSE 'CHANGED' END AS change_type",
-    )
-
-
-def _relinked(lines: DataFrame, staged_news: Tables) -> DataFrame:
-    """Stored lines with the new addresses, and CHANGED where a missing customer, seller or product has arrived."""
-    arrivals = {party: addresses(staged_news, party) for party in ("customer", "seller")}
-    for party, members in (arrivals | {"product": catalog(staged_news)}).items():
-        lines = lookup(lines, members.selectExpr(f"{party}_id", f"struct(*) AS new_{party}"), f"{party}_id")
-    has_arrived = " OR ".join(f"(has_{party} IS NULL AND new_{party} IS NOT NULL)" for party in PARTIES)
-    updates = {
-        "change_type": f"if({has_arrived}, 'CHANGED', 'SAME')",
-        **{f"has_{party}": f"coalesce(has_{party}, new_{party}.has_{party})" for party in PARTIES},
-        **{f"{party}_zip": f"if(new_{party} IS NULL, {party}_zip, new_{party}.{party}_zip)" for party in arrivals},
+        # An id shows in the fact only if its dimension has it.
+        parties = [f"if({side}.has_{party}, {side}.{party}_id, NULL)" for party in PARTIES]
+        return ", ".join(parties + [f"{side}.{name}" for name in lines.columns if name in FACT_COLUMNS])
+
+    marks = f"{transaction.version}L AS refresh", "'INSERTED' AS change_type", "delivery AS delivery_before"
+    on_match = overwrite([*lines.columns, "refresh"]) | {
+        "change_type": f"if(({visible('old')}) = ({visible('new')}), 'SAME', 'CHANGED')",
+        "delivery_before": "old.delivery",
     }
-    return lines.withColumns({name: F.expr(update) for name, update in updates.items()})
-
-
-def _id_hashes(rows: DataFrame, column: str) -> DataFrame:
-    """The hashes of the cleaned ids in a column, written out so that Spark can see if they fit a broadcast.
-
-    A collision only makes one more order be staged again.
-    """
-    return materialize(rows.select(F.xxhash64(clean_id(F.col(column))).alias("id_hash")).distinct(), column)
+    transaction.merge(FACT, lines.selectExpr("*", *marks), keys, on_match)
 
 
-def _filter_ids(rows: DataFrame, column: str, hashes: DataFrame, how: str) -> DataFrame:
-    return rows.join(hashes, F.xxhash64(clean_id(F.col(column))) == F.col("id_hash"), how)
+def _among(rows: DataFrame, wanted: ScratchTable, key: str) -> DataFrame:
+    candidates = join_candidates(rows, wanted.rows, [key], wanted.measured["rows"])
+    return candidates.join(wanted.rows.select(key), key, "left_semi")

@@ -6,16 +6,22 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from orderloom.functions.keys import UNKNOWN_DATE_KEY, UNKNOWN_KEY
 from orderloom.functions.times import day_of, timestamp_literal, utc_now
 from orderloom.plans.entities import ENTITIES
 from orderloom.plans.gates import accepted_rows
 from orderloom.plans.star import DATE_KEYS
+from orderloom.sources.names import name_tables
 from orderloom.sources.zone import Zone
 from orderloom.tables import Tables, union_all
 
 REFERENTIAL_LOG = "dq_referential_log"
+REFERENTIAL_LOG_SCHEMA = (
+    "source_table string, target_table string, violating_key string, "
+    "source_rows bigint, orphan_count bigint, logged_at timestamp_ntz"
+)
 
 
 @dataclass(frozen=True)
@@ -61,10 +67,19 @@ def orphan_counts(staged: Tables) -> DataFrame:
 def log_orphan_counts(zone: Zone, staged: Tables) -> DataFrame:
     """Append :func:`orphan_counts` to the referential log, stamped with the time, and return the whole log."""
     with zone.transaction() as transaction:
-        transaction.append(REFERENTIAL_LOG, orphan_counts(staged).withColumn("logged_at", timestamp_literal(utc_now())))
+        transaction.extend(REFERENTIAL_LOG, orphan_counts(staged).withColumn("logged_at", timestamp_literal(utc_now())))
     return zone.snapshot()[REFERENTIAL_LOG]
 
 
+def publish_referential_log(zone: Zone, database: str | None = None) -> list[str]:
+    """Name the stored log, empty if nothing is logged yet, in this session or in a ``database``. Later rows show too."""
+    schema = StructType.fromDDL(REFERENTIAL_LOG_SCHEMA)
+    if REFERENTIAL_LOG not in zone.snapshot().stored:
+        with zone.transaction() as transaction:
+            transaction.create_if_missing(REFERENTIAL_LOG, schema)
+    return name_tables(zone.snapshot(), {REFERENTIAL_LOG: schema.names}, database)
+
+
 def key_holes(star: Tables) -> DataFrame:
     """Per key of the facts, the rows that hold a placeholder and those that an inner join would lose."""
     return _check_keys(star, STAR_KEYS).selectExpr(

@@ -33,10 +33,9 @@ class Bookmark:
         positions = {table: self._position(table) for table in self._tables} | {TRANSLATIONS: ReadPosition()}
         return LazyTables(positions, lambda table: self._raw.unread(table, positions[table], through))
 
-    def read_rows(self) -> Tables:
-        """All rows up to the last day that has been read."""
-        last_day = max(self._position(table).day for table in self._tables)
-        return self._raw.batch(date.min, last_day)
+    def consumed_rows(self) -> Tables:
+        """The rows that have been read."""
+        return LazyTables(self._tables, lambda table: self._raw.seen(table, self._position(table)))
 
     def advance(self, through: date = date.max) -> None:
         """Mark everything up to the day ``through`` as read. It lasts only if the transaction commits."""

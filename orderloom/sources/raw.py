@@ -69,6 +69,10 @@ class RawTables(LazyTables):
     def unread(self, table: str, position: ReadPosition, through: date) -> DataFrame:
         """The rows beyond ``position`` that were loaded on or before the day ``through``."""
 
+    @abstractmethod
+    def seen(self, table: str, position: ReadPosition) -> DataFrame:
+        """The rows up to ``position``."""
+
     def load_dates(self, tables: Collection[str] = RAW_TABLES) -> list[date]:
         """The days on which any of the tables received rows, in order."""
         return sorted({end.day for ends in self.load_ends(tables).values() for end in ends})
@@ -100,6 +104,9 @@ class LoadedRawTables(RawTables):
     def unread(self, table: str, position: ReadPosition, through: date) -> DataFrame:
         return self._read_loads(table, lambda end: not position.has_seen(end) and end.day <= through)
 
+    def seen(self, table: str, position: ReadPosition) -> DataFrame:
+        return self._read_loads(table, position.has_seen)
+
     def _read_loads(self, table: str, is_wanted: Callable[[ReadPosition], bool]) -> DataFrame:
         folders = [folder for end, folder in self._folders[table].items() if is_wanted(end)]
         return self._snapshot.read_folders(table, folders)
@@ -147,6 +154,9 @@ class ParquetRawTables(RawTables):
         rows = self.loaded_between(table, min(unread_days, default=date.max), through)
         return rows.where(f"loaded_at > TIMESTAMP_NTZ '{position.loaded_at}'")
 
+    def seen(self, table: str, position: ReadPosition) -> DataFrame:
+        return self[table].where(f"{position.load_id > 0} AND loaded_at <= TIMESTAMP_NTZ '{position.loaded_at}'")
+
     def _find_days(self, tables: Collection[str]) -> None:
         if not (unknown := [table for table in tables if table not in self._days]):
             return

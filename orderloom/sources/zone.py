@@ -16,14 +16,19 @@ from pyspark.sql.types import StructType
 
 from orderloom.operators.joins import join_candidates
 from orderloom.operators.upsert import UPDATED, UpdateRule, updated_rows, upsert
-from orderloom.sources.filesystem import FileSystem, OwnFolder
-from orderloom.tables import literal_rows
+from orderloom.sources.buckets import bucket_count, read_bucketed, write_bucketed
+from orderloom.sources.filesystem import FileSystem, OwnFolder, literal_path
+from orderloom.sources.names import move_names
+from orderloom.tables import literal_rows, union_all
 
-# A merge rewrites a table that is smaller than this, since that takes fewer jobs than writing only the changes.
+# A merge rewrites a table that is smaller than this, since that takes fewer jobs. A larger one is bucketed by its key.
 LARGE_TABLE_ROWS = 100_000
-# It also rewrites a large table once its separate updates or its folders would begin to slow readers down.
+# A large table is rewritten once its separate updates, its folders or its buckets would begin to slow readers down.
 MAX_UPDATED_SHARE = 0.2
 MAX_FOLDERS = 100
+MAX_BUCKET_GROWTH = 4
+# So many folders of a frequently extended table are combined into one, and again so many of those.
+COMBINED_FOLDERS = 8
 
 
 class ConcurrentWriteError(RuntimeError):
@@ -34,7 +39,8 @@ class ConcurrentWriteError(RuntimeError):
 class StoredTable:
     """A table in a commit: its ``columns`` with their types, its ``folders``, and how many ``rows`` a reader sees.
 
-    The rows in ``update_folders`` take the place of all others with the same ``keys``.
+    The rows in ``update_folders`` take the place of all others with the same ``keys``, and with ``buckets`` all files are
+    bucketed by these. If it ``is_layered``, each folder replaces keys of those before it, and ``rows`` counts them all.
     """
 
     columns: Mapping[str, str]
@@ -43,6 +49,15 @@ class StoredTable:
     keys: Sequence[str] = ()
     update_folders: Sequence[str] = ()
     updated_rows: int = 0
+    buckets: int = 0
+    extensions: int = 0
+    is_layered: bool = False
+
+    @property
+    def takes_changes(self) -> bool:
+        """Whether a merge may leave the files as they are and add its changes."""
+        is_compact = self.updated_rows <= MAX_UPDATED_SHARE * self.rows and len(self.folders) < MAX_FOLDERS
+        return is_compact and bucket_count(self.rows) <= MAX_BUCKET_GROWTH * self.buckets
 
     @property
     def schema(self) -> str:
@@ -61,6 +76,8 @@ class Zone:
     """The tables under ``root``, which may lie on any file system that renames a file atomically."""
 
     def __init__(self, spark: SparkSession, root: str, large_table_rows: int = LARGE_TABLE_ROWS):
+        if literal_path(root) != root:
+            raise ValueError(f"Spark would take the folder {root} for a pattern")
         self.spark = spark
         self.files = FileSystem(spark, root)
         self.root = self.files.qualified(root)
@@ -94,9 +111,12 @@ class Zone:
     def commit_path(self, version: int) -> str:
         return f"{self.root}/_commits/{version:012d}.json"
 
-    def write_files(self, table: str, rows: DataFrame, folder: str) -> None:
+    def write_files(self, table: str, rows: DataFrame, folder: str, layout: StoredTable) -> None:
         """The one place where data files are written."""
-        rows.write.parquet(folder)
+        if layout.buckets:
+            write_bucketed(rows, folder, layout.keys, layout.buckets)
+        else:
+            rows.write.parquet(folder)
 
     def write_commit(self, version: int, content: bytes) -> bool:
         """The one step that makes a transaction visible. Returns False if that version exists already."""
@@ -114,7 +134,7 @@ class Snapshot(Mapping[str, DataFrame]):
         self.stored = {name: StoredTable(**table) for name, table in commit["tables"].items()}
 
     def __getitem__(self, table: str) -> DataFrame:
-        return self._with_updates(table, self.read_folders(table, self.stored[table].folders))
+        return union_all(self._parts(table, self._newest(table, self.stored[table].folders)))
 
     def __iter__(self) -> Iterator[str]:
         return iter(self.stored)
@@ -124,17 +144,38 @@ class Snapshot(Mapping[str, DataFrame]):
 
     def read_folders(self, table: str, folders: Sequence[str]) -> DataFrame:
         """The rows that lie in some of a table's folders."""
-        spark, schema = self.zone.spark, self.stored[table].schema
+        spark, stored = self.zone.spark, self.stored[table]
         if not folders:
-            return literal_rows(spark, [], schema)
-        return spark.read.schema(schema).parquet(*(f"{self.zone.root}/{table}/{folder}" for folder in folders))
+            return literal_rows(spark, [], stored.schema)
+        if stored.buckets:
+            return read_bucketed(spark, self.pattern(table, folders), stored.schema, stored.keys, stored.buckets)
+        return self._read_plain(table, folders)
+
+    def pattern(self, table: str, folders: Sequence[str]) -> str:
+        """One glob pattern for some of a table's folders."""
+        return f"{self.zone.root}/{table}/{{{','.join(folders)}}}"
+
+    def _read_plain(self, table: str, folders: Sequence[str]) -> DataFrame:
+        paths = (f"{self.zone.root}/{table}/{folder}" for folder in folders)
+        return self.zone.spark.read.schema(self.stored[table].schema).parquet(*paths)
+
+    def _newest(self, table: str, folders: Sequence[str]) -> DataFrame:
+        stored = self.stored[table]
+        if not stored.is_layered or len(folders) < 2:
+            return self.read_folders(table, folders)
+        layers = union_all(
+            self.read_folders(table, [folder]).selectExpr(*stored.keys, "struct(*) AS _row", f"{number} AS _layer")
+            for number, folder in enumerate(folders)
+        )
+        return layers.groupBy(*stored.keys).agg(F.max_by("_row", "_layer").alias("_row")).select("_row.*")
 
-    def _with_updates(self, table: str, rows: DataFrame) -> DataFrame:
+    def _parts(self, table: str, rows: DataFrame) -> list[DataFrame]:
+        """The table's updates, and those of its ``rows`` that these do not replace. A union would lose their buckets."""
         stored = self.stored[table]
         if not stored.updated_rows:
-            return rows
+            return [rows]
         updates = self.read_folders(table, stored.update_folders)
-        return updates.unionByName(rows.join(updates, list(stored.keys), "left_anti"))
+        return [updates, rows.join(updates, list(stored.keys), "left_anti")]
 
 
 class Transaction(Snapshot):
@@ -160,18 +201,45 @@ class Transaction(Snapshot):
         self.stored.pop(table, None)
         return self.append(table, rows)
 
+    def extend(self, table: str, rows: DataFrame) -> None:
+        """Append to a table that grows in many small steps. Its folders, and the rewrites of a row, stay logarithmic."""
+        self.append(table, rows)
+        count = self.stored[table].extensions + 1
+        self.stored[table] = replace(self.stored[table], extensions=count)
+        while count % COMBINED_FOLDERS == 0:
+            stored, count = self.stored[table], count // COMBINED_FOLDERS
+            folder, _ = self._write(table, self._newest(table, stored.folders[-COMBINED_FOLDERS:]))
+            self.stored[table] = replace(stored, folders=[*stored.folders[:-COMBINED_FOLDERS], folder])
+
+    def put(self, table: str, rows: DataFrame, keys: Sequence[str]) -> None:
+        """Upsert whole rows, one per key, without reading the table. Readers pick each key's newest layer."""
+        self.stored[table] = replace(self._table_for(table, rows), keys=keys, is_layered=True)
+        self.extend(table, rows)
+
     def merge(self, table: str, incoming: DataFrame, keys: Sequence[str], on_match: UpdateRule) -> MergeCounts:
         """Upsert ``incoming``, which has one row per key and is computed exactly once.
 
-        The files of a large table stay as they are: only the incoming and the updated rows are written.
+        A large table is neither shuffled nor rewritten: only the incoming and the updated rows are.
         """
         stored = self._table_for(table, incoming)
+        if stored.buckets:
+            # Written as it comes, so that the caller's counts are taken in a last stage, before the shuffle to buckets.
+            incoming = self._read_plain(table, [self._write(table, incoming, StoredTable(stored.columns))[0]])
         if not stored.rows:
-            return MergeCounts(inserted=self.append(table, incoming))
-        is_scattered = stored.updated_rows > MAX_UPDATED_SHARE * stored.rows or len(stored.folders) >= MAX_FOLDERS
-        if is_scattered or stored.rows < self.zone.large_table_rows:
-            return self._rewrite(table, incoming, keys, on_match)
-        return self._write_changes(table, incoming, keys, on_match)
+            counts = MergeCounts(inserted=self.append(table, incoming))
+        elif stored.takes_changes:
+            counts = self._write_changes(table, incoming, keys, on_match)
+        else:
+            counts = self._rewrite(table, incoming, keys, on_match)
+        self.lay_out(table, keys)
+        return counts
+
+    def lay_out(self, table: str, keys: Sequence[str]) -> None:
+        """Bucket a table by its keys if it has become large, so that merges and readers need not shuffle it."""
+        stored = self.stored[table]
+        if stored.rows >= self.zone.large_table_rows and not stored.buckets:
+            layout = StoredTable(stored.columns, rows=stored.rows, keys=keys, buckets=bucket_count(stored.rows))
+            self.stored[table] = replace(layout, folders=[self._write(table, self[table], layout)[0]])
 
     def commit(self) -> None:
         tables = {name: asdict(table) for name, table in self.stored.items()}
@@ -179,6 +247,11 @@ class Transaction(Snapshot):
         if not self.zone.write_commit(self.version, content.encode()):
             self.roll_back()
             raise ConcurrentWriteError(f"version {self.version} of {self.zone.root} was committed by another writer")
+        move_names(self)
+        used = {folder for table in self.stored.values() for folder in (*table.folders, *table.update_folders)}
+        for folder in self._written:
+            if folder.name not in used:
+                folder.remove()
 
     def roll_back(self) -> None:
         for folder in self._written:
@@ -195,8 +268,9 @@ class Transaction(Snapshot):
     def _rewrite(self, table: str, incoming: DataFrame, keys: Sequence[str], on_match: UpdateRule) -> MergeCounts:
         stored = self.stored[table]
         merged = upsert(self[table], incoming, keys, on_match)
-        folder, counts = self._write(table, merged, updated=F.col("merge_action") == UPDATED)
-        self.stored[table] = StoredTable(stored.columns, [folder], counts["rows"])
+        layout = StoredTable(stored.columns, keys=keys, buckets=stored.buckets and bucket_count(stored.rows))
+        folder, counts = self._write(table, merged, layout, updated=F.col("merge_action") == UPDATED)
+        self.stored[table] = replace(layout, folders=[folder], rows=counts["rows"])
         return MergeCounts(counts["rows"] - stored.rows, counts["updated"])
 
     def _write_changes(self, table: str, incoming: DataFrame, keys: Sequence[str], on_match: UpdateRule) -> MergeCounts:
@@ -206,31 +280,35 @@ class Transaction(Snapshot):
         incoming = self.read_folders(table, [folder])
 
         candidates = join_candidates(self.read_folders(table, stored.folders), incoming, keys, arrived["rows"])
-        matched = updated_rows(self._with_updates(table, candidates), incoming, keys, on_match)
+        matched = union_all(updated_rows(part, incoming, keys, on_match) for part in self._parts(table, candidates))
         earlier = self.read_folders(table, stored.update_folders).join(incoming, list(keys), "left_anti")
         updates = matched.withColumn("is_match", F.lit(True)).unionByName(earlier, allowMissingColumns=True)
         update_folder, counts = self._write(table, updates, matched=F.col("is_match"))
 
         result = MergeCounts(arrived["rows"] - counts["matched"], counts["matched"])
-        self.stored[table] = StoredTable(
-            stored.columns,
+        self.stored[table] = replace(
+            stored,
             folders=[*stored.folders, folder],
             rows=stored.rows + result.inserted,
-            keys=keys,
             update_folders=[update_folder],
             updated_rows=counts["rows"],
         )
         return result
 
-    def _write(self, table: str, rows: DataFrame, **conditions: Column) -> tuple[str, dict[str, int]]:
+    def _write(
+        self, table: str, rows: DataFrame, layout: StoredTable | None = None, **conditions: Column
+    ) -> tuple[str, dict[str, int]]:
         """Write the table's columns to a new folder; return its name and the counts of ``rows`` and ``conditions``.
 
         The counting happens in the last stage of the write, where Spark counts a retried task only once.
         """
+        layout = layout or self.stored[table]
+        if layout.buckets:
+            rows = rows.repartition(layout.buckets, *layout.keys)
         folder = self.zone.files.new_folder(f"{self.zone.root}/{table}", f"v{self.version}")
         self._written.append(folder)
         observation = Observation()
         counts = [F.count("*").alias("rows"), *(F.count_if(test).alias(name) for name, test in conditions.items())]
-        observed = rows.observe(observation, *counts).selectExpr(*self.stored[table].columns)
-        self.zone.write_files(table, observed, folder.path)
+        observed = rows.observe(observation, *counts).selectExpr(*layout.columns)
+        self.zone.write_files(table, observed, folder.path, layout)
         return folder.name, observation.get

@@ -22,6 +22,7 @@ from orderloom.streaming.increments import FILES_PER_INCREMENT, StreamJob, file_
 from orderloom.tables import Tables, in_parallel, literal_rows, union_all
 
 ACCEPTED = "ACCEPTED"
+EMPTY_FILE_SWEEP = 1000
 REFUSED_FILES = "refused_files"
 REFUSED_FILES_SCHEMA = "path string, status string, missing_columns string, unexpected_columns string"
 
@@ -40,14 +41,17 @@ def file_ingest(
     Other files of that name are recorded in :data:`REFUSED_FILES`. The stream carries only file names, at most
     ``max_files`` at a time, since a CSV stream would bind columns by position. Rows are stamped with the time of
     their increment, unless ``arrived_at`` has one for the name of their delivery.
+
+    A file of zero bytes starts an increment but has no row in it. The inbox is searched for such files only when an
+    increment is empty, and otherwise once in :data:`EMPTY_FILE_SWEEP` increments.
     """
     table = RAW_TABLES[table_name]
-    pattern = f"{inbox}/*/{table.file_name}"
+    name, pattern = f"{table.name}_ingest", f"{inbox}/*/{table.file_name}"
 
     def apply(increment: DataFrame, transaction: Transaction) -> None:
-        # A file of zero bytes triggers an increment but yields no row in it.
-        empty = [entry for entry in FileSystem(spark, inbox).matching(pattern) if not (entry.size or entry.is_folder)]
-        entries = [Entry(row.path, row.length, is_folder=False) for row in increment.collect()] + empty
+        entries = [Entry(row.path, row.length, is_folder=False) for row in increment.collect()]
+        if not entries or (transaction.progress[name] + 1) % EMPTY_FILE_SWEEP == 0:
+            entries += [e for e in FileSystem(spark, inbox).matching(pattern) if not (e.size or e.is_folder)]
 
         now, accepted, refused = utc_now(), defaultdict(list), []
         for file in check_files(spark, [(table, entry) for entry in entries]):
@@ -57,20 +61,20 @@ def file_ingest(
             else:
                 refused.append((file.path, file.status, file.missing_columns, file.unexpected_columns))
         if accepted:
-            transaction.append(table.name, union_all(read_csv(spark, files, at) for at, files in accepted.items()))
+            transaction.extend(table.name, union_all(read_csv(spark, files, at) for at, files in accepted.items()))
         if refused:
             transaction.merge(REFUSED_FILES, literal_rows(spark, refused, REFUSED_FILES_SCHEMA), ["path"], {})
 
     names = file_reader(spark, max_files).format("binaryFile").schema(_FILE_SCHEMA).load(pattern)
     tables = {table.name: table.schema, REFUSED_FILES: StructType.fromDDL(REFUSED_FILES_SCHEMA)}
-    return StreamJob(f"{table.name}_ingest", names.select("path", "length"), tables, apply)
+    return StreamJob(name, names.select("path", "length"), tables, apply)
 
 
 def change_feed(rows: DataFrame, feed: str) -> StreamJob:
     """Append every row of a stream, unchanged and exactly once, to the table ``feed``."""
 
     def apply(increment: DataFrame, transaction: Transaction) -> None:
-        transaction.append(feed, increment)
+        transaction.extend(feed, increment)
 
     return StreamJob(feed, rows, {feed: rows.schema}, apply)
 
@@ -97,7 +101,7 @@ def quality_gate(entity: Entity, rows: DataFrame) -> StreamJob:
             if table == counts_table(entity):
                 transaction.merge(table, outputs[table], ["batch_date", "outcome"], accumulate(["row_count"]))
             else:
-                transaction.append(table, outputs[table])
+                transaction.extend(table, outputs[table])
 
         try:
             in_parallel(increment.sparkSession, write, outputs)

@@ -1,8 +1,8 @@
 """Running a stream into a zone so that every increment takes effect exactly once.
 
 Spark repeats an increment whose completion it has not recorded. The increment's number is therefore committed
-together with its rows, and a repeat of a committed one is skipped. The tables themselves are the jobs' state:
-they can be read at any time, and no row is ever too late to count.
+together with its rows, and a repeat of a committed one is not written again. The tables can be read at any time,
+and no row is ever too late to count.
 """
 
 from collections.abc import Callable, Mapping, Sequence
@@ -28,6 +28,19 @@ def raw_stream(spark: SparkSession, table: str, folder: str, max_files: int = FI
     return file_reader(spark, max_files).schema(RAW_TABLES[table].schema).parquet(folder)
 
 
+def keep_current(table: str, aggregated: DataFrame, keys: Sequence[str]) -> "StreamJob":
+    """The job that keeps ``table`` equal to a streaming aggregation by ``keys``.
+
+    The aggregation lives in Spark's state store, which hands over just the keys that an increment touched. Only these
+    are written, and the table is not read, so an increment costs the same however many keys there are.
+    """
+
+    def apply(changes: DataFrame, transaction: Transaction) -> None:
+        transaction.put(table, changes, keys)
+
+    return StreamJob(table, aggregated, {table: aggregated.schema}, apply)
+
+
 def fold_into(
     table: str,
     rows: DataFrame,
@@ -35,7 +48,7 @@ def fold_into(
     keys: Sequence[str],
     on_match: Mapping[str, str],
 ) -> "StreamJob":
-    """The job that reduces each increment to one row per key, and merges these rows into ``table``."""
+    """The job that reduces each increment to one row per key, and merges these into a ``table`` of few keys."""
 
     def apply(increment: DataFrame, transaction: Transaction) -> None:
         transaction.merge(table, reduce(increment), keys, on_match)
@@ -76,6 +89,9 @@ class StreamJob:
                 with zone.transaction() as transaction:
                     self.apply(increment, transaction)
                     transaction.progress[self.name] = number
+            else:
+                # Spark's state store moves on only as the rows are computed.
+                increment.write.format("noop").mode("overwrite").save()
 
         checkpoint = f"{zone.root}/_streams/{self.name}"
-        return self.rows.writeStream.foreachBatch(commit).option("checkpointLocation", checkpoint)
+        return self.rows.writeStream.outputMode("update").foreachBatch(commit).option("checkpointLocation", checkpoint)

@@ -1,11 +1,10 @@
 """Streams that fold their rows into keyed tables.
 
-Each increment is reduced to one row per key and merged with the stored row by a rule that is associative and
-commutative, so neither the order of arrival nor the size of the increments can change the outcome.
+Every fold is associative and commutative, so neither the order of arrival nor the size of the increments can change
+the outcome. Where the keys grow with the business, Spark's state store holds the fold. Zip prefixes and sellers are few
+enough to be merged into their tables directly.
 """
 
-from functools import partial
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -15,27 +14,30 @@ from orderloom.functions.money import TOTAL_TYPE, money_total
 from orderloom.functions.text import clean_id
 from orderloom.operators.joins import join_candidates
 from orderloom.operators.upsert import accumulate, combine
-from orderloom.operators.versions import version_rank, winning_versions
 from orderloom.plans.entities import GEOLOCATION, ORDER_ITEMS, Entity
 from orderloom.plans.gates import accepted_rows
-from orderloom.plans.staging import COORDINATE_SUMS, centroids, named_coordinate_sums, with_staged_values
+from orderloom.plans.staging import COORDINATE_SUMS, centroids, named_coordinate_sums
+from orderloom.plans.winners import winners
 from orderloom.sources.scratch import ScratchTable
 from orderloom.sources.zone import Transaction
-from orderloom.streaming.increments import StreamJob, fold_into
-from orderloom.tables import Tables, in_parallel
+from orderloom.streaming.increments import StreamJob, fold_into, keep_current
+from orderloom.tables import Tables
 
 ZIP_CENTROIDS = "zip_centroids"
 PRODUCT_SIGHTINGS = "product_sightings"
 SELLER_TOTALS = "seller_totals"
 
+_BOOKED = ("seller_id", "price", "freight_value")
+# In a stream, the current time is one value per increment, and stays the same if the increment is repeated.
+_WAS_SEEN_BEFORE = "first_seen < last_seen"
+
 
 def latest_versions(entity: Entity, rows: DataFrame) -> StreamJob:
     """Keep the winning version of each key in the entity's table, with its ``loaded_at`` and ``version_count``.
 
-    Unlike the daily merge, an old version that arrives after a new one does not replace it. This serves every
-    entity that is staged from its own versions alone, which leaves out products and geolocation.
+    Unlike in the daily merge, an old version that arrives after a new one does not replace it.
     """
-    return fold_into(entity.table, rows, partial(_candidates, entity), entity.key_names, _keep_winner(entity))
+    return keep_current(entity.table, winners(entity, rows), entity.key_names)
 
 
 def blended_centroids(points: DataFrame) -> StreamJob:
@@ -63,22 +65,22 @@ def product_sightings(items: DataFrame, products: DataFrame) -> StreamJob:
     """
     sold = items.selectExpr("product_id", "loaded_at AS sold_at")
     listed = products.selectExpr("product_id", "loaded_at AS listed_at")
-    firsts = combine("least", ["first_item_at", "first_product_at"])
-    on_match = accumulate(["item_rows"]) | firsts | {"status": _listing_status(**firsts)}
-
-    def reduce(increment: DataFrame) -> DataFrame:
-        return (
-            increment.groupBy(clean_id(F.col("product_id")).alias("product_id"))
-            .agg(
-                F.count("sold_at").alias("item_rows"),
-                F.min("sold_at").alias("first_item_at"),
-                F.min("listed_at").alias("first_product_at"),
-            )
-            .withColumn("status", F.expr(_listing_status("first_item_at", "first_product_at")))
+    status = (
+        F.when(F.isnull("first_product_at"), "MISSING")
+        .when(F.expr("date(first_product_at) > date(first_item_at)"), "LATE")
+        .otherwise("ON_TIME")
+    )
+    sightings = (
+        sold.unionByName(listed, allowMissingColumns=True)
+        .where("product_id IS NOT NULL")
+        .groupBy(clean_id(F.col("product_id")).alias("product_id"))
+        .agg(
+            F.count("sold_at").alias("item_rows"),
+            F.min("sold_at").alias("first_item_at"),
+            F.min("listed_at").alias("first_product_at"),
         )
-
-    both = sold.unionByName(listed, allowMissingColumns=True).where("product_id IS NOT NULL")
-    return fold_into(PRODUCT_SIGHTINGS, both, reduce, ["product_id"], on_match)
+    )
+    return keep_current(PRODUCT_SIGHTINGS, sightings.withColumn("status", status), ["product_id"])
 
 
 def orphan_products(tables: Tables) -> DataFrame:
@@ -89,24 +91,24 @@ def orphan_products(tables: Tables) -> DataFrame:
 def seller_totals(items: DataFrame) -> StreamJob:
     """Keep running sales per seller from raw order lines.
 
-    The winning version of every line is stored beside the totals. A version that beats it books its own amounts
-    and takes back the old ones, possibly from another seller; the totals are never summed again from the start.
+    Each line that an increment touches books its winning version and takes back the one that was booked before,
+    possibly from another seller; the totals are never summed again from the start. The booked versions are stored
+    beside the totals, and are read only for corrections and only back to when the corrected lines were first seen.
     """
-    lines = latest_versions(ORDER_ITEMS, items)
+    lines = winners(ORDER_ITEMS, items, seen_at=F.unix_millis(F.current_timestamp()))
     totals = f"item_count bigint, price_total {TOTAL_TYPE}, freight_total {TOTAL_TYPE}"
     schema = StructType.fromDDL(f"seller_id string, {totals}")
 
-    def apply(increment: DataFrame, transaction: Transaction) -> None:
-        keys, candidates = ORDER_ITEMS.key_names, _candidates(ORDER_ITEMS, increment)
-        with ScratchTable(candidates, "candidates", lines=F.count("*")) as written:
-            incumbents = join_candidates(transaction[ORDER_ITEMS.table], written.rows, keys, written.measured["lines"])
-            merges = [
-                (SELLER_TOTALS, _bookings(incumbents, written.rows), ["seller_id"], accumulate(schema.names[1:])),
-                (ORDER_ITEMS.table, written.rows, keys, _keep_winner(ORDER_ITEMS)),
-            ]
-            in_parallel(increment.sparkSession, lambda merge: transaction.merge(*merge), merges)
+    def apply(changes: DataFrame, transaction: Transaction) -> None:
+        known_since = F.when(F.expr(_WAS_SEEN_BEFORE), F.col("first_seen"))
+        with ScratchTable(changes, "lines", known=F.count(known_since), since=F.min(known_since)) as touched:
+            bookings = touched.rows.selectExpr("1 AS sign", *_BOOKED)
+            if touched.measured["known"]:
+                bookings = bookings.union(_booked_before(transaction, touched).selectExpr("-1 AS sign", *_BOOKED))
+            transaction.merge(SELLER_TOTALS, _per_seller(bookings), ["seller_id"], accumulate(schema.names[1:]))
+            transaction.put(ORDER_ITEMS.table, touched.rows, ORDER_ITEMS.key_names)
 
-    return StreamJob(SELLER_TOTALS, items, {SELLER_TOTALS: schema, **lines.tables}, apply)
+    return StreamJob(SELLER_TOTALS, lines, {SELLER_TOTALS: schema, ORDER_ITEMS.table: lines.schema}, apply)
 
 
 def seller_revenue(tables: Tables) -> DataFrame:
@@ -114,43 +116,18 @@ def seller_revenue(tables: Tables) -> DataFrame:
     return tables[SELLER_TOTALS].where("item_count > 0")
 
 
-def _listing_status(first_item_at: str, first_product_at: str) -> str:
-    return (
-        f"CASE WHEN {first_product_at} IS NULL THEN 'MISSING' "
-        f"WHEN date({first_product_at}) > date({first_item_at}) THEN 'LATE' ELSE 'ON_TIME' END"
-    )
+def _booked_before(transaction: Transaction, touched: ScratchTable) -> DataFrame:
+    """The last booked version of each touched line. Parquet's statistics let the scan skip the older files."""
+    table, keys, known = ORDER_ITEMS.table, ORDER_ITEMS.key_names, touched.rows.where(_WAS_SEEN_BEFORE)
+    booked = transaction.read_folders(table, transaction.stored[table].folders)
+    recent = booked.where(F.col("last_seen") >= touched.measured["since"])
+    versions = join_candidates(recent, known, keys, touched.measured["known"]).join(known, keys, "left_semi")
+    return versions.groupBy(*keys).agg(F.max_by(F.struct(*_BOOKED), "version_count").alias("last")).select("last.*")
 
 
-def _candidates(entity: Entity, increment: DataFrame) -> DataFrame:
-    versions = with_staged_values(entity, accepted_rows(entity, increment))
-    values = [*entity.attribute_names, "loaded_at"]
-    return winning_versions(versions, entity.key_names, entity.newest_by, values, version_count=F.count("*"))
-
-
-def _bookings(incumbents: DataFrame, candidates: DataFrame) -> DataFrame:
-    """Per seller, what the winning candidates add less what the lines that they replace had added."""
-    keys = ORDER_ITEMS.key_names
-    return (
-        candidates.selectExpr(*keys, "struct(*) AS new")
-        .join(incumbents.selectExpr(*keys, "struct(*) AS old"), keys, "left")
-        .where(f"old IS NULL OR {_new_beats_old(ORDER_ITEMS)}")
-        .selectExpr("explode(map(1, new, -1, old)) AS (sign, line)")
-        .where("line IS NOT NULL")
-        .groupBy(or_unknown("line.seller_id").alias("seller_id"))
-        .agg(
-            F.sum("sign").alias("item_count"),
-            money_total(F.expr("sign * line.price")).alias("price_total"),
-            money_total(F.expr("sign * line.freight_value")).alias("freight_total"),
-        )
+def _per_seller(bookings: DataFrame) -> DataFrame:
+    return bookings.groupBy(or_unknown("seller_id").alias("seller_id")).agg(
+        F.sum("sign").alias("item_count"),
+        money_total(F.expr("sign * price")).alias("price_total"),
+        money_total(F.expr("sign * freight_value")).alias("freight_total"),
     )
-
-
-def _keep_winner(entity: Entity) -> dict[str, str]:
-    values = [*entity.attribute_names, "loaded_at"]
-    winners = {name: f"if({_new_beats_old(entity)}, new.{name}, old.{name})" for name in values}
-    return winners | accumulate(["version_count"])
-
-
-def _new_beats_old(entity: Entity) -> str:
-    new, old = (version_rank(entity.newest_by, entity.attribute_names, side) for side in ("new.", "old."))
-    return f"{new} > {old}"

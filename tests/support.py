@@ -93,10 +93,11 @@ def read_rows(data_dir: str, table: str) -> list[dict]:
 
 
 def run_sql(sql: str, data_dir: str, where: str = "true"):
-    """A DuckDB relation for a statement over the raw rows in a folder that meet a condition."""
+    """A DuckDB relation for a statement over a folder's tables, of whose raw rows only those meeting a condition show."""
     connection = duckdb.connect()
-    for table in RAW_TABLES:
-        connection.execute(f"CREATE VIEW {table} AS SELECT * FROM '{data_dir}/{table}.parquet' WHERE {where}")
+    for path in Path(data_dir).glob("*.parquet"):
+        condition = where if path.stem in RAW_TABLES else "true"
+        connection.execute(f"CREATE VIEW {path.stem} AS SELECT * FROM '{path}' WHERE {condition}")
     return connection.sql(sql)
 
 

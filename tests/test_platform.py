@@ -5,7 +5,7 @@ from orderloom.cli import main
 from orderloom.plans.platform import run_platform
 from orderloom.sources.zone import Zone
 from orderloom.streaming.jobs import STREAM_JOBS
-from tests.support import DAY_1, DAY_2, DAY_3, assert_same_rows, line, order, write_drop, write_raw, write_rows
+from tests.support import DAY_1, DAY_2, DAY_3, assert_same_rows, line, order, point, write_drop, write_raw, write_rows
 
 
 def test_files_become_a_fact_and_a_second_run_changes_nothing(spark, tmp_path):
@@ -23,6 +23,19 @@ def test_files_become_a_fact_and_a_second_run_changes_nothing(spark, tmp_path):
         assert_same_rows(fact, [("o", 20180101, 4)])
 
 
+def test_catching_up_gets_past_a_rolled_back_day_once_its_correction_is_loaded(spark, tmp_path):
+    root = str(tmp_path / "platform")
+    drops = [
+        write_drop(tmp_path / "1", DAY_1, seller_raw=[{"seller_id": "s", "seller_state": "x" * 11}, {"seller_id": "t"}]),
+        write_drop(tmp_path / "2", DAY_2, seller_raw=[{"seller_id": "s"}]),
+    ]
+    assert [batch.is_committed for batch in run_platform(spark, drops[:1], root, DAY_3).batches] == [False]
+    assert main(["stage", root, "--day-by-day"]) == 1
+    assert [batch.is_committed for batch in run_platform(spark, drops, root, DAY_3).batches] == [False, True]
+    assert spark.table("dim_seller").count() == 2
+    assert main(["stage", str(tmp_path / "again"), "--raw", root, "--day-by-day"]) == 0
+
+
 def test_the_commands_chain_and_report_failure_in_their_status(spark, tmp_path):
     root, output = str(tmp_path / "platform"), str(tmp_path / "sellers")
     too_long = write_drop(tmp_path / "1", DAY_1, seller_raw=[{"seller_id": "s", "seller_state": "x" * 11}])
@@ -33,7 +46,10 @@ def test_the_commands_chain_and_report_failure_in_their_status(spark, tmp_path):
     assert main(["load", root, corrected.folder]) == 0
     assert main(["stage", root]) == 0
     assert main(["inspect", root]) == 0
+    assert main(["backfill", root]) == 0
+    assert main(["refresh", root, "--changes", str(tmp_path / "changes")]) == 0
     assert main(["publish", root, "from_commands"]) == 0
+    assert spark.table("from_commands.dq_health_audit_log").count() == 12
     assert main(["query", root, "dim_seller", "--output", output]) == 0
     assert spark.table("from_commands.dim_seller").count() == 1
     assert_same_rows(spark.read.parquet(output), spark.table("from_commands.dim_seller"))
@@ -52,14 +68,14 @@ def test_a_query_judges_open_orders_now_unless_given_a_time(spark, tmp_path, opt
 def test_a_stream_command_resumes_and_its_old_files_are_listed_as_unused(spark, tmp_path, capsys):
     root, source = str(tmp_path / "platform"), tmp_path / "source"
     for name in ("a", "b"):
-        write_rows(source / "customer_raw" / f"{name}.parquet", "customer_raw", [{"customer_id": name}])
-        assert main(["stream", root, "customers", str(source)]) == 0
-    customers = Zone(spark, f"{root}/streams/customers").snapshot()["customer_stg"]
-    assert_same_rows(customers.select("customer_id", "version_count"), [("a", 1), ("b", 1)])
+        write_rows(source / "geolocation_raw" / f"{name}.parquet", "geolocation_raw", [point(name, "0", "-40")])
+        assert main(["stream", root, "zip_centroids", str(source)]) == 0
+    centroids = Zone(spark, f"{root}/streams/zip_centroids").snapshot()["zip_centroids"]
+    assert_same_rows(centroids.select("zip_code_prefix", "point_count"), [("a", 1), ("b", 1)])
 
-    assert main(["unused", root, "streams/customers", "--keep", "1"]) == 0
+    assert main(["unused", root, "streams/zip_centroids", "--keep", "1"]) == 0
     [unused] = capsys.readouterr().out.splitlines()
-    assert not any(unused.rsplit("/", 1)[1] in path for path in customers.inputFiles())
+    assert not any(unused.rsplit("/", 1)[1] in path for path in centroids.inputFiles())
 
 
 @pytest.mark.parametrize(("options", "names"), [([], QUERIES), (["--streams"], STREAM_JOBS)])

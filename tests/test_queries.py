@@ -49,11 +49,12 @@ def empty_checks(request, spark, tmp_path_factory):
     folder = write_raw(tmp_path_factory.mktemp("empty"))
 
     def check(name):
-        result = QUERIES[name](spark, folder)
+        # Several queries publish views of the same names.
+        result = QUERIES[name](spark.newSession(), folder)
         if name in SQL:
             assert_matches_sql(result, SQL[name], folder)
         else:
-            assert len(result.collect()) == (27 if name == "silver_restart" else 0)
+            assert len(result.collect()) == {"silver_restart": 27, "silver_backfill": 8, "silver_publish": 10}.get(name, 0)
 
     with checked_side_by_side(request, check) as checks:
         yield checks

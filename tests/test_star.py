@@ -106,6 +106,20 @@ def test_refresh_picks_up_late_parents_and_moves_and_can_be_repeated(spark, tmp_
     assert_same_rows(fact_with_changes(zone.snapshot()), once)
 
 
+def test_refresh_reads_only_the_new_load_and_a_later_time_turns_overdue_lines_late(spark, tmp_path):
+    zone, due = Zone(spark, str(tmp_path / "gold")), {"promised": "2018-09-05"}
+    first = write_raw(tmp_path / "1", order_raw=[order("a", **due)], order_item_raw=[line("a"), line("b")])
+    refresh_fact(zone, open_raw(spark, first), DAY_1.date(), as_of=DAY_1)
+    # The first load is not even there any more.
+    second = open_raw(spark, write_raw(tmp_path / "2", order_raw=[order("b", loaded_at=DAY_2)]))
+    for as_of, expected in [
+        (DAY_2, [("a", None, "SAME"), ("b", None, "INSERTED")]),
+        (DAY_2.replace(day=20), [("a", 1, "CHANGED"), ("b", None, "SAME")]),
+    ]:
+        refresh_fact(zone, second, as_of.date(), as_of)
+        assert_same_rows(fact_with_changes(zone.snapshot()).select("order_id", "is_late", "change_type"), expected)
+
+
 def test_refresh_equals_the_difference_of_two_full_builds(spark, scrambled_dir):
     sql = statements()["fact_order_items"]
     before = {row[1:3]: row[:-1] for row in run_sql(sql, scrambled_dir, "loaded_at < '2018-10-01'").fetchall()}

@@ -10,7 +10,7 @@ from orderloom.plans.entities import CUSTOMERS, ORDERS, REVIEWS
 from orderloom.plans.recovery import CrashAfterCommitZone, FailingZone
 from orderloom.quality.attrition import quarantine_table
 from orderloom.quality.loads import payment_totals
-from orderloom.sources.zone import Zone
+from orderloom.sources.zone import Snapshot, Zone
 from orderloom.streaming import feeds, state
 from orderloom.streaming.increments import raw_stream
 from tests.support import DAY_1, DAY_2, DAY_3, assert_matches_sql, assert_same_rows, line, order, read_rows, write_rows
@@ -70,6 +70,33 @@ def test_streamed_versions_end_as_one_batch_would(spark, tmp_path, zone, scrambl
     assert_matches_sql(table.drop("loaded_at", "version_count"), SQL[f"stage_{name}"], scrambled_dir)
 
 
+@pytest.mark.parametrize("broken_zone", [FailingZone, CrashAfterCommitZone])
+def test_state_counts_every_row_once_wherever_an_increment_fails(spark, tmp_path, zone, broken_zone):
+    inbox = Inbox(spark, tmp_path, "order_item_raw")
+    job = state.seller_totals(inbox.stream)
+    inbox.deliver(line("a", seller_id="first", price="1"))
+    job.drain(zone)
+    inbox.deliver(line("a", seller_id="second", price="2", loaded_at=DAY_2), line("b", seller_id="second", price="4"))
+    with pytest.raises(StreamingQueryException, match="StorageOutage"):
+        job.drain(broken_zone(spark, zone.root))
+    inbox.deliver(line("b", seller_id="third", price="8", loaded_at=DAY_3))
+    assert_same_rows(state.seller_revenue(job.drain(zone)), [("second", 1, 2, 0), ("third", 1, 8, 0)])
+
+
+def test_an_increment_writes_its_own_keys_and_reads_no_stored_row(spark, tmp_path, zone, monkeypatch):
+    inbox = Inbox(spark, tmp_path, "customer_raw")
+    job = state.latest_versions(CUSTOMERS, inbox.stream)
+    inbox.deliver(*({"customer_id": str(number)} for number in range(500)))
+    job.drain(zone)
+    inbox.deliver({"customer_id": "7"}, {"customer_id": "new"})
+    with monkeypatch.context() as patched:
+        patched.delattr(Snapshot, "read_folders")
+        tables = job.drain(zone)
+    written = tables.read_folders(CUSTOMERS.table, tables.stored[CUSTOMERS.table].folders[-1:])
+    assert_same_rows(written.select("customer_id", "version_count"), [("7", 2), ("new", 1)])
+    assert tables[CUSTOMERS.table].count() == 501
+
+
 def test_streamed_points_blend_into_the_overall_centroids(spark, tmp_path, zone, scrambled_dir):
     inbox = Inbox(spark, tmp_path, "geolocation_raw")
     job = state.blended_centroids(inbox.stream)

@@ -1,13 +1,15 @@
 import random
+import re
 
 import pytest
 
+from orderloom.operators import joins
 from orderloom.operators.upsert import accumulate, overwrite
 from orderloom.sources.scratch import materialize
 from orderloom.sources.upkeep import unused_folders
 from orderloom.sources.zone import ConcurrentWriteError, MergeCounts, Transaction, Zone
 from orderloom.tables import literal_rows
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, final_plan, settings
 
 
 @pytest.fixture
@@ -52,6 +54,11 @@ def test_the_second_of_two_writers_is_refused(spark, tmp_path, rows):
     assert_same_rows(zone.snapshot()["table"], [(2, "fast", 2)])
 
 
+def test_a_root_that_looks_like_a_pattern_is_refused(spark, tmp_path):
+    with pytest.raises(ValueError, match="for a pattern"):
+        Zone(spark, str(tmp_path / "[odd]"))
+
+
 def test_the_latest_commit_is_found_after_any_number_of_them(spark, tmp_path):
     zone = Zone(spark, str(tmp_path))
     for count in range(20):
@@ -90,6 +97,47 @@ def test_merges_into_a_large_table_write_only_changes_until_a_rewrite_is_due(spa
     assert folder_counts == [1, 2, 3, 4, 5, 1, 2]
 
 
+def test_neither_a_large_merge_nor_a_reader_shuffles_the_stored_rows(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_KEYS", 10)
+    plans = []
+
+    class WatchedZone(Zone):
+        def write_files(self, table, rows, *where):
+            plans.append(rows._jdf.queryExecution().executedPlan().toString())
+            super().write_files(table, rows, *where)
+
+    zone = WatchedZone(spark, str(tmp_path), large_table_rows=100)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        for first, end in [(0, 5000), (4900, 5100), (4950, 5200)]:
+            plans.clear()
+            with zone.transaction() as transaction:
+                transaction.merge("table", spark.range(first, end).selectExpr("id", "1 AS n"), ["id"], accumulate(["n"]))
+        table = zone.snapshot()["table"]
+        assert "Exchange" not in final_plan(table)
+    [joining] = [plan for plan in plans if "Join" in plan]
+    assert not re.search("ENSURE_REQUIREMENTS|Broadcast", joining), joining
+    assert_same_rows(table.groupBy("n").count(), [(1, 5000), (2, 150), (3, 50)])
+    assert not [entry for entry in spark.catalog.listTables() if entry.name.startswith("orderloom_")]
+
+
+def test_two_hundred_small_upserts_leave_few_folders(spark, tmp_path, rows):
+    zone, longest = Zone(spark, str(tmp_path)), 0
+    for step in range(200):
+        with zone.transaction() as transaction:
+            transaction.put("table", rows((step % 30, None, step)), ["id"])
+        longest = max(longest, len(transaction.stored["table"].folders))
+    assert (longest, len(transaction.stored["table"].folders)) == (2 + 7 + 7, 3 + 1)
+    assert_same_rows(zone.snapshot()["table"], [(step % 30, None, step) for step in range(170, 200)])
+
+
+def test_extending_keeps_repeated_rows_when_it_combines_folders(spark, tmp_path, rows):
+    with Zone(spark, str(tmp_path)).transaction() as transaction:
+        for _ in range(9):
+            transaction.extend("table", rows((1, "a", 1)))
+    assert len(list((tmp_path / "table").iterdir())) == 2
+    assert transaction["table"].count() == transaction.stored["table"].rows == 9
+
+
 def test_unused_folders_are_those_of_old_versions_and_killed_jobs_but_not_of_running_ones(spark, tmp_path, rows):
     zone, folders = Zone(spark, str(tmp_path)), {}
     for step in ("old", "killed", "previous", "latest", "running"):
