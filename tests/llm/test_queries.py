@@ -10,9 +10,10 @@ import pytest
 from tokenizers import Tokenizer
 
 from orderloom.llm import queries
+from orderloom.plain_sql import statements
 from tests.llm import brute_force
 from tests.llm.support import alphanumeric, odd_rows, sample_rows, spaced, write_corpus
-from tests.support import assert_same_rows, sample_dir
+from tests.support import assert_same_rows, run_sql, sample_dir
 
 QUERIES = (
     queries.quality_scores,
@@ -52,8 +53,18 @@ def tables():
 
 
 @pytest.fixture(scope="module")
-def results(spark, tmp_path_factory, tables):
-    return run_all(spark, write_corpus(spark, tmp_path_factory.mktemp("corpus"), **tables))
+def folder(spark, tmp_path_factory, tables):
+    return write_corpus(spark, tmp_path_factory.mktemp("corpus"), **tables)
+
+
+@pytest.fixture(scope="module")
+def results(spark, folder):
+    return run_all(spark, folder)
+
+
+@pytest.mark.parametrize("name", ["repeated_passages", "benchmark_overlap", "near_duplicate_vectors"])
+def test_results_match_their_plain_sql(folder, results, name):
+    assert_same_rows(results[getattr(queries, name)], run_sql(statements()[name], folder).fetchall())
 
 
 def test_empty_tables_give_empty_results(spark, tmp_path):
