@@ -5,6 +5,8 @@ and ``benchmark``. All but the last return the columns that they were given. Nul
 pass through untouched, and an empty table stays empty.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,6 +15,7 @@ from orderloom.llm.quality import fit_quality_model, keep_good_documents
 from orderloom.llm.queries import QUALITY_THRESHOLD, packed_pieces, read_table, trusted_documents
 from orderloom.llm.simhash import drop_near_duplicates
 from orderloom.llm.substrings import remove_repeats
+from orderloom.session import build_session
 from orderloom.sources.scratch import ScratchTable, freeing_shuffles
 
 
@@ -63,3 +66,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
                 previous.discard()
             docs, previous = written.rows, written
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__)
+    parser.add_argument("corpus", help="the folder with documents, labels and benchmark as <table>.parquet")
+    parser.add_argument("output", help="a new folder for the packed pieces as Parquet")
+    arguments = parser.parse_args()
+    run(build_session(), arguments.corpus).write.parquet(arguments.output)
