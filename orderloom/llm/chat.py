@@ -33,10 +33,10 @@ def link_turns(turns: DataFrame) -> DataFrame:
 def format_reply_trees(messages: DataFrame, branches: int = 1) -> DataFrame:
     """One row for each of the ``branches`` best root-to-leaf paths of every tree.
 
-    Messages have ``tree_id``, ``message_id``, ``parent_id``, ``role``, ``text`` and ``score``; other columns are ignored.
-    Paths rank by their mean score, then by length, then by the smaller leaf id. The result has ``tree_id``, ``leaf_id``,
-    ``branch_rank`` from 1, ``branch_score``, the ``formatted`` text, and ``loss_spans``: the ``start`` from 0 and the
-    ``length``, in UTF-8 bytes, of each assistant text in it.
+    Messages have ``tree_id``, ``message_id``, ``parent_id``, ``role``, ``text`` and ``score``; other columns are
+    ignored. Paths rank by their mean score, then by length, then by the smaller leaf id. The result has ``tree_id``,
+    ``leaf_id``, ``branch_rank`` from 1, ``branch_score``, the ``formatted`` text, and ``loss_spans``: the ``start``
+    from 0 and the ``length``, in UTF-8 bytes, of each assistant text in it.
 
     Null roles and texts are empty, null scores are left out of the mean, and null ids are ids like any other. A message
     whose parent is null or missing is a root. Of messages with one id, the best-scored counts. Replies that lead into a
@@ -72,7 +72,8 @@ def learned_text(formatted: Column, loss_spans: Column) -> Column:
     """All text under the loss mask, unescaped and with nothing between the spans."""
 
     def cut(data: Column) -> Column:
-        return F.transform(loss_spans, lambda span: _unescape(F.substr(data, span.start + 1, span.length).cast("string")))
+        pieces = F.transform(loss_spans, lambda span: F.substr(data, span.start + 1, span.length).cast("string"))
+        return F.transform(pieces, _unescape)
 
     # The one-element array makes Spark encode the conversation once, not once per span.
     return F.array_join(F.transform(F.array(formatted.cast("binary")), cut)[0], "")
@@ -102,18 +103,17 @@ def _paths(nodes: DataFrame) -> DataFrame:
         if table.measured["jumps"] in (0, jumps_before):
             return union_all(paths)
         jumps = table.rows.where(F.col("distance") == reach).selectExpr("origin AS node", "node AS farther")
-        ancestors = (
-            lookup(table.rows, jumps, "node", "inner")
-            .selectExpr("origin", "is_leaf", f"stack(2, node, distance, farther, distance + {reach}) AS (node, distance)")
-            .where(f"is_leaf OR distance > {reach}")
-        )
+        both = f"stack(2, node, distance, farther, distance + {reach}) AS (node, distance)"
+        moved = lookup(table.rows, jumps, "node", "inner").selectExpr("origin", "is_leaf", both)
+        ancestors = moved.where(f"is_leaf OR distance > {reach}")
         reach, jumps_before = 2 * reach, table.measured["jumps"]
 
 
 def _best_paths(steps: DataFrame, branches: int) -> DataFrame:
     summary = F.avg("score").alias("branch_score"), F.count("*").alias("turns"), F.max("is_root").alias("is_rooted")
     order = Window.partitionBy("leaf.tree_id").orderBy(F.desc_nulls_last("branch_score"), F.desc("turns"), "leaf")
-    ranked = steps.groupBy("leaf").agg(*summary).where("is_rooted").withColumn("branch_rank", F.row_number().over(order))
+    paths = steps.groupBy("leaf").agg(*summary).where("is_rooted")
+    ranked = paths.withColumn("branch_rank", F.row_number().over(order))
     best = ranked.where(F.col("branch_rank") <= branches).select("leaf", "branch_rank", "branch_score")
     return lookup(steps.select("leaf", "node", "distance"), best, "leaf", "inner")
 

@@ -1,8 +1,8 @@
 """Benchmark decontamination as a prefix-filtered set join (Xiao, Wang, Lin and Yu, 2008). All of it runs in the JVM.
 
 A benchmark window is a set of shingles. If a document may lack ``n`` of them, it must have one of any ``n + 1``, so
-only the ``n + 1`` that are rarest in the corpus are joined. A shared shingle fixes where the window would have to start;
-where it fits into the document from there, the document's words in its place are checked against it.
+only the ``n + 1`` that are rarest in the corpus are joined. A shared shingle fixes where the window would have to
+start; where it fits into the document from there, the document's words in its place are checked against it.
 """
 
 from collections.abc import Sequence
@@ -144,7 +144,8 @@ def _spans(occurrences: DataFrame) -> DataFrame:
     ranges = occurrences.groupBy("key", "start").agg(F.expr("start + max(size(window)) AS end"))
     in_order = Window.partitionBy("key").orderBy("start")
     reached = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    numbered = ranges.withColumn("opens", F.col("start") > reached).withColumn("span", F.count_if("opens").over(in_order))
+    opening = ranges.withColumn("opens", F.col("start") > reached)
+    numbered = opening.withColumn("span", F.count_if("opens").over(in_order))
     spans = numbered.groupBy("key", "span").agg(F.min("start").alias("start"), F.max("end").alias("end"))
     return spans.groupBy("key").agg(
         F.expr("sum(end - start) AS n_hit"), F.expr("sort_array(collect_list(struct(start, end))) AS hit_spans")

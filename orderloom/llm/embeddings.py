@@ -78,7 +78,9 @@ def embedding_groups(
     counts = united.groupBy(F.col("a").alias("node")).agg(F.sum("links").alias("links"))
     outcome = points.rows.drop("first_id").join(lookup(named, counts, "node"), "node").where("links > 0 OR copies > 1")
     return lookup(rows, outcome, "point").selectExpr(
-        "vec_id", "coalesce(copies - 1, 0) + coalesce(links, 0) AS n_links", "coalesce(component_id, vec_id) AS component_id"
+        "vec_id",
+        "coalesce(copies - 1, 0) + coalesce(links, 0) AS n_links",
+        "coalesce(component_id, vec_id) AS component_id",
     )
 
 
@@ -163,7 +165,9 @@ def _tiles(keyed: DataFrame, search: _Search, passes: range, chunk_rows: int) ->
         f"transform(keys, key -> shiftright(key, {_KEY_BITS - search.run_bits})) AS runs",
     ).selectExpr("*", f"explode(sequence({passes[0]}, {passes[-1]})) AS pass")
     cells = placed.selectExpr(
-        "* EXCEPT (keys)", "keys[pass] AS key", f"xxhash64(pass, label, dimension, shiftright(keys[pass], {cell_shift})) AS cell"
+        "* EXCEPT (keys)",
+        "keys[pass] AS key",
+        f"xxhash64(pass, label, dimension, shiftright(keys[pass], {cell_shift})) AS cell",
     )
     crowded = cells.groupBy("cell").agg(F.expr(f"ceil(count(*) / {chunk_rows}) AS chunks")).where("chunks > 1")
     chunked = lookup(cells, crowded, "cell").selectExpr(

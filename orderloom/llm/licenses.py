@@ -48,13 +48,14 @@ def scan_licenses(
 ) -> DataFrame:
     """Add ``n_words`` and ``licenses``, the places where a whole text quotes a template, in order. Nothing is shuffled.
 
-    Words are runs of letters, digits and non-ASCII characters, with A to Z lower-cased. A finding has the index and
-    the ``label`` of its ``template``, its half-open word range from ``start`` to ``end``, the ``template_spans`` that it
+    Words are runs of letters, digits and non-ASCII characters, with A to Z lower-cased. A finding has the index and the
+    ``label`` of its ``template``, its half-open word range from ``start`` to ``end``, the ``template_spans`` that it
     covers and their share of the template, its ``coverage``. A text without words has an empty list.
 
     Every place of a verbatim template is a finding. For the others, matches of ``min_match_words`` or more are chained
-    across gaps of up to ``max_gap_words`` in the text, such as filled-in names, and count from ``min_coverage`` on. Where
-    two such findings claim mostly the same words, the template that fits better wins, and on a tie the earlier one.
+    across gaps of up to ``max_gap_words`` in the text, such as filled-in names, and count from ``min_coverage`` on.
+    Where two such findings claim mostly the same words, the template that fits better wins, and on a tie the earlier
+    one.
     """
     scanner = _Scanner(templates, min_coverage, min_match_words, max_gap_words)
     fields = f"n_words long, licenses {_FINDINGS}"

@@ -62,8 +62,9 @@ def pack_documents(
 
     A document is its token ids (see :class:`Encoder`) and then ``end_id``, so a null or empty text is that id alone. It
     is cut only if it exceeds the capacity, into full sequences and a rest. A piece has its ``doc_id``, its ``start``
-    among the document's ``doc_tokens`` ids, its ``length``, its ``token_ids`` as little-endian unsigned 32-bit integers,
-    and its ``sequence_id`` and gapless ``offset`` there. Repeated rows and null ids are packed like any others.
+    among the document's ``doc_tokens`` ids, its ``length``, its ``token_ids`` as little-endian unsigned 32-bit
+    integers, and its ``sequence_id`` and gapless ``offset`` there. Repeated rows and null ids are packed like any
+    others.
 
     Nothing is shuffled: each task tokenizes and packs its own stream, in order of ids, so a retried task gives the same
     sequences. A sequence's id holds the stream's number in its upper half.

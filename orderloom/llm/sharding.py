@@ -63,7 +63,7 @@ def shard_rows(rows: DataFrame, shards: int, seed: int = 0) -> DataFrame:
 
 
 def write_shards(sharded: DataFrame, path: str) -> None:
-    """Write a new table with a folder per shard, whose files, taken by name, hold the rows in the order of their slots."""
+    """Write a new table with a folder per shard, whose files, taken by name, hold its rows in slot order."""
     in_order = sharded.repartitionByRange("shard", "slot").sortWithinPartitions("shard", "slot")
     in_order.write.partitionBy("shard").parquet(path)
 

@@ -109,7 +109,9 @@ def _sliding_argmin(hashes: np.ndarray, width: int) -> np.ndarray:
 
 def _seeds(anchors: DataFrame) -> DataFrame:
     firsts = anchors.groupBy("anchor").agg(
-        F.expr("min(struct(key, position)) AS origin"), F.max("key.id").alias("last_id"), F.expr("count(*) > 2 AS crowded")
+        F.expr("min(struct(key, position)) AS origin"),
+        F.expr("max(key.id) AS last_id"),
+        F.expr("count(*) > 2 AS crowded"),
     )
     shared = firsts.where("origin.key.id < last_id")
     return lookup(anchors, shared, "anchor", "inner").where("struct(key, position) <> origin")
@@ -201,7 +203,8 @@ def _repeated_words(words: Words, matches: pa.ListArray, min_words: int) -> np.n
         return np.zeros(len(words), bool)
     starts, ends = (field.to_numpy() + np.repeat(words.edges[:-1], counts) for field in matches.flatten().flatten())
     windows = ranges(words.edges[:-1], np.where(counts > 0, words.counts - min_words + 1, 0))
-    kinds = codes(RunHashes(words.hashes()).between(windows, windows + min_words) + words.text_of[windows].view(np.uint64))
+    hashes = RunHashes(words.hashes()).between(windows, windows + min_words)
+    kinds = codes(hashes + words.text_of[windows].view(np.uint64))
     is_repeated = np.zeros(len(windows), bool)
     is_repeated[kinds[covered(starts, ends - min_words + 1, len(words))[windows]]] = True
     repeated = windows[is_repeated[kinds]]

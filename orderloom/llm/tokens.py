@@ -58,7 +58,7 @@ class Encoder:
         return pc.binary_join(nested(ids.take(spelled.indices), words.counts), b"")
 
     def _plain_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        """:meth:`_ids` at half the cost for words that are not split further: encoded together, and cut at word ends."""
+        """:meth:`_ids` at half the cost for words that are not split further: encoded together, then cut apart."""
         ids, _ = self._ids([" ".join(words[at : at + _WORDS_PER_TEXT]) for at in range(0, len(words), _WORDS_PER_TEXT)])
         ends = np.flatnonzero(self._ends_word[ids]) + 1
         return (ids, np.diff(ends, prepend=0)) if len(ends) == len(words) else self._ids(words)

@@ -20,7 +20,8 @@ def read_back(chats):
 
 
 def test_the_best_branch_is_formatted_with_its_mask(spark):
-    messages = [(1, 1, None, "user", "Où?", 0.0), (1, 2, 1, "assistant", "No.", 1.0), (1, 3, 1, "assistant", "<|là", 5.0)]
+    messages = [(1, 1, None, "user", "Où?", 0.0)]
+    messages += [(1, 2, 1, "assistant", "No.", 1.0), (1, 3, 1, "assistant", "<|là", 5.0)]
     chats = format_reply_trees(with_clashing_columns(literal_rows(spark, messages, MESSAGES)))
     [chat] = chats.collect()
     assert chat.formatted == "<|im_start|>user\nOù?<|im_end|>\n<|im_start|>assistant\n<\\|là<|im_end|>\n"
@@ -30,7 +31,7 @@ def test_the_best_branch_is_formatted_with_its_mask(spark):
 
 def test_branches_of_bushy_deep_and_wide_trees_match_a_walk(spark):
     chance, messages, expected = random.Random(0), [], []
-    shapes = [chance.randrange, lambda index: index - 1, lambda index: 0, lambda index: max(0, index - chance.randint(1, 3))]
+    shapes = [chance.randrange, lambda at: at - 1, lambda at: 0, lambda at: max(0, at - chance.randint(1, 3))]
     for tree, choose_parent in enumerate(shapes):
         parents = [None, *map(choose_parent, range(1, 34))]
         scores = [float(chance.randint(0, 2)) for _ in parents]

@@ -17,7 +17,8 @@ def test_hits_match_brute_force_without_automatic_broadcasts(spark, length):
         return "".join(chance.choice(["a", "A", "É"]) + chance.choice([" ", ", ", "_"]) for _ in range(words))
 
     items = [(number // 2, text(chance.randint(7, 14))) for number in range(16)]
-    items += [(20, "one"), (21, "İk οδοσ"), (22, "İk ΟΔΟΣ"), (None, "d"), (23, None), (24, "..."), items[0], (100, items[0][1])]
+    items += [(20, "one"), (21, "İk οδοσ"), (22, "İk ΟΔΟΣ")]
+    items += [(None, "d"), (23, None), (24, "..."), items[0], (100, items[0][1])]
     rows = [*((chance.randrange(100), text(chance.randint(0, 50))) for _ in range(150)), (200, text(20_000))]
     rows += [*rows[:20], *odd_rows(300)]
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
@@ -33,7 +34,8 @@ def test_hits_match_brute_force_without_automatic_broadcasts(spark, length):
 
 @pytest.mark.parametrize(("containment", "kept"), [(1.0, [1, 2, 3, 4, 5]), (0.625, [2, 3, 4, 5])])
 def test_only_contaminated_rows_go(spark, containment, kept):
-    texts = ["x A b c d e f g h i j", "a b c d X f g h i j", "a b X d e f X h i j", "j i h g f e d c b a", "a b c d e", None]
+    texts = ["x A b c d e f g h i j", "a b c d X f g h i j", "a b X d e f X h i j"]
+    texts += ["j i h g f e d c b a", "a b c d e", None]
     benchmark = with_clashing_columns(literal_rows(spark, [(1, "a b c d e f g h i j")], SCHEMAS["benchmark"]))
     corpus = with_clashing_columns(documents(spark, enumerate(texts)))
     found = drop_contaminated(corpus, benchmark, min_containment=containment)

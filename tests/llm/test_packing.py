@@ -48,7 +48,8 @@ def test_encoding_by_word_gives_the_ids_of_whole_texts(monkeypatch):
     tokenizer, encoder = Tokenizer.from_str(definition), Encoder(definition, by_word=True)
     for batch in (texts[:2], texts[:20], texts[:20], texts):
         found = encoder.encode(pa.array(batch, pa.string())).to_pylist()
-        assert list(map(ids_of, found)) == [tokenizer.encode(text or "", add_special_tokens=False).ids for text in batch]
+        expected = [tokenizer.encode(text or "", add_special_tokens=False).ids for text in batch]
+        assert list(map(ids_of, found)) == expected
 
 
 def test_every_token_can_be_read_back_from_the_sequences(spark):

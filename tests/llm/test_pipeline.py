@@ -58,7 +58,8 @@ def test_each_stage_removes_its_cases_and_nothing_else(corpus, outputs):
 
 
 def test_a_run_gives_the_pieces_of_the_last_stage(spark, corpus, outputs):
-    assert_same_rows((row[:5] for row in corpus_pipeline.run(spark, corpus[1]).collect()), (row[:5] for row in outputs[4]))
+    pieces = corpus_pipeline.run(spark, corpus[1]).collect()
+    assert_same_rows((row[:5] for row in pieces), (row[:5] for row in outputs[4]))
 
 
 def test_an_empty_corpus_gives_no_pieces(spark, tmp_path):

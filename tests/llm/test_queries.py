@@ -43,12 +43,13 @@ def run_all(spark, folder: str, chosen=QUERIES) -> dict:
 
 @pytest.fixture(scope="module")
 def tables():
-    notices = (2000, "CC-BY-NC-SA, cc by cc by nc; under\nthe MIT-License, not under the MIT licenses. All rights reserved")
+    notices = "CC-BY-NC-SA, cc by cc by nc; under\nthe MIT-License, not under the MIT licenses. All rights reserved"
+    vectors = sample_rows("embeddings", "embedding", "label")
     return {
-        "documents": [*sample_rows("documents", "doc_id", "text"), *odd_rows(1000), notices],
+        "documents": [*sample_rows("documents", "doc_id", "text"), *odd_rows(1000), (2000, notices)],
         "labels": [*sample_rows("labels", "doc_id", "quality", "toxic"), (None, 1, 1), (3, None, None)],
         "benchmark": sample_rows("benchmark", "item_id", "text"),
-        "embeddings": [(vec_id + shift, *rest) for shift in (0, 400) for vec_id, *rest in sample_rows("embeddings", "vec_id", "embedding", "label")[shift:]],
+        "embeddings": [(vec_id, *row) for vec_id, row in enumerate(vectors + vectors[400:])],
     }
 
 
@@ -76,16 +77,18 @@ def test_classifiers_are_right_on_held_out_labels(spark):
     for rows, label, least_recall in zip(found.values(), ("quality", "toxic"), (0.98, 0.85), strict=True):
         truth = dict(sample_rows("labels", "doc_id", label, scale="sf0.1"))
         for value, least in ((0, 0.98), (1, least_recall)):
-            assert np.mean([row.predicted == value for row in rows if row.held_out and truth.get(row.doc_id) == value]) >= least
+            predictions = [row.predicted for row in rows if row.held_out and truth.get(row.doc_id) == value]
+            assert predictions.count(value) >= least * len(predictions) > 0
 
 
 def test_held_out_labels_change_no_score(spark, tmp_path, tables, results):
     labels = [
-        (doc_id, 1 - quality if is_held_out(doc_id, 3, 1) else quality, 1 - toxic if is_held_out(doc_id, 4, 2) else toxic)
+        (doc_id, quality ^ is_held_out(doc_id, 3, 1), toxic ^ is_held_out(doc_id, 4, 2))
         for doc_id, quality, toxic in tables["labels"][:-2]
     ]
     folds = {queries.quality_scores: (3, 1, 0.5), queries.toxicity_scores: (4, 2, 0.3)}
-    for query, rows in run_all(spark, write_corpus(spark, tmp_path, **tables | {"labels": labels}), tuple(folds)).items():
+    flipped = write_corpus(spark, tmp_path, **tables | {"labels": labels})
+    for query, rows in run_all(spark, flipped, tuple(folds)).items():
         *fold, threshold = folds[query]
         assert_same_rows(rows, results[query])
         assert_same_rows((row[:2] for row in rows), [(id_, is_held_out(id_, *fold)) for id_, _ in tables["documents"]])
@@ -154,7 +157,8 @@ def test_packed_sequences(tables, results):
 
 
 def test_shuffled_shards(tables, results):
-    rows, encoded = results[queries.shuffled_shards], [(id_, (text or "").encode()) for id_, text in tables["documents"]]
+    rows = results[queries.shuffled_shards]
+    encoded = [(doc_id, (text or "").encode()) for doc_id, text in tables["documents"]]
     expected = [(doc_id, len(data) + 8, zlib.crc32(data), "rows", None) for doc_id, data in encoded]
     assert_same_rows(((*row[:4], row.grown_shard) for row in rows), expected)
     assert sorted(row.slot * 24 + row.shard for row in rows) == list(range(len(rows)))

@@ -39,6 +39,7 @@ def test_a_crowd_is_split_into_blocks_and_never_listed_in_pairs(spark):
 def test_exactly_one_row_of_each_group_stays(spark):
     chance = random.Random(1)
     a, b, c, d = (prose(chance, 3000) for _ in range(4))
-    rows = [(5, a), (3, f"{a} more"), (None, a), (7, b), (7, b), (8, b), (None, c), (None, c), (7, d), (2, None), (1, "")]
+    rows = [(5, a), (3, f"{a} more"), (None, a), (7, b), (7, b), (8, b), (None, c), (None, c), (7, d)]
+    rows += [(2, None), (1, "")]
     kept = drop_near_duplicates(with_clashing_columns(documents(spark, rows)))
     assert_same_rows(kept, [(*row, *CLASHING) for row in [(3, f"{a} more"), (7, b), (None, c), (7, d), (1, "")]])

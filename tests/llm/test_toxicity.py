@@ -27,12 +27,14 @@ def corpus():
     crowd = [f"{toxic[0]} {number}" for number in range(240)]
     marked = [*((text, 1) for text in toxic + crowd), *((text, 0) for text in ordinary)]
     rows = [*enumerate(text for text, _ in marked), *odd_rows(5000)]
-    return rows, [*enumerate(label for _, label in marked), (1, 1), (2, 0), (None, 1), (400, None), (5000, 1), (9999, 1)]
+    odd_labels = [(1, 1), (2, 0), (None, 1), (400, None), (5000, 1), (9999, 1)]
+    return rows, [*enumerate(label for _, label in marked), *odd_labels]
 
 
 @pytest.fixture(scope="module")
 def model(spark, corpus):
-    return fit_toxicity_model(with_clashing_columns(documents(spark, corpus[0])), literal_rows(spark, corpus[1], LABELS))
+    rows, labels = corpus
+    return fit_toxicity_model(with_clashing_columns(documents(spark, rows)), literal_rows(spark, labels, LABELS))
 
 
 def scores(model, texts) -> np.ndarray:
