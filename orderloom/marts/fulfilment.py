@@ -131,9 +131,9 @@ def promise_calibration(
     """Per customer state and overall: the days promised, and the fewest that would keep ``on_time_percent`` of them.
 
     Promises are judged by ``is_late``: one for a day ends as that day begins. A parcel overdue at ``as_of`` has kept
-    none, so ``safe_days`` is null where too many are. Orders that are not yet due, and failed ones, which have no parcel,
-    are left out. ``slack_days`` is the mean promise less the safe one, so it is negative where promises are too bold.
-    Orders are first counted per whole day, which leaves the window one row per day.
+    none, so ``safe_days`` is null where too many are. Orders that are not yet due, and failed ones, which have no
+    parcel, are left out. ``slack_days`` is the mean promise less the safe one, so it is negative where promises are too
+    bold. Orders are first counted per whole day, which leaves the window one row per day.
     """
     is_live = ~or_unknown("order_status").isin(*FAILED_STATUSES)
     orders = with_delivery_status(staged["order_stg"].where(is_live), as_of)

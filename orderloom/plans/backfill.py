@@ -46,7 +46,8 @@ def backfill(raw: RawTables, zone: Zone) -> dict[str, Repairs]:
 
         def rebuild(entity: Entity) -> Repairs:
             observation, rebuilt = Observation(), stamp.apply(reduce_batch(entity, history))
-            rows = transaction.overwrite(entity.table, _compared(entity, transaction[entity.table], rebuilt, observation))
+            compared = _compared(entity, transaction[entity.table], rebuilt, observation)
+            rows = transaction.overwrite(entity.table, compared)
             transaction.lay_out(entity.table, entity.key_names)
             return Repairs(rows, **observation.get)
 

@@ -108,6 +108,6 @@ def publish_live_star(staging: Zone, database: str | None = None) -> list[str]:
 
 
 def set_reading_day(spark: SparkSession, day: date | None, database: str | None = None) -> None:
-    """Have the live views judge lateness at the start of ``day`` or, with None, of the UTC day on which they are read."""
+    """Have the live views judge lateness at the start of ``day`` or, with None, of the UTC day of each reading."""
     chosen = f"DATE '{day}'" if day else "date(convert_timezone('UTC', localtimestamp()))"
     create_view(spark, database, READING_DAY, f"SELECT CAST({chosen} AS timestamp_ntz) AS as_of")

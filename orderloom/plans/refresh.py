@@ -1,8 +1,8 @@
 """Keeping a stored copy of the order-item fact up to date from the new raw rows alone.
 
-Beside the fact's lines, the zone holds the winning version of every order, line, customer and seller, the product ids and
-the sums behind the centroids. A refresh merges the news into these, and then only the lines that they touch into the
-fact. Distance and lateness would change nearly everywhere, one with each load and the other with time, so the lines
+Beside the fact's lines, the zone holds the winning version of every order, line, customer and seller, the product ids
+and the sums behind the centroids. A refresh merges the news into these, and then only the lines that they touch into
+the fact. Distance and lateness would change nearly everywhere, one with each load and the other with time, so the lines
 store what they follow from, and they are worked out on reading.
 """
 

@@ -72,7 +72,7 @@ def log_orphan_counts(zone: Zone, staged: Tables) -> DataFrame:
 
 
 def publish_referential_log(zone: Zone, database: str | None = None) -> list[str]:
-    """Name the stored log, empty if nothing is logged yet, in this session or in a ``database``. Later rows show too."""
+    """Name the stored log, even if it is still empty, in this session or in a ``database``. Later rows show too."""
     schema = StructType.fromDDL(REFERENTIAL_LOG_SCHEMA)
     if REFERENTIAL_LOG not in zone.snapshot().stored:
         with zone.transaction() as transaction:

@@ -5,7 +5,6 @@ only if each of its lines is a record, so one pass over all files first finds ou
 way the same parser gives the same records.
 """
 
-import re
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession

@@ -39,8 +39,9 @@ class ConcurrentWriteError(RuntimeError):
 class StoredTable:
     """A table in a commit: its ``columns`` with their types, its ``folders``, and how many ``rows`` a reader sees.
 
-    The rows in ``update_folders`` take the place of all others with the same ``keys``, and with ``buckets`` all files are
-    bucketed by these. If it ``is_layered``, each folder replaces keys of those before it, and ``rows`` counts them all.
+    The rows in ``update_folders`` take the place of all others with the same ``keys``, and with ``buckets`` all files
+    are bucketed by these. If it ``is_layered``, each folder replaces keys of those before it, and ``rows`` counts them
+    all.
     """
 
     columns: Mapping[str, str]
@@ -170,7 +171,7 @@ class Snapshot(Mapping[str, DataFrame]):
         return layers.groupBy(*stored.keys).agg(F.max_by("_row", "_layer").alias("_row")).select("_row.*")
 
     def _parts(self, table: str, rows: DataFrame) -> list[DataFrame]:
-        """The table's updates, and those of its ``rows`` that these do not replace. A union would lose their buckets."""
+        """The table's updates, and those ``rows`` that they do not replace. A union would lose their buckets."""
         stored = self.stored[table]
         if not stored.updated_rows:
             return [rows]
@@ -202,7 +203,7 @@ class Transaction(Snapshot):
         return self.append(table, rows)
 
     def extend(self, table: str, rows: DataFrame) -> None:
-        """Append to a table that grows in many small steps. Its folders, and the rewrites of a row, stay logarithmic."""
+        """Append to a table that grows in many small steps. Its folders, and a row's rewrites, stay logarithmic."""
         self.append(table, rows)
         count = self.stored[table].extensions + 1
         self.stored[table] = replace(self.stored[table], extensions=count)

@@ -93,7 +93,7 @@ def read_rows(data_dir: str, table: str) -> list[dict]:
 
 
 def run_sql(sql: str, data_dir: str, where: str = "true"):
-    """A DuckDB relation for a statement over a folder's tables, of whose raw rows only those meeting a condition show."""
+    """A DuckDB relation for a statement over a folder's tables, with the raw rows that meet a condition."""
     connection = duckdb.connect()
     for path in Path(data_dir).glob("*.parquet"):
         condition = where if path.stem in RAW_TABLES else "true"

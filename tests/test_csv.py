@@ -78,7 +78,8 @@ def test_two_hundred_parts_take_as_many_jobs_and_scans_as_two(spark, tmp_path):
     for parts in (2, 200):
         (folder := tmp_path / str(parts) / table.file_name).mkdir(parents=True)
         for part in range(parts):
-            (folder / f"{part}.csv").write_text(f"{table.header}\n{part}," + ('"two\nlines"\n' if part % 2 else "one\n"))
+            value = '"two\nlines"' if part % 2 else "one"
+            (folder / f"{part}.csv").write_text(f"{table.header}\n{part},{value}\n")
         # Spark itself would list many paths in a job of their own.
         with settings(spark, {"spark.sql.sources.parallelPartitionDiscovery.threshold": "1000"}):
             spark.sparkContext.setJobGroup(str(folder), "reading parts")

@@ -153,9 +153,10 @@ def test_orders_placed_before_the_first_was_due_and_failed_firsts_do_not_move_th
             orders.append(order(f"{buyer}b", customer_id=buyer, bought="2018-01-09 23:00:00"))
         if course != "canceled":
             orders.append(order(f"{buyer}c", customer_id=buyer, bought="2018-01-10"))
-    effects = table(queries.first_order_causal_effect(spark, write_raw(tmp_path, customer_raw=customers, order_raw=orders)))
+    folder = write_raw(tmp_path, customer_raw=customers, order_raw=orders)
+    effects = table(queries.first_order_causal_effect(spark, folder))
     assert effects.adjusted_effect.tolist() == pytest.approx([0, 0, 0])
-    assert effects.loc["later_orders", ["late_buyers", "on_time_buyers", "failed_first_orders"]].tolist() == [15, 15, 15]
+    assert (effects[["late_buyers", "on_time_buyers", "failed_first_orders"]] == 15).all(axis=None)
 
 
 def test_identity_groups_follow_chains_of_shared_checkouts(spark, tmp_path):

@@ -24,9 +24,9 @@ def test_files_become_a_fact_and_a_second_run_changes_nothing(spark, tmp_path):
 
 
 def test_catching_up_gets_past_a_rolled_back_day_once_its_correction_is_loaded(spark, tmp_path):
-    root = str(tmp_path / "platform")
+    root, too_long = str(tmp_path / "platform"), {"seller_id": "s", "seller_state": "x" * 11}
     drops = [
-        write_drop(tmp_path / "1", DAY_1, seller_raw=[{"seller_id": "s", "seller_state": "x" * 11}, {"seller_id": "t"}]),
+        write_drop(tmp_path / "1", DAY_1, seller_raw=[too_long, {"seller_id": "t"}]),
         write_drop(tmp_path / "2", DAY_2, seller_raw=[{"seller_id": "s"}]),
     ]
     assert [batch.is_committed for batch in run_platform(spark, drops[:1], root, DAY_3).batches] == [False]

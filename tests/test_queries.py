@@ -54,7 +54,8 @@ def empty_checks(request, spark, tmp_path_factory):
         if name in SQL:
             assert_matches_sql(result, SQL[name], folder)
         else:
-            assert len(result.collect()) == {"silver_restart": 27, "silver_backfill": 8, "silver_publish": 10}.get(name, 0)
+            fixed_rows = {"silver_restart": 27, "silver_backfill": 8, "silver_publish": 10}
+            assert len(result.collect()) == fixed_rows.get(name, 0)
 
     with checked_side_by_side(request, check) as checks:
         yield checks

@@ -142,9 +142,10 @@ def test_one_late_point_shifts_the_merged_centroid(spark, tmp_path):
         (datetime(2018, 1, 16), 2, (12, 4 / 12, 5.0, None, None)),
     ],
 )
-def test_the_safe_promise_covers_nine_in_ten_parcels_overdue_ones_included(spark, tmp_path, as_of, undelivered, expected):
+def test_the_safe_promise_covers_nine_in_ten_parcels_overdue_or_not(spark, tmp_path, as_of, undelivered, expected):
     times = {"bought": "2018-01-10", "promised": "2018-01-15"}
     orders = [order(str(day), arrived=f"2018-01-{day} 15:00:00", **times) for day in range(11, 21)]
-    orders += [order("failed", order_status="canceled", **times), *(order(f"o{n}", **times) for n in range(undelivered))]
+    orders += [order(f"open {number}", **times) for number in range(undelivered)]
+    orders.append(order("failed", order_status="canceled", **times))
     calibration = marts.promise_calibration(spark, write_raw(tmp_path, order_raw=orders), as_of=as_of)
     assert_same_rows(calibration, [(state, *expected) for state in ("UNKNOWN", "all")])

@@ -111,7 +111,8 @@ def test_neither_a_large_merge_nor_a_reader_shuffles_the_stored_rows(spark, tmp_
         for first, end in [(0, 5000), (4900, 5100), (4950, 5200)]:
             plans.clear()
             with zone.transaction() as transaction:
-                transaction.merge("table", spark.range(first, end).selectExpr("id", "1 AS n"), ["id"], accumulate(["n"]))
+                incoming = spark.range(first, end).selectExpr("id", "1 AS n")
+                transaction.merge("table", incoming, ["id"], accumulate(["n"]))
         table = zone.snapshot()["table"]
         assert "Exchange" not in final_plan(table)
     [joining] = [plan for plan in plans if "Join" in plan]
