@@ -185,7 +185,7 @@ class Transaction(Snapshot):
     def __init__(self, zone: Zone):
         super().__init__(zone, zone.latest_version())
         self.version += 1
-        self._written: list[OwnFolder] = []
+        self._written: dict[str, OwnFolder] = {}
 
     def create_if_missing(self, table: str, schema: StructType) -> None:
         self.stored.setdefault(table, StoredTable({field.name: field.dataType.simpleString() for field in schema}))
@@ -225,13 +225,16 @@ class Transaction(Snapshot):
         stored = self._table_for(table, incoming)
         if stored.buckets:
             # Written as it comes, so that the caller's counts are taken in a last stage, before the shuffle to buckets.
-            incoming = self._read_plain(table, [self._write(table, incoming, StoredTable(stored.columns))[0]])
+            unsorted, _ = self._write(table, incoming, StoredTable(stored.columns))
+            incoming = self._read_plain(table, [unsorted])
         if not stored.rows:
             counts = MergeCounts(inserted=self.append(table, incoming))
         elif stored.takes_changes:
             counts = self._write_changes(table, incoming, keys, on_match)
         else:
             counts = self._rewrite(table, incoming, keys, on_match)
+        if stored.buckets:
+            self._written.pop(unsorted).remove()
         self.lay_out(table, keys)
         return counts
 
@@ -249,13 +252,9 @@ class Transaction(Snapshot):
             self.roll_back()
             raise ConcurrentWriteError(f"version {self.version} of {self.zone.root} was committed by another writer")
         move_names(self)
-        used = {folder for table in self.stored.values() for folder in (*table.folders, *table.update_folders)}
-        for folder in self._written:
-            if folder.name not in used:
-                folder.remove()
 
     def roll_back(self) -> None:
-        for folder in self._written:
+        for folder in self._written.values():
             folder.remove()
 
     def _table_for(self, table: str, rows: DataFrame) -> StoredTable:
@@ -307,7 +306,7 @@ class Transaction(Snapshot):
         if layout.buckets:
             rows = rows.repartition(layout.buckets, *layout.keys)
         folder = self.zone.files.new_folder(f"{self.zone.root}/{table}", f"v{self.version}")
-        self._written.append(folder)
+        self._written[folder.name] = folder
         observation = Observation()
         counts = [F.count("*").alias("rows"), *(F.count_if(test).alias(name) for name, test in conditions.items())]
         observed = rows.observe(observation, *counts).selectExpr(*layout.columns)

@@ -135,7 +135,7 @@ def test_extending_keeps_repeated_rows_when_it_combines_folders(spark, tmp_path,
     with Zone(spark, str(tmp_path)).transaction() as transaction:
         for _ in range(9):
             transaction.extend("table", rows((1, "a", 1)))
-    assert len(list((tmp_path / "table").iterdir())) == 2
+    assert len(transaction.stored["table"].folders) == 2
     assert transaction["table"].count() == transaction.stored["table"].rows == 9
 
 
