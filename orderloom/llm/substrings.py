@@ -30,6 +30,8 @@ MIN_WORDS = 50
 _KEY = "key struct<id:long, text_hash:long>"
 # Seeds are extended together if they lie on one diagonal within so many words, which bounds the size of any excerpt.
 _STRETCH_WORDS = 512
+# A source's excerpts start and end at multiples of this, which bounds their number however many documents copy it.
+_GRID_WORDS = 32
 
 
 def mark_repeats(documents: DataFrame, min_words: int = MIN_WORDS, name: str = "repeats") -> DataFrame:
@@ -65,7 +67,7 @@ def _matches(texts: DataFrame, min_words: int) -> DataFrame:
     with stretches, _excerpts(texts, stretches.rows) as excerpts:
         sources = excerpts.rows.where("seeds IS NULL").groupBy("source").agg(F.first("excerpt").alias("source_excerpt"))
         pairs = lookup(excerpts.rows.where("seeds IS NOT NULL"), sources, "source", "inner").selectExpr(
-            "* EXCEPT (source)", "greatest(-source.start, 0) AS overhang", "source.key.id < key.id AS is_later"
+            "* EXCEPT (source)", "source.key.id < key.id AS is_later"
         )
         extended = map_batches(pairs, partial(_extend, min_words), f"{_KEY}, start long, end long, window binary")
         grown = ScratchTable(extended, "matches")
@@ -118,27 +120,29 @@ def _seeds(anchors: DataFrame) -> DataFrame:
 
 
 def _stretches(seeds: DataFrame, min_words: int) -> DataFrame:
-    """The word ranges that hold all windows of neighbouring ``seeds``, each with the ``source`` range that faces it."""
+    """The word ranges with all windows of neighbouring ``seeds``. Each faces a ``source`` from word ``lead`` on."""
     diagonal = "key", F.col("origin.key").alias("source_key"), F.expr("origin.position - position AS shift")
     stretches = seeds.groupBy(*diagonal, F.expr(f"origin.position DIV {_STRETCH_WORDS}")).agg(
         F.min("first").alias("start"),
         (F.max("last") + min_words).alias("end"),
         F.expr("collect_set(struct(position, first, last, crowded)) AS seeds"),
     )
-    source = "struct(source_key AS key, start + shift AS start, end + shift AS end) AS source"
-    return stretches.selectExpr("key", "start", "end", source, "seeds")
+    first = f"int(greatest(start + shift, 0) DIV {_GRID_WORDS}) * {_GRID_WORDS}"
+    end = f"int(ceil((end + shift) / {_GRID_WORDS})) * {_GRID_WORDS}"
+    source = f"struct(source_key AS key, {first} AS start, {end} AS end) AS source"
+    return stretches.selectExpr("key", "start", "end", source, f"start + shift - {first} AS lead", "seeds")
 
 
 def _excerpts(texts: DataFrame, stretches: DataFrame) -> ScratchTable:
     """The words of all stretches and, in rows without seeds, of their sources, from one join with the texts."""
     sources = stretches.select("source").distinct().select("source.*", "source")
     wanted = stretches.unionByName(sources, allowMissingColumns=True).groupBy("key")
-    lists = wanted.agg(F.expr("collect_list(struct(start, end, source, seeds)) AS wanted"))
+    lists = wanted.agg(F.expr("collect_list(struct(start, end, source, lead, seeds)) AS wanted"))
     with ScratchTable(lists, "wanted", rows=F.count("*")) as table:
         joined = lookup(join_candidates(texts, table.rows, ["key"], table.measured["rows"]), table.rows, "key", "inner")
         split = joined.withColumn("words", spaced_words(F.col("text"))).selectExpr("key", "words", "inline(wanted)")
-        excerpt = "array_join(slice(words, greatest(start, 0) + 1, end - greatest(start, 0)), ' ') AS excerpt"
-        return ScratchTable(split.selectExpr("key", "start", "source", "seeds", excerpt), "excerpts")
+        excerpt = "array_join(slice(words, start + 1, end - start), ' ') AS excerpt"
+        return ScratchTable(split.selectExpr("key", "start", "source", "lead", "seeds", excerpt), "excerpts")
 
 
 def _extend(min_words: int, batches: Batches) -> Batches:
@@ -146,7 +150,7 @@ def _extend(min_words: int, batches: Batches) -> Batches:
     for batch in batches:
         ours, theirs = Words(batch["excerpt"], NON_SPACE), Words(batch["source_excerpt"], NON_SPACE)
         row = ours.text_of
-        facing = ranges(-batch["overhang"].to_numpy(), ours.counts)
+        facing = ranges(batch["lead"].to_numpy(), ours.counts)
         is_inside = (facing >= 0) & (facing < theirs.counts[row])
         opposite = theirs.strings().take(np.where(is_inside, facing + theirs.edges[row], 0))
         agrees = is_inside & pc.equal(ours.strings(), opposite).to_numpy(zero_copy_only=False)
