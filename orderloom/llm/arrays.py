@@ -48,14 +48,13 @@ def scramble(values: np.ndarray) -> np.ndarray:
     return values
 
 
-def codes(values: np.ndarray) -> np.ndarray:
-    """Number the distinct values from 0 in the order in which they first appear."""
-    return pa.array(values).dictionary_encode().indices.to_numpy()
-
-
 def first_in_group(hashes: np.ndarray, groups: np.ndarray) -> np.ndarray:
     """Which of some well-mixed hashes are the first of their value in their group."""
-    return np.diff(np.maximum.accumulate(codes(hashes + groups.view(np.uint64))), prepend=-1) > 0
+    keys = hashes + groups.view(np.uint64)
+    order, is_first = np.argsort(keys), np.zeros(len(keys), bool)
+    in_order = keys[order]
+    is_first[np.minimum.reduceat(order, np.flatnonzero(np.diff(in_order, prepend=~in_order[:1])))] = True
+    return is_first
 
 
 def sigmoid(log_odds: np.ndarray) -> np.ndarray:

@@ -19,7 +19,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderloom.llm.arrays import byte_strings, codes, covered, first_in_group, group_sums, nested, ranges, record, runs
+from orderloom.llm.arrays import byte_strings, covered, first_in_group, group_sums, nested, ranges, record, runs
 from orderloom.llm.frames import Batches, attach, computed, document_key, map_batches, unused_name
 from orderloom.llm.words import NON_SPACE, RunHashes, Words, spaced_words
 from orderloom.operators.joins import join_candidates, lookup
@@ -208,7 +208,7 @@ def _repeated_words(words: Words, matches: pa.ListArray, min_words: int) -> np.n
     starts, ends = (field.to_numpy() + np.repeat(words.edges[:-1], counts) for field in matches.flatten().flatten())
     windows = ranges(words.edges[:-1], np.where(counts > 0, words.counts - min_words + 1, 0))
     hashes = RunHashes(words.hashes()).between(windows, windows + min_words)
-    kinds = codes(hashes + words.text_of[windows].view(np.uint64))
+    _, kinds = np.unique(hashes + words.text_of[windows].view(np.uint64), return_inverse=True)
     is_repeated = np.zeros(len(windows), bool)
     is_repeated[kinds[covered(starts, ends - min_words + 1, len(words))[windows]]] = True
     repeated = windows[is_repeated[kinds]]
