@@ -56,8 +56,9 @@ def fit_quality_model(
         return nested(text_statistics(texts).ravel(), np.full(len(texts), _WIDTH))
 
     statistics = computed(documents.sparkSession, measure, "array<float>", "text").alias("statistics")
-    known = trusted.select("doc_id", F.lit(True).alias("is_known")).distinct()
-    examples = lookup(documents.select("doc_id", statistics), known, "doc_id").fillna(False, "is_known")
+    doc_id = F.col("doc_id").cast("long")
+    known = trusted.select(doc_id, F.lit(True).alias("is_known")).distinct()
+    examples = lookup(documents.select(doc_id, statistics), known, "doc_id").fillna(False, "is_known")
     with ScratchTable(examples, "statistics", rows=F.count("*"), known=F.count_if("is_known")) as table:
         model = QualityModel(np.zeros(_WIDTH), np.ones(_WIDTH), np.zeros(2 * _WIDTH + 1), 0.5)
         if not table.measured["known"]:

@@ -62,7 +62,7 @@ def test_junk_is_dropped_and_odd_rows_are_scored(spark):
     good = [prose(chance, chance.randint(40, 400)) for _ in range(300)]
     rows = [*enumerate([*good, *(junk(chance) for _ in range(100))]), *odd_rows(1000)]
     corpus = with_clashing_columns(documents(spark, rows))
-    trusted = literal_rows(spark, [(doc_id,) for doc_id in [*range(120), 5, 5, None, 9999]], "doc_id long")
+    trusted = literal_rows(spark, [(doc_id,) for doc_id in [*range(120), 5, 5, None, 9999]], "doc_id int")
     model = fit_quality_model(corpus, trusted, warm_start_rows=100)
     assert model.prior == pytest.approx(300 / len(rows), abs=0.04)
 
