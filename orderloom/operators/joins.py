@@ -11,7 +11,7 @@ MAX_BROADCAST_KEYS = MAX_BROADCAST_BYTES // 48
 
 
 def lookup(rows: DataFrame, table: DataFrame, key: str, how: str = "left") -> DataFrame:
-    """Join ``rows``, in which any key may be hot, with a ``table`` that has one row per key.
+    """Join ``rows``, in which any key may be hot, with a ``table`` that has one row per key, of the same type.
 
     No broadcast is forced: Spark broadcasts ``table`` while its size is under the session's threshold, and beyond
     that splits hot partitions adaptively. It splits only joins whose two sides come straight from a shuffle and
