@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderloom.functions.times import timestamp_literal
-from orderloom.sources.csv_records import DIALECT, read_records, survey_files
+from orderloom.sources.csv_records import DIALECT, inspect_files, read_records
 from orderloom.sources.filesystem import Entry
 from orderloom.sources.headers import EMPTY, OK, judge_headers
 from orderloom.sources.schemas import RAW_TABLES, RawTable
@@ -71,9 +71,9 @@ def check_files(spark: SparkSession, files: Sequence[tuple[RawTable, Entry]]) ->
         paths[table.file_name].append(entry.path)
     if not paths:
         return []
-    surveyed = union_all(survey_files(spark, own).withColumn("file_name", F.lit(name)) for name, own in paths.items())
+    seen = union_all(inspect_files(spark, own).withColumn("file_name", F.lit(name)) for name, own in paths.items())
     header = {"header_line": F.regexp_replace("first_line", r"\r\z", ""), "crlf": F.col("first_line").endswith("\r")}
-    judged = judge_headers(surveyed.withColumns(header)).drop("first_line", "header_line")
+    judged = judge_headers(seen.withColumns(header)).drop("first_line", "header_line")
     verdicts = {row.path: row for row in judged.collect()}
 
     def checked(table: RawTable, entry: Entry) -> CheckedFile:

@@ -23,7 +23,7 @@ _WHOLE_RECORD = rf"^{_FIELD}(?:,{_FIELD})*+\r?\z"
 _ENDS_IN_QUOTED_CR = r'\r"\r?\n?\z'
 
 
-def survey_files(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+def inspect_files(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     """Per file that is not empty: its ``path``, its ``first_line`` and whether it ``is_splittable``."""
     line = F.col("value")
     first = F.min(F.struct("block", "number", line))["value"].alias("first_line")

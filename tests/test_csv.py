@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from orderloom.sources import csv_files
-from orderloom.sources.csv_records import read_records, survey_files
+from orderloom.sources.csv_records import inspect_files, read_records
 from orderloom.sources.headers import contract_report
 from orderloom.sources.loader import Drop, check_drops, read_delivered
 from orderloom.sources.schemas import RAW_TABLES, TRANSLATIONS
@@ -23,7 +23,7 @@ def read(spark, path, content: str, block_size: int) -> tuple[list, int]:
     """A file's records, and how many tasks read them."""
     path.write_bytes(content.encode())
     with settings(spark, {"spark.sql.files.maxPartitionBytes": str(block_size)}):
-        [file] = survey_files(spark, [str(path)]).collect()
+        [file] = inspect_files(spark, [str(path)]).collect()
         assert file.path == f"file:{path}"
         records = read_records(spark, [file.path], COLUMNS, file.first_line.endswith("\r"), file.is_splittable)
         rows = records.withColumn("task", F.spark_partition_id()).collect()
