@@ -8,10 +8,13 @@ of finding a link depends on its angle alone and the number of passes follows fr
 Sorting is distributed by fewer leading bits, into cells. A cell too large for a task is cut into chunks, and each pair
 of chunks is a tile of its own. Links inside runs are never listed: the first pass in which two vectors share a run
 counts their link and passes on only a spanning forest. The few links found across runs are listed and united.
+
+Vectors are wide and most have no near copy, so the passes first run on short sketches of further hyperplane bits. A
+vector itself is then shuffled only for the passes in which a neighbour's sketch came close to its own.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -22,7 +25,7 @@ from pyspark.sql import functions as F
 from orderloom.llm.arrays import matrix, nested
 from orderloom.llm.frames import Batches, computed, map_batches, name_components
 from orderloom.operators.components import spanning_stars
-from orderloom.operators.joins import lookup
+from orderloom.operators.joins import broadcast_if_small, join_candidates, lookup
 from orderloom.sources.scratch import ScratchTable, freeing_shuffles, materialize
 from orderloom.tables import union_all
 
@@ -34,8 +37,13 @@ CHUNK_ROWS = 2048
 WAVE_BYTES = 2**30
 
 _KEY_BITS = 48
+_SKETCH_KEYS = 3
+# The share of the miss rate that is left for links whose sketches lie too far apart.
+_SKETCH_MISSES = 1e-3
 _RUNS_PER_CELL_BITS = 6
 _BLOCK_ROWS = 128
+_SKETCH_ROW_BYTES = 128
+_CELL_BYTES = 64
 _LINKS = "a long, b long, links long, is_listed boolean"
 
 
@@ -56,22 +64,16 @@ def embedding_groups(
     """
     if not (0 < threshold <= 1 and 0 < miss_rate < 1 and window >= 1):
         raise ValueError("threshold and miss rate must lie between 0 and 1, and the window must be positive")
-    spark = vectors.sparkSession
     is_usable = (
         "label IS NOT NULL AND exists(embedding, x -> x <> 0) AND forall(embedding, x -> abs(x) < double('Infinity'))"
     )
     rows = vectors.selectExpr("vec_id", f"if({is_usable}, struct(label, embedding), NULL) AS point")
     copies = rows.groupBy("point").agg(F.count("point").alias("copies"), F.min("vec_id").alias("first_id"))
     numbered = copies.where("copies > 0").withColumn("node", F.monotonically_increasing_id())
-    with freeing_shuffles(spark):
-        points = ScratchTable(numbered, "vectors", rows=F.count("*"), numbers=F.sum(F.size("point.embedding")))
-        search = _Search.plan(points.measured["rows"], threshold, window, miss_rate, seed)
-        keys = computed(spark, search.keys, "array<long>", "point.embedding").alias("keys")
-        per_wave = max(1, WAVE_BYTES // (8 * (points.measured["numbers"] or 1)))
-        with ScratchTable(points.rows.select("node", "copies", "point.*", keys), "keys") as keyed:
-            waves = (range(search.passes)[first : first + per_wave] for first in range(0, search.passes, per_wave))
-            tiles = (_tiles(keyed.rows, search, wave, chunk_rows) for wave in waves)
-            found = union_all([materialize(map_batches(wave, search.compare, _LINKS), "links") for wave in tiles])
+    with freeing_shuffles(vectors.sparkSession):
+        points = ScratchTable(numbered, "vectors", rows=F.count("*"))
+        search = _Search.plan(points.measured["rows"], threshold, window, miss_rate, chunk_rows, seed)
+        found = _find_links(points, search)
         named = name_components(points.rows.select("node", "first_id"), found)
 
     united = found.where("is_listed").distinct().unionByName(found.where("NOT is_listed"))
@@ -88,27 +90,43 @@ def embedding_groups(
 class _Search:
     threshold: float
     window: int
+    chunk_rows: int
     seed: int
     run_bits: int
     passes: int
+    sketch_distance: int
 
     @classmethod
-    def plan(cls, rows: int, threshold: float, window: int, miss_rate: float, seed: int) -> "_Search":
-        run_bits = max(1, (2 * rows // window).bit_length())
-        apart = 1 - (1 - math.acos(threshold) / math.pi) ** run_bits
-        return cls(threshold, window, seed, run_bits, math.ceil(math.log(miss_rate, apart)) if apart else 1)
+    def plan(cls, rows: int, threshold: float, window: int, miss_rate: float, chunk_rows: int, seed: int) -> "_Search":
+        run_bits, flips = max(1, (2 * rows // window).bit_length()), math.acos(threshold) / math.pi
+        apart = 1 - (1 - flips) ** run_bits
+        passes = math.ceil(math.log(miss_rate * (1 - _SKETCH_MISSES), apart)) if apart else 1
+        sketch_distance = _most_flips(_SKETCH_KEYS * _KEY_BITS, flips, miss_rate * _SKETCH_MISSES)
+        return cls(threshold, window, chunk_rows, seed, run_bits, passes, sketch_distance)
 
     def keys(self, vectors: pa.ListArray) -> pa.ListArray:
-        """Each vector's key in every pass."""
-        dimensions = vectors.value_lengths().to_numpy()
-        keys = np.zeros((len(vectors), self.passes), np.int64)
+        """Each vector's key in every pass, and then those that make up its sketch."""
+        dimensions, count = vectors.value_lengths().to_numpy(), self.passes + _SKETCH_KEYS
+        keys = np.zeros((len(vectors), count), np.int64)
         for dimension in np.unique(dimensions):
             chosen = dimensions == dimension
             units, chance = _unit_rows(vectors.filter(chosen), dimension), np.random.default_rng(self.seed)
-            for number in range(self.passes):
+            for number in range(count):
                 sides = units @ chance.standard_normal((dimension, _KEY_BITS)) > 0
                 keys[chosen, number] = sides @ (1 << np.arange(_KEY_BITS))
-        return nested(keys.ravel(), np.full(len(vectors), self.passes))
+        return nested(keys.ravel(), np.full(len(vectors), count))
+
+    def screen(self, batches: Batches) -> Batches:
+        """The ``node`` and ``pass`` of the rows whose sketch is close enough to a neighbour's for a link."""
+        for tiles in _whole_tiles(batches):
+            sketches = np.ascontiguousarray(matrix(tiles["sketch"], _SKETCH_KEYS).T)
+            is_candidate = np.zeros(len(tiles), bool)
+            for left, right, are_neighbours in self._neighbours(tiles):
+                distances = sum(np.bitwise_count(keys[left, None] ^ keys[right]) for keys in sketches)
+                close = are_neighbours & (distances <= self.sketch_distance)
+                is_candidate[left] |= close.any(axis=1)
+                is_candidate[right] |= close.any(axis=0)
+            yield tiles.select(["node", "pass"]).filter(is_candidate)
 
     def compare(self, batches: Batches) -> Batches:
         """Rows that each give node ``a`` an edge to ``b`` and a number of ``links``."""
@@ -135,41 +153,82 @@ class _Search:
 
     def _links(self, tiles: pa.RecordBatch) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
         """Per block of rows, its start and two masks over the rows from there: links to count here, and to list."""
-        tile, number, chunk = (tiles[name].to_numpy() for name in ("tile", "pass", "chunk"))
         units, runs = _unit_rows(tiles["embedding"], tiles["dimension"][0].as_py()), matrix(tiles["runs"], self.passes)
+        number, by_pass = tiles["pass"].to_numpy(), np.ascontiguousarray(runs.T)
+        for left, right, are_neighbours in self._neighbours(tiles):
+            linked = are_neighbours & (units[left] @ units[right].T >= self.threshold)
+            if linked.any():
+                first_shared = np.full(linked.shape, -1, np.int32)
+                for earlier in reversed(range(self.passes)):
+                    np.putmask(first_shared, by_pass[earlier, left, None] == by_pass[earlier, right], earlier)
+                yield left.start, linked & (first_shared == number[left, None]), linked & (first_shared < 0)
+
+    def _neighbours(self, tiles: pa.RecordBatch) -> Iterator[tuple[slice, slice, np.ndarray]]:
+        """Each block of rows, the rows from its start on that its windows and runs reach, and the pairs to compare."""
+        tile, key, chunk = (tiles[name].to_numpy() for name in ("tile", "key", "chunk"))
         index = np.arange(len(tiles))
         new_tile = np.diff(tile) != 0
-        run_ends = _group_ends(new_tile | (np.diff(runs[index, number]) != 0))
+        run_ends = _group_ends(new_tile | (np.diff(key >> _KEY_BITS - self.run_bits) != 0))
         reach = np.minimum(_group_ends(new_tile), np.maximum(run_ends, index + self.window + 1))
-        by_pass = np.ascontiguousarray(runs.T)
         for start in range(0, len(tiles), _BLOCK_ROWS):
             left = slice(start, start + _BLOCK_ROWS)
             right = slice(start, reach[left].max())
-            linked = units[left] @ units[right].T >= self.threshold
-            linked &= (index[left, None] < index[right]) & (index[right] < reach[left, None])
-            linked &= (chunk[left, None] != chunk[right]) | (chunk[right] < 0)
-            if linked.any():
-                first_shared = np.full(linked.shape, -1, np.int32)
-                for earlier in reversed(range(self.passes)):
-                    np.putmask(first_shared, by_pass[earlier, left, None] == by_pass[earlier, right], earlier)
-                yield start, linked & (first_shared == number[left, None]), linked & (first_shared < 0)
+            is_reached = (index[left, None] < index[right]) & (index[right] < reach[left, None])
+            yield left, right, is_reached & ((chunk[left, None] != chunk[right]) | (chunk[right] < 0))
+
+
+def _most_flips(bits: int, chance: float, risk: float) -> int:
+    """How many of some bits may differ, each with the given ``chance``, so that more do with at most ``risk``."""
+    exactly = [math.comb(bits, flips) * chance**flips * (1 - chance) ** (bits - flips) for flips in range(bits + 1)]
+    return next(flips for flips in range(bits + 1) if sum(exactly[flips + 1 :]) <= risk)
+
+
+def _find_links(points: ScratchTable, search: _Search) -> DataFrame:
+    keys = computed(points.rows.sparkSession, search.keys, "array<long>", "embedding")
+    vectors = points.rows.selectExpr(
+        "node", "copies", "point.*", "size(point.embedding) AS dimension", "xxhash64(point.embedding) AS draw"
+    )
+    with ScratchTable(vectors.withColumn("keys", keys), "keys") as keyed:
+        sketches = keyed.rows.selectExpr(
+            "* EXCEPT (copies, embedding)",
+            f"slice(keys, {search.passes + 1}, {_SKETCH_KEYS}) AS sketch",
+            f"sequence(0, {search.passes - 1}) AS passes",
+        )
+        pass_bytes = points.measured["rows"] * _SKETCH_ROW_BYTES
+        close = _run_passes(sketches, pass_bytes, search, search.screen, "node long, pass int")
+        passes = close.groupBy("node").agg(F.collect_set("pass").alias("passes"))
+        with ScratchTable(passes, "passes", rows=F.count("*")) as wanted:
+            chosen = join_candidates(keyed.rows, wanted.rows, ["node"], wanted.measured["rows"])
+            numbers = F.sum(F.col("dimension") + search.passes)
+            candidates = ScratchTable(chosen.join(wanted.rows, "node"), "candidates", numbers=numbers)
+    with candidates:
+        runs = f"transform(slice(keys, 1, {search.passes}), key -> shiftright(key, {_KEY_BITS - search.run_bits}))"
+        pass_bytes = 8 * (candidates.measured["numbers"] or 0)
+        return _run_passes(candidates.rows.withColumn("runs", F.expr(runs)), pass_bytes, search, search.compare, _LINKS)
 
 
-def _tiles(keyed: DataFrame, search: _Search, passes: range, chunk_rows: int) -> DataFrame:
-    """The vectors of some passes, dealt into tiles and sorted. ``chunk`` is -1 in a tile of a chunk with itself."""
+def _run_passes(
+    rows: DataFrame, pass_bytes: int, search: _Search, work: Callable[[Batches], Batches], schema: str
+) -> DataFrame:
+    """What ``work`` makes of the sorted tiles of all passes. Each row takes part in its own ``passes``."""
     cell_shift = _KEY_BITS - max(0, search.run_bits - _RUNS_PER_CELL_BITS)
-    placed = keyed.selectExpr(
-        "*",
-        "size(embedding) AS dimension",
-        "xxhash64(embedding) AS draw",
-        f"transform(keys, key -> shiftright(key, {_KEY_BITS - search.run_bits})) AS runs",
-    ).selectExpr("*", f"explode(sequence({passes[0]}, {passes[-1]})) AS pass")
-    cells = placed.selectExpr(
-        "* EXCEPT (keys)",
+    placed = rows.withColumn("pass", F.explode("passes")).selectExpr(
+        "* EXCEPT (keys, passes)",
         "keys[pass] AS key",
         f"xxhash64(pass, label, dimension, shiftright(keys[pass], {cell_shift})) AS cell",
     )
-    crowded = cells.groupBy("cell").agg(F.expr(f"ceil(count(*) / {chunk_rows}) AS chunks")).where("chunks > 1")
+    results, per_wave = [], max(1, WAVE_BYTES // max(pass_bytes, 1))
+    for first in range(0, search.passes, per_wave):
+        cells = placed.where(F.col("pass").between(first, first + per_wave - 1))
+        sizes = cells.groupBy("cell").agg(F.expr(f"ceil(count(*) / {search.chunk_rows}) AS chunks"))
+        with ScratchTable(sizes.where("chunks > 1"), "cells", rows=F.count("*")) as crowded:
+            tiles = _tiles(cells, broadcast_if_small(crowded.rows, crowded.measured["rows"] * _CELL_BYTES))
+            results.append(materialize(map_batches(tiles, work, schema), "wave"))
+    return union_all(results)
+
+
+def _tiles(cells: DataFrame, crowded: DataFrame) -> DataFrame:
+    """The rows of some cells, dealt into tiles and sorted. ``chunk`` is -1 in a tile of a chunk with itself."""
     chunked = lookup(cells, crowded, "cell").selectExpr(
         "*", "pmod(draw, coalesce(chunks, 1)) AS own", "explode(sequence(0, coalesce(chunks, 1) - 1)) AS other"
     )

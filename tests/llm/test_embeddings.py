@@ -50,3 +50,20 @@ def test_a_crowd_far_beyond_window_and_chunk_keeps_every_link(spark, monkeypatch
 def test_windows_find_links_across_runs_and_count_each_once(spark):
     rows = pairs_around_the_threshold()
     assert_same_rows(groups(spark, rows, window=len(rows), miss_rate=0.1), cosine_groups(rows, 0.98))
+
+
+def test_only_vectors_with_a_close_sketch_are_shuffled(spark, monkeypatch):
+    shuffled, deal = set(), embeddings._tiles
+
+    def watch(cells, crowded):
+        if "embedding" in cells.columns:
+            shuffled.update(row.node for row in cells.select("node").collect())
+        return deal(cells, crowded)
+
+    monkeypatch.setattr(embeddings, "_tiles", watch)
+    chance = np.random.default_rng(2)
+    loners = chance.normal(size=(400, 128))
+    vectors = [*loners, *(turned(chance, vector, 0.9801) for vector in loners[:10])]
+    rows = [(vec_id, vector.tolist(), 0) for vec_id, vector in enumerate(vectors)]
+    assert_same_rows(groups(spark, rows), cosine_groups(rows, 0.98))
+    assert len(shuffled) == 20
