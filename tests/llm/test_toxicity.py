@@ -64,6 +64,13 @@ def test_a_phrase_counts_although_its_words_do_not(model):
     assert apart < 0.3 < phrase
 
 
+def test_abuse_is_not_lost_in_a_long_ordinary_text(model):
+    chance = random.Random(3)
+    filler = prose(chance, 1500)
+    with_abuse, without = scores(model, [f"{sprinkled(chance, *ABUSE * 2)} {filler}", filler])
+    assert without < 0.3 < with_abuse
+
+
 def test_both_models_are_probability_distributions(model):
     assert_sums_to_one(model)
 
