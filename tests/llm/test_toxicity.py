@@ -89,6 +89,13 @@ def test_examples_and_model_are_bounded(spark, corpus):
     assert_sums_to_one(small)
 
 
+def test_a_full_model_gives_up_everyday_words_before_rarer_abuse(spark, corpus):
+    small = fit_toxicity_model(documents(spark, corpus[0]), literal_rows(spark, corpus[1], LABELS), max_entries=10)
+    start = prose(random.Random(4), 30)
+    abusive, harmless = scores(small, [f"{start} blockhead nitwit", start])
+    assert len(small.unigrams.keys) <= 10 and harmless < 0.3 < abusive
+
+
 def test_without_toxic_examples_nothing_is_toxic(spark, corpus):
     model = fit_toxicity_model(documents(spark, corpus[0]), literal_rows(spark, [(400, 0), (401, 0)], LABELS))
     assert not scores(model, ["nitwit", None]).any()
