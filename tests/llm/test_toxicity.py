@@ -4,7 +4,8 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from orderloom.llm.toxicity import fit_toxicity_model, score_toxicity
+from orderloom.llm.toxicity import JoinedToxicityModel, _from_counts, fit_toxicity_model, score_toxicity
+from orderloom.operators.joins import MAX_BROADCAST_BYTES
 from orderloom.tables import literal_rows
 from tests.llm.support import documents, odd_rows, prose, with_clashing_columns
 
@@ -83,19 +84,47 @@ def test_odd_rows_are_scored(spark, model):
     assert found[0].toxic_log_likelihood == found[0].ordinary_log_likelihood == 0
 
 
-def test_examples_and_model_are_bounded(spark, corpus):
-    small = fit_toxicity_model(documents(spark, corpus[0]), literal_rows(spark, corpus[1], LABELS), 400, max_entries=50)
+def test_a_sample_of_the_examples_gives_a_small_sound_model(spark, corpus):
+    small = fit_toxicity_model(documents(spark, corpus[0]), literal_rows(spark, corpus[1], LABELS), 400)
     assert 0 < len(small.unigrams.keys) <= 50
     assert_sums_to_one(small)
 
 
-def test_a_full_model_gives_up_everyday_words_before_rarer_abuse(spark, corpus):
-    small = fit_toxicity_model(documents(spark, corpus[0]), literal_rows(spark, corpus[1], LABELS), max_entries=10)
+def test_everyday_words_are_pooled_and_rarer_abuse_is_not(spark, corpus):
+    small = fit_toxicity_model(documents(spark, corpus[0]), literal_rows(spark, corpus[1], LABELS))
     start = prose(random.Random(4), 30)
     abusive, harmless = scores(small, [f"{start} blockhead nitwit", start])
     assert len(small.unigrams.keys) <= 10 and harmless < 0.3 < abusive
 
 
+def test_a_fixed_phrase_counts_although_its_last_word_follows_no_other(spark):
+    chance = random.Random(5)
+
+    def text(phrase: str) -> str:
+        return f"{prose(chance, 10)} {phrase} {' '.join(str(chance.getrandbits(40)) for _ in range(20))}"
+
+    # Made-up abuse, among so many rare words that their pooled probability would drown it.
+    rows = [(number, text("utter dunce" if number < 30 else f"utter {prose(chance, 1)}")) for number in range(300)]
+    labels = literal_rows(spark, [(number, int(number < 30)) for number, _ in rows], LABELS)
+    judged = fit_toxicity_model(documents(spark, rows), labels).judge(pa.array(["utter dunce"]))[0].as_py()
+    assert 2 * (judged["toxic_log_likelihood"] - judged["ordinary_log_likelihood"]) > np.log(1000)
+
+
+def test_every_telling_word_and_bigram_is_kept_however_many(spark):
+    counts = spark.range(320_000).selectExpr("id AS key", "40 AS total", "id % 2 * 40 AS toxic")
+    large = _from_counts(counts.selectExpr("*", "total - toxic AS ordinary"), MAX_BROADCAST_BYTES)
+    assert len(large.bigrams.keys) == len(large.unigrams.keys) == 320_000
+
+
+def test_a_model_too_large_to_broadcast_gives_the_same_scores_by_joins(spark, corpus, model):
+    rows, labels = with_clashing_columns(documents(spark, corpus[0])), literal_rows(spark, corpus[1], LABELS)
+    joined = fit_toxicity_model(rows, labels, max_broadcast_bytes=0)
+    assert isinstance(joined, JoinedToxicityModel) and not isinstance(model, JoinedToxicityModel)
+    found, expected = (sorted(score_toxicity(rows, m).collect(), key=lambda row: str(row[:2])) for m in (joined, model))
+    for row, other in zip(found, expected, strict=True):
+        assert row.asDict() == pytest.approx(other.asDict(), abs=1e-9)
+
+
 def test_without_toxic_examples_nothing_is_toxic(spark, corpus):
     model = fit_toxicity_model(documents(spark, corpus[0]), literal_rows(spark, [(400, 0), (401, 0)], LABELS))
     assert not scores(model, ["nitwit", None]).any()
