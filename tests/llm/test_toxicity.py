@@ -4,7 +4,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from orderloom.llm.toxicity import JoinedToxicityModel, _from_counts, fit_toxicity_model, score_toxicity
+from orderloom.llm.toxicity import JoinedToxicityModel, _copies, _from_counts, fit_toxicity_model, score_toxicity
 from orderloom.operators.joins import MAX_BROADCAST_BYTES
 from orderloom.tables import literal_rows
 from tests.llm.support import documents, odd_rows, prose, with_clashing_columns
@@ -125,6 +125,35 @@ def test_a_model_too_large_to_broadcast_gives_the_same_scores_by_joins(spark, co
         assert row.asDict() == pytest.approx(other.asDict(), abs=1e-9)
 
 
+def test_examples_that_share_boilerplate_keep_their_own_wording(spark):
+    chance = random.Random(6)
+    boilerplate = prose(chance, 150)
+    # Made-up abuse, each word in so few texts that it is learnt only if nearly all of them count.
+    insults = [f"dolt{number}" for number in range(10)]
+    toxic = [f"{boilerplate} {prose(chance, 25)} {number} {insult}" for number, insult in enumerate(insults * 4)]
+    rows = [*enumerate([*toxic, *(prose(chance, 100) for _ in range(200))])]
+    labels = literal_rows(spark, [(number, int(number < len(toxic))) for number, _ in rows], LABELS)
+    judged = fit_toxicity_model(documents(spark, rows), labels).judge(pa.array(insults))
+    assert judged.field("toxic_evidence").to_numpy().min() > 1
+
+
+def test_only_verified_copies_within_a_class_are_left_out(spark):
+    def text(stem: str, runs: int, skipped: int = 0) -> str:
+        return " ".join(f"{stem}{skipped + number}" for number in range(runs + 4))
+
+    pairs = [
+        (text("at", 100), text("at", 80)),
+        (text("below", 100), text("below", 79)),
+        (text("near", 100), text("near", 100, skipped=11)),
+        (text("far", 100), text("far", 100, skipped=12)),
+        ("two words", "two, words!"),
+    ]
+    rows = [(2 * number + side, pair[side], True) for number, pair in enumerate(pairs) for side in (0, 1)]
+    rows += [(10, text("below", 79), True), (11, text("at", 100), False), (1, "another text of this id", True)]
+    with _copies(literal_rows(spark, rows, "doc_id long, text string, is_toxic boolean")) as copies:
+        assert sorted(row.key.id for row in copies.rows.collect()) == [1, 5, 9, 10]
+
+
 def test_without_toxic_examples_nothing_is_toxic(spark, corpus):
     model = fit_toxicity_model(documents(spark, corpus[0]), literal_rows(spark, [(400, 0), (401, 0)], LABELS))
     assert not scores(model, ["nitwit", None]).any()
