@@ -82,8 +82,6 @@ def _point_at(snapshot: "Snapshot", tables: Sequence[str], database: str | None)
 def _files_sql(snapshot: "Snapshot", table: str) -> str:
     """A table as SQL over its files, which is all that a catalog can store."""
     stored = snapshot.stored[table]
-    if stored.is_layered:
-        raise ValueError(f"{table} is kept in layers, and can be named only in a session")
     if not stored.rows:
         return f"SELECT {', '.join(f'CAST(NULL AS {kind}) AS {name}' for name, kind in stored.columns.items())} LIMIT 0"
     select = f"SELECT {', '.join(stored.columns)} FROM"

@@ -40,8 +40,7 @@ class StoredTable:
     """A table in a commit: its ``columns`` with their types, its ``folders``, and how many ``rows`` a reader sees.
 
     The rows in ``update_folders`` take the place of all others with the same ``keys``, and with ``buckets`` all files
-    are bucketed by these. If it ``is_layered``, each folder replaces keys of those before it, and ``rows`` counts them
-    all.
+    are bucketed by these.
     """
 
     columns: Mapping[str, str]
@@ -52,7 +51,6 @@ class StoredTable:
     updated_rows: int = 0
     buckets: int = 0
     extensions: int = 0
-    is_layered: bool = False
 
     @property
     def takes_changes(self) -> bool:
@@ -132,10 +130,10 @@ class Snapshot(Mapping[str, DataFrame]):
         self.zone = zone
         self.version = version
         self.progress: dict = commit["progress"]
-        self.stored = {name: StoredTable(**table) for name, table in commit["tables"].items()}
+        self.stored = {name: _stored_table(name, table) for name, table in commit["tables"].items()}
 
     def __getitem__(self, table: str) -> DataFrame:
-        return union_all(self._parts(table, self._newest(table, self.stored[table].folders)))
+        return union_all(self._parts(table, self.read_folders(table, self.stored[table].folders)))
 
     def __iter__(self) -> Iterator[str]:
         return iter(self.stored)
@@ -160,16 +158,6 @@ class Snapshot(Mapping[str, DataFrame]):
         paths = (f"{self.zone.root}/{table}/{folder}" for folder in folders)
         return self.zone.spark.read.schema(self.stored[table].schema).parquet(*paths)
 
-    def _newest(self, table: str, folders: Sequence[str]) -> DataFrame:
-        stored = self.stored[table]
-        if not stored.is_layered or len(folders) < 2:
-            return self.read_folders(table, folders)
-        layers = union_all(
-            self.read_folders(table, [folder]).selectExpr(*stored.keys, "struct(*) AS _row", f"{number} AS _layer")
-            for number, folder in enumerate(folders)
-        )
-        return layers.groupBy(*stored.keys).agg(F.max_by("_row", "_layer").alias("_row")).select("_row.*")
-
     def _parts(self, table: str, rows: DataFrame) -> list[DataFrame]:
         """The table's updates, and those ``rows`` that they do not replace. A union would lose their buckets."""
         stored = self.stored[table]
@@ -209,14 +197,9 @@ class Transaction(Snapshot):
         self.stored[table] = replace(self.stored[table], extensions=count)
         while count % COMBINED_FOLDERS == 0:
             stored, count = self.stored[table], count // COMBINED_FOLDERS
-            folder, _ = self._write(table, self._newest(table, stored.folders[-COMBINED_FOLDERS:]))
+            folder, _ = self._write(table, self.read_folders(table, stored.folders[-COMBINED_FOLDERS:]))
             self.stored[table] = replace(stored, folders=[*stored.folders[:-COMBINED_FOLDERS], folder])
 
-    def put(self, table: str, rows: DataFrame, keys: Sequence[str]) -> None:
-        """Upsert whole rows, one per key, without reading the table. Readers pick each key's newest layer."""
-        self.stored[table] = replace(self._table_for(table, rows), keys=keys, is_layered=True)
-        self.extend(table, rows)
-
     def merge(self, table: str, incoming: DataFrame, keys: Sequence[str], on_match: UpdateRule) -> MergeCounts:
         """Upsert ``incoming``, which has one row per key and is computed exactly once.
 
@@ -312,3 +295,10 @@ class Transaction(Snapshot):
         observed = rows.observe(observation, *counts).selectExpr(*layout.columns)
         self.zone.write_files(table, observed, folder.path, layout)
         return folder.name, observation.get
+
+
+def _stored_table(name: str, entry: dict) -> StoredTable:
+    # Older commits carry this flag on every table. Where it is set, a plain read would bring back replaced rows.
+    if entry.pop("is_layered", False):
+        raise ValueError(f"{name} was written in layers, which are no longer read; run its stream into a new zone")
+    return StoredTable(**entry)

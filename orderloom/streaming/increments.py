@@ -9,13 +9,16 @@ from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from orderloom.sources.schemas import RAW_TABLES
 from orderloom.sources.zone import Snapshot, Transaction, Zone
+from orderloom.tables import Tables
 
 FILES_PER_INCREMENT = 10_000
+BATCH_NUMBER = "batch_number"
 
 
 def file_reader(spark: SparkSession, max_files: int = FILES_PER_INCREMENT) -> DataStreamReader:
@@ -28,17 +31,34 @@ def raw_stream(spark: SparkSession, table: str, folder: str, max_files: int = FI
     return file_reader(spark, max_files).schema(RAW_TABLES[table].schema).parquet(folder)
 
 
-def keep_current(table: str, aggregated: DataFrame, keys: Sequence[str]) -> "StreamJob":
-    """The job that keeps ``table`` equal to a streaming aggregation by ``keys``.
+def changes_table(name: str) -> str:
+    """The name of the plain table to which a stream appends every new state of the rows of ``name``."""
+    return f"{name}_changes"
+
+
+def with_batch_number(changes: DataFrame, number: int) -> DataFrame:
+    """The changed rows of one increment, one per key, as a :func:`changes_table` holds them."""
+    return changes.withColumn(BATCH_NUMBER, F.lit(number).cast("long"))
+
+
+def current_rows(tables: Tables, name: str, keys: Sequence[str]) -> DataFrame:
+    """Each key's row from the last increment that changed it."""
+    changes = tables[changes_table(name)]
+    row = F.struct(*changes.drop(BATCH_NUMBER).columns)
+    return changes.groupBy(*keys).agg(F.max_by(row, BATCH_NUMBER).alias("_row")).select("_row.*")
+
+
+def log_changes(name: str, aggregated: DataFrame) -> "StreamJob":
+    """The job that records the changes of a streaming aggregation, from which :func:`current_rows` gives its result.
 
     The aggregation lives in Spark's state store, which hands over just the keys that an increment touched. Only these
-    are written, and the table is not read, so an increment costs the same however many keys there are.
+    are written, and none is looked up, so an increment costs the same however many keys there are.
     """
 
     def apply(changes: DataFrame, transaction: Transaction) -> None:
-        transaction.put(table, changes, keys)
+        transaction.extend(changes_table(name), with_batch_number(changes, transaction.progress[name] + 1))
 
-    return StreamJob(table, aggregated, {table: aggregated.schema}, apply)
+    return StreamJob(name, aggregated, {changes_table(name): with_batch_number(aggregated, 0).schema}, apply)
 
 
 def fold_into(

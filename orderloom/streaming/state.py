@@ -20,7 +20,15 @@ from orderloom.plans.staging import COORDINATE_SUMS, centroids, named_coordinate
 from orderloom.plans.winners import winners
 from orderloom.sources.scratch import ScratchTable
 from orderloom.sources.zone import Transaction
-from orderloom.streaming.increments import StreamJob, fold_into, keep_current
+from orderloom.streaming.increments import (
+    BATCH_NUMBER,
+    StreamJob,
+    changes_table,
+    current_rows,
+    fold_into,
+    log_changes,
+    with_batch_number,
+)
 from orderloom.tables import Tables
 
 ZIP_CENTROIDS = "zip_centroids"
@@ -28,16 +36,22 @@ PRODUCT_SIGHTINGS = "product_sightings"
 SELLER_TOTALS = "seller_totals"
 
 _BOOKED = ("seller_id", "price", "freight_value")
+_BOOKED_LINES = changes_table(ORDER_ITEMS.table)
 # In a stream, the current time is one value per increment, and stays the same if the increment is repeated.
 _WAS_SEEN_BEFORE = "first_seen < last_seen"
 
 
 def latest_versions(entity: Entity, rows: DataFrame) -> StreamJob:
-    """Keep the winning version of each key in the entity's table, with its ``loaded_at`` and ``version_count``.
+    """Track the winning version of each key of the entity, for :func:`current_versions` to read.
 
     Unlike in the daily merge, an old version that arrives after a new one does not replace it.
     """
-    return keep_current(entity.table, winners(entity, rows), entity.key_names)
+    return log_changes(entity.table, winners(entity, rows))
+
+
+def current_versions(entity: Entity, tables: Tables) -> DataFrame:
+    """The winning version of each key so far, with its ``loaded_at`` and ``version_count``."""
+    return current_rows(tables, entity.table, entity.key_names)
 
 
 def blended_centroids(points: DataFrame) -> StreamJob:
@@ -80,12 +94,12 @@ def product_sightings(items: DataFrame, products: DataFrame) -> StreamJob:
             F.min("listed_at").alias("first_product_at"),
         )
     )
-    return keep_current(PRODUCT_SIGHTINGS, sightings.withColumn("status", status), ["product_id"])
+    return log_changes(PRODUCT_SIGHTINGS, sightings.withColumn("status", status))
 
 
 def orphan_products(tables: Tables) -> DataFrame:
     """The current status of each product that has been sold."""
-    return tables[PRODUCT_SIGHTINGS].where("item_rows > 0")
+    return current_rows(tables, PRODUCT_SIGHTINGS, ["product_id"]).where("item_rows > 0")
 
 
 def seller_totals(items: DataFrame) -> StreamJob:
@@ -106,9 +120,10 @@ def seller_totals(items: DataFrame) -> StreamJob:
             if touched.measured["known"]:
                 bookings = bookings.union(_booked_before(transaction, touched).selectExpr("-1 AS sign", *_BOOKED))
             transaction.merge(SELLER_TOTALS, _per_seller(bookings), ["seller_id"], accumulate(schema.names[1:]))
-            transaction.put(ORDER_ITEMS.table, touched.rows, ORDER_ITEMS.key_names)
+            transaction.extend(_BOOKED_LINES, with_batch_number(touched.rows, transaction.progress[SELLER_TOTALS] + 1))
 
-    return StreamJob(SELLER_TOTALS, lines, {SELLER_TOTALS: schema, ORDER_ITEMS.table: lines.schema}, apply)
+    tables = {SELLER_TOTALS: schema, _BOOKED_LINES: with_batch_number(lines, 0).schema}
+    return StreamJob(SELLER_TOTALS, lines, tables, apply)
 
 
 def seller_revenue(tables: Tables) -> DataFrame:
@@ -118,11 +133,10 @@ def seller_revenue(tables: Tables) -> DataFrame:
 
 def _booked_before(transaction: Transaction, touched: ScratchTable) -> DataFrame:
     """The last booked version of each touched line. Parquet's statistics let the scan skip the older files."""
-    table, keys, known = ORDER_ITEMS.table, ORDER_ITEMS.key_names, touched.rows.where(_WAS_SEEN_BEFORE)
-    booked = transaction.read_folders(table, transaction.stored[table].folders)
-    recent = booked.where(F.col("last_seen") >= touched.measured["since"])
+    keys, known = ORDER_ITEMS.key_names, touched.rows.where(_WAS_SEEN_BEFORE)
+    recent = transaction[_BOOKED_LINES].where(F.col("last_seen") >= touched.measured["since"])
     versions = join_candidates(recent, known, keys, touched.measured["known"]).join(known, keys, "left_semi")
-    return versions.groupBy(*keys).agg(F.max_by(F.struct(*_BOOKED), "version_count").alias("last")).select("last.*")
+    return versions.groupBy(*keys).agg(F.max_by(F.struct(*_BOOKED), BATCH_NUMBER).alias("last")).select("last.*")
 
 
 def _per_seller(bookings: DataFrame) -> DataFrame:

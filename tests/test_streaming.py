@@ -12,7 +12,7 @@ from orderloom.quality.attrition import quarantine_table
 from orderloom.quality.loads import payment_totals
 from orderloom.sources.zone import Snapshot, Zone
 from orderloom.streaming import feeds, state
-from orderloom.streaming.increments import raw_stream
+from orderloom.streaming.increments import changes_table, raw_stream
 from tests.support import DAY_1, DAY_2, DAY_3, assert_matches_sql, assert_same_rows, line, order, read_rows, write_rows
 
 SQL = statements()
@@ -66,7 +66,7 @@ def test_the_feed_gets_every_row_once_wherever_an_increment_fails(spark, tmp_pat
 def test_streamed_versions_end_as_one_batch_would(spark, tmp_path, zone, scrambled_dir, entity, name):
     inbox = Inbox(spark, tmp_path, entity.raw_table)
     job = state.latest_versions(entity, inbox.stream)
-    table = drain_shuffled(job, zone, inbox, read_rows(scrambled_dir, entity.raw_table))[entity.table]
+    table = state.current_versions(entity, drain_shuffled(job, zone, inbox, read_rows(scrambled_dir, entity.raw_table)))
     assert_matches_sql(table.drop("loaded_at", "version_count"), SQL[f"stage_{name}"], scrambled_dir)
 
 
@@ -92,9 +92,25 @@ def test_an_increment_writes_its_own_keys_and_reads_no_stored_row(spark, tmp_pat
     with monkeypatch.context() as patched:
         patched.delattr(Snapshot, "read_folders")
         tables = job.drain(zone)
-    written = tables.read_folders(CUSTOMERS.table, tables.stored[CUSTOMERS.table].folders[-1:])
+    changes = changes_table(CUSTOMERS.table)
+    written = tables.read_folders(changes, tables.stored[changes].folders[-1:])
     assert_same_rows(written.select("customer_id", "version_count"), [("7", 2), ("new", 1)])
-    assert tables[CUSTOMERS.table].count() == 501
+    assert state.current_versions(CUSTOMERS, tables).count() == 501
+
+
+def test_changes_are_plain_parquet_rows_with_their_batch_number(spark, tmp_path, zone):
+    inbox = Inbox(spark, tmp_path, "customer_raw")
+    job = state.latest_versions(CUSTOMERS, inbox.stream)
+    for ids in ("ab", "a"):
+        inbox.deliver(*({"customer_id": customer_id} for customer_id in ids))
+        tables = job.drain(zone)
+    [name] = tables
+    files = spark.read.parquet(tables.pattern(name, tables.stored[name].folders))
+    assert files.count() == tables[name].count() == tables.stored[name].rows
+    history = [("a", 1, 0), ("b", 1, 0), ("a", 2, 1)]
+    assert_same_rows(files.select("customer_id", "version_count", "batch_number"), history)
+    current = state.current_versions(CUSTOMERS, tables)
+    assert_same_rows(current.select("customer_id", "version_count"), [("a", 2), ("b", 1)])
 
 
 def test_streamed_points_blend_into_the_overall_centroids(spark, tmp_path, zone, scrambled_dir):

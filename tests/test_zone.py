@@ -1,3 +1,4 @@
+import json
 import random
 import re
 
@@ -8,6 +9,7 @@ from orderloom.operators.upsert import accumulate, overwrite
 from orderloom.sources.scratch import materialize
 from orderloom.sources.upkeep import unused_folders
 from orderloom.sources.zone import ConcurrentWriteError, MergeCounts, Transaction, Zone
+from orderloom.streaming.increments import changes_table, current_rows, with_batch_number
 from orderloom.tables import literal_rows
 from tests.support import assert_same_rows, final_plan, settings
 
@@ -122,13 +124,24 @@ def test_neither_a_large_merge_nor_a_reader_shuffles_the_stored_rows(spark, tmp_
 
 
 def test_two_hundred_small_upserts_leave_few_folders(spark, tmp_path, rows):
-    zone, longest = Zone(spark, str(tmp_path)), 0
+    zone, longest, changes = Zone(spark, str(tmp_path)), 0, changes_table("table")
     for step in range(200):
         with zone.transaction() as transaction:
-            transaction.put("table", rows((step % 30, None, step)), ["id"])
-        longest = max(longest, len(transaction.stored["table"].folders))
-    assert (longest, len(transaction.stored["table"].folders)) == (2 + 7 + 7, 3 + 1)
-    assert_same_rows(zone.snapshot()["table"], [(step % 30, None, step) for step in range(170, 200)])
+            transaction.extend(changes, with_batch_number(rows((step % 30, None, step)), step))
+        longest = max(longest, len(transaction.stored[changes].folders))
+    assert (longest, len(transaction.stored[changes].folders)) == (2 + 7 + 7, 3 + 1)
+    current = current_rows(zone.snapshot(), "table", ["id"])
+    assert_same_rows(current, [(step % 30, None, step) for step in range(170, 200)])
+
+
+def test_older_commits_stay_readable_unless_a_table_was_written_in_layers(spark, tmp_path):
+    zone = Zone(spark, str(tmp_path))
+    for version, is_layered in enumerate([False, True], 1):
+        tables = {"table": {"columns": {"id": "int"}, "is_layered": is_layered}}
+        zone.write_commit(version, json.dumps({"tables": tables, "progress": {}}).encode())
+    assert zone.snapshot(1)["table"].columns == ["id"]
+    with pytest.raises(ValueError, match="written in layers"):
+        zone.snapshot(2)
 
 
 def test_extending_keeps_repeated_rows_when_it_combines_folders(spark, tmp_path, rows):
