@@ -9,6 +9,7 @@ The model lists every such word and bigram, and the second word of each of these
 into one, which changes no score: their own probabilities would cancel in the ratio of the two likelihoods.
 """
 
+from contextlib import ExitStack
 from dataclasses import dataclass, replace
 
 import numpy as np
@@ -33,7 +34,6 @@ from orderloom.llm.words import ALPHANUMERIC, RunHashes, Words
 from orderloom.operators.joins import MAX_BROADCAST_BYTES, broadcast_if_small, join_candidates, lookup
 from orderloom.sources.scratch import ScratchTable, freeing_shuffles
 
-MAX_EXAMPLES = 1_000_000
 DISCOUNT = 0.75
 # How many standard deviations above its expected value a count may lie by chance.
 CHANCE_DEVIATIONS = 3
@@ -165,15 +165,15 @@ Model = ToxicityModel | JoinedToxicityModel
 def fit_toxicity_model(
     documents: DataFrame,
     labels: DataFrame,
-    max_examples: int = MAX_EXAMPLES,
+    max_examples: int | None = None,
     *,
     max_broadcast_bytes: int = MAX_BROADCAST_BYTES,
 ) -> Model:
     """Count the bigrams of the documents that ``labels`` (``doc_id``, ``toxic`` as 0 or 1) marks, and calibrate scores.
 
-    Beyond ``max_examples`` labelled ids, an even sample of that many is used. So that one much-copied page cannot
-    define its class, an example is left out if it is found to reach :data:`COPY_SIMILARITY` with an earlier one of its
-    class. Examples that merely share a passage all count.
+    All labelled documents are used, however many, unless the caller asks for a trial on an even sample of
+    ``max_examples`` ids. So that one much-copied page cannot define its class, an example is left out if it is found to
+    reach :data:`COPY_SIMILARITY` with an earlier one of its class. Examples that merely share a passage all count.
 
     The model keeps all words and bigrams that set the classes apart, however many. Up to ``max_broadcast_bytes`` every
     task receives it; a larger one stays in scratch space until the application ends, and scores alike by joins.
@@ -184,12 +184,17 @@ def fit_toxicity_model(
     with (
         freeing_shuffles(documents.sparkSession),
         ScratchTable(marked.agg(F.expr("max(toxic = 1) AS is_toxic")), "labels", rows=F.count("*")) as labelled,
+        ExitStack() as scratch,
     ):
-        count = min(labelled.measured["rows"], max_examples)
-        sample = bounded_sample(labelled.rows, labelled.measured["rows"], max_examples)
+        classes, count = labelled.rows, labelled.measured["rows"]
+        if max_examples is not None:
+            classes, count = bounded_sample(classes, count, max_examples), min(count, max_examples)
         texts = documents.select("doc_id", F.make_valid_utf8("text").alias("text"))
         worded = texts.where(F.col("text").rlike(_WORD_CHARACTER))
-        examples = worded.join(broadcast_if_small(sample, count * _LABEL_BYTES), "doc_id")
+        examples = worded.join(broadcast_if_small(classes, count * _LABEL_BYTES), "doc_id")
+        if count * _LABEL_BYTES > MAX_BROADCAST_BYTES:
+            # With so many labels the join shuffles the texts, which each pass over the examples would do again.
+            examples = scratch.enter_context(ScratchTable(examples, "examples")).rows
         with _copies(examples) as copies:
             originals = filter_by_key(examples, copies.rows, copies.measured["rows"], "left_anti")
             return _calibrated(_language_models(originals, max_broadcast_bytes), originals)

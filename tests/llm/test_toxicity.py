@@ -90,6 +90,15 @@ def test_a_sample_of_the_examples_gives_a_small_sound_model(spark, corpus):
     assert_sums_to_one(small)
 
 
+def test_every_example_counts_among_millions_of_labels(spark, corpus, model):
+    without_documents = spark.range(10_000, 2_010_000).selectExpr("id AS doc_id", "0 AS toxic")
+    labels = literal_rows(spark, corpus[1], LABELS).union(without_documents)
+    found, texts = fit_toxicity_model(documents(spark, corpus[0]), labels), [*ABUSE, *HARMLESS]
+    assert found.bigrams.keys.tolist() == model.bigrams.keys.tolist()
+    assert (found.slope, found.intercept) == pytest.approx((model.slope, model.intercept), abs=1e-9)
+    assert scores(found, texts) == pytest.approx(scores(model, texts), abs=1e-9)
+
+
 def test_everyday_words_are_pooled_and_rarer_abuse_is_not(spark, corpus):
     small = fit_toxicity_model(documents(spark, corpus[0]), literal_rows(spark, corpus[1], LABELS))
     start = prose(random.Random(4), 30)
