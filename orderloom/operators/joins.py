@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 MAX_BROADCAST_BYTES = 64 * 2**20
 # The most keys whose 64-bit hashes are broadcast; as an entry of a hash table, each takes about 48 bytes.
 MAX_BROADCAST_KEYS = MAX_BROADCAST_BYTES // 48
+# The most keys of one bucket that a task holds in a hash table, which cannot spill to disk as a sort can.
+MAX_HASHED_KEYS = 250_000
 
 
 def lookup(rows: DataFrame, table: DataFrame, key: str, how: str = "left") -> DataFrame:
@@ -38,3 +40,14 @@ def join_candidates(rows: DataFrame, wanted: DataFrame, keys: Sequence[str], wan
         return rows
     hashes = F.broadcast(wanted.select(F.xxhash64(*keys).alias("wanted_hash")))
     return rows.join(hashes, F.xxhash64(*keys) == F.col("wanted_hash"), "left_semi")
+
+
+def filter_in_buckets(
+    rows: DataFrame, listed: DataFrame, keys: Sequence[str], listed_per_bucket: float, how: str
+) -> DataFrame:
+    """The ``rows`` whose key is (``left_semi``) or is not (``left_anti``) in ``listed``, which is bucketed alike.
+
+    Each task reads its own bucket of both, so nothing is shuffled, and a broadcast would only add traffic.
+    """
+    method = "shuffle_hash" if listed_per_bucket <= MAX_HASHED_KEYS else "merge"
+    return rows.join(listed.select(*keys).hint(method), list(keys), how)

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from orderloom.operators.joins import join_candidates
+from orderloom.operators.joins import filter_in_buckets
 from orderloom.operators.upsert import UPDATED, UpdateRule, updated_rows, upsert
 from orderloom.sources.buckets import bucket_count, read_bucketed, write_bucketed
 from orderloom.sources.filesystem import FileSystem, OwnFolder, literal_path
@@ -164,7 +164,8 @@ class Snapshot(Mapping[str, DataFrame]):
         if not stored.updated_rows:
             return [rows]
         updates = self.read_folders(table, stored.update_folders)
-        return [updates, rows.join(updates, list(stored.keys), "left_anti")]
+        per_bucket = stored.updated_rows / stored.buckets
+        return [updates, filter_in_buckets(rows, updates, stored.keys, per_bucket, "left_anti")]
 
 
 class Transaction(Snapshot):
@@ -203,7 +204,8 @@ class Transaction(Snapshot):
     def merge(self, table: str, incoming: DataFrame, keys: Sequence[str], on_match: UpdateRule) -> MergeCounts:
         """Upsert ``incoming``, which has one row per key and is computed exactly once.
 
-        A large table is neither shuffled nor rewritten: only the incoming and the updated rows are.
+        A large table is neither shuffled nor rewritten: only the incoming and the updated rows are. They meet the
+        stored rows bucket by bucket, and none of them is broadcast.
         """
         stored = self._table_for(table, incoming)
         if stored.buckets:
@@ -260,11 +262,14 @@ class Transaction(Snapshot):
         """Append all incoming rows as if they were new, and put those that match right in the table's updates."""
         stored = self.stored[table]
         folder, arrived = self._write(table, incoming)
-        incoming = self.read_folders(table, [folder])
+        incoming, per_bucket = self.read_folders(table, [folder]), arrived["rows"] / stored.buckets
 
-        candidates = join_candidates(self.read_folders(table, stored.folders), incoming, keys, arrived["rows"])
-        matched = union_all(updated_rows(part, incoming, keys, on_match) for part in self._parts(table, candidates))
-        earlier = self.read_folders(table, stored.update_folders).join(incoming, list(keys), "left_anti")
+        def filtered(folders: Sequence[str], how: str) -> DataFrame:
+            return filter_in_buckets(self.read_folders(table, folders), incoming, keys, per_bucket, how)
+
+        candidates = self._parts(table, filtered(stored.folders, "left_semi"))
+        matched = union_all(updated_rows(part, incoming.hint("merge"), keys, on_match) for part in candidates)
+        earlier = filtered(stored.update_folders, "left_anti")
         updates = matched.withColumn("is_match", F.lit(True)).unionByName(earlier, allowMissingColumns=True)
         update_folder, counts = self._write(table, updates, matched=F.col("is_match"))
 

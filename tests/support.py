@@ -30,6 +30,8 @@ TINY_SKEW_LIMITS = {
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "32k",
     "spark.sql.shuffle.partitions": "32",
 }
+# Under this setting, any broadcast fails its query.
+FAILING_BROADCASTS = {"spark.sql.maxBroadcastTableSize": "1b"}
 
 _STEPS = {
     "bought": PURCHASED,

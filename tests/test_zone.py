@@ -11,7 +11,7 @@ from orderloom.sources.upkeep import unused_folders
 from orderloom.sources.zone import ConcurrentWriteError, MergeCounts, Transaction, Zone
 from orderloom.streaming.increments import changes_table, current_rows, with_batch_number
 from orderloom.tables import literal_rows
-from tests.support import assert_same_rows, final_plan, settings
+from tests.support import FAILING_BROADCASTS, assert_same_rows, final_plan, settings
 
 
 @pytest.fixture
@@ -123,6 +123,19 @@ def test_neither_a_large_merge_nor_a_reader_shuffles_the_stored_rows(spark, tmp_
     assert not [entry for entry in spark.catalog.listTables() if entry.name.startswith("orderloom_")]
 
 
+@pytest.mark.parametrize("max_hashed_keys", [None, 0], ids=["few keys", "too many keys to hash"])
+def test_a_large_merge_broadcasts_nothing(spark, tmp_path, monkeypatch, rows, max_hashed_keys):
+    if max_hashed_keys is not None:
+        monkeypatch.setattr(joins, "MAX_HASHED_KEYS", max_hashed_keys)
+    with settings(spark, FAILING_BROADCASTS), Zone(spark, str(tmp_path), large_table_rows=1).transaction() as merging:
+        batches = (rows(*((key, None, 1) for key in keys)) for keys in (range(20), [0, 1, 20], [1, 2, 21]))
+        counts = [merging.merge("table", batch, ["id"], accumulate(["total"])) for batch in batches]
+        assert counts == [MergeCounts(20, 0), MergeCounts(1, 2), MergeCounts(1, 2)]
+        assert merging.stored["table"].updated_rows == 3
+        assert_same_rows(merging["table"], [(key, None, {0: 2, 1: 3, 2: 2}.get(key, 1)) for key in range(22)])
+        assert "Exchange" not in final_plan(merging["table"])
+
+
 def test_two_hundred_small_upserts_leave_few_folders(spark, tmp_path, rows):
     zone, longest, changes = Zone(spark, str(tmp_path)), 0, changes_table("table")
     for step in range(200):
