@@ -29,7 +29,22 @@ def _date_key(time: str) -> str:
     return f"coalesce(year({time}) * 10000 + month({time}) * 100 + day({time}), {UNKNOWN_DATE_KEY})"
 
 
-# Names in braces stand for other published relations.
+def _same(key: str, rows: str, table: str) -> str:
+    """The condition of :func:`orderloom.operators.joins.lookup`, under which Spark can split a hot key's rows."""
+    return f"{rows}.{key} = {table}.{key} AND hash({rows}.{key}) = hash({table}.{key})"
+
+
+def _with_place(party: str) -> str:
+    return f"{{{party}_stg}} party LEFT JOIN {{geolocation_stg}} place ON {_same('zip_code_prefix', 'party', 'place')}"
+
+
+def _located(party: str) -> str:
+    columns = f"{party}_id, latitude, longitude"
+    return f"SELECT /*+ MERGE(place) */ {columns} FROM {_with_place(party)} AND place.zip_code_prefix <> '{UNKNOWN}'"
+
+
+# Names in braces stand for other published relations. All joins ask for sorting: judged by a few columns of their
+# compressed files, even large tables look small, and Spark would broadcast them anew for every reading.
 STAR_VIEWS = {
     "dim_geography": f"""
         SELECT md5(zip_code_prefix) AS geography_key, * FROM (
@@ -37,14 +52,13 @@ STAR_VIEWS = {
             FROM {{geolocation_stg}} WHERE zip_code_prefix <> '{UNKNOWN}'
             UNION ALL SELECT '{UNKNOWN}', 0D, 0D, '{UNKNOWN}', '{UNKNOWN}')""",
     "dim_customer": f"""
-        SELECT md5(customer_id) AS customer_key, customer_id, customer_unique_id,
+        SELECT /*+ MERGE(place) */ md5(customer_id) AS customer_key, customer_id, customer_unique_id,
                {_key("place.zip_code_prefix")} AS geography_key
-        FROM {{customer_stg}} party
-        LEFT JOIN {{geolocation_stg}} place ON party.zip_code_prefix = place.zip_code_prefix""",
+        FROM {_with_place("customer")}""",
     "dim_seller": f"""
-        SELECT md5(seller_id) AS seller_key, seller_id, {_key("place.zip_code_prefix")} AS geography_key
-        FROM {{seller_stg}} party
-        LEFT JOIN {{geolocation_stg}} place ON party.zip_code_prefix = place.zip_code_prefix""",
+        SELECT /*+ MERGE(place) */ md5(seller_id) AS seller_key, seller_id,
+               {_key("place.zip_code_prefix")} AS geography_key
+        FROM {_with_place("seller")}""",
     "dim_product": f"""
         SELECT md5(product_id) AS product_key, *,
                try_multiply(bigint(product_length_cm) * product_height_cm, product_width_cm) AS product_volume_cm3
@@ -72,22 +86,20 @@ STAR_VIEWS = {
                if(travels, 2 * {EARTH_RADIUS_KM}D * atan2(sqrt(haversine), sqrt(abs(1 - haversine))), 0)
                    AS avg_distance_km
         FROM (
-            SELECT head.* EXCEPT (customer_id), order_item_id, price, freight_value,
+            SELECT /*+ MERGE(product, seller, head, customer) */
+                   head.* EXCEPT (customer_id), order_item_id, price, freight_value,
                    customer.customer_id, seller.seller_id, product.product_id,
                    customer.customer_id IS NOT NULL AND seller.seller_id IS NOT NULL AS travels,
-                   radians(coalesce(origin.latitude, 0)) AS north_from, radians(coalesce(goal.latitude, 0)) AS north_to,
-                   radians(coalesce(goal.longitude, 0) - coalesce(origin.longitude, 0)) AS eastward,
+                   radians(coalesce(seller.latitude, 0)) AS north_from,
+                   radians(coalesce(customer.latitude, 0)) AS north_to,
+                   radians(coalesce(customer.longitude, 0) - coalesce(seller.longitude, 0)) AS eastward,
                    pow(sin((north_to - north_from) / 2), 2)
                        + cos(north_from) * cos(north_to) * pow(sin(eastward / 2), 2) AS haversine
             FROM {{order_item_stg}} item
-            LEFT JOIN {{product_stg}} product ON item.product_id = product.product_id
-            LEFT JOIN {{seller_stg}} seller ON item.seller_id = seller.seller_id
+            LEFT JOIN {{product_stg}} product ON {_same("product_id", "item", "product")}
+            LEFT JOIN ({_located("seller")}) seller ON {_same("seller_id", "item", "seller")}
             JOIN {{order_stg}} head ON item.order_id = head.order_id AND is_chronologically_valid
-            LEFT JOIN {{customer_stg}} customer ON head.customer_id = customer.customer_id
-            LEFT JOIN {{geolocation_stg}} origin
-                ON seller.zip_code_prefix = origin.zip_code_prefix AND origin.zip_code_prefix <> '{UNKNOWN}'
-            LEFT JOIN {{geolocation_stg}} goal
-                ON customer.zip_code_prefix = goal.zip_code_prefix AND goal.zip_code_prefix <> '{UNKNOWN}')""",
+            LEFT JOIN ({_located("customer")}) customer ON {_same("customer_id", "head", "customer")})""",
     "fact_payments": """
         SELECT order_id, payment_sequential, payment_type, payment_installments, payment_value FROM {payment_stg}""",
     "fact_reviews": f"""

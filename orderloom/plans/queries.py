@@ -21,7 +21,7 @@ from orderloom.plans.staging import open_staged
 from orderloom.quality.integrity import log_orphan_counts
 from orderloom.sources.raw import open_raw
 from orderloom.sources.schemas import TRANSLATIONS
-from orderloom.sources.scratch import scratch_folder, scratch_zone
+from orderloom.sources.scratch import freeing_shuffles, scratch_folder, scratch_zone
 from orderloom.sources.zone import Zone
 from orderloom.tables import literal_rows
 
@@ -229,7 +229,8 @@ def gold_follows_staging(spark: SparkSession, data_dir: str) -> DataFrame:
 
     def read(as_of: date) -> list[tuple]:
         set_reading_day(spark, as_of)
-        return [(as_of, *row) for row in control_totals(spark, names, with_deliveries=True).collect()]
+        with freeing_shuffles(spark):
+            return [(as_of, *row) for row in control_totals(spark, names, with_deliveries=True).collect()]
 
     for report in daily_batches(open_raw(spark, data_dir), zone, enforce_widths=False):
         readings += read(day := report.batch_date)
