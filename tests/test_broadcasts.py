@@ -4,7 +4,7 @@ import pytest
 
 from orderloom.plans.batch import run_daily_batches
 from orderloom.plans.live import publish_live_star
-from orderloom.plans.publish import control_totals
+from orderloom.plans.publish import control_totals, publish_staging
 from orderloom.sources.raw import open_raw
 from orderloom.sources.zone import Zone
 from tests.support import DAY_2, FAILING_BROADCASTS, assert_same_rows, line, order, point, settings, write_raw
@@ -38,3 +38,10 @@ def test_the_live_star_is_read_without_broadcasts(staged):
     assert (totals["dim_customer"].placeholder_rows, totals["dim_seller"].placeholder_rows) == (0, 1)
     fact = totals["fact_order_items"]
     assert (fact.row_count, fact.amount, round(fact.total_distance_km)) == (2, 8, 111)
+
+
+def test_a_published_table_shows_its_updates_without_broadcasts(staged):
+    publish_staging(staged)
+    assert staged.snapshot().stored["order_item_stg"].updated_rows == 1
+    with settings(staged.spark, FAILING_BROADCASTS):
+        assert_same_rows(staged.spark.sql("SELECT price FROM order_item_stg"), [(3,), (5,)])
