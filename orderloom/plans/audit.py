@@ -87,7 +87,9 @@ def inbound_lines(entity: Entity) -> Column:
 def orphan_items(staged: Tables) -> DataFrame:
     """One row with the number of staged lines whose product is null or unknown. Only distinct ids are joined."""
     lines_per_product = staged_columns(staged, ORDER_ITEMS, "product_id").groupBy("product_id").count()
-    unmatched = lines_per_product.join(staged[PRODUCTS.table].select("product_id"), "product_id", "left_anti")
+    # The counts are partitioned by product already, so broadcasting the whole catalog in every batch would save little.
+    catalog = staged[PRODUCTS.table].select("product_id").hint("merge")
+    unmatched = lines_per_product.join(catalog, "product_id", "left_anti")
     return unmatched.selectExpr("coalesce(sum(count), 0) AS records_affected_count")
 
 

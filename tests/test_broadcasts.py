@@ -2,6 +2,7 @@
 
 import pytest
 
+from orderloom.plans.audit import orphan_items
 from orderloom.plans.batch import run_daily_batches
 from orderloom.plans.live import publish_live_star
 from orderloom.plans.publish import control_totals, publish_staging
@@ -45,3 +46,8 @@ def test_a_published_table_shows_its_updates_without_broadcasts(staged):
     assert staged.snapshot().stored["order_item_stg"].updated_rows == 1
     with settings(staged.spark, FAILING_BROADCASTS):
         assert_same_rows(staged.spark.sql("SELECT price FROM order_item_stg"), [(3,), (5,)])
+
+
+def test_orphans_are_counted_without_broadcasting_the_catalog(staged):
+    with settings(staged.spark, FAILING_BROADCASTS):
+        assert_same_rows(orphan_items(staged.snapshot()), [(1,)])
