@@ -7,7 +7,7 @@ from orderloom.plans.batch import run_daily_batches
 from orderloom.plans.live import publish_live_star
 from orderloom.plans.publish import control_totals, publish_staging
 from orderloom.sources.raw import open_raw
-from orderloom.sources.zone import Zone
+from orderloom.sources.zone import MergeCounts, Zone
 from tests.support import DAY_2, FAILING_BROADCASTS, assert_same_rows, line, order, point, settings, write_raw
 
 
@@ -51,3 +51,11 @@ def test_a_published_table_shows_its_updates_without_broadcasts(staged):
 def test_orphans_are_counted_without_broadcasting_the_catalog(staged):
     with settings(staged.spark, FAILING_BROADCASTS):
         assert_same_rows(orphan_items(staged.snapshot()), [(1,)])
+
+
+def test_daily_batches_are_merged_without_broadcasts(spark, tmp_path):
+    sellers = [{"seller_id": "a"}, {"seller_id": "a", "loaded_at": DAY_2}, {"seller_id": "b", "loaded_at": DAY_2}]
+    raw = open_raw(spark, write_raw(tmp_path / "input", seller_raw=sellers))
+    with settings(spark, FAILING_BROADCASTS):
+        reports = run_daily_batches(raw, Zone(spark, str(tmp_path / "zone"), large_table_rows=1))
+    assert [report.tables["seller_stg"].merged for report in reports] == [MergeCounts(1, 0), MergeCounts(1, 1)]
