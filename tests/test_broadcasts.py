@@ -8,7 +8,7 @@ from orderloom.plans.live import publish_live_star
 from orderloom.plans.publish import control_totals, publish_staging
 from orderloom.sources.raw import open_raw
 from orderloom.sources.zone import MergeCounts, Zone
-from tests.support import DAY_2, FAILING_BROADCASTS, assert_same_rows, line, order, point, settings, write_raw
+from tests.support import DAY_2, DAY_3, FAILING_BROADCASTS, assert_same_rows, line, order, point, settings, write_raw
 
 
 @pytest.fixture(scope="module")
@@ -59,3 +59,16 @@ def test_daily_batches_are_merged_without_broadcasts(spark, tmp_path):
     with settings(spark, FAILING_BROADCASTS):
         reports = run_daily_batches(raw, Zone(spark, str(tmp_path / "zone"), large_table_rows=1))
     assert [report.tables["seller_stg"].merged for report in reports] == [MergeCounts(1, 0), MergeCounts(1, 1)]
+
+
+def test_a_batch_is_rolled_back_and_retried_without_broadcasts(spark, tmp_path):
+    sellers = [
+        {"seller_id": "a"},
+        {"seller_id": "a", "seller_city": "x" * 101, "loaded_at": DAY_2},
+        {"seller_id": "a", "seller_city": "short", "loaded_at": DAY_3},
+    ]
+    raw = open_raw(spark, write_raw(tmp_path / "input", seller_raw=sellers))
+    with settings(spark, FAILING_BROADCASTS):
+        reports = run_daily_batches(raw, Zone(spark, str(tmp_path / "zone"), large_table_rows=1))
+    assert [(report.is_committed, report.rows_read) for report in reports] == [(True, 1), (False, 1), (True, 2)]
+    assert reports[-1].tables["seller_stg"].merged == MergeCounts(0, 1)
